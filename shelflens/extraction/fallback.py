@@ -36,16 +36,18 @@ RECOVERED_FIELDS = {
     "badge": ("badge", 0),
     "discount_percentage": ("discount_percentage", 0),
 }
+# A word, or any other single visible character.
+PART = rf"(?>\p{{L}}+|{NOT_SPACE})"
 CARD_COLUMNS = ("page_id", "list_pos", "run_id", "data_source", "category", "product_link", "image_url", "is_prime")
 
 
 def _tokens(phrase: str) -> Column:
-    """Words and symbols with all numbers alike, plus the opening one and the shape of the whole phrase."""
+    """Words and symbols, alone and in pairs, with all numbers alike; and the shape of the whole phrase."""
     masked = F.regexp_replace(phrase, "[0-9]+", "9")
-    parts = F.regexp_extract_all(masked, F.lit(rf"\p{{L}}++|{NOT_SPACE}"), 0)
-    opening = F.concat(F.lit("opens "), F.substring_index(masked, " ", 1))
+    singles = F.regexp_extract_all(masked, F.lit(PART), 0)
+    pairs = F.regexp_extract_all(F.concat(F.lit("^"), masked), F.lit(f"(?=({PART} ?{PART})){PART}"), 1)
     shape = F.concat(F.lit("shape "), F.regexp_replace(F.regexp_replace(masked, r"\p{Ll}+", "a"), r"\p{Lu}+", "A"))
-    return F.concat(parts, F.array(opening, shape))
+    return F.array_distinct(F.concat(singles, pairs, F.array(shape)))
 
 
 def learn_phrase_kinds(records: DataFrame) -> TextClassifier:

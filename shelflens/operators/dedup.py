@@ -39,11 +39,11 @@ def held_record(
     Pass ``max_keys=None`` where sizes have no upper limit but each group comes from a single document; the position
     and size of all its records are then carried.
     """
-    size = F.col("n_keys")
+    size = F.col("n_keys").cast("int")
     fullest_first = F.struct((-size).alias("lack"), *order)
     if margin == 0:
         return F.min_by(record, fullest_first)
-    step = F.struct(*order, size)
+    step = F.struct(*order, size.alias("n_keys"))
     if max_keys is None:
         steps = F.collect_list(step)
     else:

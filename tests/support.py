@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import quote
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +51,15 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+def land(folder: Path, files: Iterable[Mapping]) -> str:
+    """Write rows of ``feed_files`` into a landing folder, under stamped names."""
+    folder.mkdir(exist_ok=True)
+    for file in files:
+        name = f"{file['landed_at']:%Y-%m-%d}_{file['run_id']}_{file['file_id']}_{quote(file['file_name'], safe='')}"
+        (folder / name).write_bytes(file["file_text"].encode())
+    return str(folder)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
