@@ -20,6 +20,7 @@ from shelflens.jobs.resume import IncrementalCleaning
 from shelflens.session import build_session
 from shelflens.sources.audit import profile_json_feeds
 from shelflens.sources.landing import Landing, stream_landing
+from shelflens.sources.listings import listings_table
 from shelflens.sources.tables import read_table, stream_table
 from shelflens.streaming import monitors
 
@@ -71,12 +72,12 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """save the descriptive statistics of the listings table"""
-    return explore(spark, args.table or clean.listings_table(args.output), args.output)
+    return explore(spark, args.table or listings_table(args.output), args.output)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """save price tiers, elasticity, concentration and the source comparison"""
-    return model(spark, args.table or clean.listings_table(args.output), args.output)
+    return model(spark, args.table or listings_table(args.output), args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -31,7 +31,7 @@ def find_cards(id_pattern: str, html: str) -> list[list[list[str]]]:
     A card is the list item around a product link or, failing that, the widest element that links to no other product.
     """
     page = Page(html)
-    links = {a: match[1] for a in page.named.get("[href]", ()) if (match := re.search(id_pattern, a.attributes["href"]))}
+    links = {a: match[1] for a in page.named.get("[href]", ()) if (match := re.search(id_pattern, a.tag.attributes["href"]))}
     linked = defaultdict(set)
     for element, product in links.items():
         while element and len(linked[element]) < 2 and product not in linked[element]:
@@ -40,13 +40,13 @@ def find_cards(id_pattern: str, html: str) -> list[list[list[str]]]:
     cards = {}
     for link in links:
         card = link
-        while card.tag not in ITEM_TAGS and card.parent and len(linked[card.parent]) == 1:
+        while card.tag.name not in ITEM_TAGS and card.parent and len(linked[card.parent]) == 1:
             card = card.parent
         cards.setdefault(card, link)
     found = []
     for card, link in cards.items():
         inside = page.elements[card.index : card.end]
-        images = [element.attributes.get("src") for element in inside if element.tag == "img"]
-        classes = [element.attributes.get("class", "") for element in inside]
-        found.append([[link.attributes["href"]], images, classes, list(_phrases(page, card)) or [page.text(card)]])
+        images = [element.tag.attributes.get("src") for element in inside if element.tag.name == "img"]
+        classes = [element.tag.attributes.get("class", "") for element in inside]
+        found.append([[link.tag.attributes["href"]], images, classes, list(_phrases(page, card)) or [page.text(card)]])
     return found

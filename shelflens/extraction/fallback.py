@@ -19,23 +19,14 @@ from shelflens.workspace import materialize
 
 ship_with_tasks(cards)
 
-# The kinds of phrase on a card. Those that aren't returned are learned too, so they aren't mistaken for the others.
-PHRASE_KINDS = (
-    "product_name", "discounted_price", "rating", "review_count", "rank", "seller", "badge", "discount_percentage",
-    "card_category", "bestseller_category", "about_product", "percent_change", "previous_rank", "release_date",
-)
-# For each recovered field: its kind of phrase, and which of a card's phrases of that kind it is.
-RECOVERED_FIELDS = {
-    "product_name": ("product_name", 0),
-    "discounted_price": ("discounted_price", 0),
-    "actual_price": ("discounted_price", 1),
-    "rating": ("rating", 0),
-    "review_count": ("review_count", 0),
-    "rank": ("rank", 0),
-    "seller": ("seller", 0),
-    "badge": ("badge", 0),
-    "discount_percentage": ("discount_percentage", 0),
-}
+# Each of these fields is the card's phrase that reads most like it.
+TEXT_FIELDS = ("product_name", "rating", "review_count", "rank", "seller", "badge", "discount_percentage")
+# Prices all read alike, so they are told apart by their order on the card.
+PRICE_FIELDS = ("discounted_price", "actual_price")
+# These are learned only so that they aren't mistaken for the others.
+OTHER_FIELDS = ("card_category", "bestseller_category", "about_product", "percent_change", "previous_rank", "release_date")
+PHRASE_KINDS = (*TEXT_FIELDS, PRICE_FIELDS[0], *OTHER_FIELDS)
+
 # A word, or any other single visible character.
 PART = rf"(?>\p{{L}}+|{NOT_SPACE})"
 CARD_COLUMNS = ("page_id", "list_pos", "run_id", "data_source", "category", "product_link", "image_url", "is_prime")
@@ -79,19 +70,17 @@ def recover_cards(pages: DataFrame, model: TextClassifier) -> DataFrame:
         )
         .select(*CARD_COLUMNS, F.posexplode(phrases).alias("phrase_pos", "phrase"))
     )
-    labelled = (
+    label = F.col("label")
+    fit = F.struct("score", -F.col("phrase_pos"))
+    prices = F.sort_array(F.collect_list(F.when(label == PRICE_FIELDS[0], F.struct("phrase_pos", "phrase"))))
+    return (
         model.predict(found, _tokens("phrase"), [*CARD_COLUMNS, "phrase_pos", "phrase"])
         .groupBy(*CARD_COLUMNS)
-        .agg(F.sort_array(F.collect_list(F.struct("phrase_pos", "phrase", "label"))).alias("phrases"))
-    )
-
-    def phrase(kind: str, nth: int) -> Column:
-        return F.get(F.filter("phrases", lambda candidate: candidate.label == kind), nth)["phrase"]
-
-    return labelled.select(
-        *CARD_COLUMNS,
-        first_capture("product_link", LINKED_ID).alias("product_id"),
-        *(phrase(*source).alias(name) for name, source in RECOVERED_FIELDS.items()),
+        .agg(
+            first_capture("product_link", LINKED_ID).alias("product_id"),
+            *(F.max_by("phrase", F.when(label == name, fit)).alias(name) for name in TEXT_FIELDS),
+            *(F.get(prices, nth)["phrase"].alias(name) for nth, name in enumerate(PRICE_FIELDS)),
+        )
     )
 
 

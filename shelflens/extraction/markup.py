@@ -6,7 +6,7 @@ that strays between table rows.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
@@ -15,7 +15,8 @@ from html.entities import html5
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style template".split())
 TEXT_ONLY = set("iframe noembed noframes textarea title xmp".split())
-HEAD = set("base link meta title".split())
+FRAME = set("html head body".split())
+HEAD = set("html head base link meta title".split())
 FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CELLS, ROW_GROUPS = {"td", "th"}, {"caption", "colgroup", "tbody", "tfoot", "thead"}
@@ -49,23 +50,61 @@ END_LIMITS = {
 # Like browsers, stop piling up formatting that a page opens again and again.
 MAX_REOPENED = 6
 
-TOKEN = re.compile(
-    r"""<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*)(?P<whole>>?)
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(?:[!?]|/(?!\Z))[^>]*>?""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({TAG_REST})>(.*)", re.ASCII | re.DOTALL)
+RAW_TEXT = "|".join(rf"{tag}(?=[\s/>]){TAG_REST}>.*?(?=</{tag}[\s/>]|\Z)" for tag in sorted(HIDDEN | TEXT_ONLY))
+# Everything that isn't plain text: a raw-text element up to its end tag, a tag, a comment or a declaration.
+MARKUP = re.compile(
+    rf"(<(?:{RAW_TEXT}|/?[a-z]{TAG_REST}>?|!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?!\Z))[^>]*>?))",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
-WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+# Python counts the four information separators as white space, and Unicode doesn't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
+REMEMBERED_TAGS, REMEMBERED_TAG_LENGTH = 10_000, 200
+
+
+def _decode_entity(entity: re.Match) -> str:
+    # In a link, ``&copy=1`` is a query parameter and not a copyright sign.
+    return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+
+
+class Tag:
+    """A piece of markup. Comments, scripts and cut-off tags have no ``name``."""
+
+    __slots__ = ("attributes", "is_end", "keys", "name", "self_closing", "text")
+
+    def __init__(self, markup: str):
+        slash, name, rest, text = found.groups() if (found := TAG.match(markup)) else ("", "", "", "")
+        self.name = "" if name.lower() in HIDDEN else name.lower()
+        self.is_end, self.self_closing, self.text = bool(slash), rest.endswith("/"), text
+        self.attributes = {
+            key.lower(): ENTITY.sub(_decode_entity, double or single or bare)
+            for key, double, single, bare in reversed(ATTRIBUTE.findall(rest))
+        }
+        classes = set(self.attributes.get("class", "").split())
+        self.keys = [self.name, *[f"[{key}]" for key in self.attributes], *[f".{name}" for name in classes]]
+
+
+class _KnownTags(dict):
+    """Pages of one site repeat the same short tags endlessly, so each is taken apart only once."""
+
+    def __missing__(self, markup: str) -> Tag:
+        if len(self) >= REMEMBERED_TAGS:
+            self.clear()
+        return self.setdefault(markup, Tag(markup)) if len(markup) <= REMEMBERED_TAG_LENGTH else Tag(markup)
+
+
+TAGS = _KnownTags()
 
 
 @dataclass(slots=True, eq=False)
 class Element:
     """Descendants are the elements after ``index`` and before ``end``; its text is a stretch of the page's pieces."""
 
-    tag: str
-    attributes: dict[str, str]
+    tag: Tag
     parent: "Element | None"
     index: int
     text_start: int
@@ -73,15 +112,6 @@ class Element:
     text_end: int = 0
 
 
-def _attributes(source: str) -> dict[str, str]:
-    def decode(entity: re.Match) -> str:
-        # In a link, ``&copy=1`` is a query parameter and not a copyright sign.
-        return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
-
-    found = reversed(ATTRIBUTE.findall(source))
-    return {name.lower(): ENTITY.sub(decode, double or single or bare) for name, double, single, bare in found}
-
-
 class Page:
     """A parsed page. ``named`` lists its elements by ``tag``, ``.class`` and ``[attribute]``, in document order."""
 
@@ -90,128 +120,111 @@ class Page:
         self.named: dict[str, list[Element]] = defaultdict(list)
         self.pieces: list[str] = []
         self._open: list[Element] = []
-        self._open_tags: Counter[str] = Counter()
-        self._unclosed: list[Element] = []
-        self._push("html", {})
-        self._push("head", {})
-        self._read(html)
-        self._enter_body({})
+        self._open_count: dict[str, int] = defaultdict(int)
+        self._unclosed: list[Tag] = []
+        self._push(TAGS["<html>"])
+        self._push(TAGS["<head>"])
+        parts = ["", *MARKUP.split(html)]
+        for markup, text in zip(parts[::2], parts[1::2]):
+            tag = TAGS[markup]
+            if tag.is_end:
+                self._end(tag.name)
+            elif tag.name:
+                self._start(tag)
+            if text:
+                self._text(text)
+        self._enter_body()
         self._pop_to(0)
 
     def text(self, element: Element) -> str:
         """All text inside an element, with white space collapsed and trimmed."""
-        return WHITE_SPACE.sub(" ", "".join(self.pieces[element.text_start : element.text_end])).strip(" ")
-
-    def _read(self, html: str) -> None:
-        position = 0
-        while token := TOKEN.search(html, position):
-            if token.start() > position:
-                self._text(html[position : token.start()])
-            position = token.end()
-            is_end, tag, attributes, whole = token.groups()
-            if not whole:
-                continue
-            tag = tag.lower()
-            if is_end:
-                self._end(tag)
-                continue
-            if tag not in HIDDEN:
-                self._start(tag, _attributes(attributes), attributes.endswith("/"))
-            if tag in HIDDEN or tag in TEXT_ONLY:
-                stop = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(html, position).start()
-                if tag in TEXT_ONLY:
-                    self.pieces.append(unescape(html[position:stop]))
-                position = stop
-        if position < len(html):
-            self._text(html[position:])
-
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        element = Element(tag, attributes, self._open[-1] if self._open else None, len(self.elements), len(self.pieces))
+        text = "".join(map(unescape, self.pieces[element.text_start : element.text_end]))
+        unusual = not text.isprintable() and any(map(text.__contains__, SEPARATORS))
+        return " ".join(WORD.findall(text) if unusual else text.split())
+
+    def _push(self, tag: Tag) -> None:
+        element = Element(tag, self._open[-1] if self._open else None, len(self.elements), len(self.pieces))
         self.elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
-        self.named[tag].append(element)
-        for name in attributes:
-            self.named[f"[{name}]"].append(element)
-        for name in set(attributes.get("class", "").split()):
-            self.named[f".{name}"].append(element)
-
-    def _finish(self, depth: int) -> Element:
+        self._open_count[tag.name] += 1
+        for key in tag.keys:
+            self.named[key].append(element)
+
+    def _finish(self, depth: int = -1) -> Tag:
         element = self._open.pop(depth)
         element.end, element.text_end = len(self.elements), len(self.pieces)
-        self._open_tags[element.tag] -= 1
-        return element
+        self._open_count[element.tag.name] -= 1
+        if self._unclosed and element.tag.name in SCOPE:
+            self._unclosed = []
+        return element.tag
 
     def _pop_to(self, depth: int) -> None:
         """Close the element at ``depth`` and all inside it. Formatting left open carries on, but not out of a cell."""
         while len(self._open) > depth + 1:
-            inner = self._finish(-1)
-            if inner.tag in FORMATTING:
+            if (inner := self._finish()).name in FORMATTING:
                 self._unclosed = [inner, *self._unclosed][-MAX_REOPENED:]
-            elif inner.tag in SCOPE:
-                self._unclosed = []
-        if self._finish(depth).tag in SCOPE:
-            self._unclosed = []
+        self._finish()
 
-    def _depth_of(self, tags: set[str], limits: set[str]) -> int | None:
-        if any(map(self._open_tags.get, tags)):
+    def _depth_of(self, names: set[str], limits: set[str]) -> int | None:
+        if any(map(self._open_count.get, names)):
             for depth in range(len(self._open) - 1, 1, -1):
-                if self._open[depth].tag in tags:
+                if self._open[depth].tag.name in names:
                     return depth
-                if self._open[depth].tag in limits:
+                if self._open[depth].tag.name in limits:
                     break
         return None
 
-    def _close(self, tags: set[str], limits: set[str]) -> bool:
-        if depth := self._depth_of(tags, limits):
+    def _close(self, names: set[str], limits: set[str]) -> bool:
+        if depth := self._depth_of(names, limits):
             self._pop_to(depth)
         return bool(depth)
 
-    def _enter_body(self, attributes: dict[str, str]) -> None:
-        if self._open_tags["head"]:
+    def _enter_body(self, tag: Tag | None = None) -> None:
+        if self._open_count["head"]:
             self._pop_to(1)
-            self._push("body", attributes)
-
-    def _reopen_formatting(self) -> None:
-        while self._unclosed:
-            element = self._unclosed.pop(0)
-            self._push(element.tag, element.attributes)
+            self._push(tag or TAGS["<body>"])
 
     def _text(self, text: str) -> None:
-        if text.strip(" \t\n\f\r"):
-            self._enter_body({})
-        self._reopen_formatting()
-        self.pieces.append(unescape(text))
-
-    def _start(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
-        if tag in ("html", "head") or (tag in TABLE_PARTS and not self._open_tags["table"]):
+        if self._open_count["head"] and text.strip(" \t\n\f\r"):
+            self._enter_body()
+        while self._unclosed:
+            self._push(self._unclosed.pop(0))
+        self.pieces.append(text)
+
+    def _start(self, tag: Tag) -> None:
+        name, is_open = tag.name, self._open_count
+        if is_open["head"] and name not in HEAD:
+            self._enter_body(tag if name == "body" else None)
+        if name in FRAME or (name in TABLE_PARTS and not is_open["table"]):
             return
-        if tag == "body":
-            return self._enter_body(attributes)
-        if tag not in HEAD:
-            self._enter_body({})
-        if tag == "a":
-            self._end("a")
-        if tag in IMPLIED_ENDS:
-            self._close(*IMPLIED_ENDS[tag])
-        if tag in BLOCKS:
+        if name in IMPLIED_ENDS:
+            self._close(*IMPLIED_ENDS[name])
+        if name in TABLE_PARTS:
+            if name not in ROW_GROUPS and self._open[-1].tag.name == "table":
+                self._push(TAGS["<tbody>"])
+            if name in CELLS and self._open[-1].tag.name in ROW_GROUPS:
+                self._push(TAGS["<tr>"])
+        elif name not in BLOCKS:
+            if name == "a" and (is_open["a"] or self._unclosed):
+                self._end("a")
+            while self._unclosed:
+                self._push(self._unclosed.pop(0))
+        elif is_open["p"]:
             self._close({"p"}, END_LIMITS["p"])
-        elif tag not in TABLE_PARTS:
-            self._reopen_formatting()
-        elif tag not in ROW_GROUPS and self._open[-1].tag == "table":
-            self._push("tbody", {})
-        if tag in CELLS and self._open[-1].tag in ROW_GROUPS:
-            self._push("tr", {})
-        self._push(tag, attributes)
-        if tag in VOID or (self_closing and (self._open_tags["svg"] or self._open_tags["math"])):
-            self._finish(-1)
-
-    def _end(self, tag: str) -> None:
-        if tag not in FORMATTING:
-            if not self._close(HEADINGS if tag in HEADINGS else {tag}, END_LIMITS.get(tag, STRUCTURE)) and tag == "p":
-                self._push("p", {})
-                self._finish(-1)
-        elif waiting := [element for element in self._unclosed if element.tag == tag]:
+        self._push(tag)
+        if tag.text:
+            self.pieces.append(tag.text)
+        if name in VOID or (tag.self_closing and (is_open["svg"] or is_open["math"])):
+            self._finish()
+
+    def _end(self, name: str) -> None:
+        if self._unclosed and (waiting := [tag for tag in self._unclosed if tag.name == name]):
             self._unclosed.remove(waiting[-1])
-        elif not self._close({tag}, STRUCTURE) and (depth := self._depth_of({tag}, SCOPE)):
-            self._finish(depth)
+        elif self._open[-1].tag.name == name and name not in FRAME:
+            self._finish()
+        elif name in FORMATTING:
+            if not self._close({name}, STRUCTURE) and (depth := self._depth_of({name}, SCOPE)):
+                self._finish(depth)
+        elif not self._close(HEADINGS if name in HEADINGS else {name}, END_LIMITS.get(name, STRUCTURE)) and name == "p":
+            self._push(TAGS["<p>"])
+            self._finish()

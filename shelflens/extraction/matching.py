@@ -5,7 +5,7 @@ Supported selectors: ``tag``, ``.class``, ``#id``, ``[a]``, ``[a=v]``, ``[a*=v]`
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from operator import attrgetter
 from typing import NamedTuple
@@ -41,7 +41,7 @@ def _add_condition(step: Step, part: re.Match) -> None:
         step.names.append(part["class"] or part["tag"].lower())
     elif part["without"]:
         absent = part["without"].lower()
-        step.tests.append(lambda _, element: absent not in element.attributes)
+        step.tests.append(lambda _, element: absent not in element.tag.attributes)
     elif part["text"]:
         text = _unquote(part["text"])
         step.tests.append(lambda page, element: text in page.text(element))
@@ -50,9 +50,9 @@ def _add_condition(step: Step, part: re.Match) -> None:
         value = part["id"] or (part["value"] and _unquote(part["value"]))
         step.names.append(f"[{name}]")
         if part["operator"] == "*=":
-            step.tests.append(lambda _, element: value != "" and value in element.attributes[name])
+            step.tests.append(lambda _, element: value != "" and value in element.tag.attributes[name])
         elif value is not None:
-            step.tests.append(lambda _, element: value == element.attributes[name])
+            step.tests.append(lambda _, element: value == element.tag.attributes[name])
 
 
 def compile_selector(css: str) -> Selector:
@@ -82,22 +82,27 @@ def _inside(elements: list[Element], ancestors: list[Element]) -> list[Element]:
     return found
 
 
+def _follow(page: Page, chain: list[Step]) -> list[Element]:
+    ancestors = None
+    for names, tests in chain:
+        elements = page.named.get(names[0]) if names else page.elements
+        if not elements:
+            return []
+        for name in names[1:]:
+            elements = [element for element in elements if name in element.tag.keys]
+        if ancestors is not None:
+            elements = _inside(elements, ancestors)
+        for test in tests:
+            elements = [element for element in elements if test(page, element)]
+        ancestors = elements
+    return ancestors
+
+
 def select(page: Page, selector: Selector) -> list[Element]:
     """All matching elements of the page, in document order."""
-    matches = set()
-    for chain in selector:
-        ancestors = None
-        for names, tests in chain:
-            elements = page.named.get(names[0], []) if names else page.elements
-            for name in names[1:]:
-                elements = list(filter(set(page.named.get(name, ())).__contains__, elements))
-            if ancestors is not None:
-                elements = _inside(elements, ancestors)
-            for test in tests:
-                elements = [element for element in elements if test(page, element)]
-            ancestors = elements
-        matches.update(ancestors)
-    return sorted(matches, key=attrgetter("index"))
+    if len(selector) == 1:
+        return _follow(page, selector[0])
+    return sorted({element for chain in selector for element in _follow(page, chain)}, key=attrgetter("index"))
 
 
 class Lookup(NamedTuple):
@@ -117,8 +122,10 @@ def find_records(base: Selector, lookups: Sequence[Lookup], html: str) -> list[l
         matches = select(page, selector)
         indexes = [match.index for match in matches]
         for root, record in zip(roots, records):
-            own, first = bisect_left(indexes, root.index), bisect_left(indexes, root.index + 1)
-            stop = bisect_left(indexes, root.end)
-            found = matches[first : stop if every else min(stop, first + 1)] or matches[own:first]
-            record.append([match.attributes.get(attribute) if attribute else page.text(match) for match in found])
+            first = bisect_right(indexes, root.index)
+            if first < len(indexes) and indexes[first] < root.end:
+                found = matches[first : bisect_left(indexes, root.end) if every else first + 1]
+            else:
+                found = [root] if first and matches[first - 1] is root else []
+            record.append([match.tag.attributes.get(attribute) if attribute else page.text(match) for match in found])
     return records

@@ -27,7 +27,9 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only white space. Null for null."""
-    return ~column(text).rlike(NOT_SPACE)
+    text = column(text)
+    # Most texts start with a visible ASCII character, and a comparison is far cheaper than a pattern.
+    return ~text.between("!", "~") & ~text.rlike(NOT_SPACE)
 
 
 def first_capture(text: ColumnOrName, pattern: str) -> Column:

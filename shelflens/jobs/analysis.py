@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.jobs.clean import SUMMARY, clean_feed_files, listings_table
+from shelflens.jobs.clean import SUMMARY, clean_feed_files
 from shelflens.jobs.explore import STATISTICS, explore
 from shelflens.jobs.model import model, model_headlines
 from shelflens.jobs.report import HEADLINES, overall_statistic, report
 from shelflens.operators.cleaning import union_sources
+from shelflens.sources.listings import listings_table
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from shelflens.schemas import CLEAN_VALUES, LIST_KEYS, SCRAPED_FIELDS, SOURCES,
 from shelflens.session import run_together
 from shelflens.sources import storage
 from shelflens.sources.feeds import ParsedFeeds, parse_feeds
-from shelflens.sources.listings import write_listings_csv, write_listings_parquet
+from shelflens.sources.listings import listings_table, write_listings_csv, write_listings_parquet
 from shelflens.sources.results import Result
 from shelflens.workspace import materialize
 
@@ -34,11 +34,6 @@ SUMMARY = Result(
 )
 
 
-def listings_table(output: str) -> str:
-    """Where the clean table lies within an output folder."""
-    return f"{output}/clean/listings"
-
-
 def feed_listings(feeds: ParsedFeeds, processed_at: datetime | None = None) -> DataFrame:
     """The clean listings of parsed feed files, as they are stored. Nothing is merged across files."""
     listings = cleaning.stamp_provenance(cleaning.clean_documents(feeds.records, "file_id"), processed_at)

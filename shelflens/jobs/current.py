@@ -39,24 +39,26 @@ class LatestListings:
         """Clean and merge scraped records, each seen when it was scraped."""
         self._merge(clean_listings(raw, ["scraped_at", *OBSERVED_VALUES]), "feed", "scraped_at")
 
-    def _latest(self, observations: DataFrame) -> DataFrame:
+    def _merge(self, listings: DataFrame, origin: str, seen_at: str) -> None:
         # "feed" sorts after "archive", so of two observations made at the same time the fresh one wins.
-        newest = F.max(F.struct("last_seen_at", "origin", "run_id", *OBSERVED_VALUES))
-        return (
-            observations.groupBy(*PRODUCT_IN_LIST)
-            .agg(F.min("first_seen_at").alias("first_seen_at"), newest.alias("newest"))
-            .select("*", "newest.*")
-            .select(*self.SCHEMA.names)
+        observation = F.struct("last_seen_at", "origin", "run_id", *OBSERVED_VALUES)
+        changes = (
+            listings.withColumns({"origin": F.lit(origin), "last_seen_at": F.col(seen_at)})
+            .groupBy(*PRODUCT_IN_LIST)
+            .agg(F.min(seen_at).alias("first_seen_at"), F.max(observation).alias("latest"))
         )
-
-    def _merge(self, listings: DataFrame, origin: str, seen_at: str) -> None:
-        seen = {"origin": F.lit(origin), "first_seen_at": F.col(seen_at), "last_seen_at": F.col(seen_at)}
-        incoming = self._latest(listings.withColumns(seen))
         if self._table.changes.batches():
-            incoming = materialize(incoming, "observations")
-            stored = self._table.read(keys_of=incoming)
-            incoming = self._latest(incoming.unionByName(stored)).subtract(stored)
-        self._table.upsert(incoming)
+            incoming = materialize(changes, "observations")
+            stored = self._table.read(keys_of=incoming).select(
+                *PRODUCT_IN_LIST, F.col("first_seen_at").alias("stored_first"), observation.alias("stored_latest")
+            )
+            changes = (
+                incoming.join(stored, list(PRODUCT_IN_LIST), "left")
+                .withColumn("first_seen_at", F.least("first_seen_at", "stored_first"))
+                .withColumn("latest", F.greatest("latest", "stored_latest"))
+                .where(~F.equal_null("first_seen_at", "stored_first") | ~F.equal_null("latest", "stored_latest"))
+            )
+        self._table.upsert(changes.select("*", "latest.*"))
 
 
 def _last_runs(rows: DataFrame, seen_at: str) -> DataFrame:

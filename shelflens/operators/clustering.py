@@ -4,9 +4,6 @@ All functions take ``counts``, a table of ``value`` and ``weight`` per group as
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
-from operator import add
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +20,6 @@ ship_with_tasks(optimal_cuts)
 PIECES_PER_SPLIT = 16
 
 
-def nearest_centre(value: Column, centres: Sequence[Column]) -> Column:
-    """The index of the nearest of the ascending ``centres``, the lower one in a tie. Trailing nulls are ignored."""
-    passed = (F.when(value - lower > upper - value, 1).otherwise(0) for lower, upper in pairwise(centres))
-    return reduce(add, passed, F.lit(0))
-
-
 def kmeans(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame:
     """The ascending ``centres`` for each group and each ``k`` that its distinct values and row count allow.
 
@@ -62,73 +53,78 @@ def kmeans(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame
         values = materialize(split.drop("low", "high"), "finer-cells")
 
 
-def assign_clusters(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame:
-    """Fit `kmeans` and repeat each value for every ``k``, with its ``segment`` and that segment's ``centre``."""
-    segment = nearest_centre(F.col("value"), [F.get("centres", i) for i in range(max(ks))])
+def _assign(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Repeat each value for every k, with the ``segment`` of its nearest centre; ties go to the lower."""
+    value = F.col("value")
+    passed = F.filter("centres", lambda centre, i: value - centre > F.get("centres", i + 1) - value)
+    return counts.join(centres, list(by)).withColumn("segment", F.size(passed))
+
+
+def describe_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Centre, size, range and squared error of each cluster."""
+    value, weight, centre = F.col("value"), F.col("weight"), F.get("centres", F.col("segment"))
     return (
-        counts.join(kmeans(counts, by, ks), list(by))
-        .withColumn("segment", segment)
-        .select(*by, "k", "segment", F.get("centres", F.col("segment")).alias("centre"), "value", "weight")
+        _assign(counts, centres, by)
+        .groupBy(*by, "k", "segment")
+        .agg(
+            F.max(centre).alias("centre"),
+            F.sum(weight).alias("listing_count"),
+            F.min(value).alias("price_min"),
+            F.max(value).alias("price_max"),
+            F.sum(weight * F.pow(value - centre, 2)).alias("squared_error"),
+            F.sum(weight * value).alias("price_sum"),
+        )
     )
 
 
-def describe_clusters(assigned: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """Centre, size, range and squared error of each cluster, and any ``more`` aggregates."""
-    return assigned.groupBy(*by, "k", "segment").agg(
-        F.max("centre").alias("centre"),
-        F.sum("weight").alias("listing_count"),
-        F.min("value").alias("price_min"),
-        F.max("value").alias("price_max"),
-        F.sum(F.col("weight") * F.pow(F.col("value") - F.col("centre"), 2)).alias("squared_error"),
-        *more,
+def _running_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the count and sum of the group's values up to each value. Bands are sorted apart and then offset."""
+    banded = counts.withColumns({"band": band("value"), "amount": F.col("value") * F.col("weight")})
+    terms = ("weight", "amount")
+    up_to_band, up_to_value = Window.partitionBy(*by).orderBy("band"), Window.partitionBy(*by, "band").orderBy("value")
+    offsets = (
+        banded.groupBy(*by, "band")
+        .agg(*(F.sum(term).alias(term) for term in terms))
+        .select(*by, "band", *((F.sum(term).over(up_to_band) - F.col(term)).alias(f"{term}_before") for term in terms))
     )
+    so_far = ((F.col(f"{term}_before") + F.sum(term).over(up_to_value)).alias(f"{term}_so_far") for term in terms)
+    return banded.join(offsets, [*by, "band"]).select(*by, "value", "weight", *so_far)
 
 
-def score_clusters(assigned: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
     """`describe_clusters` with the exact mean ``silhouette`` of each clustering, found without comparing pairs.
 
     Clusters are intervals. So a value's mean distance to another cluster is its distance to that cluster's mean,
-    and its distances within its own follow from the count and sum of the values up to it. Those running totals are
-    built per band and then offset, so no task sorts a whole cluster.
+    and its distances within its own follow from the count and the sum of the values up to it.
     """
     cluster = [*by, "k", "segment"]
-    value, weight, x = F.col("value"), F.col("weight"), F.col("value") - F.col("centre")
-    banded = assigned.withColumn("band", band(value))
+    value, size, total = F.col("value"), F.col("listing_count"), F.col("price_sum")
     clustering = Window.partitionBy(*by, "k")
-    lower, own, upper = (clustering.orderBy("segment").rangeBetween(step, step) for step in (-1, 0, 1))
-    up_to_band = Window.partitionBy(*cluster).orderBy("band")
-    bands = (
-        banded.groupBy(*cluster, "band")
-        .agg(F.sum(weight).alias("n"), F.sum(weight * x).alias("x_sum"), F.sum(weight * value).alias("value_sum"))
-        .withColumns(
-            {
-                "cluster_n": F.sum("n").over(own),
-                "cluster_x": F.sum("x_sum").over(own),
-                "lower_mean": F.sum("value_sum").over(lower) / F.sum("n").over(lower),
-                "upper_mean": F.sum("value_sum").over(upper) / F.sum("n").over(upper),
-            }
-        )
-        .withColumns(
-            {
-                "n_before": F.sum("n").over(up_to_band) - F.col("n"),
-                "x_before": F.sum("x_sum").over(up_to_band) - F.col("x_sum"),
-            }
-        )
-    )
-    up_to_value = Window.partitionBy(*cluster, "band").orderBy("value")
-    n_so_far = F.col("n_before") + F.sum(weight).over(up_to_value)
-    x_so_far = F.col("x_before") + F.sum(weight * x).over(up_to_value)
-    distances = x * (2 * n_so_far - F.col("cluster_n")) + F.col("cluster_x") - 2 * x_so_far
-    scored = banded.join(bands, [*cluster, "band"]).withColumns(
-        {
-            "within": F.try_divide(distances, F.col("cluster_n") - 1),
-            "between": F.least(value - F.col("lower_mean"), F.col("upper_mean") - value),
-        }
+    in_order = clustering.orderBy("segment")
+    described = describe_clusters(counts, centres, by)
+    surroundings = {
+        "weight_below": F.sum(size).over(in_order) - size,
+        "amount_below": F.sum(total).over(in_order) - total,
+        "lower_mean": F.lag(total / size).over(in_order),
+        "upper_mean": F.lead(total / size).over(in_order),
+    }
+    clusters = materialize(described.withColumns(surroundings), "clusters")
+
+    weight_in, amount_in = (F.col(f"{term}_so_far") - F.col(f"{term}_below") for term in ("weight", "amount"))
+    within = F.try_divide(value * (2 * weight_in - size) + total - 2 * amount_in, size - 1)
+    between = F.least(value - F.col("lower_mean"), F.col("upper_mean") - value)
+    score = (
+        F.when(size == 1, 0.0)
+        .when(F.col("price_min") == F.col("price_max"), 1.0)
+        .otherwise(F.try_divide(between - within, F.greatest(within, between)))
     )
-    score = F.coalesce(F.try_divide(F.col("between") - F.col("within"), F.greatest("within", "between")), F.lit(0.0))
+    figures = (F.max(name).alias(name) for name in described.columns if name not in cluster)
     return (
-        describe_clusters(scored, by, F.sum(weight * score).alias("score_sum"))
-        .withColumn("silhouette", F.sum("score_sum").over(clustering) / F.sum("listing_count").over(clustering))
+        _assign(_running_totals(counts, by), centres, by)
+        .join(clusters, cluster)
+        .groupBy(*cluster)
+        .agg(*figures, F.sum(F.col("weight") * score).alias("score_sum"))
+        .withColumn("silhouette", F.sum("score_sum").over(clustering) / F.sum(size).over(clustering))
         .drop("score_sum")
     )
 

@@ -37,7 +37,7 @@ REVIEW_BANDS = ("reviews_to_10", "reviews_to_100", "reviews_to_1k", "reviews_to_
 
 
 def _charted_values(listings: DataFrame, axes: Mapping[str, Axis]) -> tuple[DataFrame, DataFrame]:
-    """The kept values of each measure, and one row per measure that describes them."""
+    """The kept values of each measure, and their extents: one row per measure, so always fit to broadcast."""
     trims = {axis.column: axis.trim for axis in axes.values() if axis.trim is not None}
     limits = cutoffs(listings, trims) if trims else {}
     kept = listings.withColumns({name: F.when(at_most({name: limit}), F.col(name)) for name, limit in limits.items()})
@@ -57,12 +57,10 @@ def histogram(listings: DataFrame, axes: Mapping[str, Axis] = AXES) -> DataFrame
     values, extents = _charted_values(listings, axes)
     low, high, bins, index = F.col("low"), F.col("high"), F.col("bins"), F.col("bin_index")
     padding = F.when(low == high, 0.5).otherwise(0.0)
-    extents = materialize(
-        extents.select("measure", (low - padding).alias("low"), (high + padding).alias("high"), bins), "extents"
-    )
+    extents = extents.select("measure", (low - padding).alias("low"), (high + padding).alias("high"), bins)
     width = (high - low) / bins
     bin_of_value = F.least(F.floor((F.col("value") - low) / width + TOLERANCE), bins - 1).cast("int")
-    counts = values.join(extents, "measure").groupBy("measure", bin_of_value.alias("bin_index")).count()
+    counts = values.join(F.broadcast(extents), "measure").groupBy("measure", bin_of_value.alias("bin_index")).count()
     return (
         extents.withColumn("bin_index", F.explode(F.sequence(F.lit(0), bins - 1)))
         .join(counts, ["measure", "bin_index"], "left")
@@ -96,7 +94,7 @@ def density_curve(listings: DataFrame, axes: Mapping[str, Axis] = AXES, points:
     density = zero_below(F.sum(contribution), LEAST_DENSITY)
     return (
         value_counts(values, "value", ["measure"])
-        .join(materialize(kernels, "kernels"), "measure")
+        .join(F.broadcast(kernels), "measure")
         .withColumn("point_index", grid_index(points))
         .withColumn("x", grid_value(low, high, "point_index", points - 1))
         .groupBy("measure", "point_index")
@@ -138,14 +136,15 @@ def box_statistics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def price_box_statistics(listings: DataFrame, trim: float = 0.99, prime_trim: float = 0.95) -> DataFrame:
     """Box plots of trimmed price by category, by source and by Prime status, from one scan of the listings."""
-    trims = {"category": trim, "data_source": trim, "prime": prime_trim}
+    keys, is_prime_box = ["breakdown", "group_name"], F.col("breakdown") == "prime"
     labelled = listings.withColumn("prime", F.when(F.col("is_prime"), "Prime").otherwise("Non-Prime"))
-    keys = ["breakdown", "group_name"]
-    counts = materialize(value_counts(labelled.unpivot("price", list(trims), *keys), "price", keys), "price-counts")
-    fraction = F.coalesce(*(F.when(F.col("breakdown") == name, q) for name, q in trims.items()))
-    limits = dict(weighted_quantiles(counts, ["breakdown"], {"cutoff": fraction}).collect())
-    limit = F.coalesce(*(F.when(F.col("breakdown") == name, F.lit(limits.get(name))) for name in trims))
-    return box_statistics(counts.where(F.col("value") <= limit), keys)
+    prices = labelled.unpivot("price", ["category", "data_source", "prime"], *keys)
+    counts = materialize(value_counts(prices, "price", keys), "price-counts")
+    # Any one breakdown holds every price.
+    limits = weighted_quantiles(counts.where(is_prime_box), ["breakdown"], {"usual": trim, "prime": prime_trim}).first()
+    if limits:
+        counts = counts.where(F.col("value") <= F.when(is_prime_box, limits.prime).otherwise(limits.usual))
+    return box_statistics(counts, keys)
 
 
 def price_outlier_listings(listings: DataFrame, trim: float = 0.99) -> DataFrame:

@@ -5,12 +5,13 @@ Prices above the 99th percentile are left out of the fit, because they are mostl
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.stats import sample_std
-from shelflens.operators.clustering import assign_clusters, describe_clusters, is_best_k, nearest_centre, score_clusters
+from shelflens.operators.clustering import describe_clusters, is_best_k, kmeans, score_clusters
 from shelflens.operators.distributions import box_statistics
 from shelflens.operators.quantiles import (
     QUARTILES,
@@ -29,7 +30,7 @@ PRICE_TRIM = 0.99
 SEGMENT_KEYS = ("segment", "segment_label")
 
 # The whole market is clustered as a single group under this key.
-MARKET = ("market",)
+MARKET = "market"
 
 
 def tier_name(segment: int) -> str:
@@ -50,9 +51,10 @@ class PriceTiers:
         return [tier_name(segment) for segment in range(len(self.centres))]
 
     def label(self, priced: DataFrame) -> DataFrame:
-        """Add the ``segment``, ``segment_label`` and ``centre`` nearest to each row's price."""
-        nearest = nearest_centre(F.col("price"), [F.lit(centre) for centre in self.centres])
-        segment = F.col("segment")
+        """Add the ``segment``, ``segment_label`` and ``centre`` nearest to each row's price; ties go to the lower."""
+        price, segment = F.col("price"), F.col("segment")
+        passed = ((price - lower > upper - price).cast("int") for lower, upper in pairwise(self.centres))
+        nearest = sum(passed, F.lit(0))
         return priced.withColumn("segment", nearest if self.centres else F.lit(None).cast("int")).withColumns(
             {
                 "segment_label": F.get(F.lit(self.labels).cast("array<string>"), segment),
@@ -73,39 +75,44 @@ def standardize(df: DataFrame, name: str) -> DataFrame:
     return df.withColumns({"z_score": z_score, f"{name}_mean": mean, f"{name}_std": std})
 
 
-def _market_clusters(listings: DataFrame, ks: Sequence[int]) -> tuple[DataFrame, float | None]:
-    """Every kept price with its cluster for each k, and the cutoff. The listings are scanned only once."""
-    counts = materialize(value_counts(listings, "price").withColumn(*MARKET, F.lit("all")), "price-counts")
-    limit = weighted_quantiles(counts, MARKET, {"cutoff": PRICE_TRIM}).first()
+def _market_prices(listings: DataFrame) -> tuple[DataFrame, float | None]:
+    """The counts of the kept prices, and the cutoff. This is the only scan of the listings that a fit needs."""
+    counts = materialize(value_counts(listings, "price").withColumn(MARKET, F.lit("all")), "price-counts")
+    limit = weighted_quantiles(counts, [MARKET], {"cutoff": PRICE_TRIM}).first()
     cutoff = limit.cutoff if limit else None
-    return assign_clusters(counts.where(at_most({"value": cutoff})), MARKET, ks), cutoff
+    return counts.where(at_most({"value": cutoff})), cutoff
+
+
+def _market_centres(counts: DataFrame, ks: Sequence[int]) -> DataFrame:
+    # One row per k.
+    return F.broadcast(kmeans(counts, [MARKET], ks))
 
 
 def kmeans_prices(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS) -> DataFrame:
     """The clusters of the market's prices for each k. Scaling one dimension changes nothing, so prices stay as is."""
-    assigned, _ = _market_clusters(listings, ks)
-    return describe_clusters(assigned, MARKET).drop(*MARKET)
+    counts, _ = _market_prices(listings)
+    return describe_clusters(counts, _market_centres(counts, ks), [MARKET]).drop(MARKET, "price_sum")
 
 
-def _sweep(assigned: DataFrame) -> DataFrame:
+def _sweep(counts: DataFrame, ks: Sequence[int]) -> DataFrame:
     return (
-        score_clusters(assigned, MARKET)
-        .groupBy(*MARKET, "k")
+        score_clusters(counts, _market_centres(counts, ks), [MARKET])
+        .groupBy(MARKET, "k")
         .agg(F.sort_array(F.collect_list("centre")).alias("centres"), F.max("silhouette").alias("silhouette"))
-        .select("k", "centres", "silhouette", is_best_k(MARKET).alias("is_best"))
+        .select("k", "centres", "silhouette", is_best_k([MARKET]).alias("is_best"))
     )
 
 
 def silhouette_sweep(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS) -> DataFrame:
     """The centres and mean silhouette of the market's price clusters for each k, with the best k marked."""
-    assigned, _ = _market_clusters(listings, ks)
-    return _sweep(assigned)
+    counts, _ = _market_prices(listings)
+    return _sweep(counts, ks)
 
 
 def learn_price_tiers(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS) -> PriceTiers:
     """The market's tiers for the best of ``ks``. Pass a single k to fix their number."""
-    assigned, cutoff = _market_clusters(listings, ks)
-    sweep = sorted(_sweep(assigned).collect())
+    counts, cutoff = _market_prices(listings)
+    sweep = sorted(_sweep(counts, ks).collect())
     best = next((row.centres for row in sweep if row.is_best), [])
     return PriceTiers(cutoff, best, {row.k: row.silhouette for row in sweep})
 
@@ -180,9 +187,10 @@ def segment_mix_by_category(listings: DataFrame, tiers: PriceTiers) -> DataFrame
 def price_segments_by_category(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS, min_rows: int = 10) -> DataFrame:
     """Separate tiers for each category of ``min_rows`` kept listings or more: what is cheap in one is dear in another."""
     by = ["category"]
-    counts = value_counts(trim_upper_quantile(listings, {"price": PRICE_TRIM}), "price", by)
+    kept = trim_upper_quantile(listings, {"price": PRICE_TRIM})
+    counts = materialize(value_counts(kept, "price", by), "price-counts")
     return (
-        score_clusters(assign_clusters(materialize(counts, "price-counts"), by, ks), by)
+        score_clusters(counts, kmeans(counts, by, ks), by)
         .withColumn("category_count", F.sum("listing_count").over(Window.partitionBy("category", "k")))
         .withColumn("is_best", is_best_k(by))
         .where(F.col("is_best") & (F.col("category_count") >= min_rows))

@@ -31,4 +31,4 @@ def review_text_sentiment(reviews: DataFrame, hold_out_one_in: int = 5) -> DataF
     tokens = F.regexp_extract_all(F.lower("review_text"), F.lit(TOKEN), 0)
     model = train_classifier(texts.where(F.col("row_role") == "train"), tokens, "rated_sentiment", SENTIMENTS)
     predicted = model.predict(texts, tokens, ["record_id", "product_id", "row_role", "rated_sentiment"])
-    return predicted.withColumnRenamed("label", "predicted_sentiment")
+    return predicted.withColumnRenamed("label", "predicted_sentiment").drop("score")

@@ -24,14 +24,16 @@ class TextClassifier:
     weights: DataFrame
 
     def predict(self, texts: DataFrame, tokens: Column, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, which must identify a row, and its likeliest ``label``; null if none was learned."""
+        """The ``keep`` columns, which must identify a row, with its likeliest ``label`` and the evidence for that
+        as ``score``. The label is null if none was learned."""
         scores = F.array(*(F.sum(F.coalesce(F.get("evidence", i), F.lit(0))) for i in range(len(self.labels) or 1)))
         best = F.array_position(scores, F.array_max(scores)).cast("int")
+        labels = F.lit(list(self.labels)).cast("array<string>")
         return (
             texts.select(*keep, F.explode_outer(tokens).alias("token"))
             .join(self.weights, "token", "left")
             .groupBy(*keep)
-            .agg(F.try_element_at(F.lit(list(self.labels)).cast("array<string>"), best).alias("label"))
+            .agg(F.try_element_at(labels, best).alias("label"), F.array_max(scores).alias("score"))
         )
 
 

@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.json_text import OBJECT, is_json, variant_as
 from shelflens.schemas import SCRAPED_FIELDS, SOURCES
+from shelflens.sources.landing import Landing
 from shelflens.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -15,6 +16,7 @@ log = logging.getLogger(__name__)
 FEED_NAMES = tuple(f"{source}.json" for source in SOURCES)
 FEED_COLUMNS = ("file_id", "run_id", "data_source", "landing_date")
 RECORD_COLUMNS = ("category", "category_pos", "list_pos", "n_keys", *SCRAPED_FIELDS)
+TEXT_FIELDS = tuple(name for name in SCRAPED_FIELDS if name != "is_prime")
 
 NOT_AN_OBJECT = "the file isn't a JSON object"
 NOT_A_LIST = "the category doesn't hold a list"
@@ -52,10 +54,8 @@ def _flatten(files: DataFrame) -> DataFrame:
     # Variants keep the JSON types apart: a string that merely looks like a list or a record isn't taken for one.
     feed = F.when(is_json("file_text"), F.from_json("file_text", OBJECT))
     problem = F.when(F.col("unreadable"), NOT_AN_OBJECT).when(F.isnotnull("category") & F.isnull("list"), NOT_A_LIST)
-    fields = (
-        variant_as(F.col("record")[feed_key(name)], "boolean" if name == "is_prime" else "string").alias(name)
-        for name in SCRAPED_FIELDS
-    )
+    record = F.col("record")
+    texts = F.transform(F.lit([feed_key(name) for name in TEXT_FIELDS]), lambda key: variant_as(record[key], "string"))
     return (
         files.where(is_feed())
         .withColumns({"data_source": F.substring_index("file_name", ".", 1), "feed": feed})
@@ -64,6 +64,7 @@ def _flatten(files: DataFrame) -> DataFrame:
         .withColumn("list", F.col("value").try_cast(f"array<{OBJECT}>"))
         .withColumn("problem", problem)
         .select("*", F.posexplode_outer("list").alias("list_pos", "record"))
+        .withColumn("texts", texts)
         .select(
             *FEED_COLUMNS,
             "problem",
@@ -71,7 +72,8 @@ def _flatten(files: DataFrame) -> DataFrame:
             F.col("category_pos").cast("long"),
             F.col("list_pos").cast("long"),
             F.array_size(F.map_keys("record")).alias("n_keys"),
-            *fields,
+            variant_as(record["is_prime"], "boolean").alias("is_prime"),
+            *(F.col("texts")[i].alias(name) for i, name in enumerate(TEXT_FIELDS)),
         )
     )
 
@@ -89,3 +91,11 @@ def parse_feeds(files: DataFrame) -> ParsedFeeds:
     if len(examples) == PROBLEMS_LOGGED:
         log.warning("Skipped %d feed files and categories in all", parsed.problems.count())
     return parsed
+
+
+def read_listing_feed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+    """The records of the feeds at ``path``. With ``source``, every file there is a feed of it, whatever its name."""
+    if source not in (None, *SOURCES):
+        raise ValueError(f"Unknown source {source!r}; expected one of {SOURCES}")
+    files = Landing(spark, path).files()
+    return parse_feeds(files.withColumn("file_name", F.lit(f"{source}.json")) if source else files).records

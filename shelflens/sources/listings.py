@@ -27,6 +27,11 @@ UNUSED_NULL_MARKER = "﷐﷑"
 ROWS_PER_CSV_FILE = 500_000
 
 
+def listings_table(output: str) -> str:
+    """Where the clean table lies within a job's output folder."""
+    return f"{output}/clean/listings"
+
+
 def write_listings_parquet(listings: DataFrame, table: str) -> DataFrame:
     """Replace the table's Parquet copy, partitioned by source, and return what was written."""
     path = f"{table}.parquet"

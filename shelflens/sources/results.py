@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflens.sources import storage
+from shelflens.sources.listings import listings_table
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +43,10 @@ class Result:
         self.save(spark.range(1, numPartitions=1).select(F.inline(F.array(row))), output)
 
     def load(self, spark: SparkSession, output: str) -> DataFrame:
-        """The saved rows. A result that is missing, half written or unreadable has none."""
-        if not storage.is_complete(spark, self.path(output)):
-            log.warning("There is no complete result at %s", self.path(output))
+        """The saved rows. There are none if the result is missing, half written or unreadable, or if it is left over
+        from before the output folder's clean table was last replaced."""
+        saved_at = storage.completed_at(spark, self.path(output))
+        if saved_at is None or saved_at < (storage.completed_at(spark, f"{listings_table(output)}.parquet") or 0):
+            log.warning("There is no complete, current result at %s", self.path(output))
             return no_rows(spark, StructType.fromDDL(self.columns))
         return spark.read.schema(self.columns).options(**JSON_FORMAT, mode="DROPMALFORMED").json(self.path(output))

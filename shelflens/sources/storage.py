@@ -2,12 +2,14 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = Lock()
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -32,6 +34,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the last write to ``folder`` ran to its end, in epoch milliseconds; None if it didn't."""
+    file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``; none if it doesn't exist."""
     file_system, location = _resolve(spark, folder)
@@ -52,9 +60,10 @@ def replacing(df: DataFrame) -> DataFrameWriter:
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """List many small folders in a few tasks per core. By default Spark starts a task for each folder."""
-    before = spark.conf.get(LISTING_TASKS)
-    spark.conf.set(LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(LISTING_TASKS, before)
+    with _LISTING_LOCK:
+        before = spark.conf.get(LISTING_TASKS)
+        spark.conf.set(LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(LISTING_TASKS, before)

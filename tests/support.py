@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import quote
@@ -9,6 +10,7 @@ from urllib.parse import quote
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -108,3 +110,14 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def in_background(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[pytest.Item, Future]]:
+    """For a fixture: start ``work`` on the parameters of every selected test that uses it.
+
+    A small Spark job spends its time planning on one core, so running several at once saves minutes.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(work, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)

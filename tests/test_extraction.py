@@ -206,7 +206,7 @@ def test_the_fallback_model_reads_held_out_pages_in_an_unknown_layout(spark, sam
     truth = rows_of(pages.extract_bestsellers(stored.where(held_out)).orderBy(F.desc("list_pos")))
     found, wanted = ({(r["page_id"], r["product_link"]): r for r in side if r["product_link"]} for side in (recovered, truth))
     assert len(wanted) > 100 and wanted.keys() <= found.keys()
-    for field in ("product_id", "image_url", "is_prime", *fallback.RECOVERED_FIELDS):
+    for field in ("product_id", "image_url", "is_prime", *fallback.TEXT_FIELDS, *fallback.PRICE_FIELDS):
         right = sum((found[card][field] or None) == (record[field] or None) for card, record in wanted.items())
         assert right / len(wanted) >= 0.9, field
 

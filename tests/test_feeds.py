@@ -10,7 +10,7 @@ from shelflens.jobs import clean
 from shelflens.jobs.resume import IncrementalCleaning
 from shelflens.plans.records import sample_feed_fields
 from shelflens.sources.audit import profile_json_feeds
-from shelflens.sources.feeds import parse_feeds
+from shelflens.sources.feeds import parse_feeds, read_listing_feed
 from shelflens.sources.landing import Landing
 from shelflens.sources.listings import read_listings_csv
 from shelflens.sources.versioned import AppendTable
@@ -26,10 +26,16 @@ def files(data_dir):
 
 
 def test_feeds_are_flattened_in_order(spark, tmp_path, files):
-    records = parse_feeds(Landing(spark, land(tmp_path, files)).files()).records
+    records = read_listing_feed(spark, land(tmp_path, files))
     assert_same_rows(records.drop("landing_date"), list(by_hand.feed_records(files)))
 
 
+def test_a_feed_of_any_name_can_be_read_as_a_given_source(spark, tmp_path):
+    (tmp_path / "movers.json").write_text(FEED)
+    records = read_listing_feed(spark, str(tmp_path / "movers.json"), "trends")
+    assert values_of(records, "data_source", "product_id") == [("trends", "0000000001")]
+
+
 def test_skipped_files_and_categories_are_logged(spark, tmp_path, caplog):
     (tmp_path / "trends.json").write_text(FEED[:-1])
     (tmp_path / "new_releases.json").write_bytes(FEED.encode().replace(b"Atlas", b"\xff"))

@@ -7,7 +7,7 @@ from importlib import import_module
 import pytest
 
 from shelflens import plans
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, in_background, rows_of, sql_rows
 
 
 def _plans_with_sql():
@@ -19,8 +19,18 @@ def _plans_with_sql():
                     yield pytest.param(plan, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    def run_both(plan, statement, tables):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[tables]
+        return rows_of(plan(spark, data_dir)), sql_rows(data_dir, statement)
+
+    yield from in_background(request, run_both)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize(("plan", "statement"), list(_plans_with_sql()))
-def test_plan_matches_its_sql(spark, data_dir, plan, statement):
-    expected = sql_rows(data_dir, statement)
+def test_plan_matches_its_sql(request, comparisons, plan, statement, tables):
+    found, expected = comparisons[request.node].result()
     assert expected
-    assert_same_rows(plan(spark, data_dir), expected)
+    assert_same_rows(found, expected)

@@ -77,10 +77,11 @@ def test_silhouettes_are_exact(spark, data_dir):
 
 
 def test_planted_tiers_are_found_in_any_partitioning(spark):
-    listings = columns(spark, price=[100.0 * tier + cents / 100 for tier in range(1, 8) for cents in [*range(0, 51, 5)] * 2])
+    prices = [100.0 * tier + cents / 100 for tier in range(1, 8) for cents in (0, 25, 50, 75) * 5]
+    listings = columns(spark, price=prices)
     tiers = segmentation.learn_price_tiers(listings)
     assert tiers.labels == ["Budget", "Economy", "Mid-range", "Premium", "Luxury", "Segment 6", "Segment 7"]
-    assert tiers.centres == pytest.approx([100 * tier + 0.25 for tier in range(1, 8)])
+    assert tiers.centres == pytest.approx([100 * tier + 0.375 for tier in range(1, 8)])
     assert segmentation.learn_price_tiers(listings.repartition(7)).centres == tiers.centres
 
 

@@ -96,6 +96,12 @@ def test_the_summary_skips_sections_that_were_not_saved(spark, tmp_path):
     assert values_of(summary, *summary.columns) == [("category", "by_category", "Books", "trends", 2.0)]
 
 
+def test_results_of_an_earlier_cleaning_are_not_mixed_in(spark, tmp_path):
+    explore.CATEGORIES.save_record(spark, {"category": "Books"}, str(tmp_path))
+    clean.clean_records(table(spark, "raw_listings", [{}]), str(tmp_path))
+    assert explore.CATEGORIES.load(spark, str(tmp_path)).isEmpty()
+
+
 def fail(*_):
     raise InterruptedError
 
