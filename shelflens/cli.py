@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, choices=options, metavar=name, help="one of: %(choices)s")
         for folder in folders:
             added.add_argument(folder, help=FOLDERS[folder])
-        added.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead of showing its top")
+        added.add_argument("--save", metavar="PATH", help="write the whole result there as Parquet")
         added.set_defaults(run=run)
         return added
 
@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_report, "output")
     command(_resume, "landing", "output")
     command(_follow, "landing", "output", what=["feeds", *ROW_STREAMS]).add_argument(
-        "--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes", say; default: catch up and stop'
+        "--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"; default: catch up and stop'
     )
     command(_query, "data", name=sorted(analyses()))
     commands.add_parser("list", help="describe the ready-made analyses")

@@ -31,7 +31,8 @@ def find_cards(id_pattern: str, html: str) -> list[list[list[str]]]:
     A card is the list item around a product link or, failing that, the widest element that links to no other product.
     """
     page = Page(html)
-    links = {a: match[1] for a in page.named.get("[href]", ()) if (match := re.search(id_pattern, a.tag.attributes["href"]))}
+    searched = ((link, re.search(id_pattern, link.tag.attributes["href"])) for link in page.named["[href]"])
+    links = {link: match[1] for link, match in searched if match}
     linked = defaultdict(set)
     for element, product in links.items():
         while element and len(linked[element]) < 2 and product not in linked[element]:

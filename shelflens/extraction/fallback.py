@@ -24,7 +24,9 @@ TEXT_FIELDS = ("product_name", "rating", "review_count", "rank", "seller", "badg
 # Prices all read alike, so they are told apart by their order on the card.
 PRICE_FIELDS = ("discounted_price", "actual_price")
 # These are learned only so that they aren't mistaken for the others.
-OTHER_FIELDS = ("card_category", "bestseller_category", "about_product", "percent_change", "previous_rank", "release_date")
+OTHER_FIELDS = (
+    "card_category", "bestseller_category", "about_product", "percent_change", "previous_rank", "release_date",
+)
 PHRASE_KINDS = (*TEXT_FIELDS, PRICE_FIELDS[0], *OTHER_FIELDS)
 
 # A word, or any other single visible character.

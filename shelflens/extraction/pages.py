@@ -11,6 +11,7 @@ from shelflens.functions.products import SHOP_ORIGIN, absolute_url, backfill_pro
 from shelflens.functions.text import is_filled
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.feed_quality import STAND_IN_CATEGORIES, TARGET_CATEGORIES, is_target
+from shelflens.operators.joins import salted_lookup
 from shelflens.schemas import DETAIL_FIELDS, SOURCES
 from shelflens.workspace import materialize
 
@@ -123,8 +124,7 @@ def extraction_failures(pages: DataFrame) -> DataFrame:
     checked = materialize(read.withColumn("sound", F.size("found") > 0).drop("found"), "page-checks")
     successes = checked.where("sound").select(*fetch, F.col("sound").alias("recovered")).distinct()
     return (
-        checked.where(~F.col("sound"))
-        .join(successes, fetch, "left")
+        salted_lookup(checked.where(~F.col("sound")), successes, fetch, "page_id", "left")
         .fillna({"recovered": False})
         .select("page_id", "run_id", "page_type", "category", "url", "reason", "recovered")
     )

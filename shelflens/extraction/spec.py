@@ -76,7 +76,9 @@ class Spec:
         return partial(matching.find_records, matching.compile_selector(self.base), lookups)
 
 
-def read_pages(pages: DataFrame, readers: Mapping[str, PageReader], kind: ColumnOrName, keep: Sequence[str]) -> DataFrame:
+def read_pages(
+    pages: DataFrame, readers: Mapping[str, PageReader], kind: ColumnOrName, keep: Sequence[str]
+) -> DataFrame:
     """The ``keep`` columns of each page, and in ``found`` what the reader for its ``kind`` finds in its ``html``.
 
     This is the only step that runs in Python. Each page is parsed once, where it is scanned, and its HTML goes no

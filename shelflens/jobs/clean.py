@@ -49,7 +49,9 @@ def clean_feed_files(files: DataFrame, output: str, processed_at: datetime | Non
     """Clean landed feed files into Parquet, CSV and a summary, and return the written table."""
     table = listings_table(output)
     listings = write_listings_parquet(feed_listings(parse_feeds(files), processed_at), table)
-    run_together(files.sparkSession, lambda: write_listings_csv(listings, table), lambda: save_summary(listings, output))
+    run_together(
+        files.sparkSession, lambda: write_listings_csv(listings, table), lambda: save_summary(listings, output)
+    )
     return listings
 
 
@@ -61,7 +63,7 @@ def clean_records(raw: DataFrame, output: str, processed_at: datetime | None = N
 
 
 def clean_pages(pages: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
-    """Rebuild the clean table from stored list pages, as after a change of selectors. Each page is a list of its own."""
+    """Rebuild the clean table from stored list pages, as after a change of selectors. Each page stands alone."""
     cards = repair_bestsellers(card_records(materialize(parse_pages(pages, SOURCES), "parsed-pages")))
     records = cleaning.count_fields(cards.select("page_id", *LIST_KEYS, "list_pos", "fetched_at", *SCRAPED_FIELDS))
     listings = cleaning.stamp_provenance(cleaning.clean_documents(records, "page_id"), processed_at)
@@ -72,6 +74,6 @@ def validate_records(raw: DataFrame, output: str) -> DataFrame:
     """Sort records into ``<output>/validated/outcome=valid`` and ``outcome=quarantine``, and return both."""
     path = f"{output}/validated"
     outcome = F.when(F.col("verdict") == cleaning.VALID, "valid").otherwise("quarantine")
-    judged = cleaning.judge_listings(raw.distinct()).withColumn("outcome", outcome)
-    storage.replacing(judged).partitionBy("outcome").parquet(path)
-    return raw.sparkSession.read.schema(judged.schema).parquet(path)
+    checked = cleaning.with_verdict(raw.distinct()).withColumn("outcome", outcome)
+    storage.replacing(checked).partitionBy("outcome").parquet(path)
+    return raw.sparkSession.read.schema(checked.schema).parquet(path)

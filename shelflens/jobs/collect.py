@@ -44,7 +44,7 @@ def _latest_fetches(pages: DataFrame) -> DataFrame:
 
 
 def _feed_entries(cards: DataFrame, source: str) -> DataFrame:
-    """A feed record has keys only for the fields that were found, since cleaning judges it by their number."""
+    """A feed record has keys only for the fields that were found, since cleaning compares their number."""
     fields = [F.col(field.name).alias(feed_key(field.name)) for field in SPECS[source].fields]
     return as_entries(cards, source, fields, order=PAGE_ORDER, keep_nulls=False)
 
@@ -98,10 +98,12 @@ def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
     )
     cards = {source: page_records(parsed, source).withColumnRenamed("page_type", "data_source") for source in SOURCES}
     cards["bestsellers"] = repair_bestsellers(cards["bestsellers"])
+    details = page_records(parsed, "product")
+    headers = runs.withColumn("category", F.lit(None).cast("string"))
     lists = union_sources(
         *(_feed_entries(records, source) for source, records in cards.items()),
-        as_entries(page_records(parsed, "product"), "product_details", [*DETAIL_FIELDS, "product_url"], order=PAGE_ORDER),
-        as_entries(runs.withColumn("category", F.lit(None).cast("string")), "run", ["snapshot_at", "categories_scraped"]),
+        as_entries(details, "product_details", [*DETAIL_FIELDS, "product_url"], order=PAGE_ORDER),
+        as_entries(headers, "run", ["snapshot_at", "categories_scraped"]),
     )
     entries = union_sources(
         *run_together(

@@ -76,7 +76,7 @@ class CurrentLists:
         self._table = KeyedTable(spark, path, self.SCHEMA, LIST, unique=False)
 
     def read(self) -> DataFrame:
-        """The products of every list. ``status`` is ``kept`` in a list not yet replaced, else ``stayed`` or ``entered``."""
+        """Every list's products: ``kept`` in a list not yet replaced, otherwise ``stayed`` or ``entered``."""
         return self._table.read().where(F.isnotnull("clean_product_id"))
 
     def store_archive(self, archive: DataFrame) -> None:

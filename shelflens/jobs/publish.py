@@ -89,8 +89,9 @@ def snapshot_bundle(
     seen = ("run_id", "category", "scraped_at")
     bestseller_pos = F.when(F.col("data_source") == "bestsellers", F.col("category_pos")).alias("pos")
     listed = F.when(F.isnotnull("pos"), F.struct("pos", "category"))
+    others = (records.select(*seen) for records in (details, reviews, search_results))
     runs = (
-        union_sources(raw.select(*seen, bestseller_pos), *(df.select(*seen) for df in (details, reviews, search_results)))
+        union_sources(raw.select(*seen, bestseller_pos), *others)
         .groupBy("run_id", "category")
         .agg(F.min("pos").alias("pos"), F.max("scraped_at").alias("scraped_at"))
         .groupBy("run_id")

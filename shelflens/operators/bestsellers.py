@@ -7,6 +7,7 @@ from shelflens.functions import products
 from shelflens.functions.products import SHOP_ORIGIN, UNKNOWN_PRODUCT
 from shelflens.functions.text import is_filled, non_empty
 from shelflens.operators.dedup import each_record_once
+from shelflens.operators.joins import salted_lookup
 from shelflens.operators.ranking import first_row, first_rows, last_row, number_rows
 from shelflens.schemas import DETAIL_FIELDS, FEED_ORDER
 from shelflens.workspace import materialize
@@ -57,10 +58,11 @@ def repair_bestsellers(records: DataFrame, origin: str = SHOP_ORIGIN) -> DataFra
 def follow_up_urls(raw: DataFrame, origin: str = SHOP_ORIGIN) -> DataFrame:
     """The review and competitor-search addresses to fetch for each bestseller."""
     query = products.competitor_search_query("product_name", "category")
-    return (
-        bestseller_products(raw, "product_name")
-        .select(*PRODUCT_KEYS, products.review_url("product_id", origin).alias("review_url"), query.alias("search_query"))
-        .withColumn("search_url", products.competitor_search_url("search_query", origin))
+    return bestseller_products(raw, "product_name").select(
+        *PRODUCT_KEYS,
+        products.review_url("product_id", origin).alias("review_url"),
+        query.alias("search_query"),
+        products.competitor_search_url(query, origin).alias("search_url"),
     )
 
 
@@ -100,12 +102,12 @@ def attach_details(raw: DataFrame, details: DataFrame, n: int | None = None, ori
         "list_pos",
         products.absolute_url("product_link", origin).alias("product_url"),
     )
-    ranked = number_rows(materialize(links, "links"), ["run_id", "category"], FEED_ORDER, "link_rank")
+    ranked = number_rows(links, ["run_id", "category"], FEED_ORDER, "link_rank")
     if n is not None:
         ranked = ranked.where(F.col("link_rank") <= n)
     latest = last_row(details, page, ["scraped_at", "record_id"]).withColumnRenamed("record_id", "detail_record_id")
     return (
-        ranked.join(materialize(latest, "latest-details"), page)
+        salted_lookup(materialize(ranked, "ranked-links"), latest, page, "record_id")
         .withColumn("product_id", products.backfill_product_id("product_id", "product_url"))
         .select("record_id", "run_id", "category", "link_rank", "product_url", "detail_record_id", *DETAIL_FIELDS)
     )

@@ -12,17 +12,33 @@ from shelflens.functions import numbers
 from shelflens.functions.products import is_session_number, normalize_product_id
 from shelflens.functions.text import is_filled
 from shelflens.operators.dedup import dedup_listings, each_record_once, held_record
-from shelflens.schemas import CLEAN_VALUES, FEED_ORDER, LIST_KEYS, SCRAPED_FIELDS
+from shelflens.schemas import CLEAN_VALUES, FEED_ORDER, LIST_KEYS, SCRAPED_FIELDS, schema_of
 
 LISTING_KEYS = (*LIST_KEYS, "clean_product_id")
 VALID = "valid"
 
+# For each number of a listing: the scraped text that it is read from, and how.
+NUMBERS = {
+    "price": ("discounted_price", numbers.parse_amount),
+    "original_price": ("actual_price", numbers.parse_amount),
+    "rating_value": ("rating", numbers.parse_rating),
+    "review_count_value": ("review_count", numbers.parse_count),
+    "percent_change_value": ("percent_change", numbers.parse_percent_change),
+}
+DISCOUNT_PRICES = ("price", "original_price")
+
 
 def union_sources(*frames: DataFrame) -> DataFrame:
     """Stack the records of several sources by column name, with nulls for the fields a source doesn't have."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_all_fields(records: DataFrame) -> DataFrame:
+    """Add the scraped fields that ``records`` doesn't have, as nulls."""
+    absent = schema_of(*(name for name in SCRAPED_FIELDS if name not in records.columns))
+    return records.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def count_fields(records: DataFrame) -> DataFrame:
     """Add ``n_keys``, the number of scraped fields that were found: the measure of a record's completeness."""
     return records.withColumn("n_keys", reduce(add, (F.isnotnull(name).cast("int") for name in SCRAPED_FIELDS)))
@@ -40,7 +56,7 @@ def _identify(records: DataFrame) -> DataFrame:
     return records.withColumn("clean_product_id", normalize_product_id("product_id", "product_link"))
 
 
-def judge_listings(records: DataFrame) -> DataFrame:
+def with_verdict(records: DataFrame) -> DataFrame:
     """Add ``clean_product_id`` and a ``verdict``: ``valid``, or the first reason why the record is unusable."""
     verdict = F.coalesce(*(F.when(applies, fault) for fault, applies in _faults().items()), F.lit(VALID))
     return _identify(records).withColumn("verdict", verdict)
@@ -53,15 +69,8 @@ def filter_valid_listings(records: DataFrame) -> DataFrame:
 
 def parse_numbers(records: DataFrame) -> DataFrame:
     """Add the numbers behind the scraped texts. The discount comes from the two prices, not from its own text."""
-    return records.withColumns(
-        {
-            "price": numbers.parse_amount("discounted_price"),
-            "original_price": numbers.parse_amount("actual_price"),
-            "rating_value": numbers.parse_rating("rating"),
-            "review_count_value": numbers.parse_count("review_count"),
-            "percent_change_value": numbers.parse_percent_change("percent_change"),
-        }
-    ).withColumn("discount_percent", numbers.discount_percent("price", "original_price"))
+    parsed = records.withColumns({name: parse(text) for name, (text, parse) in NUMBERS.items()})
+    return parsed.withColumn("discount_percent", numbers.discount_percent(*DISCOUNT_PRICES))
 
 
 def _typed(records: DataFrame) -> DataFrame:
@@ -77,10 +86,13 @@ def clean_listings(raw: DataFrame, values: Sequence[str] = CLEAN_VALUES, margin:
     """One typed listing per run, source, category and product of a flat record table or stream.
 
     ``values`` are the raw or parsed columns to return beside the keys, ``record_id`` and ``list_pos``; nothing else
-    is parsed or shuffled.
+    is shuffled, and only the winning records are parsed.
     """
-    records = _typed(filter_valid_listings(count_fields(raw))).select(*LISTING_KEYS, *FEED_ORDER, "n_keys", *values)
-    return dedup_listings(records, LISTING_KEYS, margin=margin).select(*LISTING_KEYS, "record_id", "list_pos", *values)
+    wanted = {*values, *(DISCOUNT_PRICES if "discount_percent" in values else ())}
+    needed = {*LISTING_KEYS, *FEED_ORDER, "n_keys", *wanted, *(NUMBERS[name][0] for name in wanted & NUMBERS.keys())}
+    valid = filter_valid_listings(count_fields(with_all_fields(raw)))
+    chosen = dedup_listings(valid.drop(*set(valid.columns) - needed), LISTING_KEYS, margin=margin)
+    return _typed(with_all_fields(chosen)).select(*LISTING_KEYS, "record_id", "list_pos", *values)
 
 
 def clean_documents(records: DataFrame, document_id: str, margin: int = 1) -> DataFrame:

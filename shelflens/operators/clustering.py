@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from shelflens.operators import optimal_cuts
 from shelflens.operators.quantiles import band
-from shelflens.session import ship_with_tasks
+from shelflens.session import ship_with_tasks, shuffle_tasks
 from shelflens.workspace import materialize
 
 ship_with_tasks(optimal_cuts)
@@ -43,7 +43,9 @@ def kmeans(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame
             F.sum(weight).alias("weight"),
             F.count("*").alias("distinct"),
         )
-        fits = materialize(cells.groupBy(*by).applyInPandas(fit, schema), "centres")
+        # The cells are few but the fits are costly, so Spark mustn't merge these partitions by size.
+        groups = cells.repartition(shuffle_tasks(counts.sparkSession), *by).groupBy(*by)
+        fits = materialize(groups.applyInPandas(fit, schema), "centres")
         coarse = fits.select(*by, F.explode("coarse").alias("cell"))
         if coarse.isEmpty():
             return fits.select(*by, F.explode("solutions").alias("centres")).withColumn("k", F.size("centres"))
@@ -53,25 +55,24 @@ def kmeans(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame
         values = materialize(split.drop("low", "high"), "finer-cells")
 
 
-def _assign(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Repeat each value for every k, with the ``segment`` of its nearest centre; ties go to the lower."""
-    value = F.col("value")
-    passed = F.filter("centres", lambda centre, i: value - centre > F.get("centres", i + 1) - value)
-    return counts.join(centres, list(by)).withColumn("segment", F.size(passed))
-
-
 def describe_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Centre, size, range and squared error of each cluster."""
-    value, weight, centre = F.col("value"), F.col("weight"), F.get("centres", F.col("segment"))
+    """Centre, size, range and squared error of each cluster. A value joins its nearest centre, the lower in a tie."""
+    value, weight, centre, segment = F.col("value"), F.col("weight"), F.col("centre"), F.col("segment")
+    lower, upper = F.col("lower"), F.col("upper")
+    segments = centres.select("*", F.posexplode("centres").alias("segment", "centre")).withColumns(
+        {"lower": F.get("centres", segment - 1), "upper": F.get("centres", segment + 1)}
+    )
     return (
-        _assign(counts, centres, by)
+        counts.join(segments, list(by))
+        .where(lower.isNull() | (value - lower > centre - value))
+        .where(upper.isNull() | (value - centre <= upper - value))
         .groupBy(*by, "k", "segment")
         .agg(
             F.max(centre).alias("centre"),
             F.sum(weight).alias("listing_count"),
             F.min(value).alias("price_min"),
             F.max(value).alias("price_max"),
-            F.sum(weight * F.pow(value - centre, 2)).alias("squared_error"),
+            F.sum(weight * (value - centre) * (value - centre)).alias("squared_error"),
             F.sum(weight * value).alias("price_sum"),
         )
     )
@@ -120,8 +121,9 @@ def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) ->
     )
     figures = (F.max(name).alias(name) for name in described.columns if name not in cluster)
     return (
-        _assign(_running_totals(counts, by), centres, by)
-        .join(clusters, cluster)
+        _running_totals(counts, by)
+        .join(clusters, list(by))
+        .where(value.between(F.col("price_min"), F.col("price_max")))
         .groupBy(*cluster)
         .agg(*figures, F.sum(F.col("weight") * score).alias("score_sum"))
         .withColumn("silhouette", F.sum("score_sum").over(clustering) / F.sum(size).over(clustering))

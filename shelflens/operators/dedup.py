@@ -68,7 +68,9 @@ def dedup_listings(
     """One row per key: the `held_record`, moved to the ``list_pos`` at which the product first appeared."""
     values = [name for name in records.columns if name not in (*keys, "list_pos", "n_keys")]
     return (
-        records.groupBy(*keys)
-        .agg(F.min("list_pos").alias("list_pos"), held_record(F.struct(*values), order, margin, max_keys).alias("held"))
+        # Packed beforehand, a record is copied as one block of bytes instead of field by field.
+        records.withColumn("record", F.struct(*values))
+        .groupBy(*keys)
+        .agg(F.min("list_pos").alias("list_pos"), held_record("record", order, margin, max_keys).alias("held"))
         .select(*keys, "list_pos", "held.*")
     )

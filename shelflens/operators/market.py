@@ -106,11 +106,10 @@ def top_categories(elasticity: DataFrame, competition: DataFrame, n: int = 10) -
 
 def source_pairs() -> Column:
     """Generator: for each pair of sources, their names and the columns named after them as ``first`` and ``second``."""
-    pairs = (
-        F.struct(F.lit(a).alias("source1"), F.lit(b).alias("source2"), F.col(a).alias("first"), F.col(b).alias("second"))
-        for a, b in SOURCE_PAIRS
-    )
-    return F.inline(F.array(*pairs))
+    pairs = [
+        {"source1": F.lit(a), "source2": F.lit(b), "first": F.col(a), "second": F.col(b)} for a, b in SOURCE_PAIRS
+    ]
+    return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in pair.items())) for pair in pairs)))
 
 
 def source_overlap(listings: DataFrame, sample: int = 10) -> DataFrame:

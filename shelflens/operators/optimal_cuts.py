@@ -52,7 +52,9 @@ def fit_cells(cells: pd.DataFrame, ks: Sequence[int]) -> tuple[list[list[float]]
     """
     cells = cells.sort_values("low")
     low, high, weights = (cells[name].to_numpy(dtype=float) for name in ("low", "high", "weight"))
-    means = cells["mean"].to_numpy().clip(low, high)
+    # The last bits of a distributed sum vary from run to run, so each mean is snapped to a millionth of its cell.
+    within = np.divide(cells["mean"].to_numpy() - low, high - low, out=np.zeros(len(cells)), where=high > low)
+    means = low + (high - low) * within.clip(0, 1).round(6)
     wanted = [k for k in ks if k <= cells["distinct"].sum() and k < weights.sum()]
     if not wanted:
         return [], []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.text import ColumnOrName
 from shelflens.workspace import materialize
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
 
 
 def first_rows(

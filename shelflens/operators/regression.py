@@ -138,7 +138,7 @@ def _resampled_lines(sample: DataFrame, resamples: int, seed: int) -> DataFrame:
 
     return (
         blocks.withColumn("task", grid_index(BOOTSTRAP_TASKS))
-        .repartition(BOOTSTRAP_TASKS, "task")
+        .repartitionById(BOOTSTRAP_TASKS, "task")
         .groupBy("task")
         .applyInPandas(resample, "target string, intercept double, slope double")
     )
@@ -152,6 +152,7 @@ def bootstrap_regression_band(sample: DataFrame, points: int = 100, resamples: i
     block, which is the plain bootstrap; a large one costs one aggregation instead of a pass for each resample.
     """
     lines = _resampled_lines(sample, resamples, seed)
+    # Each point has one value per resample, whatever the size of the sample.
     band = F.percentile(F.col("intercept") + F.col("slope") * F.col("price"), [0.025, 0.975])
     return (
         regression_line(sample, points)

@@ -83,20 +83,15 @@ def _market_prices(listings: DataFrame) -> tuple[DataFrame, float | None]:
     return counts.where(at_most({"value": cutoff})), cutoff
 
 
-def _market_centres(counts: DataFrame, ks: Sequence[int]) -> DataFrame:
-    # One row per k.
-    return F.broadcast(kmeans(counts, [MARKET], ks))
-
-
 def kmeans_prices(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS) -> DataFrame:
     """The clusters of the market's prices for each k. Scaling one dimension changes nothing, so prices stay as is."""
     counts, _ = _market_prices(listings)
-    return describe_clusters(counts, _market_centres(counts, ks), [MARKET]).drop(MARKET, "price_sum")
+    return describe_clusters(counts, kmeans(counts, [MARKET], ks), [MARKET]).drop(MARKET, "price_sum")
 
 
 def _sweep(counts: DataFrame, ks: Sequence[int]) -> DataFrame:
     return (
-        score_clusters(counts, _market_centres(counts, ks), [MARKET])
+        score_clusters(counts, kmeans(counts, [MARKET], ks), [MARKET])
         .groupBy(MARKET, "k")
         .agg(F.sort_array(F.collect_list("centre")).alias("centres"), F.max("silhouette").alias("silhouette"))
         .select("k", "centres", "silhouette", is_best_k([MARKET]).alias("is_best"))
@@ -185,7 +180,7 @@ def segment_mix_by_category(listings: DataFrame, tiers: PriceTiers) -> DataFrame
 
 
 def price_segments_by_category(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS, min_rows: int = 10) -> DataFrame:
-    """Separate tiers for each category of ``min_rows`` kept listings or more: what is cheap in one is dear in another."""
+    """Own tiers for each category of ``min_rows`` kept listings or more: what is cheap in one is dear in another."""
     by = ["category"]
     kept = trim_upper_quantile(listings, {"price": PRICE_TRIM})
     counts = materialize(value_counts(kept, "price", by), "price-counts")

@@ -90,7 +90,8 @@ def approx_source_overlap(listings: DataFrame) -> DataFrame:
 def approx_common_review_words(reviews: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The words that make up at least ``share`` of a category's review words, from a frequent-items sketch.
 
-    All such words are reported, none below ``share - error`` is, and counts are off by less than ``error`` of the total.
+    All such words are reported, none below ``share - error`` is, and counts are off by less than ``error`` of the
+    total.
     """
     # The sketch is off by at most 3.5 / tracked of the total, which this keeps under half of the allowed error.
     tracked = math.ceil(8 / error)

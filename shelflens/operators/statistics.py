@@ -188,7 +188,9 @@ def prime_effect_by_category(listings: DataFrame) -> DataFrame:
     """Per category, how Prime listings differ from the others in price, rating and reviews."""
     flagged = listings.fillna({"is_prime": False})
     figures = flagged.groupBy("category").agg(
-        *_prime_counts(), *_prime_means("rating_value", "avg_rating"), *_prime_means("review_count_value", "avg_reviews")
+        *_prime_counts(),
+        *_prime_means("rating_value", "avg_rating"),
+        *_prime_means("review_count_value", "avg_reviews"),
     )
     medians = (
         quantiles(flagged, "price", ["category", "is_prime"], MEDIAN)

@@ -18,7 +18,10 @@ WEIGHT_UNIT = 1_000_000
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """``weights`` holds each ``token`` with its ``evidence`` for each of the ``labels`` that training saw."""
+    """``weights`` holds the hash of each ``token`` with its ``evidence`` for each of the ``labels`` that training saw.
+
+    Its rows have a fixed width and the vocabulary limits their number, so it is always small enough to broadcast.
+    """
 
     labels: Sequence[str]
     weights: DataFrame
@@ -31,7 +34,8 @@ class TextClassifier:
         labels = F.lit(list(self.labels)).cast("array<string>")
         return (
             texts.select(*keep, F.explode_outer(tokens).alias("token"))
-            .join(self.weights, "token", "left")
+            .withColumn("token", F.xxhash64("token"))
+            .join(F.broadcast(self.weights), "token", "left")
             .groupBy(*keep)
             .agg(F.try_element_at(labels, best).alias("label"), F.array_max(scores).alias("score"))
         )
@@ -46,7 +50,7 @@ def train_classifier(
     """
     counts = materialize(
         examples.select(label, F.explode(tokens).alias("token"))
-        .groupBy("token")
+        .groupBy(F.xxhash64("token").alias("token"))
         .agg(*(F.count_if(F.col(label) == name).alias(name) for name in labels)),
         "token-counts",
     )

@@ -19,7 +19,8 @@ def follow_up_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_anchor_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's sample of leading bestsellers for review analysis and for competitor analysis."""
-    return bestsellers.select_anchor_products(*read_tables(spark, data_dir, "raw_listings", "reviews", "search_results"))
+    tables = read_tables(spark, data_dir, "raw_listings", "reviews", "search_results")
+    return bestsellers.select_anchor_products(*tables)
 
 
 def attach_product_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ SELECT record_id,
 FROM {RECORDS}
 """
 
-JUDGED_RECORDS = rf"""
+CHECKED_RECORDS = rf"""
 SELECT *,
        coalesce(nullif(regexp_extract(coalesce(product_id, product_link), '/dp/([A-Z0-9]{{10}})(?:/|$|\?)', 1), ''),
                 nullif(coalesce(product_id, product_link), '')) AS clean_product_id,
@@ -58,7 +58,7 @@ FROM {RECORDS}
 """
 
 VALIDATE_LISTINGS = f"""
-SELECT record_id, run_id, data_source, category, clean_product_id, verdict FROM ({JUDGED_RECORDS})
+SELECT record_id, run_id, data_source, category, clean_product_id, verdict FROM ({CHECKED_RECORDS})
 """
 
 DEDUP_LISTINGS = f"""
@@ -69,7 +69,7 @@ SELECT run_id, data_source, category, clean_product_id,
        first(record_id ORDER BY size DESC, list_pos, record_id) AS fullest_record_id,
        count(*) AS record_count,
        min(list_pos) AS list_pos
-FROM ({JUDGED_RECORDS})
+FROM ({CHECKED_RECORDS})
 WHERE verdict = 'valid'
 GROUP BY run_id, data_source, category, clean_product_id
 """

@@ -19,7 +19,8 @@ WITH records AS (
     UNION SELECT run_id, 'reviews', record_id, [category, product_id], scraped_at FROM reviews
     UNION SELECT run_id, 'search_results', record_id, [category, anchor_id], scraped_at FROM search_results
 ), datasets AS (
-    SELECT *, unnest(['bestsellers', 'trends', 'new_releases', 'product_details', 'reviews', 'search_results']) AS dataset
+    SELECT *,
+           unnest(['bestsellers', 'trends', 'new_releases', 'product_details', 'reviews', 'search_results']) AS dataset
     FROM (SELECT run_id, max(scraped_at) AS snapshot_at FROM records GROUP BY ALL)
 ), scraped AS (
     SELECT run_id, list(category ORDER BY pos, category) AS names

@@ -18,14 +18,15 @@ def _first_value(value_type: str) -> Column:
 
 
 def profile_json_feeds(files: DataFrame) -> DataFrame:
-    """Each file's ``status`` (ok, empty or invalid) and, if ok, its shape, its keys and the length of its first list."""
+    """Each file's ``status`` (ok, empty or invalid) and, if ok, its shape, keys and the length of its first list."""
     kind, shape = F.col("kind"), F.col("shape")
     status = F.when(kind.isNull(), "invalid").when(F.col("file_text").rlike(EMPTY_VALUE), "empty").otherwise("ok")
+    outline = F.when(kind.isin("object", "array"), kind).otherwise("scalar")
     first_list = F.when(shape == "object", _first_value("variant").try_cast("array<variant>"))
     return (
         _with_kind(files)
         .withColumn("status", status)
-        .withColumn("shape", F.when(F.col("status") == "ok", F.when(kind.isin("object", "array"), kind).otherwise("scalar")))
+        .withColumn("shape", F.when(F.col("status") == "ok", outline))
         .withColumn("top_keys", F.when(shape == "object", F.json_object_keys("file_text")))
         .withColumn("first_list_length", F.array_size(first_list).cast("long"))
         .select(

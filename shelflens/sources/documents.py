@@ -12,8 +12,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from shelflens.functions.text import ColumnOrName, column
 from shelflens.operators.ranking import slice_groups
+from shelflens.session import shuffle_tasks
 from shelflens.sources import storage
 from shelflens.sources.results import JSON_FORMAT, no_rows
+from shelflens.workspace import materialize
 
 # A nested document has to fit in memory, for us and for whoever reads it.
 RECORDS_PER_DOCUMENT = 50_000
@@ -44,11 +46,16 @@ def as_entries(
     )
 
 
-def _by_range(df: DataFrame, *columns: str) -> DataFrame:
-    # The number is explicit because Spark would merge partitions by their bytes, however many files each must open.
-    spark = df.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(tasks, *columns)
+def _deal_out(sliced: DataFrame) -> DataFrame:
+    """Send each document to a writing ``task``, so that all tasks get about as many files and as many records.
+
+    Files are named by their task, so the slices of an oversized run go to tasks in rising order.
+    """
+    piece = F.col("slice")
+    slices = sliced.where(piece > 0).agg(F.max(piece)).first()[0] or 1
+    tasks = max(shuffle_tasks(sliced.sparkSession), slices)
+    task = F.when(piece > 0, (piece - 1) * (tasks // slices)).otherwise(F.pmod(F.hash(*DOCUMENT_KEYS), F.lit(tasks)))
+    return sliced.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def _replacing_runs(df: DataFrame, *partitions: str) -> DataFrameWriter:
@@ -78,16 +85,16 @@ def write_documents(
     key = F.when(listed, F.concat_ws("_", "category", "product_id")).otherwise(F.col("category"))
     item = F.when(listed, F.col("record")).otherwise(_member("product_id", "record"))
     value = F.when(F.bool_or(listed), _in_order(item, "[]")).otherwise(_in_order(item, "{}"))
-    document = [*DOCUMENT_KEYS, "slice"]
+    document = [*DOCUMENT_KEYS, "slice", "task"]
     sliced = slice_groups(entries.withColumn("key", key), DOCUMENT_KEYS, ["key", "position", "product_id"], max_records)
     documents = (
-        _by_range(sliced, *document)
+        _deal_out(sliced)
         .groupBy(*document, "key")
         .agg(F.min("position").alias("position"), value.alias("value"))
         .groupBy(*document)
         .agg(_in_order(_member("key", "value"), "{}").alias("value"))
         .sortWithinPartitions(*document)
-        .drop("slice")
+        .drop("slice", "task")
     )
     _replacing_runs(documents, *DOCUMENT_KEYS).option("maxRecordsPerFile", 1).text(folder)
 
@@ -115,7 +122,7 @@ def read_documents(spark: SparkSession, folder: str, dataset: str, record: Struc
     )
     return (
         lists(record)
-        .join(continuations, ["run_id", "part", "feed_key"], "left")
+        .join(materialize(continuations, "continued-lists"), ["run_id", "part", "feed_key"], "left")
         .select("run_id", "feed_key", "offset", F.posexplode("records").alias("pos", "record"))
         .select("run_id", "feed_key", (F.zeroifnull("offset") + F.col("pos")).alias("array_index"), "record.*")
     )
@@ -124,7 +131,8 @@ def read_documents(spark: SparkSession, folder: str, dataset: str, record: Struc
 def write_bundles(entries: DataFrame, folder: str) -> None:
     """Write all of a run's entries to ``<folder>/run_id=<id>/``: a line per record, with its dataset and key."""
     order = (*BUNDLE_KEYS, "position")
-    lines = _by_range(entries, *order).sortWithinPartitions(*order)
+    # The number of tasks is explicit because Spark would merge them by their bytes, however many files each opens.
+    lines = entries.repartitionByRange(shuffle_tasks(entries.sparkSession), *order).sortWithinPartitions(*order)
     _replacing_runs(lines.select(*BUNDLE_KEYS, F.parse_json("record").alias("record")), "run_id").json(folder)
 
 

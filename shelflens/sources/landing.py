@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.text import first_capture, non_empty
+from shelflens.session import shuffle_tasks
 from shelflens.sources import storage
 from shelflens.sources.tables import arrival_options
 
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+FILE_URI = "_metadata.file_path"
 STAMPED_NAME = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)_([^/]*)$"
 RUN_FOLDER = r"(?:^|/)(?:run_id=)?(-?[0-9]+)/[^/]+$"
 DATASET_FOLDER = r"/dataset=([^/]+)/run_id=[^/]+/[^/]+$"
@@ -32,23 +34,20 @@ def _stamp(uri: Column, part: int) -> Column:
     return F.regexp_extract(uri, STAMPED_NAME, part)
 
 
-def _run_id(uri: Column) -> Column:
-    return F.coalesce(F.coalesce(non_empty(_stamp(uri, 2)), first_capture(uri, RUN_FOLDER)).try_cast("long"), F.lit(0))
-
-
 def _identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
     root = rf"^[^:/]*:(?://[^/]*)?+(?:/[^/]+){{{storage.depth(spark, folder)}}}/"
     file_id = F.coalesce(non_empty(_stamp(uri, 3)).try_cast("long"), F.xxhash64(F.regexp_replace(uri, root, "")))
+    run_id = F.zeroifnull(F.coalesce(non_empty(_stamp(uri, 2)), first_capture(uri, RUN_FOLDER)).try_cast("long"))
     file_name = F.coalesce(
         F.when(uri.rlike(STAMPED_NAME), _unescape(_unescape(_stamp(uri, 4)))),
         F.concat(first_capture(uri, DATASET_FOLDER), F.lit(".json")),
         _unescape(F.substring_index(uri, "/", -1)),
     )
-    return [file_id.alias("file_id"), _run_id(uri).alias("run_id"), file_name.alias("file_name")]
+    return [file_id.alias("file_id"), run_id.alias("run_id"), file_name.alias("file_name")]
 
 
 def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    uri = F.col("_metadata.file_path")
+    uri = F.col(FILE_URI)
     return scan.select(
         *_identity(scan.sparkSession, folder, uri),
         F.coalesce(non_empty(_stamp(uri, 1)).try_cast("date"), F.to_date("modificationTime")).alias("landing_date"),
@@ -68,17 +67,19 @@ class Landing:
         """The id, run and name of every file. They come from Spark's file index, the only place that knows of files
         of zero bytes."""
         uris = self._spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        return uris.select(*_identity(self._spark, self._folder, F.col("uri")))
+        return uris.repartition(shuffle_tasks(self._spark)).select(*_identity(self._spark, self._folder, F.col("uri")))
 
     def files(self, among: DataFrame | None = None) -> DataFrame:
         """The files that aren't empty, with their text: all of them, or those that ``among`` names.
 
-        With ``among``, the files of runs before its first one aren't even opened.
+        With ``among``, files older than all of those it names aren't even opened.
         """
         if among is None:
             return _as_files(self._scan, self._folder)
-        first_run = among.agg(F.min("run_id")).first()[0]
-        recent = self._scan.where(_run_id(F.col("_metadata.file_path")) >= F.lit(first_run))
+        changed = F.unix_millis("modificationTime")
+        dated = self._scan.select(*_identity(self._spark, self._folder, F.col(FILE_URI)), changed.alias("changed"))
+        oldest = dated.join(among, "file_id", "left_semi").agg(F.min("changed")).first()[0]
+        recent = self._scan.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest).cast("long")))
         return _as_files(recent, self._folder).join(among, "file_id", "left_semi")
 
     def all_files(self) -> DataFrame:

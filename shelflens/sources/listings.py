@@ -22,7 +22,7 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # With its default null marker Spark also reads a quoted empty text as null. This one is made of noncharacters.
-UNUSED_NULL_MARKER = "﷐﷑"
+UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 # A CSV file with line breaks inside values can only be read by one task, so files are kept moderate.
 ROWS_PER_CSV_FILE = 500_000
 
@@ -61,8 +61,8 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_listings(spark: SparkSession, table: str) -> DataFrame:
     """The columns that the analyses use, from the table's Parquet copy or else from its CSV export."""
     schema = TABLES["listing_archive"]
-    if storage.exists(spark, f"{table}.parquet"):
+    if storage.is_readable(spark, f"{table}.parquet"):
         return spark.read.schema(schema).parquet(f"{table}.parquet").select(*schema.names)
-    if storage.exists(spark, f"{table}.csv"):
+    if storage.is_readable(spark, f"{table}.csv"):
         return read_listings_csv(spark, f"{table}.csv").to(schema)
     raise FileNotFoundError(f"No clean listings at {table}.parquet or {table}.csv. Run the cleaning job first.")

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_readable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and isn't the remains of a write that stopped. Other tools leave no success marker."""
+    return exists(spark, path) and not exists(spark, f"{path}/_temporary")
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many parts ``path`` has once it is made absolute."""
     file_system, location = _resolve(spark, path)

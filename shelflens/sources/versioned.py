@@ -80,7 +80,7 @@ class KeyedTable:
         return AppendTable(self.spark, f"{self.path}/snapshots", self.schema)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace the keys in ``rows``. If keys aren't ``unique``, all rows of a key are replaced together."""
+        """Insert or replace the keys in ``rows``. If keys aren't ``unique``, a key's rows are replaced together."""
         batch = max(self.changes.next_batch(), self.snapshots.next_batch()) if batch is None else batch
         if batch and batch % self.snapshot_every == 0 and not self.snapshots.batches(batch - 1, batch):
             self.snapshots.write(self.read(before=batch), batch - 1)

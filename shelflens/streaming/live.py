@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.operators.cleaning import union_sources
+from shelflens.sources import storage
 from shelflens.sources.versioned import KeyedTable
 
 
@@ -37,7 +38,8 @@ def start(
     """Run ``on_batch`` every ``interval``, such as ``"5 minutes"``; without one, catch up on what is there and stop."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(on_batch).start()
+    with storage.batched_listing(stream.sparkSession):
+        return triggered.foreachBatch(on_batch).start()
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> LiveTable:

@@ -35,11 +35,11 @@ TIMES = [
     datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 10, 2, 30),
     datetime(2024, 3, 10, 9), datetime(2024, 5, 31, 12),
 ]
-LISTS = [None, [], ["one"], ["b", "a", "", "‎a\n"]]
+LISTS = [None, [], ["one"], ["b", "a", "", "\u200ea\n"]]
 
 BROKEN_JSON = [
     "", " ", "{}", " { } ", "[]", "null", "false", "0", "-0.0", '""', "true", "12", '"text"', '{"A": [', "{} x", "{}{}",
-    "{} ]", '{}, {"a": 1}', "{'A': []}", '{"A": [NaN]}', '{"A": [1,]}', "﻿{}", '[{"b": 1.50, "a": {"x": [null]}}]',
+    "{} ]", '{}, {"a": 1}', "{'A': []}", '{"A": [NaN]}', '{"A": [1,]}', "\ufeff{}", '[{"b": 1.50, "a": {"x": [null]}}]',
     '{"A": "[{}]", "B": ["{}", {}]}', '["{}"]', '{"": [{"": ""}]}', '{"A": [], "B": [{"a": 1}]}',
     json.dumps([{"long": "😀" * 101, "exact": "é" * 100}]),
 ]

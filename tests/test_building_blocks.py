@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelflens import workspace
 from shelflens.operators.cleaning import clean_listings, stamp_provenance, union_sources
 from shelflens.operators.dedup import held_record
+from shelflens.operators.joins import salted_lookup
 from shelflens.operators.quantiles import cutoffs, quantiles, trim_upper_quantile
 from shelflens.operators.ranking import number_rows, slice_groups
 from shelflens.session import run_together
@@ -28,7 +29,8 @@ def test_held_record_equals_a_walk_through_every_short_sequence(spark, margin, m
     random.Random(0).shuffle(rows)
     records = columns(spark, **dict(zip(("group", "list_pos", "n_keys"), zip(*rows))))
     held = records.groupBy("group").agg(held_record("list_pos", ["list_pos"], margin, max_keys).alias("held"))
-    assert values_of(held, "group", "held") == [(i, by_hand.held_index(sizes, margin)) for i, sizes in enumerate(groups)]
+    expected = [(group, by_hand.held_index(sizes, margin)) for group, sizes in enumerate(groups)]
+    assert values_of(held, "group", "held") == expected
 
 
 def test_the_winner_takes_the_first_place_of_its_product(spark):
@@ -91,10 +93,16 @@ def test_numbering_equals_a_plain_window(lopsided, max_rows):
 
 
 def test_only_hot_groups_are_sliced(lopsided):
-    slices = values_of(slice_groups(lopsided, ["key"], ["pos", "tie"], 100).groupBy("key", "slice").count(), "key", "slice", "count")
+    slices = slice_groups(lopsided, ["key"], ["pos", "tie"], 100).groupBy("key", "slice").count().collect()
     assert all(size < 200 and (number > 0) == (key < 2) for key, number, size in slices)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, how):
+    lookup = columns(spark, key=[0, 7, 99], name=["hot", "small", "unused"])
+    assert_same_rows(salted_lookup(lopsided, lookup, ["key"], "tie", how), lopsided.join(lookup, "key", how))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())

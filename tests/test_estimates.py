@@ -69,7 +69,8 @@ def test_product_counts_are_extended_by_later_runs(spark, tmp_path, listings, gr
 def test_overlap_estimates(listings, groups):
     found = {(f"{r[0]:%Y-%m}", r[1], r[2]): r[3:] for r in sketches.approx_source_overlap(listings).collect()}
     for month, part in groups["overall", "all"].groupby("month"):
-        for (first, a), (second, b) in combinations(part.groupby("data_source")["clean_product_id"].agg(set).items(), 2):
+        products = part.groupby("data_source")["clean_product_id"].agg(set)
+        for (first, a), (second, b) in combinations(products.items(), 2):
             size_a, size_b, shared = found.pop((month, first, second))
             assert within(size_a, len(a), len(a)) and within(size_b, len(b), len(b))
             assert within(shared, len(a & b), len(a | b)) and 0 <= shared <= min(size_a, size_b)

@@ -51,7 +51,7 @@ def texts(html, selector):
         ("<p>a<script>'<p>x</p>'</script><style>p{}</style><!-- <p>y --><template><p>z</template>b", "p", ["ab"]),
         ("<title>a <p></title><p>b", "body, p", ["b", "b"]),
         ("<body>a</body></html>b", "body", ["ab"]),
-        ("<p> a&nbsp;\n&amp;　&#x27;b&#39; < c &lt;d&gt; &amp", "p", ["a & 'b' < c <d> &"]),
+        ("<p> a&nbsp;\n&amp;\u3000&#x27;b&#39; < c &lt;d&gt; &amp", "p", ["a & 'b' < c <d> &"]),
         ("<a href='?a&copy=1&amp;b'>x</a>", "[href='?a&copy=1&b']", ["x"]),
         ('<p>a<p class="cut > off', "p", ["a"]),
         ("<p>a<!-- cut <p>off", "p", ["a"]),
@@ -65,7 +65,8 @@ def test_pages_are_read_as_browsers_read_them(html, selector, expected):
 
 
 TAGS = "a b p li ul div table tr td svg script title body head h1 option template".split()
-FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<a href=/dp/A>", "<a href=/dp/B>", *"<>'\"= x&"]
+FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+FRAGMENTS += ["<a href=/dp/A>", "<a href=/dp/B>", *"<>'\"= x&"]
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
@@ -96,7 +97,8 @@ def test_a_spec_sets_the_schema_and_fields_fall_back_to_the_base(spark):
             Field("flagged", "i", take="exists"),
         ],
     )
-    html = "<div id=list><p class=item data-key=own><b>a1</b><b>x</b><b>2</b><p class=item data-key=k><i data-key=inner>"
+    html = "<div id=list><p class=item data-key=own><b>a1</b><b>x</b><b>2</b>"
+    html += "<p class=item data-key=outer><i data-key=inner>"
     records = extract_records(table(spark, "pages", [{"html": html}]), spec)
     assert records.dtypes[2:] == [("key", "string"), ("numbers", "array<string>"), ("flagged", "boolean")]
     assert values_of(records, *records.columns[1:]) == [(0, "own", ["1", "2"], False), (1, "inner", [], True)]
@@ -143,9 +145,9 @@ def test_records_of_each_page_type(spark, data_dir, page_type, plan):
 
 def test_product_details(spark, data_dir):
     expected = [
-        {**record, "product_url": absolute(record["url"]), "product_id": record["product_id"] or linked_id(record["url"])}
-        for record in records_by_hand(data_dir, "product")
-        if record["product_name"] is not None
+        {**page, "product_url": absolute(page["url"]), "product_id": page["product_id"] or linked_id(page["url"])}
+        for page in records_by_hand(data_dir, "product")
+        if page["product_name"] is not None
     ]
     assert_holds(plans.extract_product_details(spark, data_dir), expected)
 
@@ -202,9 +204,13 @@ def test_the_fallback_model_reads_held_out_pages_in_an_unknown_layout(spark, sam
     held_out = (F.col("page_type") == "bestsellers") & (F.col("page_id") % 2 == 0)
     redesigned = F.regexp_replace("html", r"\b_?(zg|p13n|a)-", "new-")
     disguised = stored.withColumn("html", F.when(held_out, redesigned).otherwise(F.col("html")))
-    recovered = rows_of(fallback.extract_with_fallback_model(disguised).orderBy(F.desc("list_pos")))
-    truth = rows_of(pages.extract_bestsellers(stored.where(held_out)).orderBy(F.desc("list_pos")))
-    found, wanted = ({(r["page_id"], r["product_link"]): r for r in side if r["product_link"]} for side in (recovered, truth))
+
+    def by_link(cards):
+        linked = cards.where(F.isnotnull("product_link")).orderBy(F.desc("list_pos"))
+        return {(card["page_id"], card["product_link"]): card for card in rows_of(linked)}
+
+    found = by_link(fallback.extract_with_fallback_model(disguised))
+    wanted = by_link(pages.extract_bestsellers(stored.where(held_out)))
     assert len(wanted) > 100 and wanted.keys() <= found.keys()
     for field in ("product_id", "image_url", "is_prime", *fallback.TEXT_FIELDS, *fallback.PRICE_FIELDS):
         right = sum((found[card][field] or None) == (record[field] or None) for card, record in wanted.items())

@@ -47,9 +47,9 @@ def test_skipped_files_and_categories_are_logged(spark, tmp_path, caplog):
 
 
 def test_run_folders_identify_their_files_wherever_the_landing_lies(spark, tmp_path):
-    found = []
+    texts, found = {"17/bestsellers.json": FEED, "june/18/bestsellers.json": FEED, "18/my notes.json": ""}, []
     for landing in (tmp_path / "a", tmp_path / "deeper" / "with space"):
-        for name, text in {"17/bestsellers.json": FEED, "june/18/bestsellers.json": FEED, "18/my notes.json": ""}.items():
+        for name, text in texts.items():
             (landing / name).parent.mkdir(parents=True, exist_ok=True)
             (landing / name).write_text(text)
         found.append(values_of(Landing(spark, str(landing)).all_files(), "run_id", "file_name", "file_id"))
@@ -82,8 +82,9 @@ def test_sample_shows_the_fields_of_each_first_record(spark, data_dir, files):
             for pos, (name, field) in enumerate(record.items())
         ]
     sampled = rows_of(sample_feed_fields(spark, data_dir))
-    respaced = [row | {"sample_json": row["sample_json"] and json.dumps(json.loads(row["sample_json"]))} for row in sampled]
-    assert_same_rows(respaced, expected)
+    for row in sampled:
+        row["sample_json"] = row["sample_json"] and json.dumps(json.loads(row["sample_json"]))
+    assert_same_rows(sampled, expected)
 
 
 def test_cleaning_writes_parquet_csv_and_a_summary_and_replaces_them(spark, tmp_path, files):

@@ -97,7 +97,7 @@ def test_search_address_survives_an_ampersand(spark):
 
 
 def test_word_length_counts_code_points(spark):
-    assert evaluate(spark, lambda c: text.words(c, 4), ["😀😀😀 😀😀😀😀　good. the"]) == [["😀😀😀😀", "good."]]
+    assert evaluate(spark, lambda c: text.words(c, 4), ["😀😀😀 😀😀😀😀\u3000good. the"]) == [["😀😀😀😀", "good."]]
 
 
 def test_json_must_be_valid_as_a_whole(spark):

@@ -39,7 +39,8 @@ STAGE_METRICS = {
                sum(review_count_value)::BIGINT AS review_sum, avg(is_prime::INT) AS prime_percentage
         FROM listing_archive""",
     "model": f"""
-        SELECT price_review_correlation, price_rating_correlation, max_hhi, segmented_listings FROM ({MODEL_HEADLINES})""",
+        SELECT price_review_correlation, price_rating_correlation, max_hhi, segmented_listings
+        FROM ({MODEL_HEADLINES})""",
     "report": "SELECT 4 AS results_found",
 }
 
@@ -91,7 +92,8 @@ def test_missing_and_unreadable_results_give_placeholders(spark, tmp_path):
 
 
 def test_the_summary_skips_sections_that_were_not_saved(spark, tmp_path):
-    explore.CATEGORIES.save_record(spark, {"category": "Books", "data_source": "trends", "listing_count": 2}, str(tmp_path))
+    count = {"category": "Books", "data_source": "trends", "listing_count": 2}
+    explore.CATEGORIES.save_record(spark, count, str(tmp_path))
     summary = explore.eda_summary(spark, str(tmp_path))
     assert values_of(summary, *summary.columns) == [("category", "by_category", "Books", "trends", 2.0)]
 
@@ -106,7 +108,7 @@ def fail(*_):
     raise InterruptedError
 
 
-def test_a_run_goes_on_after_a_late_failure_and_a_second_run_completes_it(spark, tmp_path, awkward_dir, monkeypatch, caplog):
+def test_a_run_survives_a_late_failure_and_a_rerun_completes_it(spark, tmp_path, awkward_dir, monkeypatch, caplog):
     files, output = stored_rows(awkward_dir, "feed_files"), str(tmp_path / "out")
     landing = land(tmp_path / "landing", files)
     with monkeypatch.context() as patched, caplog.at_level(logging.INFO, "shelflens"):
@@ -129,7 +131,8 @@ def test_a_failed_cleaning_stops_the_run(spark, tmp_path, monkeypatch):
 def test_an_empty_archive_gives_undefined_figures_and_scores(spark, tmp_path, empty_dir):
     summary = stages.explore_listings(spark, empty_dir)
     assert summary.count() == 23
-    assert values_of(summary.dropna(), "metric", "metric_value") == [("non_prime_count", 0), ("prime_count", 0), ("sum", 0)]
+    defined = dict(values_of(summary.dropna(), "metric", "metric_value"))
+    assert defined == {"non_prime_count": 0, "prime_count": 0, "sum": 0}
     model.save_price_model(read_table(spark, empty_dir, "listing_archive"), str(tmp_path))
     scored = model.score_listings(table(spark, "listing_archive", [{"price": 5.0}]).select("price"), str(tmp_path))
     assert values_of(scored, *scored.columns) == [(5.0, *[None] * 6)]

@@ -28,7 +28,8 @@ def documents(output, dataset, run="*"):
 
 
 def bundle(output, run):
-    return [json.loads(line) for path in output.glob(f"bundles/run_id={run}/*.json") for line in path.open("rb")]
+    paths = output.glob(f"bundles/run_id={run}/*.json")
+    return [json.loads(line) for path in paths for line in path.read_bytes().splitlines()]
 
 
 def test_the_loader_prefers_parquet_then_csv_then_says_what_is_missing(spark, tmp_path):
@@ -39,13 +40,17 @@ def test_the_loader_prefers_parquet_then_csv_then_says_what_is_missing(spark, tm
     assert values_of(read_listings(spark, name), "price") == [1.0]
     write_listings_parquet(table(spark, "listing_archive", [{"price": 2.0}]), name)
     assert values_of(read_listings(spark, name), "price") == [2.0]
+    (tmp_path / "listings.parquet" / "_temporary").mkdir()
+    assert values_of(read_listings(spark, name), "price") == [1.0]
 
 
 def test_other_tools_can_read_the_csv_of_each_source(spark, tmp_path, awkward_dir):
     write_listings_csv(read_archive(spark, awkward_dir), str(tmp_path / "listings"))
     for source in SOURCES:
-        paths = tmp_path.glob(f"listings_by_source.csv/source={source}/*.csv")
-        exported = [row["product_name"] for path in paths for row in csv.DictReader(path.open(newline="", encoding="utf-8"))]
+        exported = []
+        for path in tmp_path.glob(f"listings_by_source.csv/source={source}/*.csv"):
+            with path.open(newline="", encoding="utf-8") as lines:
+                exported += [row["product_name"] for row in csv.DictReader(lines)]
         listings = [row for row in stored_rows(awkward_dir, "listing_archive") if row["data_source"] == source]
         assert Counter(exported) == Counter(row["product_name"] for row in listings)
 
@@ -84,7 +89,7 @@ def test_published_analyses_are_keyed_by_category_and_product(spark, tmp_path):
     publish.publish_sentiment(raw, reviews, str(tmp_path))
     publish.publish_competition(raw, hits.withColumn("list_pos", -F.col("list_pos")), str(tmp_path))
     words = documents(tmp_path, "sentiment_analysis")[0]["Books"]["B000000001"]["top_words"]
-    assert [(word["word"], word["word_count"]) for word in words] == [("zeta", 2), ("beta", 2), ("good.", 1), ("good", 1)]
+    assert [(top["word"], top["word_count"]) for top in words] == [("zeta", 2), ("beta", 2), ("good.", 1), ("good", 1)]
     competition = documents(tmp_path, "competitive_analysis")[0]["Books"]["B000000001"]
     assert [hit["product_name"] for hit in competition["competitors"]] == ["First", "Second"]
     assert competition["pricing"]["median_price"] == 2.0
@@ -94,7 +99,7 @@ def test_published_details_are_in_list_order(spark, tmp_path, awkward_dir):
     publish.publish_details(*read_tables(spark, awkward_dir, "raw_listings", "product_details"), str(tmp_path))
     query = f"FROM ({products_sql.ATTACH_PRODUCT_DETAILS}) WHERE run_id = 1 AND category = 'Books' ORDER BY link_rank"
     published = documents(tmp_path, "product_details", run=1)[0]["Books"]
-    assert [record["product_url"] for record in published] == [row["product_url"] for row in sql_rows(awkward_dir, query)]
+    assert [row["product_url"] for row in published] == [row["product_url"] for row in sql_rows(awkward_dir, query)]
 
 
 def test_a_bundle_holds_whole_records(spark, tmp_path):
