@@ -106,6 +106,26 @@ def anchor_price_position(raw: DataFrame, search_results: DataFrame, n: int = CO
     )
 
 
+def sponsored_pressure(search_results: DataFrame) -> DataFrame:
+    """Per category, how much of its competitor searches advertising takes up, and what advertised products cost."""
+    sponsored, price = F.col("sponsored"), F.col("price")
+    hits = each_record_once(
+        search_results,
+        *ANCHOR_KEYS,
+        F.col("is_sponsored").eqNullSafe(True).alias("sponsored"),
+        parse_strict_price(price).alias("price"),
+    )
+    search = F.struct("run_id", "anchor_id")
+    return hits.groupBy("category").agg(
+        F.count_distinct(search).alias("search_count"),
+        F.count_distinct(F.when(sponsored, search)).alias("searches_with_ads"),
+        F.count("*").alias("hit_count"),
+        F.avg(sponsored.cast("int")).alias("sponsored_share"),
+        F.avg(F.when(sponsored, price)).alias("sponsored_avg_price"),
+        F.avg(F.when(~sponsored, price)).alias("organic_avg_price"),
+    )
+
+
 def pricing_summary(offers: DataFrame, by: Sequence[str]) -> DataFrame:
     """Price range, discount depth and Prime premium of groups of any size.
 

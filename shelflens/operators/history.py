@@ -1,12 +1,16 @@
-"""How prices and categories change over the archived runs."""
+"""How prices, products and categories change over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflens.functions.numbers import parse_count
 from shelflens.functions.stats import hhi
+from shelflens.operators.cleaning import clean_listings
 from shelflens.operators.market import MIN_CATEGORY_LISTINGS, review_weight
 from shelflens.operators.quantiles import quantiles
-from shelflens.operators.ranking import last_row
+from shelflens.operators.ranking import first_row, first_rows, last_row
+
+RANKS = ("previous_rank", "current_rank")
 
 
 def observed_price_history(listings: DataFrame, days: int = 30) -> DataFrame:
@@ -53,3 +57,44 @@ def monthly_category_trends(listings: DataFrame, min_rows: int = MIN_CATEGORY_LI
     return months.join(quantiles(dated, "price", keys, {"median_price": 0.5}), keys, "left").select(
         *keys, "listing_count", "unique_products", "new_products", "retained_products", "median_price", "hhi"
     )
+
+
+def new_release_breakouts(listings: DataFrame) -> DataFrame:
+    """Per category, how many new releases went on to become bestsellers, and how many days that took.
+
+    A product counts as a new release unless it was a bestseller in the category by the time it was first seen as new.
+    """
+
+    def first_seen_in(source: str) -> Column:
+        return F.min(F.when(F.col("data_source") == source, F.col("processed_at")))
+
+    products = (
+        listings.where(F.col("data_source") != "trends")
+        .groupBy("category", "clean_product_id")
+        .agg(first_seen_in("new_releases").alias("released"), first_seen_in("bestsellers").alias("broke_out"))
+        .where(F.isnotnull("released") & (F.isnull("broke_out") | (F.col("broke_out") > F.col("released"))))
+        .withColumn("days", F.date_diff(F.to_date("broke_out"), F.to_date("released")))
+    )
+    return products.groupBy("category").agg(
+        F.count("*").alias("new_products"),
+        F.count("days").alias("breakouts"),
+        (F.count("days") / F.count("*")).alias("breakout_share"),
+        F.min("days").alias("min_days"),
+        F.avg("days").alias("avg_days"),
+    )
+
+
+def rank_movers(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products of each category that climbed the most places, by the ranks printed on trending cards.
+
+    A product appears once, with its greatest climb. One that was unranked before has no climb to measure.
+    """
+    previous, current = parse_count("previous_rank"), parse_count("current_rank")
+    trending = clean_listings(raw.where(F.col("data_source") == "trends"), ["product_name", *RANKS])
+    climbs = trending.withColumns(
+        {"previous_rank": previous, "current_rank": current, "places_gained": previous - current}
+    ).where(F.col("places_gained") > 0)
+    order = [F.desc("places_gained"), "record_id"]
+    return first_rows(first_row(climbs, ["category", "clean_product_id"], order), ["category"], order, n).select(
+        "category", "place", "clean_product_id", "product_name", "run_id", *RANKS, "places_gained"
+    )

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.stats import hhi, sample_std, total
+from shelflens.functions.text import NOT_SPACE, SPACE, first_capture
 from shelflens.operators.ranking import first_rows, last_row, top_rankings
 from shelflens.schemas import SOURCES
 from shelflens.workspace import materialize
 
 MIN_CATEGORY_LISTINGS = 5
+BYLINE = rf"(?s)^{SPACE}*by{SPACE}+(.*{NOT_SPACE})"
 SOURCE_PAIRS = tuple(combinations(sorted(SOURCES), 2))
 
 
@@ -23,28 +25,41 @@ def review_weight() -> Column:
     return F.coalesce(F.sum(F.col("review_count_value").cast("double")), F.lit(0.0))
 
 
-def market_concentration(
-    listings: DataFrame, by: Sequence[str] = ("category",), min_rows: int = MIN_CATEGORY_LISTINGS
-) -> DataFrame:
-    """Listings, distinct products, concentration index and leading product of each group of ``min_rows`` or more."""
-    products = listings.groupBy(*by, "clean_product_id").agg(
-        F.count("*").alias("listings"), review_weight().alias("weight")
-    )
+def _concentration(listings: DataFrame, by: Sequence[str], rival: str, min_rows: int) -> DataFrame:
+    """How each group's reviews divide among the values of column ``rival``."""
+    rivals = listings.groupBy(*by, rival).agg(F.count("*").alias("listings"), review_weight().alias("weight"))
     weight = F.col("weight")
-    leader = F.min(F.struct(-weight, "clean_product_id"))["clean_product_id"]
     return (
-        products.groupBy(*by)
+        rivals.groupBy(*by)
         .agg(
-            F.sum("listings").alias("product_count"),
-            F.count("*").alias("unique_products"),
+            F.sum("listings").alias("listing_count"),
+            F.count("*").alias("rivals"),
             hhi(weight).alias("hhi"),
-            F.when(F.sum(weight) > 0, leader).alias("top_product_id"),
+            F.when(F.sum(weight) > 0, F.min(F.struct(-weight, rival))[rival]).alias("leader"),
             F.try_divide(F.max(weight), F.sum(weight)).alias("top_share"),
         )
-        .where(F.col("product_count") >= min_rows)
+        .where(F.col("listing_count") >= min_rows)
     )
 
 
+def market_concentration(
+    listings: DataFrame, by: Sequence[str] = ("category",), min_rows: int = MIN_CATEGORY_LISTINGS
+) -> DataFrame:
+    """Listings, distinct products, concentration index and leading product of each group of ``min_rows`` or more."""
+    names = {"listing_count": "product_count", "rivals": "unique_products", "leader": "top_product_id"}
+    return _concentration(listings, by, "clean_product_id", min_rows).withColumnsRenamed(names)
+
+
+def seller_concentration(listings: DataFrame, min_rows: int = MIN_CATEGORY_LISTINGS) -> DataFrame:
+    """Each category's concentration among sellers: one seller with many products hides from the index of products.
+
+    Only the listings whose card names a ``seller`` count.
+    """
+    sold = listings.withColumn("seller", first_capture("seller", BYLINE)).where(F.isnotnull("seller"))
+    names = {"rivals": "sellers", "leader": "top_seller"}
+    return _concentration(sold, ["category"], "seller", min_rows).withColumnsRenamed(names)
+
+
 def price_dispersion(listings: DataFrame, min_rows: int = MIN_CATEGORY_LISTINGS) -> DataFrame:
     """Mean, range and coefficient of variation of the prices of each category of ``min_rows`` listings or more."""
     return (

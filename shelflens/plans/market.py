@@ -18,6 +18,12 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.category_competition(read_archive(spark, data_dir))
 
 
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how far a few sellers dominate the reviews, and who leads."""
+    listings = clean_listings(read_table(spark, data_dir, "raw_listings"), ["seller", "review_count_value"])
+    return market.seller_concentration(listings)
+
+
 def category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the greatest share of each category's reviews."""
     return market.category_leaders(read_archive(spark, data_dir))
@@ -46,3 +52,13 @@ def observed_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price level, concentration and product turnover by month."""
     return history.monthly_category_trends(read_archive(spark, data_dir))
+
+
+def new_release_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast each category's new releases become bestsellers."""
+    return history.new_release_breakouts(read_archive(spark, data_dir))
+
+
+def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten trending products of each category that climbed the most places."""
+    return history.rank_movers(read_table(spark, data_dir, "raw_listings"))

@@ -1,15 +1,15 @@
 """The analyses of `shelflens.plans.market` in DuckDB SQL, written for plainness rather than for scale."""
 
-from shelflens.plans.records_sql import CLEAN_LISTINGS
+from shelflens.plans.records_sql import CLEAN_LISTINGS, RECORDS, SPACE, number
 
 
-def _product_shares(listings: str, by: str) -> str:
+def _review_shares(listings: str, by: str, rival: str = "clean_product_id") -> str:
     return f"""(
-    SELECT {by}, clean_product_id, count(*) AS listings, coalesce(sum(review_count_value), 0) AS reviews,
+    SELECT {by}, {rival}, count(*) AS listings, coalesce(sum(review_count_value), 0) AS reviews,
            reviews / nullif(sum(reviews) OVER (PARTITION BY {by}), 0) AS share,
            sum(listings) OVER (PARTITION BY {by})::BIGINT AS group_listings
     FROM {listings}
-    GROUP BY {by}, clean_product_id
+    GROUP BY {by}, {rival}
 )"""
 
 
@@ -22,7 +22,7 @@ SELECT run_id, category, group_listings AS product_count, count(*) AS unique_pro
        10000 * sum(share * share) AS hhi,
        first(clean_product_id ORDER BY reviews DESC, clean_product_id) FILTER (reviews > 0) AS top_product_id,
        max(share) AS top_share
-FROM {_product_shares(f"({CLEAN_LISTINGS})", "run_id, category")}
+FROM {_review_shares(f"({CLEAN_LISTINGS})", "run_id, category")}
 WHERE group_listings >= 5
 GROUP BY ALL
 """
@@ -30,7 +30,7 @@ GROUP BY ALL
 MARKET_CONCENTRATION = f"""
 WITH concentration AS (
     SELECT category, group_listings AS product_count, count(*) AS unique_products, 10000 * sum(share * share) AS hhi
-    FROM {_product_shares("listing_archive", "category")} WHERE group_listings >= 5 GROUP BY ALL
+    FROM {_review_shares("listing_archive", "category")} WHERE group_listings >= 5 GROUP BY ALL
 ), dispersion AS (
     SELECT category, avg(price) AS avg_price, max(price) - min(price) AS price_range,
            stddev_samp(price) / nullif(avg(price), 0) AS price_cv
@@ -39,6 +39,20 @@ WITH concentration AS (
 SELECT * FROM concentration JOIN dispersion USING (category)
 """
 
+SELLER_CONCENTRATION = f"""
+WITH sold AS (
+    SELECT c.category, c.review_count_value,
+           regexp_extract(r.seller, '(?s)^{SPACE}*by{SPACE}+(.*?){SPACE}*$', 1) AS seller
+    FROM ({CLEAN_LISTINGS}) c JOIN {RECORDS} r USING (record_id)
+)
+SELECT category, group_listings AS listing_count, count(*) AS sellers, 10000 * sum(share * share) AS hhi,
+       first(seller ORDER BY reviews DESC, seller) FILTER (reviews > 0) AS top_seller,
+       max(share) AS top_share
+FROM {_review_shares("(FROM sold WHERE length(seller) > 0)", "category", "seller")}
+WHERE group_listings >= 5
+GROUP BY ALL
+"""
+
 CATEGORY_LEADERS = f"""
 WITH names AS (
     SELECT category, clean_product_id, last(product_name ORDER BY processed_at, listing_id) AS product_name
@@ -46,7 +60,7 @@ WITH names AS (
 )
 SELECT category, (row_number() OVER ranked)::INT AS place, clean_product_id, product_name, listings AS listing_count,
        reviews::BIGINT AS review_sum, share AS review_share, sum(share) OVER ranked AS cumulative_share
-FROM {_product_shares("listing_archive", "category")} JOIN names USING (category, clean_product_id)
+FROM {_review_shares("listing_archive", "category")} JOIN names USING (category, clean_product_id)
 WHERE group_listings >= 5 AND share IS NOT NULL
 WINDOW ranked AS (PARTITION BY category ORDER BY reviews DESC, clean_product_id)
 QUALIFY place <= 10
@@ -98,7 +112,7 @@ WITH dated AS (
     SELECT *, date_trunc('month', processed_at)::DATE AS month_start FROM listing_archive
 ), products AS (
     SELECT *, list(month_start) OVER (PARTITION BY category, clean_product_id) AS seen_in
-    FROM {_product_shares("dated", "category, month_start")}
+    FROM {_review_shares("dated", "category, month_start")}
 ), medians AS (
     SELECT category, month_start, median(price) AS median_price FROM dated GROUP BY ALL
 )
@@ -110,3 +124,33 @@ FROM products JOIN medians USING (category, month_start)
 WHERE group_listings >= 5
 GROUP BY ALL
 """
+
+NEW_RELEASE_BREAKOUTS = """
+WITH products AS (
+    SELECT category, min(processed_at) FILTER (data_source = 'new_releases') AS released,
+           min(processed_at) FILTER (data_source = 'bestsellers') AS broke_out,
+           (broke_out::DATE - released::DATE)::INT AS days
+    FROM listing_archive GROUP BY category, clean_product_id
+)
+SELECT category, count(*) AS new_products, count(days) AS breakouts, count(days) / count(*) AS breakout_share,
+       min(days) AS min_days, avg(days) AS avg_days
+FROM products
+WHERE released < coalesce(broke_out, 'infinity')
+GROUP BY category
+"""
+
+RANK_MOVERS = f"""
+WITH climbs AS (
+    SELECT c.category, c.clean_product_id, c.product_name, c.run_id, record_id,
+           {number("r.previous_rank", "[0-9,]+", "BIGINT")} AS was,
+           {number("r.current_rank", "[0-9,]+", "BIGINT")} AS reached
+    FROM ({CLEAN_LISTINGS}) c JOIN {RECORDS} r USING (record_id)
+    WHERE c.data_source = 'trends' AND was > reached
+    QUALIFY row_number() OVER (PARTITION BY c.category, clean_product_id ORDER BY reached - was, record_id) = 1
+)
+SELECT category, row_number() OVER (PARTITION BY category ORDER BY reached - was, record_id)::INT AS place,
+       clean_product_id, product_name, run_id, was AS previous_rank, reached AS current_rank,
+       was - reached AS places_gained
+FROM climbs
+QUALIFY place <= 10
+"""

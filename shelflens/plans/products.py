@@ -88,6 +88,11 @@ def anchor_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return competitors.anchor_price_position(*read_tables(spark, data_dir, "raw_listings", "search_results"))
 
 
+def sponsored_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's competitor searches is advertising, and at what prices."""
+    return competitors.sponsored_pressure(read_table(spark, data_dir, "search_results"))
+
+
 def pricing_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price range, discount depth and Prime premium per source and category."""
     return competitors.pricing_strategy(read_table(spark, data_dir, "raw_listings"))

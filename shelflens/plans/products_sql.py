@@ -175,6 +175,16 @@ WHERE amount IS NOT NULL
 GROUP BY run_id, category, anchor_id, anchor_price
 """
 
+SPONSORED_PRESSURE = f"""
+SELECT category, count(DISTINCT (run_id, anchor_id)) AS search_count,
+       count(DISTINCT (run_id, anchor_id)) FILTER (is_sponsored) AS searches_with_ads, count(*) AS hit_count,
+       count(*) FILTER (is_sponsored) / count(*) AS sponsored_share,
+       avg(amount) FILTER (is_sponsored) AS sponsored_avg_price,
+       avg(amount) FILTER (is_sponsored IS NOT TRUE) AS organic_avg_price
+FROM (SELECT DISTINCT *, {strict_price("price")} AS amount FROM search_results)
+GROUP BY category
+"""
+
 PRICING_STRATEGY = f"""
 WITH offers AS (
     SELECT data_source, category, is_prime, {strict_price("discounted_price")} AS amount,

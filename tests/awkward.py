@@ -93,6 +93,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "actual_price": PRICES,
         "rating": RATINGS,
         "review_count": COUNTS,
+        "seller": [None, "", "by ", "by Ann", " by\xa0Ann\n", "by Bo &\nCo", "nearby shop"],
+        "previous_rank": [None, "was #3", "was #1,200", "was unranked"],
+        "current_rank": [None, "", "#1", "#3"],
         "percent_change": [None, "-35%", "1,200%"],
         "is_prime": [None, True, False],
     }
