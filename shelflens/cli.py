@@ -144,7 +144,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = args.run(build_session(), args)
+    try:
+        result = args.run(build_session(), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -65,7 +65,8 @@ def publish_details(raw: DataFrame, details: DataFrame, output: str) -> DataFram
 def publish_reviews(reviews: DataFrame, output: str) -> DataFrame:
     """Publish each run's reviews by product and in page order, and return what reading them back gives."""
     once = each_record_once(reviews, "run_id", "category", "product_id", "list_pos", *REVIEW_FIELDS)
-    write_documents(as_entries(once, "reviews", REVIEW_FIELDS, "product_id", FEED_ORDER), documents_folder(output))
+    entries = materialize(as_entries(once, "reviews", REVIEW_FIELDS, "product_id", FEED_ORDER), "entries")
+    write_documents(entries, documents_folder(output))
     return read_documents(reviews.sparkSession, documents_folder(output), "reviews", schema_of(*REVIEW_FIELDS))
 
 

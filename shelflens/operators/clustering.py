@@ -126,6 +126,7 @@ def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) ->
         .where(value.between(F.col("price_min"), F.col("price_max")))
         .groupBy(*cluster)
         .agg(*figures, F.sum(F.col("weight") * score).alias("score_sum"))
+        .repartition(*by)
         .withColumn("silhouette", F.sum("score_sum").over(clustering) / F.sum(size).over(clustering))
         .drop("score_sum")
     )

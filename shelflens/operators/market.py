@@ -3,7 +3,7 @@
 Sales aren't public, so a product's review count stands in for its share of the market.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -108,10 +108,11 @@ def category_leaders(listings: DataFrame, n: int = 10, min_rows: int = MIN_CATEG
     )
 
 
-def top_categories(elasticity: DataFrame, competition: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` categories with the strongest price-review correlation, the highest concentration and the widest
-    price variation. Figures that agree in size to six decimals count as tied."""
-    metrics = {"price_review_correlation": elasticity, "hhi": competition, "price_cv": competition}
+def top_categories(metrics: Mapping[str, DataFrame], n: int = 10) -> DataFrame:
+    """For each named column of a per-category table, the ``n`` categories where it is greatest in size.
+
+    Figures that agree to six decimals count as tied.
+    """
     candidates = {
         name: df.select("category", F.col(name).alias("metric_value"), F.round(F.abs(name), 6).alias("score"))
         for name, df in metrics.items()

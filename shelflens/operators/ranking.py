@@ -18,8 +18,8 @@ def first_rows(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in column ``name``.
 
-    Spark applies the limit to each input partition before the shuffle, so a hot group sends at most ``n`` rows from
-    each of them.
+    Spark applies a limit of up to 1,000 to each input partition before the shuffle, so a hot group sends at most ``n``
+    rows from each of them. For more than that, use `number_rows`.
     """
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= n)
 

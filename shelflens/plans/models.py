@@ -41,8 +41,13 @@ def bootstrap_regression_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most price-sensitive, most concentrated and most widely priced categories."""
-    elasticity = price_elasticity_by_category(spark, data_dir)
-    return market.top_categories(elasticity, market.category_competition(read_archive(spark, data_dir)))
+    listings = read_archive(spark, data_dir)
+    metrics = {
+        "price_review_correlation": price_elasticity_by_category(spark, data_dir),
+        "hhi": market.market_concentration(listings),
+        "price_cv": market.price_dispersion(listings),
+    }
+    return market.top_categories(metrics)
 
 
 def standardize_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,8 +25,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("shelflens").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for task_count in (SHUFFLE_PARTITIONS, LISTING_TASKS):
+        if is_local(spark) and spark.conf.get(task_count, None) is None:
+            spark.conf.set(task_count, spark.sparkContext.defaultParallelism)
     return spark
 
 

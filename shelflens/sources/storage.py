@@ -7,8 +7,9 @@ from threading import Lock
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from shelflens.session import LISTING_TASKS
+
 SUCCESS_MARKER = "_SUCCESS"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = Lock()
 
 
