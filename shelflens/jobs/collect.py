@@ -10,7 +10,7 @@ from shelflens.extraction.layouts import SPECS
 from shelflens.extraction.pages import page_records, parse_pages
 from shelflens.functions.numbers import parse_strict_price
 from shelflens.functions.products import UNKNOWN_PRODUCT
-from shelflens.jobs.publish import bundles_folder, documents_folder, sentiment_entries
+from shelflens.jobs.publish import bundles_folder, describe_runs, documents_folder, sentiment_entries
 from shelflens.operators.bestsellers import PRODUCT_KEYS, is_organic, repair_bestsellers
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.competitors import (
@@ -70,18 +70,10 @@ def _competition_entries(hits: DataFrame) -> DataFrame:
     )
 
 
-def _describe_runs(pages: DataFrame) -> DataFrame:
-    first_fetch = F.when((F.col("page_type") == "bestsellers") & F.isnotnull("category"), F.col("fetched_at"))
-    listed = F.when(F.isnotnull("first_fetch"), F.struct("first_fetch", "category"))
-    return (
-        pages.groupBy("run_id", "category")
-        .agg(F.min(first_fetch).alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
-        .groupBy("run_id")
-        .agg(
-            F.max("last_fetch").alias("snapshot_at"),
-            F.sort_array(F.collect_list(listed))["category"].alias("categories_scraped"),
-        )
-    )
+def _sightings(pages: DataFrame) -> DataFrame:
+    fetched = F.col("fetched_at")
+    is_bestseller_list = (F.col("page_type") == "bestsellers") & F.isnotnull("category")
+    return pages.withColumns({"seen_at": fetched, "bestseller_order": F.when(is_bestseller_list, fetched)})
 
 
 def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
@@ -94,7 +86,7 @@ def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
     parsed, runs = run_together(
         spark,
         lambda: materialize(_latest_fetches(pages), "parsed-pages"),
-        lambda: materialize(_describe_runs(pages), "runs"),
+        lambda: materialize(describe_runs(_sightings(pages)), "runs"),
     )
     cards = {source: page_records(parsed, source).withColumnRenamed("page_type", "data_source") for source in SOURCES}
     cards["bestsellers"] = repair_bestsellers(cards["bestsellers"])

@@ -1,9 +1,10 @@
 """Publishing each run's reviews, details, sentiment and competition as JSON.
 
 Nested documents go to ``<output>/documents`` and bundles to ``<output>/bundles``; see `shelflens.sources.documents`.
+The table in ``<output>/manifest`` says what each bundle holds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.operators.bestsellers import attach_details
@@ -12,16 +13,12 @@ from shelflens.operators.competitors import PRICE_RANGE, PRIME_PREMIUM, product_
 from shelflens.operators.dedup import each_record_once
 from shelflens.operators.reviews import SENTIMENT_FIGURES, product_sentiment
 from shelflens.schemas import DETAIL_FIELDS, FEED_ORDER, REVIEW_FIELDS, SOURCES, schema_of
+from shelflens.session import run_together
 from shelflens.sources.documents import as_entries, bundle_manifest, read_documents, write_bundles, write_documents
-from shelflens.sources.results import Result
+from shelflens.sources.versioned import KeyedTable
 from shelflens.workspace import materialize
 
 BUNDLED_DATASETS = (*SOURCES, "product_details", "reviews", "search_results")
-MANIFEST = Result(
-    "bundles_manifest",
-    "run_id long, dataset string, key_count long, record_count long, snapshot_at timestamp_ntz, "
-    "categories_scraped array<string>",
-)
 
 
 def documents_folder(output: str) -> str:
@@ -70,37 +67,52 @@ def publish_reviews(reviews: DataFrame, output: str) -> DataFrame:
     return read_documents(reviews.sparkSession, documents_folder(output), "reviews", schema_of(*REVIEW_FIELDS))
 
 
+def describe_runs(sightings: DataFrame) -> DataFrame:
+    """Each run's last moment and its bestseller categories in order.
+
+    ``sightings`` has ``run_id``, ``category``, ``seen_at``, and a ``bestseller_order`` that is null on other rows.
+    """
+    listed = F.when(F.isnotnull("bestseller_order"), F.struct("bestseller_order", "category"))
+    return (
+        sightings.groupBy("run_id", "category")
+        .agg(F.min("bestseller_order").alias("bestseller_order"), F.max("seen_at").alias("seen_at"))
+        .groupBy("run_id")
+        .agg(
+            F.max("seen_at").alias("snapshot_at"),
+            F.sort_array(F.collect_list(listed))["category"].alias("categories_scraped"),
+        )
+    )
+
+
 def snapshot_bundle(
     raw: DataFrame, details: DataFrame, reviews: DataFrame, search_results: DataFrame, output: str
 ) -> DataFrame:
-    """Bundle everything that each run scraped, uncleaned, and return the manifest that is written beside it."""
+    """Bundle everything that each run scraped, uncleaned, and return the manifest of all runs bundled so far."""
+    spark = raw.sparkSession
 
-    def entries(records: DataFrame, dataset: str, product: str | None = None) -> DataFrame:
+    def entries(records: DataFrame, dataset: str | Column, product: str | None = None) -> DataFrame:
         order = [name for name in FEED_ORDER if name in records.columns]
         return as_entries(records.distinct(), dataset, records.columns, product, order)
 
     everything = union_sources(
-        *(entries(raw.where(F.col("data_source") == source), source) for source in SOURCES),
+        entries(raw, F.col("data_source")),
         entries(details, "product_details"),
         entries(reviews, "reviews", "product_id"),
         entries(search_results, "search_results", "anchor_id"),
     )
-    write_bundles(everything, bundles_folder(output))
-
-    seen = ("run_id", "category", "scraped_at")
-    bestseller_pos = F.when(F.col("data_source") == "bestsellers", F.col("category_pos")).alias("pos")
-    listed = F.when(F.isnotnull("pos"), F.struct("pos", "category"))
-    others = (records.select(*seen) for records in (details, reviews, search_results))
-    runs = (
-        union_sources(raw.select(*seen, bestseller_pos), *others)
-        .groupBy("run_id", "category")
-        .agg(F.min("pos").alias("pos"), F.max("scraped_at").alias("scraped_at"))
-        .groupBy("run_id")
-        .agg(
-            F.max("scraped_at").alias("snapshot_at"),
-            F.sort_array(F.collect_list(listed))["category"].alias("categories_scraped"),
-        )
-        .withColumn("dataset", F.explode(F.lit(list(BUNDLED_DATASETS))))
+    seen = ("run_id", "category", F.col("scraped_at").alias("seen_at"))
+    bestseller_order = F.when(F.col("data_source") == "bestsellers", F.col("category_pos"))
+    sightings = union_sources(
+        raw.select(*seen, bestseller_order.alias("bestseller_order")),
+        *(records.select(*seen) for records in (details, reviews, search_results)),
+    )
+    runs, _ = run_together(
+        spark,
+        lambda: materialize(describe_runs(sightings), "runs"),
+        lambda: write_bundles(everything, bundles_folder(output)),
     )
-    MANIFEST.save(bundle_manifest(raw.sparkSession, bundles_folder(output), runs), output)
-    return MANIFEST.load(raw.sparkSession, output)
+    expected = runs.withColumn("dataset", F.explode(F.lit(list(BUNDLED_DATASETS))))
+    written = bundle_manifest(spark, bundles_folder(output), expected)
+    manifest = KeyedTable(spark, f"{output}/manifest", written.schema, ["run_id", "dataset"])
+    manifest.upsert(written)
+    return manifest.read()

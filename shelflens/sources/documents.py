@@ -25,7 +25,7 @@ BUNDLE_KEYS = ("run_id", "dataset", "category", "product_id")
 
 def as_entries(
     records: DataFrame,
-    dataset: str,
+    dataset: str | Column,
     fields: Sequence[ColumnOrName],
     product: str | None = None,
     order: Sequence[ColumnOrName] = (),
@@ -140,8 +140,10 @@ def bundle_manifest(spark: SparkSession, folder: str, expected: DataFrame) -> Da
     """Add to each run and dataset of ``expected`` how many keys and records the written bundles hold of it."""
     with storage.batched_listing(spark):
         lines = spark.read.schema("dataset string, category string, product_id string, run_id long").json(folder)
+    first_run, last_run = expected.agg(F.min("run_id"), F.max("run_id")).first()
     counts = (
-        lines.groupBy(*BUNDLE_KEYS)
+        lines.where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
+        .groupBy(*BUNDLE_KEYS)
         .count()
         .groupBy("run_id", "dataset")
         .agg(F.count("*").alias("key_count"), F.sum("count").alias("record_count"))

@@ -102,9 +102,11 @@ def test_published_details_are_in_list_order(spark, tmp_path, awkward_dir):
     assert [row["product_url"] for row in published] == [row["product_url"] for row in sql_rows(awkward_dir, query)]
 
 
-def test_a_bundle_holds_whole_records(spark, tmp_path):
+def test_a_bundle_holds_whole_records_and_outlives_later_runs(spark, tmp_path):
     names = ("raw_listings", "product_details", "reviews", "search_results")
-    publish.snapshot_bundle(*(table(spark, name, [{}]) for name in names), str(tmp_path))
+    for run in (1, 2):
+        manifest = publish.snapshot_bundle(*(table(spark, name, [{"run_id": run}]) for name in names), str(tmp_path))
+    assert values_of(manifest.where("dataset = 'reviews'"), "run_id", "record_count") == [(1, 1), (2, 1)]
     fields = {line["dataset"]: set(line["record"]) for line in bundle(tmp_path, run=1)}
     assert fields == {dataset: set(TABLES[name].names) for dataset, name in zip(("bestsellers", *names[1:]), names)}
 
