@@ -35,6 +35,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute, escaped URI that names its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
