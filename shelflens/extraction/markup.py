@@ -1,13 +1,12 @@
 """Reads one page into a list of elements, inside a task.
 
 It follows the HTML standard's rules for the faults that real pages have: omitted end tags, void and raw-text
-elements, unclosed formatting and input that is cut off. It doesn't move content around, as browsers do with text
-that strays between table rows.
+elements, unclosed and misnested formatting, content that strays between table rows, and input that is cut off.
 """
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 from html.entities import html5
 
@@ -21,7 +20,10 @@ FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split(
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CELLS, ROW_GROUPS = {"td", "th"}, {"caption", "colgroup", "tbody", "tfoot", "thead"}
 TABLE_PARTS = CELLS | ROW_GROUPS | {"tr"}
+TABLE_FRAME = {"table", "tbody", "tfoot", "thead", "tr"}
+ALLOWED_IN_TABLE_FRAME = TABLE_PARTS | {"col"}
 SCOPE = CELLS | set("applet caption html marquee object table".split())
+FRESH_FORMATTING = SCOPE - {"html", "table"}
 BLOCKS = HEADINGS | set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
@@ -33,6 +35,7 @@ LIST_ITEM_SCOPE = STRUCTURE - {"address", "div", "p"}
 IMPLIED_ENDS = {
     "li": ({"li"}, LIST_ITEM_SCOPE),
     "tr": ({"tr"}, {"table"}),
+    "table": ({"table"}, FRESH_FORMATTING),
     "option": ({"option"}, STRUCTURE),
     "button": ({"button"}, SCOPE),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, LIST_ITEM_SCOPE)),
@@ -47,8 +50,9 @@ END_LIMITS = {
     "li": SCOPE | {"ol", "ul"},
     "p": SCOPE | {"button"},
 }
-# Like browsers, stop piling up formatting that a page opens again and again.
-MAX_REOPENED = 6
+# The standard's limits: identical formatting elements that are reopened, and the blocks and the formatting elements
+# that one misnested end tag is carried across.
+IDENTICAL_REOPENED, BLOCKS_CROSSED, FORMATTING_CROSSED = 3, 8, 3
 
 TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({TAG_REST})>(.*)", re.ASCII | re.DOTALL)
@@ -105,10 +109,11 @@ class Element:
     """Descendants are the elements after ``index`` and before ``end``; its text is a stretch of the page's pieces."""
 
     tag: Tag
-    parent: "Element | None"
-    index: int
-    text_start: int
+    parent: "Element | None" = None
+    children: "list[Element | str]" = field(default_factory=list)
+    index: int = 0
     end: int = 0
+    text_start: int = 0
     text_end: int = 0
 
 
@@ -119,10 +124,10 @@ class Page:
         self.elements: list[Element] = []
         self.named: dict[str, list[Element]] = defaultdict(list)
         self.pieces: list[str] = []
-        self._open: list[Element] = []
+        self._open = [root := Element(TAGS["<html>"])]
         self._open_count: dict[str, int] = defaultdict(int)
         self._unclosed: list[Tag] = []
-        self._push(TAGS["<html>"])
+        self._suspended: list[list[Tag]] = []
         self._push(TAGS["<head>"])
         parts = ["", *MARKUP.split(html)]
         for markup, text in zip(parts[::2], parts[1::2]):
@@ -134,7 +139,7 @@ class Page:
             if text:
                 self._text(text)
         self._enter_body()
-        self._pop_to(0)
+        self._number(root)
 
     def text(self, element: Element) -> str:
         """All text inside an element, with white space collapsed and trimmed."""
@@ -142,27 +147,64 @@ class Page:
         unusual = not text.isprintable() and any(map(text.__contains__, SEPARATORS))
         return " ".join(WORD.findall(text) if unusual else text.split())
 
+    def _number(self, root: Element) -> None:
+        """Flatten the finished tree into ``elements``, ``pieces`` and ``named``."""
+        elements, pieces, named = self.elements, self.pieces, self.named
+        parent, siblings, above = None, iter([root]), []
+        while True:
+            for node in siblings:
+                if isinstance(node, str):
+                    pieces.append(node)
+                    continue
+                node.parent, node.index, node.text_start = parent, len(elements), len(pieces)
+                elements.append(node)
+                for key in node.tag.keys:
+                    named[key].append(node)
+                above.append(siblings)
+                parent, siblings, node.children = node, iter(node.children), []
+                break
+            else:
+                if parent is None:
+                    return
+                parent.end, parent.text_end = len(elements), len(pieces)
+                parent, siblings = parent.parent, above.pop()
+
+    def _insert(self, node: Element | str, strays: bool = True) -> Element:
+        """Add a node to the current element, and return its parent. What strays in a table goes before that table."""
+        parent = self._open[-1]
+        if parent.tag.name in TABLE_FRAME and strays:
+            table = self._open[self._depth_of({"table"}, set())]
+            table.parent.children.insert(table.parent.children.index(table), node)
+            return table.parent
+        parent.children.append(node)
+        return parent
+
     def _push(self, tag: Tag) -> None:
-        element = Element(tag, self._open[-1] if self._open else None, len(self.elements), len(self.pieces))
-        self.elements.append(element)
+        element = Element(tag)
+        element.parent = self._insert(element, tag.name not in ALLOWED_IN_TABLE_FRAME)
         self._open.append(element)
         self._open_count[tag.name] += 1
-        for key in tag.keys:
-            self.named[key].append(element)
-
-    def _finish(self, depth: int = -1) -> Tag:
-        element = self._open.pop(depth)
-        element.end, element.text_end = len(self.elements), len(self.pieces)
-        self._open_count[element.tag.name] -= 1
-        if self._unclosed and element.tag.name in SCOPE:
+        if tag.name in FRESH_FORMATTING:
+            self._suspended.append(self._unclosed)
             self._unclosed = []
-        return element.tag
 
-    def _pop_to(self, depth: int) -> None:
-        """Close the element at ``depth`` and all inside it. Formatting left open carries on, but not out of a cell."""
+    def _finish(self) -> Tag:
+        tag = self._open.pop().tag
+        self._open_count[tag.name] -= 1
+        if tag.name in FRESH_FORMATTING:
+            self._unclosed = self._suspended.pop()
+        return tag
+
+    def _clear_to(self, depth: int) -> None:
+        """Close all inside the element at ``depth``. Formatting left open carries on, but not out of a cell."""
         while len(self._open) > depth + 1:
             if (inner := self._finish()).name in FORMATTING:
-                self._unclosed = [inner, *self._unclosed][-MAX_REOPENED:]
+                same = sum((tag.name, tag.attributes) == (inner.name, inner.attributes) for tag in self._unclosed)
+                if same < IDENTICAL_REOPENED:
+                    self._unclosed.insert(0, inner)
+
+    def _pop_to(self, depth: int) -> None:
+        self._clear_to(depth)
         self._finish()
 
     def _depth_of(self, names: set[str], limits: set[str]) -> int | None:
@@ -185,11 +227,12 @@ class Page:
             self._push(tag or TAGS["<body>"])
 
     def _text(self, text: str) -> None:
-        if self._open_count["head"] and text.strip(" \t\n\f\r"):
+        visible = bool(text.strip(" \t\n\f\r"))
+        if visible and self._open_count["head"]:
             self._enter_body()
-        while self._unclosed:
+        while self._unclosed and (visible or self._open[-1].tag.name not in TABLE_FRAME):
             self._push(self._unclosed.pop(0))
-        self.pieces.append(text)
+        self._insert(text, visible)
 
     def _start(self, tag: Tag) -> None:
         name, is_open = tag.name, self._open_count
@@ -200,6 +243,7 @@ class Page:
         if name in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[name])
         if name in TABLE_PARTS:
+            self._clear_to(self._depth_of(TABLE_FRAME, set()))
             if name not in ROW_GROUPS and self._open[-1].tag.name == "table":
                 self._push(TAGS["<tbody>"])
             if name in CELLS and self._open[-1].tag.name in ROW_GROUPS:
@@ -213,7 +257,7 @@ class Page:
             self._close({"p"}, END_LIMITS["p"])
         self._push(tag)
         if tag.text:
-            self.pieces.append(tag.text)
+            self._insert(tag.text)
         if name in VOID or (tag.self_closing and (is_open["svg"] or is_open["math"])):
             self._finish()
 
@@ -223,8 +267,31 @@ class Page:
         elif self._open[-1].tag.name == name and name not in FRAME:
             self._finish()
         elif name in FORMATTING:
-            if not self._close({name}, STRUCTURE) and (depth := self._depth_of({name}, SCOPE)):
-                self._finish(depth)
+            if depth := self._depth_of({name}, SCOPE):
+                self._end_formatting(depth)
         elif not self._close(HEADINGS if name in HEADINGS else {name}, END_LIMITS.get(name, STRUCTURE)) and name == "p":
             self._push(TAGS["<p>"])
             self._finish()
+
+    def _end_formatting(self, depth: int) -> None:
+        """Close the formatting at ``depth``. Blocks still open in it move out, and get a copy around their content."""
+        for _ in range(BLOCKS_CROSSED):
+            formatting, *inside = self._open[depth:]
+            place = next((place for place, element in enumerate(inside) if element.tag.name in STRUCTURE), None)
+            if place is None:
+                return self._pop_to(depth)
+            block = inside[place]
+            block.parent.children.remove(block)
+            del self._open[depth + place + 1 :]
+            while len(self._open) > depth:
+                self._finish()
+            for element in inside[:place][-FORMATTING_CROSSED:]:
+                if element.tag.name in FORMATTING:
+                    self._push(element.tag)
+            copy = Element(formatting.tag, block, block.children)
+            block.parent, block.children = self._insert(block), [copy]
+            for element in inside[place + 1 : place + 2]:
+                element.parent = copy
+            depth = len(self._open) + 1
+            self._open += [block, copy, *inside[place + 1 :]]
+            self._open_count[copy.tag.name] += 1
