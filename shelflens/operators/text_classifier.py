@@ -14,13 +14,18 @@ from shelflens.workspace import materialize
 SMOOTHING = 20
 # Weights are whole millionths. Their sums are then exact, so a text scores the same in any partitioning.
 WEIGHT_UNIT = 1_000_000
+TOKEN_BUCKETS = 1 << 19
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("token"), F.lit(TOKEN_BUCKETS))
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """``weights`` holds the hash of each ``token`` with its ``evidence`` for each of the ``labels`` that training saw.
+    """``weights`` holds each ``bucket`` of tokens with its ``evidence`` for each of the ``labels`` that training saw.
 
-    Its rows have a fixed width and the vocabulary limits their number, so it is always small enough to broadcast.
+    Every token is hashed to one of `TOKEN_BUCKETS`, so all of them count, and the table is always fit to broadcast.
     """
 
     labels: Sequence[str]
@@ -34,37 +39,30 @@ class TextClassifier:
         labels = F.lit(list(self.labels)).cast("array<string>")
         return (
             texts.select(*keep, F.explode_outer(tokens).alias("token"))
-            .withColumn("token", F.xxhash64("token"))
-            .join(F.broadcast(self.weights), "token", "left")
+            .withColumn("bucket", F.when(F.isnotnull("token"), _bucket()))
+            .join(F.broadcast(self.weights), "bucket", "left")
             .groupBy(*keep)
             .agg(F.try_element_at(labels, best).alias("label"), F.array_max(scores).alias("score"))
         )
 
 
-def train_classifier(
-    examples: DataFrame, tokens: Column, label: str, labels: Sequence[str], vocabulary: int = 50_000
-) -> TextClassifier:
-    """Learn from all ``examples``. The model keeps the ``vocabulary`` most telling tokens, by chi-squared.
+def train_classifier(examples: DataFrame, tokens: Column, label: str, labels: Sequence[str]) -> TextClassifier:
+    """Learn from every token of all ``examples``.
 
     All labels are taken to be equally likely beforehand, so a rare one is found as readily as a common one.
     """
     counts = materialize(
         examples.select(label, F.explode(tokens).alias("token"))
-        .groupBy(F.xxhash64("token").alias("token"))
+        .groupBy(_bucket().alias("bucket"))
         .agg(*(F.count_if(F.col(label) == name).alias(name) for name in labels)),
         "token-counts",
     )
     totals = {name: n for name, n in zip(labels, counts.agg(*map(F.sum, labels)).first()) if n}
     seen = reduce(add, map(F.col, labels))
-    evidence, chi_squared = [], F.lit(0.0)
+    evidence = []
     for name, n in totals.items():
-        observed, share = F.col(name), n / sum(totals.values())
-        lift = (observed + SMOOTHING * share) / ((seen + SMOOTHING) * share)
-        evidence.append((F.log(lift) * WEIGHT_UNIT).cast("long"))
-        chi_squared += F.try_divide(F.pow(observed - seen * share, 2), seen * share)
-    weights = (
-        counts.orderBy(chi_squared.desc(), "token")
-        .limit(vocabulary)
-        .select("token", F.array(*evidence).cast("array<long>").alias("evidence"))
-    )
+        share = n / sum(totals.values())
+        lift = (F.col(name) + SMOOTHING * share) / ((seen + SMOOTHING) * share)
+        evidence.append((F.log(lift) * WEIGHT_UNIT).cast("int"))
+    weights = counts.select("bucket", F.array(*evidence).cast("array<int>").alias("evidence"))
     return TextClassifier(list(totals), materialize(weights, "token-weights"))

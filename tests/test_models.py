@@ -74,6 +74,15 @@ def test_sentiment_model_is_accurate_on_held_out_reviews(spark, sample_dir):
     assert np.mean([np.mean(hits[sentiment]) for sentiment in SENTIMENTS]) >= 0.8
 
 
+def test_a_rare_word_still_decides_among_very_many_commoner_ones(spark):
+    # Made-up reviews: 60,000 words that each occur twice, and two that occur once.
+    praise, blame = (" ".join(f"{stem}{number}" for number in range(30_000)) for stem in ("good", "bad"))
+    rated = [("5", f"{praise} {praise} rare"), ("1", f"{blame} {blame} scarce"), ("", "rare"), ("", "scarce")]
+    reviews = [{"review_rating": f"{stars} out of 5", "review_text": text} for stars, text in [("", ""), *rated]]
+    predicted = review_text_sentiment(table(spark, "reviews", reviews)).where("row_role = 'unrated'")
+    assert values_of(predicted, "record_id", "predicted_sentiment") == [(3, "positive"), (4, "negative")]
+
+
 def test_sentiment_model_learns_from_train_rows_only(spark):
     # Made-up reviews. Record 0 is held out, and says the opposite of the others.
     rated = [("1 out of 5", "lovely " * 50), ("5 out of 5", "Lovely!"), ("1 out of 5", "broke 👎"), (None, "👎")]
