@@ -35,6 +35,7 @@ def kmeans(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame
         return pd.DataFrame([(*key, *fit_cells(group, ks))], columns=schema.names)
 
     values = counts.withColumn("cell", band(value))
+    cells_before = 0
     while True:
         cells = values.groupBy(*by, "cell").agg(
             F.min(value).alias("low"),
@@ -49,21 +50,30 @@ def kmeans(counts: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame
         coarse = fits.select(*by, F.explode("coarse").alias("cell"))
         if coarse.isEmpty():
             return fits.select(*by, F.explode("solutions").alias("centres")).withColumn("k", F.size("centres"))
+        if cells_before == (cells_before := cells.count()):
+            raise RuntimeError("The clustering needs finer cells, but they can't be split any further.")
         spans = cells.join(coarse, [*by, "cell"]).select(*by, "cell", "low", "high")
         piece = F.floor((value - F.col("low")) / (F.col("high") - F.col("low")) * PIECES_PER_SPLIT)
         split = values.join(spans, [*by, "cell"], "left").withColumn("cell", F.xxhash64("cell", piece))
         values = materialize(split.drop("low", "high"), "finer-cells")
 
 
-def describe_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Centre, size, range and squared error of each cluster. A value joins its nearest centre, the lower in a tie."""
+def _with_each(values: DataFrame, clusters: DataFrame, by: Sequence[str], one_group: bool) -> DataFrame:
+    return values.join(F.broadcast(clusters) if one_group else clusters, list(by))
+
+
+def describe_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str], one_group: bool = False) -> DataFrame:
+    """Centre, size, range and squared error of each cluster. A value joins its nearest centre, the lower in a tie.
+
+    With ``one_group`` there is only a row for each cluster of each k, so those are broadcast to the values.
+    """
     value, weight, centre, segment = F.col("value"), F.col("weight"), F.col("centre"), F.col("segment")
     lower, upper = F.col("lower"), F.col("upper")
     segments = centres.select("*", F.posexplode("centres").alias("segment", "centre")).withColumns(
         {"lower": F.get("centres", segment - 1), "upper": F.get("centres", segment + 1)}
     )
     return (
-        counts.join(segments, list(by))
+        _with_each(counts, segments, by, one_group)
         .where(lower.isNull() | (value - lower > centre - value))
         .where(upper.isNull() | (value - centre <= upper - value))
         .groupBy(*by, "k", "segment")
@@ -92,7 +102,7 @@ def _running_totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return banded.join(offsets, [*by, "band"]).select(*by, "value", "weight", *so_far)
 
 
-def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) -> DataFrame:
+def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str], one_group: bool = False) -> DataFrame:
     """`describe_clusters` with the exact mean ``silhouette`` of each clustering, found without comparing pairs.
 
     Clusters are intervals. So a value's mean distance to another cluster is its distance to that cluster's mean,
@@ -102,7 +112,7 @@ def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) ->
     value, size, total = F.col("value"), F.col("listing_count"), F.col("price_sum")
     clustering = Window.partitionBy(*by, "k")
     in_order = clustering.orderBy("segment")
-    described = describe_clusters(counts, centres, by)
+    described = describe_clusters(counts, centres, by, one_group)
     surroundings = {
         "weight_below": F.sum(size).over(in_order) - size,
         "amount_below": F.sum(total).over(in_order) - total,
@@ -121,8 +131,7 @@ def score_clusters(counts: DataFrame, centres: DataFrame, by: Sequence[str]) ->
     )
     figures = (F.max(name).alias(name) for name in described.columns if name not in cluster)
     return (
-        _running_totals(counts, by)
-        .join(clusters, list(by))
+        _with_each(_running_totals(counts, by), clusters, by, one_group)
         .where(value.between(F.col("price_min"), F.col("price_max")))
         .groupBy(*cluster)
         .agg(*figures, F.sum(F.col("weight") * score).alias("score_sum"))

@@ -86,12 +86,12 @@ def _market_prices(listings: DataFrame) -> tuple[DataFrame, float | None]:
 def kmeans_prices(listings: DataFrame, ks: Sequence[int] = TIER_COUNTS) -> DataFrame:
     """The clusters of the market's prices for each k. Scaling one dimension changes nothing, so prices stay as is."""
     counts, _ = _market_prices(listings)
-    return describe_clusters(counts, kmeans(counts, [MARKET], ks), [MARKET]).drop(MARKET, "price_sum")
+    return describe_clusters(counts, kmeans(counts, [MARKET], ks), [MARKET], one_group=True).drop(MARKET, "price_sum")
 
 
 def _sweep(counts: DataFrame, ks: Sequence[int]) -> DataFrame:
     return (
-        score_clusters(counts, kmeans(counts, [MARKET], ks), [MARKET])
+        score_clusters(counts, kmeans(counts, [MARKET], ks), [MARKET], one_group=True)
         .groupBy(MARKET, "k")
         .agg(F.sort_array(F.collect_list("centre")).alias("centres"), F.max("silhouette").alias("silhouette"))
         .select("k", "centres", "silhouette", is_best_k([MARKET]).alias("is_best"))

@@ -121,10 +121,23 @@ def test_tier_labels_profile_boxes_and_mix(spark, data_dir):
     assert_same_rows(segmentation.price_segments(listings, tiers), sql_rows(data_dir, segments))
     assert_same_rows(segmentation.segment_profile(listings, tiers), sql_rows(data_dir, profile))
     assert_same_rows(segmentation.segment_mix_by_category(listings, tiers), sql_rows(data_dir, mix))
-    assert_same_rows(
-        segmentation.segment_box_statistics(listings, tiers).select("segment_label", "listing_count", "q1", "q3"),
-        sql_rows(data_dir, f"SELECT segment_label, listing_count, price_q1 AS q1, price_q3 AS q3 FROM ({profile})"),
-    )
+    boxes = {row["segment"]: row for row in rows_of(segmentation.segment_box_statistics(listings, tiers))}
+    assert list(tiers.labels) == [boxes[segment]["segment_label"] for segment in sorted(boxes)]
+    for segment, box in boxes.items():
+        prices = np.array([row["price"] for row in sql_rows(data_dir, segments) if row["segment"] == segment])
+        q1, median, q3 = np.quantile(prices, [0.25, 0.5, 0.75])
+        inside = prices[np.abs(prices - (q1 + q3) / 2) <= 2 * (q3 - q1) + 1e-9]
+        whiskers = min(inside.min(), q1), max(inside.max(), q3)
+        expected = [len(prices), q1, median, q3, *whiskers, len(prices) - len(inside)]
+        assert list(box.values())[2:] == pytest.approx(expected)
+
+
+def test_each_category_gets_the_number_of_tiers_that_it_has(spark):
+    levels = {"Two": (10, 50), "Three": (10, 30, 50), "Five": (10, 20, 30, 40, 50)}
+    prices = ((name, level + step) for name, own in levels.items() for level in own for step in (0, 0.1, 0.3))
+    rows = [{"category": name, "price": price} for name, price in prices]
+    tiers = segmentation.price_segments_by_category(table(spark, "listing_archive", rows), min_rows=6)
+    assert dict(values_of(tiers, "category", "k")) == {"Two": 2, "Three": 3, "Five": 5}
 
 
 def test_each_category_gets_its_own_tiers(spark, data_dir):
