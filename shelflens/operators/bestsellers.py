@@ -67,15 +67,15 @@ def follow_up_urls(raw: DataFrame, origin: str = SHOP_ORIGIN) -> DataFrame:
 
 
 def select_anchor_products(
-    raw: DataFrame, reviews: DataFrame, search_results: DataFrame, per_category: int = 1, per_run: int = 3
+    raw: DataFrame, reviews: DataFrame, search_results: DataFrame, per_category: int | None = 1, per_run: int | None = 3
 ) -> DataFrame:
     """Sample the bestsellers that get a ``reviews`` or a ``competition`` analysis.
 
     The candidates are the first ``per_category`` records of each list; one without the evidence that an analysis
-    needs is passed over, not replaced. Each run keeps its first ``per_run`` for each analysis.
+    needs is passed over, not replaced. Each run keeps its first ``per_run`` for each analysis. None lifts a limit.
     """
     keys = list(PRODUCT_KEYS)
-    records = _identified(raw).select(*keys, *FEED_ORDER, "category_pos", "product_name")
+    records = each_record_once(_identified(raw), *keys, "list_pos", "category_pos", "product_name")
     leaders = first_rows(records, ["run_id", "category"], FEED_ORDER, per_category).drop("place")
     reviewed = reviews.select(*keys, F.lit("reviews").alias("analysis"))
     searched = search_results.where(is_organic()).select("run_id", "category", "anchor_id", F.lit("competition"))

@@ -14,13 +14,15 @@ ROWS_PER_TASK = 200_000
 
 
 def first_rows(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int, name: str = "place"
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int | None, name: str = "place"
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in column ``name``.
 
     Spark applies a limit of up to 1,000 to each input partition before the shuffle, so a hot group sends at most ``n``
-    rows from each of them. For more than that, use `number_rows`.
+    rows from each of them. Without a limit, all rows are kept and numbered by `number_rows`.
     """
+    if n is None:
+        return number_rows(df, by, order, name)
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= n)
 
 
@@ -49,11 +51,11 @@ def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], max_row
     ``order``. Range boundaries come from a sample, so the sliced rows are stored: a retried task can't then disagree
     with the others. The ``by`` columns must not be null.
     """
-    oversized = df.groupBy(*by).count().where(F.col("count") > max_rows)
+    oversized = materialize(df.groupBy(*by).count().where(F.col("count") > max_rows), "oversized-groups")
     oversized_rows = oversized.agg(F.sum("count")).first()[0]
     if not oversized_rows:
         return df.withColumn("slice", F.lit(0))
-    keys = materialize(oversized.select(*by), "oversized-groups")
+    keys = oversized.select(*by)
     sliced = (
         df.join(keys, list(by), "left_semi")
         .repartitionByRange(math.ceil(oversized_rows / max_rows), *by, *order)
