@@ -13,6 +13,7 @@ from shelflens.operators.quantiles import trim_upper_quantile
 TARGETS = {"reviews": "review_count_value", "rating": "rating_value"}
 MIN_CATEGORY_SAMPLE = 10
 LEAST_P_VALUE = 1e-12
+ROUNDING_NOISE = 1e-14
 NORMAL_95 = 1.96
 
 BOOTSTRAP_BLOCKS = 2**15
@@ -51,7 +52,9 @@ def fit_lines(sample: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     n, sxx, sxy, syy, slope = map(F.col, ("sample_size", "sxx", "sxy", "syy", "slope"))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    residual_variance = F.when((n > 2) & slope.isNotNull(), F.greatest(syy - slope * sxy, F.lit(0.0)) / (n - 2))
+    residual = syy - slope * sxy
+    beyond_rounding = F.when(residual > syy * ROUNDING_NOISE, residual).otherwise(0.0)
+    residual_variance = F.when((n > 2) & slope.isNotNull(), beyond_rounding / (n - 2))
     return (
         sums.select("*", F.inline("targets"))
         .drop("targets")
