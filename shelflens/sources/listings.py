@@ -4,8 +4,10 @@ A table is named by its path without an extension: ``<table>.parquet`` is the pr
 combined export and ``<table>_by_source.csv`` the export with a folder per source.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from shelflens.schemas import TABLES, schema_of
 from shelflens.session import run_together
@@ -51,18 +53,53 @@ def write_listings_csv(listings: DataFrame, table: str) -> None:
     )
 
 
+def _converted(value: Column, found: DataType, wanted: DataType) -> Column:
+    if wanted == DoubleType():
+        return F.nanvl(value.try_cast(wanted), F.lit(None).cast(wanted))
+    if wanted == LongType() and found != wanted:
+        number = value.try_cast("double")
+        through_double = F.when(number < 2.0**63, number).try_cast(wanted)
+        return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast(wanted)).otherwise(through_double)
+    return value.try_cast(wanted)
+
+
+def conform(table: DataFrame, schema: StructType) -> DataFrame:
+    """Give ``table`` the columns of ``schema``, forgiving what single-machine tools write.
+
+    NaN and absent columns become null, counts may be floats, and times and flags may be text.
+    """
+    found = {field.name: field.dataType for field in table.schema}
+    absent = {name: F.lit(None).cast("string") for name in schema.names if name not in found}
+    return table.withColumns(absent).select(
+        *(
+            _converted(F.col(field.name), found.get(field.name, StringType()), field.dataType).alias(field.name)
+            for field in schema
+        )
+    )
+
+
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export with declared types. Inferring them would strip the leading zeros off all-digit ids."""
     options = {**CSV_FORMAT, "multiLine": "true", "nullValue": UNUSED_NULL_MARKER, "recursiveFileLookup": "true"}
-    header = spark.read.options(**options).csv(path).columns
-    return spark.read.options(**options).schema(schema_of(*header)).csv(path)
+    texts = spark.read.options(**options).csv(path)
+    return conform(texts, schema_of(*texts.columns))
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    # A partitioned table without rows has no file to take the types from.
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_listings(spark: SparkSession, table: str) -> DataFrame:
-    """The columns that the analyses use, from the table's Parquet copy or else from its CSV export."""
+    """The columns that the analyses use, from the table's Parquet copy or else its CSV export; see `conform`."""
     schema = TABLES["listing_archive"]
     if storage.is_readable(spark, f"{table}.parquet"):
-        return spark.read.schema(schema).parquet(f"{table}.parquet").select(*schema.names)
+        return conform(_read_parquet(spark, f"{table}.parquet", schema), schema)
     if storage.is_readable(spark, f"{table}.csv"):
-        return read_listings_csv(spark, f"{table}.csv").to(schema)
+        return conform(read_listings_csv(spark, f"{table}.csv"), schema)
     raise FileNotFoundError(f"No clean listings at {table}.parquet or {table}.csv. Run the cleaning job first.")
