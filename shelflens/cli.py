@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflens import plans
 from shelflens.jobs import clean
-from shelflens.jobs.analysis import run_full_analysis
+from shelflens.jobs.analysis import collect_and_analyze, run_full_analysis
+from shelflens.jobs.catalog import build_catalog
+from shelflens.jobs.charts import chart_data
 from shelflens.jobs.collect import collect_run_snapshot
 from shelflens.jobs.explore import explore
 from shelflens.jobs.model import model
@@ -21,7 +23,7 @@ from shelflens.session import build_session
 from shelflens.sources.audit import profile_json_feeds
 from shelflens.sources.landing import Landing, stream_landing
 from shelflens.sources.listings import listings_table
-from shelflens.sources.tables import read_table, stream_table
+from shelflens.sources.tables import read_table, read_tables, stream_table
 from shelflens.streaming import monitors
 
 # For each stream of rows: the table whose rows arrive, and the job that follows them.
@@ -54,6 +56,17 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return collect_run_snapshot(read_table(spark, args.data, "stored_pages"), args.output)
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """collect stored pages, then clean, explore, model and report"""
+    return collect_and_analyze(read_table(spark, args.data, "stored_pages"), args.output)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """join listings, details, reviews and searches into one table of products"""
+    tables = read_tables(spark, args.data, "raw_listings", "product_details", "reviews", "search_results")
+    return build_catalog(*tables, args.output)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """check which landed files are sound, empty or broken"""
     return profile_json_feeds(Landing(spark, args.landing).all_files())
@@ -85,6 +98,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report(spark, args.output)
 
 
+def _charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """show the saved numbers behind the charts as one table"""
+    return chart_data(spark, args.output)
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """clean only the files that earlier runs haven't"""
     job = IncrementalCleaning(spark, args.output)
@@ -119,13 +137,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_collect, "data", "output")
+    for job in (_run, _collect, _catalog):
+        command(job, "data", "output")
     command(_audit, "landing")
     command(_analyze, "landing", "output")
     command(_clean, "landing", "output")
     for stage in (_explore, _model):
         command(stage, "output").add_argument("--table", help="another listings table, as a path without its extension")
     command(_report, "output")
+    command(_charts, "output")
     command(_resume, "landing", "output")
     command(_follow, "landing", "output", what=["feeds", *ROW_STREAMS]).add_argument(
         "--every", metavar="INTERVAL", help='keep running, such as every "5 minutes"; default: catch up and stop'

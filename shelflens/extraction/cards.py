@@ -7,10 +7,24 @@ from collections.abc import Iterator
 from shelflens.extraction.markup import Element, Page
 
 ITEM_TAGS = {"article", "li", "tr"}
+SIDE_TAGS = {"aside", "nav"}
+STRUCK_TAGS = {"del", "s", "strike"}
+STRUCK_MARKUP = re.compile("strike|line-through|text-price")
 
 
-def _phrases(page: Page, card: Element) -> Iterator[str]:
-    """The texts of the outermost elements that hold text of their own, so that inline markup doesn't split a name."""
+def _lineage(element: Element, top: Element | None = None) -> Iterator[Element]:
+    while element is not top:
+        yield element
+        element = element.parent
+
+
+def _is_struck(phrase: Element, card: Element) -> bool:
+    tags = (element.tag for element in _lineage(phrase, card))
+    return any(tag.name in STRUCK_TAGS or STRUCK_MARKUP.search(str(tag.attributes)) for tag in tags)
+
+
+def _phrases(page: Page, card: Element) -> Iterator[Element]:
+    """The outermost elements that hold text of their own, so that inline markup doesn't split a name."""
     pending = [card]
     while pending:
         element = pending.pop()
@@ -20,19 +34,24 @@ def _phrases(page: Page, card: Element) -> Iterator[str]:
             index = children[-1].end
         edges = [element.text_start, *(edge for c in children for edge in (c.text_start, c.text_end)), element.text_end]
         if element is not card and any("".join(page.pieces[a:b]).strip() for a, b in zip(edges[::2], edges[1::2])):
-            yield page.text(element)
+            yield element
         else:
             pending += reversed(children)
 
 
 def find_cards(id_pattern: str, html: str) -> list[list[list[str]]]:
-    """For each card: its product link, its images, its class names and its phrases.
+    """For each card: its product link, its images, its class names, its phrases, and which of those are struck out.
 
     A card is the list item around a product link or, failing that, the widest element that links to no other product.
+    Links in side bars and navigation, such as recently viewed products, aren't cards.
     """
     page = Page(html)
     searched = ((link, re.search(id_pattern, link.tag.attributes["href"])) for link in page.named["[href]"])
-    links = {link: match[1] for link, match in searched if match}
+    links = {
+        link: match[1]
+        for link, match in searched
+        if match and SIDE_TAGS.isdisjoint(element.tag.name for element in _lineage(link))
+    }
     linked = defaultdict(set)
     for element, product in links.items():
         while element and len(linked[element]) < 2 and product not in linked[element]:
@@ -49,5 +68,7 @@ def find_cards(id_pattern: str, html: str) -> list[list[list[str]]]:
         inside = page.elements[card.index : card.end]
         images = [element.tag.attributes.get("src") for element in inside if element.tag.name == "img"]
         classes = [element.tag.attributes.get("class", "") for element in inside]
-        found.append([[link.tag.attributes["href"]], images, classes, list(_phrases(page, card)) or [page.text(card)]])
+        phrases = list(_phrases(page, card)) or [card]
+        struck = ["struck" if _is_struck(phrase, card) else "" for phrase in phrases]
+        found.append([[link.tag.attributes["href"]], images, classes, list(map(page.text, phrases)), struck])
     return found

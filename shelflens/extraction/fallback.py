@@ -1,37 +1,44 @@
 """Recovering product cards from list pages whose layout no selector knows.
 
 Cards are found by page structure. What each of their phrases is, a name, a price, a rating and so on, is decided by
-small language models, one per field, that are trained on the pages where the selectors do work.
+small language models, one per field, that are trained on the pages where the selectors do work. A list that was fetched
+in both a known and an unknown layout also shows which phrases are no field at all, such as shipping hints.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.extraction import cards
-from shelflens.extraction.layouts import LINKED_ID, SPECS
-from shelflens.extraction.pages import card_records, parse_pages
-from shelflens.extraction.spec import PageReader, Spec, read_pages
+from shelflens.extraction.layouts import LINKED_ID, PRIME_LABEL, SPECS
+from shelflens.extraction.pages import PAGE_COLUMNS, card_records
+from shelflens.extraction.spec import PageReader, read_pages
 from shelflens.functions.text import NOT_SPACE, first_capture, is_filled
+from shelflens.operators.cleaning import union_sources
 from shelflens.operators.text_classifier import TextClassifier, train_classifier
-from shelflens.schemas import SOURCES
+from shelflens.schemas import LIST_KEYS, SCRAPED_FIELDS, SOURCES
 from shelflens.session import ship_with_tasks
 from shelflens.workspace import materialize
 
 ship_with_tasks(cards)
 
 # Each of these fields is the card's phrase that reads most like it.
-TEXT_FIELDS = ("product_name", "rating", "review_count", "rank", "seller", "badge", "discount_percentage")
-# Prices all read alike, so they are told apart by their order on the card.
-PRICE_FIELDS = ("discounted_price", "actual_price")
-# These are learned only so that they aren't mistaken for the others.
-OTHER_FIELDS = (
-    "card_category", "bestseller_category", "about_product", "percent_change", "previous_rank", "release_date",
+TEXT_FIELDS = (
+    "product_name", "rating", "review_count", "rank", "seller", "badge", "discount_percentage", "card_category",
+    "bestseller_category", "about_product", "percent_change", "previous_rank", "release_date",
 )
-PHRASE_KINDS = (*TEXT_FIELDS, PRICE_FIELDS[0], *OTHER_FIELDS)
+# Prices all read alike, so they are told apart by being struck out, or else by their order on the card.
+PRICE_FIELDS = ("discounted_price", "actual_price")
+PRICE, NO_FIELD = "price", "no_field"
+PHRASE_KINDS = (*TEXT_FIELDS, PRICE, NO_FIELD)
+KIND_OF_FIELD = {**{name: name for name in TEXT_FIELDS}, "current_rank": "rank", **dict.fromkeys(PRICE_FIELDS, PRICE)}
 
 # A word, or any other single visible character.
 PART = rf"(?>\p{{L}}+|{NOT_SPACE})"
-CARD_COLUMNS = ("page_id", "list_pos", "run_id", "data_source", "category", "product_link", "image_url", "is_prime")
+CARD_COLUMNS = (
+    "origin", "page_id", "list_pos", "run_id", "data_source", "category", "fetched_at", "product_link", "image_url",
+    "has_prime_icon",
+)
+SAME_CARD = ["run_id", "url", "product_link"]
 
 
 def _tokens(phrase: str) -> Column:
@@ -43,50 +50,74 @@ def _tokens(phrase: str) -> Column:
     return F.array_distinct(F.concat(singles, pairs, F.array(shape)))
 
 
-def learn_phrase_kinds(records: DataFrame) -> TextClassifier:
-    """Learn what each kind of phrase reads like from records that selectors extracted."""
-    examples = records.unpivot([], list(PHRASE_KINDS), "kind", "phrase").where(is_filled("phrase"))
-    return train_classifier(examples, _tokens("phrase"), "kind", PHRASE_KINDS)
-
-
-def _unless_selectors_work(page_type: str) -> PageReader:
-    known_cards, find_cards = Spec(SPECS[page_type].base).reader(), cards.find_cards
-    return lambda html: [] if known_cards(html) else find_cards(LINKED_ID, html)
-
-
-def recover_cards(pages: DataFrame, model: TextClassifier) -> DataFrame:
-    """One raw record per product card on the list pages where the selectors find none."""
-    lists = pages.where(F.col("page_type").isin(*SOURCES)).withColumnRenamed("page_type", "data_source")
-    readers = {source: _unless_selectors_work(source) for source in SOURCES}
-    link, images, classes, phrases = (F.col("card")[i] for i in range(4))
-    found = (
-        read_pages(lists, readers, "data_source", ["page_id", "run_id", "data_source", "category"])
-        .select("*", F.posexplode("found").alias("list_pos", "card"))
-        .withColumns(
-            {
-                "list_pos": F.col("list_pos").cast("long"),
-                "product_link": link[0],
-                "image_url": F.get(images, 0),
-                "is_prime": F.array_join(classes, " ").rlike(r"(?i)\bprime(?: |$)"),
-            }
-        )
-        .select(*CARD_COLUMNS, F.posexplode(phrases).alias("phrase_pos", "phrase"))
-    )
-    label = F.col("label")
-    fit = F.struct("score", -F.col("phrase_pos"))
-    prices = F.sort_array(F.collect_list(F.when(label == PRICE_FIELDS[0], F.struct("phrase_pos", "phrase"))))
-    return (
-        model.predict(found, _tokens("phrase"), [*CARD_COLUMNS, "phrase_pos", "phrase"])
-        .groupBy(*CARD_COLUMNS)
-        .agg(
-            first_capture("product_link", LINKED_ID).alias("product_id"),
-            *(F.max_by("phrase", F.when(label == name, fit)).alias(name) for name in TEXT_FIELDS),
-            *(F.get(prices, nth)["phrase"].alias(name) for nth, name in enumerate(PRICE_FIELDS)),
-        )
+def _selectors_or_structure(page_type: str) -> PageReader:
+    """Gives a page's records if the selectors find any, and otherwise an empty record followed by its cards."""
+    by_selectors, find_cards = SPECS[page_type].reader(), cards.find_cards
+    return lambda html: by_selectors(html) or [[], *find_cards(LINKED_ID, html)]
+
+
+def _card_phrases(unmatched: DataFrame) -> DataFrame:
+    link, images, classes, phrases, struck = (F.col("card")[i] for i in range(5))
+    found = F.posexplode(F.slice("found", 2, F.size("found"))).alias("list_pos", "card")
+    described = unmatched.select("*", found).withColumns(
+        {
+            "data_source": F.col("page_type"),
+            "list_pos": F.col("list_pos").cast("long"),
+            "product_link": link[0],
+            "image_url": F.get(images, 0),
+            "has_prime_icon": F.array_join(classes, " ").rlike(r"(?i)\bprime(?: |$)"),
+            "struck": struck,
+        }
     )
+    rows = described.select(*CARD_COLUMNS, "url", "struck", F.posexplode(phrases).alias("phrase_pos", "phrase"))
+    return rows.withColumn("struck", F.col("struck")[F.col("phrase_pos")] != "")
 
 
-def extract_with_fallback_model(pages: DataFrame) -> DataFrame:
-    """Train on the list pages that the selectors can read, then recover the cards of the others."""
-    known = card_records(materialize(parse_pages(pages, SOURCES), "parsed-pages"))
-    return recover_cards(pages, learn_phrase_kinds(known))
+def learn_phrase_kinds(records: DataFrame, phrases: DataFrame) -> TextClassifier:
+    """Learn each kind of phrase from the selectors' ``records``, and from ``phrases`` of the same cards elsewhere."""
+    values = [F.col(field).alias(kind) for field, kind in KIND_OF_FIELD.items()]
+    fields = records.unpivot(SAME_CARD, values, "kind", "phrase").where(is_filled("phrase"))
+    twins = phrases.join(records.select(*SAME_CARD).distinct(), SAME_CARD, "left_semi")
+    extras = twins.join(fields, [*SAME_CARD, "phrase"], "left_anti").select(F.lit(NO_FIELD).alias("kind"), "phrase")
+    return train_classifier(fields.select("kind", "phrase").union(extras), _tokens("phrase"), "kind", PHRASE_KINDS)
+
+
+def recover_cards(phrases: DataFrame, model: TextClassifier) -> DataFrame:
+    """One raw record per card, with the fields that its source has."""
+    label, struck = F.col("label"), F.col("struck")
+    fit = F.struct("score", -F.col("phrase_pos"))
+
+    def prices(which: Column) -> Column:
+        placed = F.when((label == PRICE) & which, F.struct("phrase_pos", "phrase"))
+        return F.sort_array(F.collect_list(placed))["phrase"]
+
+    fields = {
+        **{field: F.max_by("phrase", F.when(label == kind, fit)) for field, kind in KIND_OF_FIELD.items()},
+        "product_id": first_capture("product_link", LINKED_ID),
+        "discounted_price": F.get(prices(~struck), 0),
+        "actual_price": F.coalesce(F.get(prices(struck), 0), F.get(prices(~struck), 1)),
+        "is_prime": F.col("has_prime_icon") | F.bool_or(F.col("phrase").rlike(PRIME_LABEL)),
+    }
+
+    def in_own_sources(name: str) -> Column:
+        sources = [source for source in SOURCES if any(field.name == name for field in SPECS[source].fields)]
+        return F.when(F.col("data_source").isin(sources), fields[name]).alias(name)
+
+    labelled = model.predict(phrases, _tokens("phrase"), [*CARD_COLUMNS, "phrase_pos", "phrase", "struck"])
+    return labelled.groupBy(*CARD_COLUMNS).agg(*map(in_own_sources, fields))
+
+
+def extract_with_fallback(pages: DataFrame) -> DataFrame:
+    """The raw records of all list pages, each ``extracted_by`` the ``selectors`` or, if they find none, the ``model``.
+
+    ``pages`` may come from several tables, which their ``origin`` tells apart. Every page is scanned once.
+    """
+    readers = {source: _selectors_or_structure(source) for source in SOURCES}
+    lists = pages.where(F.col("page_type").isin(*SOURCES))
+    parsed = materialize(read_pages(lists, readers, "page_type", ["origin", *PAGE_COLUMNS]), "parsed-pages")
+    matched = F.array_size(F.get("found", 0)) > 0
+    known, phrases = card_records(parsed.where(matched)), _card_phrases(parsed.where(~matched))
+    recovered = recover_cards(phrases, learn_phrase_kinds(known, phrases))
+    return union_sources(
+        known.withColumn("extracted_by", F.lit("selectors")), recovered.withColumn("extracted_by", F.lit("model"))
+    ).select("origin", "page_id", "list_pos", *LIST_KEYS, "fetched_at", "extracted_by", *SCRAPED_FIELDS)

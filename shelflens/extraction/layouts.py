@@ -13,6 +13,9 @@ GRID_CARD = ".p13n-sc-uncoverable-faceout"
 GRID_NAME = "._p13n-zg-list-grid-desktop_style_productName__3CmSj"
 GRID_PRICE = "._p13n-zg-list-grid-desktop_price_p13n-sc-price__3mJ9Z"
 
+# How layouts without the Prime icon word it.
+PRIME_LABEL = r"(?i)^(?:prime|fast delivery)$"
+
 IS_PRIME = Field("is_prime", ".a-icon-prime", take="exists")
 DISCOUNT_TEXT = Field("discount_percentage", ".a-color-secondary:contains('%')")
 BESTSELLER_CATEGORY = Field("bestseller_category", ".a-badge-supplementary-text, .p13n-sc-sub-text")

@@ -8,17 +8,6 @@ from shelflens.functions.text import ColumnOrName
 OBJECT = "map<string, variant>"
 
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the whole text is exactly one JSON value. Never null.
-
-    Spark's parsers stop after the first value and ignore what follows. So the text is read as the first element of
-    an array whose second element must turn out to be the text's own hash, which no text can supply itself.
-    """
-    seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal) & F.is_valid_utf8(text)
-
-
 def json_kind(text: ColumnOrName) -> Column:
     """What a valid JSON text holds: ``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
     kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}

@@ -17,6 +17,7 @@ AMOUNT = r"[0-9,]+\.?[0-9]*"
 STRICT_PRICE = r"[0-9,]+\.[0-9]+"
 RATING = r"[0-9]+(?:\.[0-9]+)?"
 COUNT = r"[0-9,]+"
+PERCENTAGE = r"([0-9]+(?:\.[0-9]+)?)%"
 STARS = rf"^{SPACE}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)){SPACE}*out of"
 
 
@@ -54,6 +55,12 @@ def parse_percent_change(text: ColumnOrName) -> Column:
     return parse_amount(text)
 
 
+def parse_coupon(text: ColumnOrName) -> Column:
+    """``15% off with coupon`` is 15. The text must name a coupon, and its first percentage be above 0 and up to 100."""
+    percent = _digits(text, PERCENTAGE, 1).try_cast("double")
+    return F.when(column(text).rlike("(?i)coupon") & (percent > 0) & (percent <= 100), percent)
+
+
 def parse_review_rating(text: ColumnOrName) -> Column:
     """A review's stars. Stricter than `parse_rating`: only a bare number on the five-star scale is accepted."""
     return F.when(column(text).contains("out of 5"), _finite(_digits(text, STARS, 1)))

@@ -19,6 +19,16 @@ def sample_std(value: ColumnOrName) -> Column:
     return F.when((F.count(value) > 1) & (F.min(value) == F.max(value)), 0.0).otherwise(F.stddev_samp(value))
 
 
+def weighted_moments(value: str, weight: str, origin: str) -> tuple[Column, Column]:
+    """Aggregates: the mean and sample standard deviation of values that each occur ``weight`` times.
+
+    Sums are taken around ``origin``, the group's median or mean, so that subtracting them loses no precision.
+    """
+    offset, times = F.col(value) - F.col(origin), F.when(F.isnotnull(value), F.col(weight))
+    n, first, second = F.sum(times), F.sum(times * offset), F.sum(times * offset * offset)
+    return F.max(origin) + first / n, F.sqrt(F.try_divide(F.abs(second - first * first / n), n - 1))
+
+
 def hhi(weight: ColumnOrName) -> Column:
     """Aggregate: the Herfindahl-Hirschman index of the weights' shares, up to 10,000 for a monopoly."""
     weight = column(weight).cast("double")

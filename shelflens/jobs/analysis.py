@@ -8,11 +8,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.functions.stats import total
 from shelflens.jobs.clean import SUMMARY, clean_feed_files
+from shelflens.jobs.collect import DATASETS, collect_run_snapshot
 from shelflens.jobs.explore import STATISTICS, explore
 from shelflens.jobs.model import model, model_headlines
+from shelflens.jobs.publish import documents_folder
 from shelflens.jobs.report import HEADLINES, overall_statistic, report
 from shelflens.operators.cleaning import union_sources
+from shelflens.sources.feeds import FEED_PATTERN
+from shelflens.sources.landing import Landing
 from shelflens.sources.listings import listings_table
 
 log = logging.getLogger(__name__)
@@ -31,6 +36,11 @@ def _stage(name: str, essential: bool = False) -> Iterator[None]:
         log.info("Stage %s finished in %.1f s", name, time.monotonic() - started)
 
 
+def _as_metrics(stage: str, figures: DataFrame) -> DataFrame:
+    values = [F.col(name).cast("double").alias(name) for name in figures.columns]
+    return figures.unpivot([F.lit(stage).alias("stage")], values, "metric", "metric_value")
+
+
 def stage_metrics(spark: SparkSession, output: str) -> DataFrame:
     """A few figures from each stage's saved output, by which to check a run at a glance."""
     stages = {
@@ -49,27 +59,39 @@ def stage_metrics(spark: SparkSession, output: str) -> DataFrame:
         ),
         "report": HEADLINES.load(spark, output).agg(F.max("results_found").alias("results_found")),
     }
-
-    def as_rows(stage: str, figures: DataFrame) -> DataFrame:
-        values = [F.col(name).cast("double").alias(name) for name in figures.columns]
-        return figures.unpivot([F.lit(stage).alias("stage")], values, "metric", "metric_value")
-
-    return union_sources(*(as_rows(stage, figures) for stage, figures in stages.items()))
+    return union_sources(*(_as_metrics(stage, figures) for stage, figures in stages.items()))
 
 
-def run_full_analysis(files: DataFrame, output: str) -> DataFrame:
+def run_full_analysis(files: DataFrame, output: str, charts: bool = True) -> DataFrame:
     """Run all four stages on landed feed files, and return the `stage_metrics`.
 
     Nothing can follow a failed cleaning, so that stops the run. Any later failure is logged, and the run goes on
-    with the results there are.
+    with the results there are. With ``charts``, the stages also save the numbers behind their charts.
     """
     spark, table = files.sparkSession, listings_table(output)
     with _stage("clean", essential=True):
         clean_feed_files(files, output)
     with _stage("explore"):
-        explore(spark, table, output)
+        explore(spark, table, output, charts)
     with _stage("model"):
-        model(spark, table, output)
+        model(spark, table, output, charts)
     with _stage("report"):
         report(spark, output)
     return stage_metrics(spark, output)
+
+
+def collect_and_analyze(pages: DataFrame, output: str, charts: bool = True) -> DataFrame:
+    """Collect stored pages into ``<output>/collect``, and run the four stages on the very files that this wrote.
+
+    Returns the `stage_metrics`, and for the collection its number of files and the records of each dataset.
+    """
+    collected = f"{output}/collect"
+    with _stage("collect", essential=True):
+        manifest = collect_run_snapshot(pages, collected)
+    landing = Landing(pages.sparkSession, documents_folder(collected))
+    records = (total(F.when(F.col("dataset") == name, F.col("record_count"))).alias(name) for name in DATASETS)
+    return union_sources(
+        _as_metrics("collect", landing.names().agg(F.count("*").alias("dataset_files"))),
+        _as_metrics("collect", manifest.agg(*records)),
+        run_full_analysis(landing.files(FEED_PATTERN), output, charts),
+    )

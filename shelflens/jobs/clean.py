@@ -1,13 +1,16 @@
 """The cleaning stage: from feed files, flat records or stored pages to the clean listings table.
 
-Under ``<output>/clean`` it writes ``listings.parquet`` and, for feed files, the CSV exports and ``summary.json``.
+Under ``<output>/clean`` it writes ``listings.parquet`` and, for feed files, the CSV exports, ``summary.json`` and
+``problems.json``, which lists whatever couldn't be read.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.pages import card_records, parse_pages
 from shelflens.operators import cleaning
 from shelflens.operators.bestsellers import repair_bestsellers
@@ -15,7 +18,7 @@ from shelflens.operators.statistics import dataset_summary
 from shelflens.schemas import CLEAN_VALUES, LIST_KEYS, SCRAPED_FIELDS, SOURCES, schema_of
 from shelflens.session import run_together
 from shelflens.sources import storage
-from shelflens.sources.feeds import ParsedFeeds, parse_feeds
+from shelflens.sources.feeds import ParsedFeeds, parsed_feeds
 from shelflens.sources.listings import listings_table, write_listings_csv, write_listings_parquet
 from shelflens.sources.results import Result
 from shelflens.workspace import materialize
@@ -48,7 +51,8 @@ def save_summary(listings: DataFrame, output: str) -> None:
 def clean_feed_files(files: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
     """Clean landed feed files into Parquet, CSV and a summary, and return the written table."""
     table = listings_table(output)
-    listings = write_listings_parquet(feed_listings(parse_feeds(files), processed_at), table)
+    with parsed_feeds(files, f"{output}/clean/problems.json") as feeds:
+        listings = write_listings_parquet(feed_listings(feeds, processed_at), table)
     run_together(
         files.sparkSession, lambda: write_listings_csv(listings, table), lambda: save_summary(listings, output)
     )
@@ -62,12 +66,24 @@ def clean_records(raw: DataFrame, output: str, processed_at: datetime | None = N
     return write_listings_parquet(stamped, listings_table(output))
 
 
+def _clean_cards(cards: DataFrame, page_keys: Sequence[str], output: str, processed_at: datetime | None) -> DataFrame:
+    records = repair_bestsellers(cards).select(*page_keys, *LIST_KEYS, "list_pos", "fetched_at", *SCRAPED_FIELDS)
+    listings = cleaning.clean_documents(cleaning.count_fields(records), *page_keys)
+    return write_listings_parquet(cleaning.stamp_provenance(listings, processed_at), listings_table(output))
+
+
 def clean_pages(pages: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
     """Rebuild the clean table from stored list pages, as after a change of selectors. Each page stands alone."""
-    cards = repair_bestsellers(card_records(materialize(parse_pages(pages, SOURCES), "parsed-pages")))
-    records = cleaning.count_fields(cards.select("page_id", *LIST_KEYS, "list_pos", "fetched_at", *SCRAPED_FIELDS))
-    listings = cleaning.stamp_provenance(cleaning.clean_documents(records, "page_id"), processed_at)
-    return write_listings_parquet(listings, listings_table(output))
+    cards = card_records(materialize(parse_pages(pages, SOURCES), "parsed-pages"))
+    return _clean_cards(cards, ["page_id"], output, processed_at)
+
+
+def clean_redesigned_pages(pages: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
+    """As `clean_pages`, with the fallback model reading the pages on which the selectors find nothing.
+
+    A page is known by its ``origin`` and ``page_id``, and each listing says what it was ``extracted_by``.
+    """
+    return _clean_cards(extract_with_fallback(pages), ["origin", "page_id", "extracted_by"], output, processed_at)
 
 
 def validate_records(raw: DataFrame, output: str) -> DataFrame:

@@ -8,23 +8,17 @@ from pyspark.sql import functions as F
 
 from shelflens.extraction.layouts import SPECS
 from shelflens.extraction.pages import page_records, parse_pages
-from shelflens.functions.numbers import parse_strict_price
 from shelflens.functions.products import UNKNOWN_PRODUCT
-from shelflens.jobs.publish import bundles_folder, describe_runs, documents_folder, sentiment_entries
+from shelflens.functions.text import non_empty
+from shelflens.jobs import publish
 from shelflens.operators.bestsellers import PRODUCT_KEYS, is_organic, repair_bestsellers
 from shelflens.operators.cleaning import union_sources
-from shelflens.operators.competitors import (
-    ANCHOR_KEYS,
-    COMPETITORS_PER_SEARCH,
-    PRICE_RANGE,
-    PRIME_PREMIUM,
-    pricing_summary,
-)
+from shelflens.operators.competitors import ANCHOR_KEYS, COMPETITORS_PER_SEARCH, summarize_competitors
 from shelflens.operators.ranking import first_row, first_rows, last_row
 from shelflens.operators.reviews import summarize_reviews
-from shelflens.schemas import DETAIL_FIELDS, REVIEW_FIELDS, SEARCH_FIELDS, SOURCES
+from shelflens.schemas import DETAIL_FIELDS, REVIEW_FIELDS, SOURCES
 from shelflens.session import run_together
-from shelflens.sources.documents import as_entries, bundle_manifest, write_bundles, write_documents
+from shelflens.sources.documents import as_entries, each_dataset, write_bundles, write_documents
 from shelflens.sources.feeds import feed_key
 from shelflens.workspace import materialize
 
@@ -49,25 +43,19 @@ def _feed_entries(cards: DataFrame, source: str) -> DataFrame:
     return as_entries(cards, source, fields, order=PAGE_ORDER, keep_nulls=False)
 
 
-def _review_entries(reviews: DataFrame, bestsellers: DataFrame) -> DataFrame:
-    names = first_row(bestsellers, PRODUCT_KEYS, PAGE_ORDER).select(*PRODUCT_KEYS, "product_name")
+def _review_entries(reviews: DataFrame, names: DataFrame) -> DataFrame:
     sentiment = summarize_reviews(reviews, PRODUCT_KEYS, PAGE_ORDER).join(names, list(PRODUCT_KEYS), "left")
     return union_sources(
         as_entries(reviews, "reviews", REVIEW_FIELDS, "product_id", PAGE_ORDER),
-        sentiment_entries(sentiment.fillna({"product_name": UNKNOWN_PRODUCT})),
+        publish.sentiment_entries(sentiment.fillna({"product_name": UNKNOWN_PRODUCT})),
     )
 
 
-def _competition_entries(hits: DataFrame) -> DataFrame:
+def _competition_entries(hits: DataFrame, names: DataFrame) -> DataFrame:
     competitors = first_rows(hits.where(is_organic()), ["page_id"], ["list_pos"], COMPETITORS_PER_SEARCH)
-    offers = competitors.withColumns(
-        {"price": parse_strict_price("price"), "original_price": F.lit(None).cast("double")}
-    )
-    pricing = pricing_summary(offers, ANCHOR_KEYS)
-    return union_sources(
-        as_entries(competitors, "competitive_analysis", SEARCH_FIELDS, "anchor_id", PAGE_ORDER),
-        as_entries(pricing, "competitor_pricing", [*PRICE_RANGE, *PRIME_PREMIUM], "anchor_id"),
-    )
+    anchors = names.withColumnRenamed("product_id", "anchor_id").withColumn("product_name", non_empty("product_name"))
+    competition = summarize_competitors(competitors, PAGE_ORDER).join(anchors, list(ANCHOR_KEYS), "left")
+    return publish.competition_entries(competition.fillna({"product_name": UNKNOWN_PRODUCT}))
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
@@ -77,19 +65,19 @@ def _sightings(pages: DataFrame) -> DataFrame:
 
 
 def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
-    """Write a document per run and dataset and a bundle per run, and return the manifest of the datasets.
+    """Write a document per run and dataset and a bundle per run, and return the manifest of all runs collected so far.
 
-    Beside the datasets, a bundle holds each product's ``competitor_pricing`` and a ``run`` line with the time of the
-    snapshot and the categories scraped.
+    Beside the datasets, a bundle holds a ``run`` line with the time of the snapshot and the categories scraped.
     """
     spark = pages.sparkSession
     parsed, runs = run_together(
         spark,
         lambda: materialize(_latest_fetches(pages), "parsed-pages"),
-        lambda: materialize(describe_runs(_sightings(pages)), "runs"),
+        lambda: materialize(publish.describe_runs(_sightings(pages)), "runs"),
     )
     cards = {source: page_records(parsed, source).withColumnRenamed("page_type", "data_source") for source in SOURCES}
     cards["bestsellers"] = repair_bestsellers(cards["bestsellers"])
+    names = first_row(cards["bestsellers"], PRODUCT_KEYS, PAGE_ORDER).select(*PRODUCT_KEYS, "product_name")
     details = page_records(parsed, "product")
     headers = runs.withColumn("category", F.lit(None).cast("string"))
     lists = union_sources(
@@ -101,14 +89,14 @@ def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
         *run_together(
             spark,
             lambda: materialize(lists, "entries"),
-            lambda: materialize(_review_entries(page_records(parsed, "reviews"), cards["bestsellers"]), "entries"),
-            lambda: materialize(_competition_entries(page_records(parsed, "search")), "entries"),
+            lambda: materialize(_review_entries(page_records(parsed, "reviews"), names), "entries"),
+            lambda: materialize(_competition_entries(page_records(parsed, "search"), names), "entries"),
         )
     )
-    expected = runs.select("run_id", F.explode(F.lit(list(DATASETS))).alias("dataset"))
+    documents = entries.where(F.col("dataset").isin(*DATASETS))
     run_together(
         spark,
-        lambda: write_documents(entries.where(F.col("dataset").isin(*DATASETS)), documents_folder(output), expected),
-        lambda: write_bundles(entries, bundles_folder(output)),
+        lambda: write_documents(documents, publish.documents_folder(output), each_dataset(runs, DATASETS)),
+        lambda: write_bundles(entries, publish.bundles_folder(output)),
     )
-    return bundle_manifest(spark, bundles_folder(output), expected)
+    return publish.update_manifest(runs.select("run_id"), DATASETS, output)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.jobs.charts import save_exploration_charts
 from shelflens.operators import statistics
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.statistics import SCOPE_KEYS
@@ -38,11 +39,11 @@ STATISTICS = Result(
 )
 
 
-def _save_measures(listings: DataFrame, output: str) -> None:
-    figures = materialize(statistics.measure_statistics(listings), "statistics")
+def _save_measures(counts: DataFrame, output: str) -> None:
+    figures = materialize(statistics.measure_statistics(counts), "statistics")
     results = {"price": PRICES, "rating": RATINGS, "reviews": REVIEWS}
     saves = (partial(result.save, figures.where(F.col("measure") == name), output) for name, result in results.items())
-    run_together(listings.sparkSession, *saves)
+    run_together(counts.sparkSession, *saves)
 
 
 def _section(name: str, figures: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
@@ -74,16 +75,33 @@ def eda_summary(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def explore(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Run the stage on the clean table at ``table``, and return its merged summary as saved."""
+def save_means(listings: DataFrame, output: str) -> None:
+    """Save only what the report needs of this stage: the whole table's mean price and rating."""
+    means = listings.agg(F.avg("price").alias("price"), F.avg("rating_value").alias("rating"))
+    labels = {"stat_scope": F.lit("overall"), "group_name": F.lit("all"), "metric": F.lit("mean")}
+    STATISTICS.save(means.unpivot([], None, "section", "metric_value").withColumns(labels), output)
+
+
+def explore(spark: SparkSession, table: str, output: str, charts: bool = True) -> DataFrame:
+    """Run the stage on the clean table at ``table``, and return its merged summary as saved.
+
+    All statistics come from one pass that counts values. With ``charts``, the numbers behind the charts are saved too.
+    """
     listings = read_listings(spark, table)
-    run_together(
+    counts, _ = run_together(
         spark,
-        lambda: _save_measures(listings, output),
-        lambda: CATEGORIES.save(statistics.category_source_counts(listings), output),
+        lambda: statistics.measure_counts(listings),
         lambda: TOP_PRODUCTS.save(statistics.top_products(listings), output),
-        lambda: PRIME_SHARE.save(statistics.prime_share(listings), output),
-        lambda: PRIME_PRICES.save(statistics.prime_price_comparison(listings), output),
+    )
+    prices = statistics.counted_prices(counts)
+    run_together(
+        spark,
+        lambda: _save_measures(counts, output),
+        lambda: CATEGORIES.save(statistics.category_source_counts(prices), output),
+        lambda: PRIME_SHARE.save(statistics.prime_share(prices), output),
+        lambda: PRIME_PRICES.save(statistics.prime_price_comparison(prices), output),
     )
     STATISTICS.save(eda_summary(spark, output), output)
+    if charts:
+        save_exploration_charts(listings, counts, output)
     return STATISTICS.load(spark, output)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.stats import total
+from shelflens.jobs.charts import save_model_charts
 from shelflens.operators import market, regression, segmentation
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.segmentation import PriceTiers
@@ -100,19 +101,21 @@ def score_listings(listings: DataFrame, output: str) -> DataFrame:
     )
 
 
-def _save_segmentation(listings: DataFrame, output: str) -> None:
+def _save_segmentation(listings: DataFrame, output: str) -> PriceTiers:
     tiers = save_tiers(listings, output)
     run_together(
         listings.sparkSession,
         lambda: TIER_PROFILE.save(segmentation.segment_profile(listings, tiers), output),
         lambda: TIER_MIX.save(segmentation.segment_mix_by_category(listings, tiers), output),
     )
+    return tiers
 
 
-def _save_elasticity(listings: DataFrame, output: str) -> None:
+def _save_elasticity(listings: DataFrame, output: str) -> DataFrame:
     sample = regression.regression_sample(listings)
     ELASTICITY.save(regression.price_elasticity(sample), output)
     CATEGORY_ELASTICITY.save(regression.price_elasticity_by_category(sample), output)
+    return sample
 
 
 def model_headlines(spark: SparkSession, output: str) -> DataFrame:
@@ -141,10 +144,13 @@ def model_headlines(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def model(spark: SparkSession, table: str, output: str) -> DataFrame:
-    """Run the stage on the clean table at ``table``, and return its `model_headlines`."""
+def model(spark: SparkSession, table: str, output: str, charts: bool = True) -> DataFrame:
+    """Run the stage on the clean table at ``table``, and return its `model_headlines`.
+
+    With ``charts``, the numbers behind the charts are saved too.
+    """
     listings = read_listings(spark, table)
-    run_together(
+    tiers, sample, *_ = run_together(
         spark,
         lambda: _save_segmentation(listings, output),
         lambda: _save_elasticity(listings, output),
@@ -152,4 +158,7 @@ def model(spark: SparkSession, table: str, output: str) -> DataFrame:
         lambda: SOURCE_COMPARISON.save(source_comparison(listings), output),
         lambda: SOURCE_OVERLAP.save(market.source_overlap(listings), output),
     )
+    if charts:
+        saved = (result.load(spark, output) for result in (CATEGORY_ELASTICITY, CONCENTRATION, SOURCE_COMPARISON))
+        save_model_charts(listings, tiers, sample, *saved, output)
     return model_headlines(spark, output)

@@ -4,21 +4,32 @@ Nested documents go to ``<output>/documents`` and bundles to ``<output>/bundles`
 The table in ``<output>/manifest`` says what each bundle holds.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from shelflens.operators.bestsellers import attach_details
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.competitors import PRICE_RANGE, PRIME_PREMIUM, product_competition
 from shelflens.operators.dedup import each_record_once
 from shelflens.operators.reviews import SENTIMENT_FIGURES, product_sentiment
-from shelflens.schemas import DETAIL_FIELDS, FEED_ORDER, REVIEW_FIELDS, SOURCES, schema_of
+from shelflens.schemas import DETAIL_FIELDS, FEED_ORDER, REVIEW_FIELDS, SEARCH_FIELDS, SOURCES, schema_of
 from shelflens.session import run_together
-from shelflens.sources.documents import as_entries, bundle_manifest, read_documents, write_bundles, write_documents
+from shelflens.sources.documents import (
+    as_entries,
+    bundle_manifest,
+    each_dataset,
+    read_documents,
+    write_bundles,
+    write_documents,
+)
 from shelflens.sources.versioned import KeyedTable
 from shelflens.workspace import materialize
 
 BUNDLED_DATASETS = (*SOURCES, "product_details", "reviews", "search_results")
+PRICING = (*PRICE_RANGE, *PRIME_PREMIUM)
 
 
 def documents_folder(output: str) -> str:
@@ -36,18 +47,41 @@ def sentiment_entries(sentiment: DataFrame) -> DataFrame:
     return as_entries(sentiment, "sentiment_analysis", ["product_name", *SENTIMENT_FIGURES, "top_words"], "product_id")
 
 
+def competition_entries(competition: DataFrame) -> DataFrame:
+    """Each anchor's name, category, competitors and their pricing, ready to be written."""
+    fields = ["product_name", "category", "competitors", F.struct(*PRICING).alias("pricing_analysis")]
+    return as_entries(competition, "competitive_analysis", fields, "anchor_id")
+
+
+def read_competition(spark: SparkSession, output: str) -> DataFrame:
+    """The published competition records: per anchor, its name, its ``competitors`` in order and their pricing."""
+    record = (
+        schema_of("product_name", "category")
+        .add("competitors", ArrayType(schema_of(*SEARCH_FIELDS, as_text=("price",))))
+        .add("pricing_analysis", StructType.fromDDL(", ".join(f"{name} double" for name in PRICING)))
+    )
+    return read_documents(spark, documents_folder(output), "competitive_analysis", record).selectExpr(
+        "run_id", "category", "product_key AS anchor_id", "product_name", "competitors", "pricing_analysis.*"
+    )
+
+
+def _publish(entries: DataFrame, dataset: str, output: str, *inputs: DataFrame) -> None:
+    """Replace the document of every run in the ``inputs``, also of those that no longer have entries."""
+    runs = union_sources(*(records.select("run_id") for records in inputs)).distinct()
+    write_documents(entries, documents_folder(output), each_dataset(runs, [dataset]))
+
+
 def publish_sentiment(raw: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Publish and return the sentiment and commonest words of each reviewed bestseller."""
     sentiment = materialize(product_sentiment(raw, reviews), "sentiment")
-    write_documents(sentiment_entries(sentiment), documents_folder(output))
+    _publish(sentiment_entries(sentiment), "sentiment_analysis", output, raw, reviews)
     return sentiment
 
 
 def publish_competition(raw: DataFrame, search_results: DataFrame, output: str) -> DataFrame:
     """Publish and return the competitors of each searched bestseller, and how they are priced."""
     competition = materialize(product_competition(raw, search_results), "competition")
-    fields = ["product_name", "competitors", F.struct(*PRICE_RANGE, *PRIME_PREMIUM).alias("pricing")]
-    write_documents(as_entries(competition, "competitive_analysis", fields, "anchor_id"), documents_folder(output))
+    _publish(competition_entries(competition), "competitive_analysis", output, raw, search_results)
     return competition
 
 
@@ -55,7 +89,7 @@ def publish_details(raw: DataFrame, details: DataFrame, output: str) -> DataFram
     """Publish and return the product details of each linked bestseller, by category and in list order."""
     attached = materialize(attach_details(raw, details), "details")
     entries = as_entries(attached, "product_details", [*DETAIL_FIELDS, "product_url"], order=["link_rank"])
-    write_documents(entries, documents_folder(output))
+    _publish(entries, "product_details", output, raw, details)
     return attached
 
 
@@ -63,8 +97,9 @@ def publish_reviews(reviews: DataFrame, output: str) -> DataFrame:
     """Publish each run's reviews by product and in page order, and return what reading them back gives."""
     once = each_record_once(reviews, "run_id", "category", "product_id", "list_pos", *REVIEW_FIELDS)
     entries = materialize(as_entries(once, "reviews", REVIEW_FIELDS, "product_id", FEED_ORDER), "entries")
-    write_documents(entries, documents_folder(output))
-    return read_documents(reviews.sparkSession, documents_folder(output), "reviews", schema_of(*REVIEW_FIELDS))
+    _publish(entries, "reviews", output, entries)
+    written = read_documents(reviews.sparkSession, documents_folder(output), "reviews", schema_of(*REVIEW_FIELDS))
+    return written.drop("product_key")
 
 
 def describe_runs(sightings: DataFrame) -> DataFrame:
@@ -109,10 +144,14 @@ def snapshot_bundle(
     runs, _ = run_together(
         spark,
         lambda: materialize(describe_runs(sightings), "runs"),
-        lambda: write_bundles(everything, bundles_folder(output)),
+        lambda: write_bundles(materialize(everything, "entries"), bundles_folder(output)),
     )
-    expected = runs.withColumn("dataset", F.explode(F.lit(list(BUNDLED_DATASETS))))
-    written = bundle_manifest(spark, bundles_folder(output), expected)
-    manifest = KeyedTable(spark, f"{output}/manifest", written.schema, ["run_id", "dataset"])
+    return update_manifest(runs, BUNDLED_DATASETS, output)
+
+
+def update_manifest(runs: DataFrame, datasets: Sequence[str], output: str) -> DataFrame:
+    """Record what the bundles of these ``runs`` hold, and return the manifest of all runs bundled so far."""
+    written = bundle_manifest(runs.sparkSession, bundles_folder(output), runs, datasets)
+    manifest = KeyedTable(runs.sparkSession, f"{output}/manifest", written.schema, ["run_id", "dataset"])
     manifest.upsert(written)
     return manifest.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflens.jobs.clean import FEED_LISTINGS, feed_listings
 from shelflens.schemas import schema_of
-from shelflens.sources.feeds import NOT_AN_OBJECT, ParsedFeeds, is_feed, parse_feeds
+from shelflens.sources.feeds import NOT_AN_OBJECT, ParsedFeeds, is_feed, parsed_feeds
 from shelflens.sources.landing import Landing
 from shelflens.sources.versioned import AppendTable
 from shelflens.workspace import materialize
@@ -57,9 +57,10 @@ class IncrementalCleaning:
         """Clean the files in the landing folder that the ledger doesn't list."""
         landing = Landing(self.spark, folder)
         new = materialize(landing.names().join(self.ledger(), "file_id", "left_anti"), "new-files")
-        if new.isEmpty():
+        oldest = new.agg(F.min("changed_ms")).first()[0]
+        if oldest is None:
             return
         batch = self._ledger.next_batch()
-        feeds = parse_feeds(landing.files(among=new))
-        self._listings.write(feed_listings(feeds), batch)
-        self._ledger.write(_outcomes(new, feeds, self._listings.scan([batch])), batch)
+        with parsed_feeds(landing.files(since_ms=oldest), f"{self.output}/problems/batch={batch}", new) as feeds:
+            self._listings.write(feed_listings(feeds), batch)
+            self._ledger.write(_outcomes(new, feeds, self._listings.scan([batch])), batch)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions import numbers
 from shelflens.functions.products import is_session_number, normalize_product_id
+from shelflens.functions.stats import zero_below
 from shelflens.functions.text import is_filled
 from shelflens.operators.dedup import dedup_listings, each_record_once, held_record
 from shelflens.schemas import CLEAN_VALUES, FEED_ORDER, LIST_KEYS, SCRAPED_FIELDS, schema_of
@@ -26,6 +27,7 @@ NUMBERS = {
     "percent_change_value": ("percent_change", numbers.parse_percent_change),
 }
 DISCOUNT_PRICES = ("price", "original_price")
+LEAST_DISCOUNT = 1e-6
 
 
 def union_sources(*frames: DataFrame) -> DataFrame:
@@ -95,12 +97,27 @@ def clean_listings(raw: DataFrame, values: Sequence[str] = CLEAN_VALUES, margin:
     return _typed(with_all_fields(chosen)).select(*LISTING_KEYS, "record_id", "list_pos", *values)
 
 
-def clean_documents(records: DataFrame, document_id: str, margin: int = 1) -> DataFrame:
+def coupon_prices(raw: DataFrame) -> DataFrame:
+    """Each clean listing's price after the coupon on its card, if any, and the total discount from the original."""
+    listings = clean_listings(raw, ["price", "original_price", "discount_percentage"])
+    price, coupon = F.col("price"), F.col("coupon_percent")
+    final = F.coalesce(price * (100 - coupon) / 100, price)
+    return listings.withColumn("coupon_percent", numbers.parse_coupon("discount_percentage")).select(
+        *LISTING_KEYS,
+        "record_id",
+        *DISCOUNT_PRICES,
+        coupon,
+        final.alias("final_price"),
+        zero_below(numbers.discount_rate(final, "original_price"), LEAST_DISCOUNT).alias("total_discount_percent"),
+    )
+
+
+def clean_documents(records: DataFrame, *document_keys: str, margin: int = 1) -> DataFrame:
     """Clean the records of each feed file or page on their own, keeping all columns.
 
     ``records`` bring their own ``n_keys``. Each listing gets a ``listing_id`` that is the same in every rerun.
     """
-    keys = (document_id, "category", "clean_product_id")
+    keys = (*document_keys, "category", "clean_product_id")
     chosen = dedup_listings(filter_valid_listings(records), keys, ["list_pos"], margin, max_keys=None)
     return _typed(chosen).withColumn("listing_id", F.xxhash64(*keys))
 

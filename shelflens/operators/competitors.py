@@ -46,7 +46,8 @@ def competitor_prime_premium(price: str) -> list[Column]:
     return [F.when(difference.isNotNull(), figure).alias(name) for name, figure in zip(PRIME_PREMIUM, figures)]
 
 
-def _upper_median(prices: Column) -> Column:
+def upper_median(prices: Column) -> Column:
+    """The middle of an array of prices, the higher one of two."""
     return F.get(F.sort_array(prices), (F.size(prices) / 2).cast("int"))
 
 
@@ -67,20 +68,24 @@ def organic_competitors(
     return first_rows(hits, ANCHOR_KEYS, FEED_ORDER, n).select(*ANCHOR_KEYS, "place", "record_id", *fields, "is_anchor")
 
 
-def product_competition(raw: DataFrame, search_results: DataFrame, n: int = COMPETITORS_PER_SEARCH) -> DataFrame:
-    """Each searched bestseller with its ``competitors`` in order, their price range and their Prime premium."""
-    anchors = bestseller_products(raw.where(is_searchable("product_name")), "product_name")
-    competition = (
-        organic_competitors(search_results, n=n)
-        .withColumn("amount", parse_strict_price("price"))
+def summarize_competitors(competitors: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per anchor, its ``competitors`` in ``order``, their price range and their Prime premium."""
+    return (
+        competitors.withColumns({"amount": parse_strict_price("price"), "hit": F.struct(*SEARCH_FIELDS)})
         .groupBy(*ANCHOR_KEYS)
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", *SEARCH_FIELDS))).alias("competitors"),
+            F.sort_array(F.collect_list(F.struct(*order, "hit")))["hit"].alias("competitors"),
             *competitor_price_range("amount"),
-            _upper_median(F.collect_list("amount")).alias("median_price"),
+            upper_median(F.collect_list("amount")).alias("median_price"),
             *competitor_prime_premium("amount"),
         )
     )
+
+
+def product_competition(raw: DataFrame, search_results: DataFrame, n: int = COMPETITORS_PER_SEARCH) -> DataFrame:
+    """Each searched bestseller with its ``competitors`` in order, their price range and their Prime premium."""
+    anchors = bestseller_products(raw.where(is_searchable("product_name")), "product_name")
+    competition = summarize_competitors(organic_competitors(search_results, n=n), ["place"])
     return anchors.withColumnRenamed("product_id", "anchor_id").join(competition, list(ANCHOR_KEYS))
 
 
@@ -101,8 +106,8 @@ def anchor_price_position(raw: DataFrame, search_results: DataFrame, n: int = CO
         F.size(prices).cast("long").alias("competitor_count"),
         F.size(F.filter(prices, lambda price: price < own)).cast("long").alias("cheaper_count"),
         F.size(F.filter(prices, lambda price: price > own)).cast("long").alias("dearer_count"),
-        _upper_median(prices).alias("competitor_median"),
-        F.try_divide(100 * own, _upper_median(prices)).alias("price_index"),
+        upper_median(prices).alias("competitor_median"),
+        F.try_divide(100 * own, upper_median(prices)).alias("price_index"),
     )
 
 

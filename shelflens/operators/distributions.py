@@ -9,25 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.numbers import bin_values
-from shelflens.functions.stats import TOLERANCE, grid_index, grid_value, total, zero_below
+from shelflens.functions.stats import TOLERANCE, grid_index, grid_value, total, weighted_moments, zero_below
 from shelflens.operators.cleaning import union_sources
-from shelflens.operators.quantiles import QUARTILES, at_most, cutoffs, stack_measures, value_counts, weighted_quantiles
+from shelflens.operators.quantiles import QUARTILES, at_most, cutoffs, measure_cutoffs, value_counts, weighted_quantiles
+from shelflens.operators.statistics import weighted
 from shelflens.workspace import materialize
 
 
 class Axis(NamedTuple):
-    """How a column is charted: in ``bins`` equal bins, up to its ``trim`` quantile if it has a long tail."""
+    """How a measure is charted: in ``bins`` equal bins, up to its ``trim`` quantile if it has a long tail."""
 
-    column: str
     bins: int
     trim: float | None = None
 
 
-AXES = {
-    "price": Axis("price", bins=50, trim=0.99),
-    "rating": Axis("rating_value", bins=20),
-    "reviews": Axis("review_count_value", bins=50, trim=0.95),
-}
+AXES = {"price": Axis(bins=50, trim=0.99), "rating": Axis(bins=20), "reviews": Axis(bins=50, trim=0.95)}
 LEAST_DENSITY = 1e-12
 FENCE_IN_QUARTILE_RANGES = 1.5
 
@@ -36,31 +32,39 @@ REVIEW_EDGES = (0, 10, 100, 1_000, 10_000, math.inf)
 REVIEW_BANDS = ("reviews_to_10", "reviews_to_100", "reviews_to_1k", "reviews_to_10k", "reviews_over_10k")
 
 
-def _charted_values(listings: DataFrame, axes: Mapping[str, Axis]) -> tuple[DataFrame, DataFrame]:
-    """The kept values of each measure, and their extents: one row per measure, so always fit to broadcast."""
-    trims = {axis.column: axis.trim for axis in axes.values() if axis.trim is not None}
-    limits = cutoffs(listings, trims) if trims else {}
-    kept = listings.withColumns({name: F.when(at_most({name: limit}), F.col(name)) for name, limit in limits.items()})
-    values = stack_measures(kept, {name: axis.column for name, axis in axes.items()}).where(F.isnotnull("value"))
-    bins = F.coalesce(*(F.when(F.col("measure") == name, axis.bins) for name, axis in axes.items()))
+class ChartedValues(NamedTuple):
+    """The kept ``values`` of each measure with their weights, and their ``extents``: one row per measure."""
+
+    values: DataFrame
+    extents: DataFrame
+
+
+def charted_values(counts: DataFrame, axes: Mapping[str, Axis] = AXES) -> ChartedValues:
+    """Trim each measure of a stored `statistics.measure_counts` table as its axis asks."""
+    trims = {name: axis.trim for name, axis in axes.items() if axis.trim is not None}
+    for name, limit in measure_cutoffs(counts, trims).items() if trims else ():
+        counts = counts.where((F.col("measure") != name) | at_most({"value": limit}))
+    values = value_counts(counts.where(F.col("measure").isin(*axes)), "value", ["measure"], "weight")
     extents = values.groupBy("measure").agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.count("*").alias("n"),
-        F.stddev_samp("value").alias("std"),
+        F.sum("weight").alias("n"),
+        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean"),
     )
-    return values, extents.withColumn("bins", bins)
+    bins = F.coalesce(*(F.when(F.col("measure") == name, axis.bins) for name, axis in axes.items()))
+    return ChartedValues(values, extents.withColumn("bins", bins))
 
 
-def histogram(listings: DataFrame, axes: Mapping[str, Axis] = AXES) -> DataFrame:
+def histogram(charted: ChartedValues) -> DataFrame:
     """Equal-width histograms, empty bins included. A bin holds its lower edge, and the last also its upper edge."""
-    values, extents = _charted_values(listings, axes)
+    values, extents = charted
     low, high, bins, index = F.col("low"), F.col("high"), F.col("bins"), F.col("bin_index")
     padding = F.when(low == high, 0.5).otherwise(0.0)
     extents = extents.select("measure", (low - padding).alias("low"), (high + padding).alias("high"), bins)
     width = (high - low) / bins
     bin_of_value = F.least(F.floor((F.col("value") - low) / width + TOLERANCE), bins - 1).cast("int")
-    counts = values.join(F.broadcast(extents), "measure").groupBy("measure", bin_of_value.alias("bin_index")).count()
+    binned = values.join(F.broadcast(extents), "measure").groupBy("measure", bin_of_value.alias("bin_index"))
+    counts = binned.agg(F.sum("weight").alias("count"))
     return (
         extents.withColumn("bin_index", F.explode(F.sequence(F.lit(0), bins - 1)))
         .join(counts, ["measure", "bin_index"], "left")
@@ -74,27 +78,24 @@ def histogram(listings: DataFrame, axes: Mapping[str, Axis] = AXES) -> DataFrame
     )
 
 
-def density_curve(listings: DataFrame, axes: Mapping[str, Axis] = AXES, points: int = 200) -> DataFrame:
+def density_curve(charted: ChartedValues, points: int = 200) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth; ``scaled_count`` lays each curve over its histogram.
 
     Equal values share one kernel, so the work follows the distinct values rather than the listings.
     """
-    values, extents = _charted_values(listings, axes)
+    values, extents = charted
     low, high, n = F.col("low"), F.col("high"), F.col("n")
-    kernels = extents.where(low < high).select(
-        "measure",
-        low,
-        high,
-        n,
-        (F.col("std") * F.pow(n, -0.2)).alias("bandwidth"),
-        (n * (high - low) / F.col("bins")).alias("scale"),
+    _, std = weighted_moments("value", "weight", origin="mean")
+    kernels = (
+        values.join(F.broadcast(extents.where(low < high)), "measure")
+        .groupBy(*extents.columns)
+        .agg((std * F.pow(n, -0.2)).alias("bandwidth"), (n * (high - low) / F.col("bins")).alias("scale"))
     )
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
     contribution = F.col("weight") * F.exp(z * z * -0.5) / (n * F.col("bandwidth") * math.sqrt(2 * math.pi))
     density = zero_below(F.sum(contribution), LEAST_DENSITY)
     return (
-        value_counts(values, "value", ["measure"])
-        .join(F.broadcast(kernels), "measure")
+        values.join(F.broadcast(kernels), "measure")
         .withColumn("point_index", grid_index(points))
         .withColumn("x", grid_value(low, high, "point_index", points - 1))
         .groupBy("measure", "point_index")
@@ -137,9 +138,9 @@ def box_statistics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def price_box_statistics(listings: DataFrame, trim: float = 0.99, prime_trim: float = 0.95) -> DataFrame:
     """Box plots of trimmed price by category, by source and by Prime status, from one scan of the listings."""
     keys, is_prime_box = ["breakdown", "group_name"], F.col("breakdown") == "prime"
-    labelled = listings.withColumn("prime", F.when(F.col("is_prime"), "Prime").otherwise("Non-Prime"))
-    prices = labelled.unpivot("price", ["category", "data_source", "prime"], *keys)
-    counts = materialize(value_counts(prices, "price", keys), "price-counts")
+    labelled = weighted(listings).withColumn("prime", F.when(F.col("is_prime"), "Prime").otherwise("Non-Prime"))
+    prices = labelled.unpivot(["price", "weight"], ["category", "data_source", "prime"], *keys)
+    counts = materialize(value_counts(prices, "price", keys, "weight"), "price-counts")
     # Any one breakdown holds every price.
     limits = weighted_quantiles(counts.where(is_prime_box), ["breakdown"], {"usual": trim, "prime": prime_trim}).first()
     if limits:

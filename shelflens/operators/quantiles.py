@@ -32,10 +32,10 @@ def band(value: ColumnOrName) -> Column:
     return F.coalesce(F.signum(value).cast("long") * distance, F.lit(0))
 
 
-def value_counts(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
-    """How often (``weight``) each non-null ``value`` occurs in each group."""
-    values = df.select(*by, column(value).cast("double").alias("value")).where(F.col("value").isNotNull())
-    return values.groupBy(*by, "value").agg(F.count("*").alias("weight"))
+def value_counts(df: DataFrame, value: ColumnOrName, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """How often (``weight``) each non-null ``value`` occurs in each group. Rows may bring a weight of their own."""
+    values = df.withColumn("value", column(value).cast("double")).where(F.isnotnull("value"))
+    return values.groupBy(*by, "value").agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
 
 
 def stack_measures(df: DataFrame, measures: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +93,13 @@ def cutoffs(df: DataFrame, fractions: Mapping[str, float]) -> dict[str, float |
 
     They are returned as numbers so that filters on them reach the file scan.
     """
-    counts = value_counts(stack_measures(df, {name: name for name in fractions}), "value", ["measure"])
+    stacked = stack_measures(df, {name: name for name in fractions})
+    return measure_cutoffs(value_counts(stacked, "value", ["measure"]), fractions)
+
+
+def measure_cutoffs(counts: DataFrame, fractions: Mapping[str, float]) -> dict[str, float | None]:
+    """`cutoffs` of each named ``measure`` in a table of ``value`` and ``weight``."""
+    counts = counts.where(F.col("measure").isin(*fractions) & F.isnotnull("value"))
     fraction = F.coalesce(*(F.when(F.col("measure") == name, q) for name, q in fractions.items()))
     found = dict(weighted_quantiles(counts, ["measure"], {"cutoff": fraction}).collect())
     return {name: found.get(name) for name in fractions}

@@ -1,6 +1,7 @@
 """Descriptive statistics of clean listings.
 
-They count listings, not products: a product that several lists show counts each time.
+They count listings, not products: a product that several lists show counts each time. Several figures can also
+be derived from `measure_counts`, so that a job which wants them all reads the listings only once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,14 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflens.functions.stats import sample_std, total
+from shelflens.functions.stats import sample_std, total, weighted_moments
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.quantiles import MEDIAN, quantiles, stack_measures, value_counts, weighted_quantiles
 from shelflens.operators.ranking import top_rankings
 from shelflens.schemas import MEASURES, SOURCES
+from shelflens.workspace import materialize
 
 SCOPE_KEYS = ("stat_scope", "group_name")
 BREAKDOWNS = ("category", "data_source")
+RANKED_MEASURES = ("rating", "reviews")
 TOP_PRODUCT_COLUMNS = (
     "listing_id", "product_name", "category", "price", "rating_value", "review_count_value", "data_source",
     "clean_product_id",
@@ -62,68 +65,96 @@ def dataset_summary(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def measure_counts(listings: DataFrame, measures: Mapping[str, str] = MEASURES) -> DataFrame:
+    """A stored table of how many listings (``weight``) have each ``value`` of each ``measure``, null included.
+
+    It is broken down by category, source and Prime flag. The rows of any one measure cover every listing.
+    """
+    keys = (*BREAKDOWNS, "is_prime")
+    stacked = stack_measures(listings.fillna({"is_prime": False}), measures, keys)
+    return materialize(stacked.groupBy("measure", *keys, "value").agg(F.count("*").alias("weight")), "measure-counts")
+
+
+def counted_prices(counts: DataFrame) -> DataFrame:
+    """`measure_counts` as listings with a ``price``, each of which stands for ``weight`` of them."""
+    return counts.where(F.col("measure") == "price").withColumnRenamed("value", "price")
+
+
+def weighted(listings: DataFrame) -> DataFrame:
+    """Give plain listings a ``weight`` of one, so that they can be summed like `counted_prices`."""
+    return listings if "weight" in listings.columns else listings.withColumn("weight", F.lit(1))
+
+
+def _listings_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col("weight")))
+
+
+def _weighted_mean(value: str) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * F.col(value)), _listings_where(F.isnotnull(value)))
+
+
 def category_source_counts(listings: DataFrame) -> DataFrame:
     """Listings per observed category and source."""
-    return listings.groupBy("category", "data_source").agg(F.count("*").alias("listing_count"))
+    return weighted(listings).groupBy("category", "data_source").agg(F.sum("weight").alias("listing_count"))
 
 
 def category_source_pivot(listings: DataFrame) -> DataFrame:
     """Listings per category, with a zero-filled column for each source and their sum."""
-    return listings.groupBy("category").agg(
-        *(F.count_if(F.col("data_source") == source).alias(source) for source in SOURCES),
-        F.count("*").alias("listing_count"),
-    )
+    per_source = (_listings_where(F.col("data_source") == source).alias(source) for source in SOURCES)
+    return weighted(listings).groupBy("category").agg(*per_source, F.sum("weight").alias("listing_count"))
 
 
 def category_share(listings: DataFrame) -> DataFrame:
     """`category_source_pivot` with each category's percentage of all listings."""
-    all_listings = listings.select(F.count("*")).scalar()
+    all_listings = weighted(listings).select(F.sum("weight")).scalar()
     return category_source_pivot(listings).withColumn("share_percent", 100 * F.col("listing_count") / all_listings)
 
 
-def measure_statistics(
-    listings: DataFrame, measures: Mapping[str, str] = MEASURES, breakdowns: Sequence[str] = BREAKDOWNS
-) -> DataFrame:
-    """Mean, median, min, max, std and sum of each untrimmed measure: overall and for each group of each breakdown."""
+def measure_statistics(counts: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
+    """From `measure_counts`, the mean, median, min, max, std and sum of each measure: overall and per group."""
     keys = ["measure", *SCOPE_KEYS]
+    scoped = by_scope(counts)
+    medians = materialize(weighted_quantiles(scoped.where(F.isnotnull("value")), keys, MEDIAN), "medians")
+    placeholders = _keep_overall(scoped.limit(0)).withColumn("measure", F.explode(F.lit(list(measures))))
+    mean, std = weighted_moments("value", "weight", origin="median")
+    return union_sources(scoped.join(medians, keys, "left"), placeholders).groupBy(*keys).agg(
+        mean.alias("mean"),
+        F.max("median").alias("median"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        std.alias("std"),
+        total(F.col("value") * F.col("weight")).alias("sum"),
+    )
 
-    def moments(name: str) -> Column:
-        value = F.col(measures[name]).cast("double")
-        figures = {"mean": F.avg, "min": F.min, "max": F.max, "std": sample_std, "sum": total}
-        return F.struct(F.lit(name).alias("measure"), *(of(value).alias(figure) for figure, of in figures.items()))
 
-    described = (
-        _keep_overall(by_scope(listings.select(*breakdowns, *measures.values()), breakdowns))
-        .groupBy(*SCOPE_KEYS)
-        .agg(F.array(*map(moments, measures)).alias("moments"))
-        .select(*SCOPE_KEYS, F.inline("moments"))
-    )
-    counts = value_counts(stack_measures(listings, measures, breakdowns), "value", ["measure", *breakdowns])
-    medians = weighted_quantiles(by_scope(counts, breakdowns), keys, MEDIAN)
-    return described.join(medians, keys, "left").select(*keys, "mean", "median", "min", "max", "std", "sum")
+def _statistics_of(listings: DataFrame, measure: str) -> DataFrame:
+    return measure_statistics(measure_counts(listings, {measure: MEASURES[measure]}), [measure]).drop("measure")
 
 
 def price_statistics(listings: DataFrame) -> DataFrame:
     """Price statistics: overall, by category and by source."""
-    return measure_statistics(listings, {"price": "price"}).drop("measure", "sum")
+    return _statistics_of(listings, "price").drop("sum")
 
 
 def rating_statistics(listings: DataFrame) -> DataFrame:
     """Rating statistics: overall, by category and by source."""
-    return measure_statistics(listings, {"rating": "rating_value"}).drop("measure", "sum")
+    return _statistics_of(listings, "rating").drop("sum")
 
 
 def review_statistics(listings: DataFrame) -> DataFrame:
     """Review count statistics, with their sum: overall, by category and by source."""
-    return measure_statistics(listings, {"reviews": "review_count_value"}).drop("measure")
+    return _statistics_of(listings, "reviews")
 
 
-def ranked_category_means(listings: DataFrame, measures: Sequence[str] = ("rating", "reviews")) -> DataFrame:
+def ranked_category_means(listings: DataFrame, measures: Sequence[str] = RANKED_MEASURES) -> DataFrame:
     """All categories in order of their mean of each measure. Means that agree to six decimals count as tied."""
-    means = (
-        stack_measures(listings, {name: MEASURES[name] for name in measures}, ["category"])
-        .groupBy("measure", "category")
-        .agg(F.count("value").alias("value_count"), F.avg("value").alias("mean_value"))
+    return rank_means(weighted(stack_measures(listings, {name: MEASURES[name] for name in measures}, ["category"])))
+
+
+def rank_means(counts: DataFrame) -> DataFrame:
+    """`ranked_category_means` of all the measures in a `measure_counts` table."""
+    means = counts.groupBy("measure", "category").agg(
+        _listings_where(F.isnotnull("value")).alias("value_count"), _weighted_mean("value").alias("mean_value")
     )
     order = Window.partitionBy("measure").orderBy(F.round("mean_value", 6).desc_nulls_last(), "category")
     return means.select("measure", "category", F.row_number().over(order).alias("place"), "value_count", "mean_value")
@@ -161,8 +192,8 @@ def _prime_sides() -> dict[str, Column]:
 
 
 def _prime_counts() -> list[Column]:
-    counts = [F.count_if(applies).alias(f"{side}_count") for side, applies in _prime_sides().items()]
-    return [*counts, F.avg(F.col("is_prime").cast("int")).alias("prime_share")]
+    counts = [_listings_where(applies).alias(f"{side}_count") for side, applies in _prime_sides().items()]
+    return [*counts, F.try_divide(_listings_where(F.col("is_prime")), F.sum("weight")).alias("prime_share")]
 
 
 def _prime_means(value: str, name: str) -> list[Column]:
@@ -171,22 +202,22 @@ def _prime_means(value: str, name: str) -> list[Column]:
 
 def prime_share(listings: DataFrame) -> DataFrame:
     """Prime and other listings and the Prime fraction, overall and by category. An unknown status isn't Prime."""
-    flags = listings.select("category", "is_prime").fillna({"is_prime": False})
+    flags = weighted(listings).select("category", "is_prime", "weight").fillna({"is_prime": False})
     return _keep_overall(by_scope(flags, ["category"])).groupBy(*SCOPE_KEYS).agg(*_prime_counts())
 
 
 def prime_price_comparison(listings: DataFrame) -> DataFrame:
     """One row: the mean and median price of Prime listings and of the others."""
-    prices = listings.select("is_prime", "price").fillna({"is_prime": False})
-    sides = prices.groupBy("is_prime").agg(F.avg("price").alias("mean"))
-    return sides.join(quantiles(prices, "price", ["is_prime"], MEDIAN), "is_prime").agg(
+    prices = value_counts(weighted(listings).fillna({"is_prime": False}), "price", ["is_prime"], "weight")
+    sides = prices.groupBy("is_prime").agg(_weighted_mean("value").alias("mean"))
+    return sides.join(weighted_quantiles(prices, ["is_prime"], MEDIAN), "is_prime").agg(
         *_prime_means("mean", "avg_price"), *_prime_means("median", "median_price")
     )
 
 
 def prime_effect_by_category(listings: DataFrame) -> DataFrame:
     """Per category, how Prime listings differ from the others in price, rating and reviews."""
-    flagged = listings.fillna({"is_prime": False})
+    flagged = weighted(listings).fillna({"is_prime": False})
     figures = flagged.groupBy("category").agg(
         *_prime_counts(),
         *_prime_means("rating_value", "avg_rating"),

@@ -56,14 +56,18 @@ def prime_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.prime_effect_by_category(read_archive(spark, data_dir))
 
 
+def _charted(spark: SparkSession, data_dir: str) -> distributions.ChartedValues:
+    return distributions.charted_values(statistics.measure_counts(read_archive(spark, data_dir)))
+
+
 def listing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of price, rating and review count, without extreme values."""
-    return distributions.histogram(read_archive(spark, data_dir))
+    return distributions.histogram(_charted(spark, data_dir))
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth curves to lay over the histograms."""
-    return distributions.density_curve(read_archive(spark, data_dir))
+    return distributions.density_curve(_charted(spark, data_dir))
 
 
 def price_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

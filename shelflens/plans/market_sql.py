@@ -39,6 +39,13 @@ WITH concentration AS (
 SELECT * FROM concentration JOIN dispersion USING (category)
 """
 
+TIMED_MARKET_CONCENTRATION = f"""
+SELECT category, product_count, unique_products, coalesce(sum(review_count_value), 0)::BIGINT AS review_sum, hhi,
+       max(processed_at) AS updated_through
+FROM ({MARKET_CONCENTRATION}) JOIN listing_archive USING (category)
+GROUP BY ALL
+"""
+
 SELLER_CONCENTRATION = f"""
 WITH sold AS (
     SELECT c.category, c.review_count_value,

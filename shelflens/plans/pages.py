@@ -1,11 +1,14 @@
 """Extracting records from stored pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflens.extraction import pages, spec
-from shelflens.extraction.fallback import extract_with_fallback_model
+from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.spec import Field, Spec
-from shelflens.jobs import clean, collect
+from shelflens.jobs import analysis, clean, collect, publish
+from shelflens.operators.cleaning import union_sources
+from shelflens.operators.competitors import ANCHOR_KEYS
 from shelflens.schemas import CLEAN_VALUES, LIST_KEYS
 from shelflens.sources.tables import read_table, spread
 from shelflens.workspace import scratch_path
@@ -26,6 +29,12 @@ def _stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "stored_pages"))
 
 
+def _pages_of_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("stored_pages", "redesigned_pages")
+    tables = (read_table(spark, data_dir, name).withColumn("origin", F.lit(name)) for name in names)
+    return spread(union_sources(*tables))
+
+
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The navigation links and articles of ordinary web pages: a spec works on any table of HTML."""
     return spec.extract_records(spread(read_table(spark, data_dir, "pages")), LINKS_AND_ARTICLES)
@@ -73,7 +82,15 @@ def extraction_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_fallback_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product cards that a learned model recovers from list pages on which the selectors find nothing."""
-    return extract_with_fallback_model(_stored_pages(spark, data_dir))
+    records = extract_with_fallback(_pages_of_all_layouts(spark, data_dir))
+    return records.where(F.col("extracted_by") == "model").drop("extracted_by", "fetched_at")
+
+
+def recover_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings through a site redesign: by selectors where they work, and by the learned model elsewhere."""
+    written = clean.clean_redesigned_pages(_pages_of_all_layouts(spark, data_dir), scratch_path(spark, "recover"))
+    keys = ("origin", "page_id", "clean_product_id", *LIST_KEYS)
+    return written.select(*keys, "extracted_by", "list_pos", *CLEAN_VALUES)
 
 
 def pages_to_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +102,21 @@ def pages_to_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the feeds, analyses and bundle that the collection job writes for each run."""
     return collect.collect_run_snapshot(_stored_pages(spark, data_dir), scratch_path(spark, "collect"))
+
+
+def collect_competition_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each searched bestseller's name, competitors and their pricing, as the collection job publishes them."""
+    output = scratch_path(spark, "collect")
+    collect.collect_run_snapshot(_stored_pages(spark, data_dir), output)
+    return publish.read_competition(spark, output).select(
+        *ANCHOR_KEYS,
+        "product_name",
+        F.size("competitors").cast("long").alias("competitor_count"),
+        F.col("competitors.product_name").alias("competitor_names"),
+        *publish.PRICING,
+    )
+
+
+def collect_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole workflow from stored pages to the report, with a few figures from each stage."""
+    return analysis.collect_and_analyze(_stored_pages(spark, data_dir), scratch_path(spark, "workflow"), charts=False)

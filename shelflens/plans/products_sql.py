@@ -124,6 +124,10 @@ QUALIFY place <= 10
 
 REVIEW_SENTIMENT = f"SELECT product_id, {SENTIMENT_FIGURES} FROM {NEWEST_REVIEWS} GROUP BY product_id"
 
+TIMED_REVIEW_SENTIMENT = f"""
+SELECT product_id, {SENTIMENT_FIGURES}, max(scraped_at) AS last_scraped_at FROM {NEWEST_REVIEWS} GROUP BY product_id
+"""
+
 RATING_VERSUS_SENTIMENT = f"""
 WITH listed AS (
     SELECT clean_product_id AS product_id, last(rating_value ORDER BY scraped_at, record_id) AS listed_rating

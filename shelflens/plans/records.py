@@ -20,6 +20,11 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*cleaning.LISTING_KEYS, "record_id", "list_pos", *CLEAN_VALUES)
 
 
+def coupon_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean listing's price after the coupon on its card, and its total discount."""
+    return cleaning.coupon_prices(read_table(spark, data_dir, "raw_listings"))
+
+
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every scraped record, after the unusable ones have been put in quarantine."""
     written = clean.validate_records(read_table(spark, data_dir, "raw_listings"), scratch_path(spark, "validate"))

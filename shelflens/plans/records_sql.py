@@ -86,6 +86,19 @@ JOIN ({PARSE_LISTING_NUMBERS}) n ON n.record_id = d.kept_record_id
 
 CLEAN_LISTINGS = f"SELECT * EXCLUDE (scraped_at) FROM ({TIMED_LISTINGS})"
 
+COUPON_PRICES = rf"""
+WITH advertised AS (
+    SELECT l.*, TRY_CAST(regexp_extract(discount_percentage, '([0-9]+(\.[0-9]+)?)%', 1) AS DOUBLE) AS named,
+           CASE WHEN discount_percentage ILIKE '%coupon%' AND named > 0 AND named <= 100 THEN named END AS coupon,
+           CASE WHEN coupon IS NULL THEN price ELSE price * (100 - coupon) / 100 END AS final_price,
+           CASE WHEN original_price > 0 THEN (original_price - final_price) / original_price * 100 END AS saved
+    FROM ({CLEAN_LISTINGS}) l JOIN {RECORDS} USING (record_id)
+)
+SELECT run_id, data_source, category, clean_product_id, record_id, price, original_price, coupon AS coupon_percent,
+       final_price, CASE WHEN abs(saved) < 1e-6 THEN 0 ELSE saved END AS total_discount_percent
+FROM advertised
+"""
+
 REPAIR_BESTSELLER_RECORDS = rf"""
 WITH linked AS (
     SELECT record_id, product_id AS old_id, product_name AS old_name, {absolute("product_link")} AS product_url,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.jobs.clean import save_summary
-from shelflens.jobs.explore import explore
+from shelflens.jobs.explore import explore, save_means
 from shelflens.jobs.model import model, save_price_model
 from shelflens.jobs.report import report
 from shelflens.session import run_together
@@ -13,12 +13,12 @@ from shelflens.workspace import scratch_path
 
 def explore_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration stage's merged summary of category, price, rating, review and Prime statistics."""
-    return explore(spark, f"{data_dir}/{ARCHIVE}", scratch_path(spark, "explore"))
+    return explore(spark, f"{data_dir}/{ARCHIVE}", scratch_path(spark, "explore"), charts=False)
 
 
 def deep_market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling stage's headline figures: tiers, elasticity, concentration and overlap."""
-    return model(spark, f"{data_dir}/{ARCHIVE}", scratch_path(spark, "model"))
+    return model(spark, f"{data_dir}/{ARCHIVE}", scratch_path(spark, "model"), charts=False)
 
 
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: save_price_model(listings, output),
-        lambda: explore(spark, f"{data_dir}/{ARCHIVE}", output),
+        lambda: save_means(listings, output),
         lambda: save_summary(listings, output),
     )
     return report(spark, output).drop("results_found")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.jobs import publish
+from shelflens.jobs.catalog import build_catalog
 from shelflens.jobs.current import CurrentLists, LatestListings
 from shelflens.sources.listings import read_listings, write_listings_csv
 from shelflens.sources.tables import read_archive, read_table, read_tables
@@ -27,6 +28,12 @@ def snapshot_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.snapshot_bundle(*tables, scratch_path(spark, "bundles"))
 
 
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product with its latest listing and details, its review sentiment and its competitors' prices."""
+    tables = read_tables(spark, data_dir, "raw_listings", "product_details", "reviews", "search_results")
+    return build_catalog(*tables, scratch_path(spark, "catalog"))
+
+
 def upsert_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's latest listing per source and category, after merging the new runs into the archived state."""
     latest = LatestListings(spark, scratch_path(spark, "latest-listings"))

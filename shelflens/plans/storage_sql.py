@@ -1,6 +1,7 @@
 """What the outputs of `shelflens.plans.storage` must hold, in DuckDB SQL over their inputs."""
 
-from shelflens.plans.records_sql import CLEAN_LISTINGS, TIMED_LISTINGS
+from shelflens.plans.products_sql import ORGANIC_COMPETITORS, REVIEW_SENTIMENT, UPPER_MEDIAN
+from shelflens.plans.records_sql import CLEAN_LISTINGS, TIMED_LISTINGS, linked_id, strict_price
 from shelflens.schemas import REVIEW_FIELDS
 
 EXPORT_LISTINGS_CSV = "SELECT * REPLACE (date_trunc('second', processed_at) AS processed_at) FROM listing_archive"
@@ -34,6 +35,32 @@ FROM datasets LEFT JOIN records USING (run_id, dataset) LEFT JOIN scraped USING
 GROUP BY ALL
 """
 
+PRODUCT_CATALOG = f"""
+WITH listed AS (
+    SELECT clean_product_id, product_name, price, rating_value, review_count_value, scraped_at AS last_seen_at,
+           list_sort(list_distinct(list(category) OVER (PARTITION BY clean_product_id))) AS categories
+    FROM ({TIMED_LISTINGS})
+    QUALIFY row_number() OVER (PARTITION BY clean_product_id ORDER BY scraped_at DESC, record_id DESC) = 1
+), described AS (
+    SELECT coalesce(nullif(product_id, ''), {linked_id("product_url")}) AS clean_product_id,
+           brand, availability, sold_by, description
+    FROM product_details
+    QUALIFY row_number() OVER (PARTITION BY clean_product_id ORDER BY scraped_at DESC, record_id DESC) = 1
+), hits AS (
+    SELECT anchor_id, {strict_price("price")} AS amount
+    FROM ({ORGANIC_COMPETITORS}) JOIN (SELECT DISTINCT record_id, scraped_at FROM search_results) USING (record_id)
+    QUALIFY (run_id, category)
+          = first((run_id, category)) OVER (PARTITION BY anchor_id ORDER BY scraped_at DESC, record_id DESC)
+)
+SELECT listed.*, brand, availability, sold_by, description, sentiment_score,
+       coalesce(review_count, 0) AS scraped_reviews, coalesce(n, 0) AS competitor_count, competitor_median
+FROM listed
+LEFT JOIN described USING (clean_product_id)
+LEFT JOIN ({REVIEW_SENTIMENT}) ON product_id = clean_product_id
+LEFT JOIN (SELECT anchor_id, count(*) AS n, {UPPER_MEDIAN} AS competitor_median FROM hits GROUP BY anchor_id)
+       ON anchor_id = clean_product_id
+"""
+
 UPSERT_LATEST_LISTINGS = f"""
 WITH observations AS (
     SELECT *, 'archive' AS origin, processed_at AS seen_at FROM listing_archive

@@ -83,6 +83,7 @@ TABLES = {
     "product_details": schema_of("record_id", "run_id", "category", "product_url", "scraped_at", *DETAIL_FIELDS),
     "feed_files": schema_of("file_id", "run_id", "file_name", "landed_at", "file_text"),
     "stored_pages": schema_of("page_id", "run_id", "page_type", "category", "anchor_id", "url", "fetched_at", "html"),
+    "redesigned_pages": schema_of("page_id", "run_id", "page_type", "category", "url", "fetched_at", "html"),
     "categories": schema_of("nav_pos", "category_name", "category_url", "is_fallback"),
     "pages": schema_of("page_id", "url", "html"),
 }

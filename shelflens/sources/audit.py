@@ -1,45 +1,25 @@
 """Auditing landed JSON files of any shape, to notice when a collector breaks or changes what it delivers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.json_text import OBJECT, is_json, json_kind
+from shelflens.functions.json_text import OBJECT, json_kind
 from shelflens.functions.text import shorten
-
-EMPTY_VALUE = r'^\s*(?:\{\s*\}|\[\s*\]|""|null|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?)\s*$'
-
-
-def _with_kind(files: DataFrame) -> DataFrame:
-    return files.withColumn("kind", F.when(is_json("file_text"), json_kind("file_text")))
-
-
-def _first_value(value_type: str) -> Column:
-    return F.get(F.map_values(F.from_json("file_text", f"map<string, {value_type}>")), 0)
+from shelflens.sources.json_files import json_outlines
 
 
 def profile_json_feeds(files: DataFrame) -> DataFrame:
     """Each file's ``status`` (ok, empty or invalid) and, if ok, its shape, keys and the length of its first list."""
-    kind, shape = F.col("kind"), F.col("shape")
-    status = F.when(kind.isNull(), "invalid").when(F.col("file_text").rlike(EMPTY_VALUE), "empty").otherwise("ok")
-    outline = F.when(kind.isin("object", "array"), kind).otherwise("scalar")
-    first_list = F.when(shape == "object", _first_value("variant").try_cast("array<variant>"))
-    return (
-        _with_kind(files)
-        .withColumn("status", status)
-        .withColumn("shape", F.when(F.col("status") == "ok", outline))
-        .withColumn("top_keys", F.when(shape == "object", F.json_object_keys("file_text")))
-        .withColumn("first_list_length", F.array_size(first_list).cast("long"))
-        .select(
-            "file_id",
-            "run_id",
-            "file_name",
-            "status",
-            shape,
-            F.array_size("top_keys").cast("long").alias("key_count"),
-            "top_keys",
-            F.nullifzero("first_list_length").alias("first_list_length"),
-            F.when(shape == "array", F.json_array_length("file_text")).cast("long").alias("item_count"),
-        )
+    identity, shape = ("file_id", "run_id", "file_name"), F.when(~F.col("is_empty"), F.col("kind"))
+    top_keys = F.when(shape == "object", F.col("top_keys"))
+    return json_outlines(files, identity).select(
+        *identity,
+        F.when(F.isnull("kind"), "invalid").when(F.col("is_empty"), "empty").otherwise("ok").alias("status"),
+        shape.alias("shape"),
+        F.array_size(top_keys).cast("long").alias("key_count"),
+        top_keys.alias("top_keys"),
+        F.when(shape == "object", F.nullifzero("list_length")).alias("first_list_length"),
+        F.when(shape == "array", F.col("list_length")).alias("item_count"),
     )
 
 
@@ -48,21 +28,14 @@ def sample_json_fields(files: DataFrame, width: int = 100) -> DataFrame:
 
     The first record is the first element of a top-level array, or of the array under the first key.
     """
-    kind = F.col("kind")
-    # A variant knows its JSON types but sorts its keys, while plain text keeps their order: the record is read as both.
-    typed_list = F.when(kind == "object", _first_value("variant")).when(kind == "array", F.try_parse_json("file_text"))
-    plain_list = F.when(kind == "object", _first_value("string")).otherwise(F.col("file_text"))
-    plain = F.from_json(F.get(F.from_json(plain_list, "array<string>"), 0), "map<string, string>")
+    # A variant knows its JSON type, while plain text keeps a value as it was written: the record is read as both.
+    plain = F.from_json("first_item", "map<string, string>")
     is_text = F.col("value_kind") == "string"
     return (
-        _with_kind(files)
-        .withColumn("typed", F.try_variant_get(typed_list, "$[0]", OBJECT))
-        .select(
-            "file_id",
-            "file_name",
-            "typed",
-            F.posexplode(F.when(F.isnotnull("typed"), plain)).alias("field_pos", "field_name", "value"),
-        )
+        json_outlines(files, ["file_id", "file_name"])
+        .where(F.col("first_item").startswith("{"))
+        .withColumn("typed", F.from_json("first_item", OBJECT))
+        .select("file_id", "file_name", "typed", F.posexplode(plain).alias("field_pos", "field_name", "value"))
         .withColumn("value_kind", json_kind(F.to_json(F.col("typed")[F.col("field_name")])))
         .select(
             "file_id",

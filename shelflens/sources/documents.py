@@ -4,23 +4,39 @@ Both writers take *entries*, a uniform table of serialised records that `as_entr
 files of the runs they are given while leaving other runs alone.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+import json
+import sys
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelflens.functions.text import ColumnOrName, column
-from shelflens.operators.ranking import slice_groups
-from shelflens.session import shuffle_tasks
+from shelflens.session import ship_with_tasks, shuffle_tasks
 from shelflens.sources import storage
-from shelflens.sources.results import JSON_FORMAT, no_rows
-from shelflens.workspace import materialize
-
-# A nested document has to fit in memory, for us and for whoever reads it.
-RECORDS_PER_DOCUMENT = 50_000
-DOCUMENT_KEYS = ("dataset", "run_id")
-BUNDLE_KEYS = ("run_id", "dataset", "category", "product_id")
+from shelflens.sources.files import Folder, folder_at
+from shelflens.sources.json_files import json_items
+from shelflens.sources.landing import Landing
+from shelflens.sources.results import JSON_FORMAT
+from shelflens.workspace import materialize, scratch_path
+
+DOCUMENT_KEYS = ("run_id", "dataset")
+BUNDLE_KEYS = (*DOCUMENT_KEYS, "category", "product_id")
+FRAGMENTS = (
+    "run_id long, dataset string, task int, file string, start long, stop long, brackets string, first_key string, "
+    "last_key string"
+)
+COUNTED_IN_BUNDLES = (
+    "dataset string, category string, product_id string, record struct<competitors: array<struct<>>>, run_id long"
+)
+BYTES_PER_COPY = 1 << 23
 
 
 def as_entries(
@@ -46,106 +62,129 @@ def as_entries(
     )
 
 
-def _deal_out(sliced: DataFrame) -> DataFrame:
-    """Send each document to a writing ``task``, so that all tasks get about as many files and as many records.
+def write_documents(entries: DataFrame, folder: str, expected: DataFrame) -> None:
+    """Write one UTF-8 document, ``<folder>/<run id>/<dataset>.json``, for each run and dataset, whatever its size.
 
-    Files are named by their task, so the slices of an oversized run go to tasks in rising order.
+    Those in ``expected`` get one even without entries, ``{}``, so a rerun leaves nothing stale. Keys come in the order
+    of their first records. The stored ``entries`` are range-sorted, and each task turns its share into finished text.
+    A document is then a streamed copy of those fragments, so no task holds a run in memory.
     """
-    piece = F.col("slice")
-    slices = sliced.where(piece > 0).agg(F.max(piece)).first()[0] or 1
-    tasks = max(shuffle_tasks(sliced.sparkSession), slices)
-    task = F.when(piece > 0, (piece - 1) * (tasks // slices)).otherwise(F.pmod(F.hash(*DOCUMENT_KEYS), F.lit(tasks)))
-    return sliced.withColumn("task", task).repartitionById(tasks, "task")
-
-
-def _replacing_runs(df: DataFrame, *partitions: str) -> DataFrameWriter:
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+    spark = entries.sparkSession
+    storage.make_folder(spark, folder)
+    documents, scratch = folder_at(spark, folder), folder_at(spark, scratch_path(spark, "fragments"))
+    schema = to_arrow_schema(StructType.fromDDL(FRAGMENTS))
+
+    def write_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, fragments = {"task": TaskContext.get().partitionId(), "file": uuid.uuid4().hex}, []
+        scratch.write(place["file"], _fragment_texts(batches, fragments))
+        yield pa.RecordBatch.from_pylist([fragment | place for fragment in fragments], schema)
+
+    def join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (run_id, dataset), own in groupby(rows, itemgetter(*DOCUMENT_KEYS)):
+            documents.write(f"{run_id}/{dataset}.json", _document_text(scratch, filter(itemgetter("file"), own)))
+        return iter(())
+
+    (
+        _in_document_order(entries)
+        .mapInArrow(write_fragments, FRAGMENTS)
+        .unionByName(expected.select(*DOCUMENT_KEYS), allowMissingColumns=True)
+        .repartition(shuffle_tasks(spark), *DOCUMENT_KEYS)
+        .sortWithinPartitions(*DOCUMENT_KEYS, "task")
+        .mapInArrow(join_fragments, FRAGMENTS)
+        .write.save(format="noop", mode="append")
+    )
 
 
-def _member(key: str, value: ColumnOrName) -> Column:
-    return F.concat(F.to_json(F.col(key).cast("variant")), F.lit(":"), value)
+def read_documents(spark: SparkSession, folder: str, dataset: str, record: StructType) -> DataFrame:
+    """A dataset's records: ``run_id``, ``feed_key``, their ``array_index`` or ``product_key`` under it, and fields."""
+    items = json_items(Landing(spark, folder).files(f"{dataset}.json"), ["run_id"], trusted=True)
+    fields = F.inline(F.array(F.from_json("item", record, {**JSON_FORMAT, "mode": "FAILFAST"})))
+    names = {"key": "feed_key", "item_pos": "array_index", "item_key": "product_key"}
+    return items.where(F.isnotnull("item")).select("run_id", *names, fields).withColumnsRenamed(names)
 
 
-def _in_order(text: Column, brackets: str) -> Column:
-    texts = F.sort_array(F.collect_list(F.struct("position", text.alias("text"))))["text"]
-    return F.concat(F.lit(brackets[0]), F.array_join(texts, ","), F.lit(brackets[1]))
+def write_bundles(entries: DataFrame, folder: str) -> None:
+    """Write a run's stored entries to ``<folder>/run_id=<id>/``: a line per record, with its dataset and key."""
+    order = (*BUNDLE_KEYS, "position")
+    # The number of tasks is explicit because Spark would merge them by their bytes, however many files each opens.
+    ordered = entries.repartitionByRange(shuffle_tasks(entries.sparkSession), *order).sortWithinPartitions(*order)
+    lines = ordered.select(*BUNDLE_KEYS, F.parse_json("record").alias("record"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(folder)
 
 
-def write_documents(
-    entries: DataFrame, folder: str, expected: DataFrame | None = None, max_records: int = RECORDS_PER_DOCUMENT
-) -> None:
-    """Write one UTF-8 document to ``<folder>/dataset=<name>/run_id=<id>/`` for each dataset and run.
+def bundle_manifest(spark: SparkSession, folder: str, runs: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """For each of the ``runs`` just written and each dataset, how many keys and records its bundle holds.
 
-    The datasets and runs in ``expected`` get one even without entries: ``{}``. A run with more than ``max_records``
-    continues in further documents in the same folder; each is valid on its own, and file names give their order.
+    A line that lists ``competitors`` counts as that many records. Bundles of other runs aren't opened.
     """
-    if expected is not None:
-        entries = entries.unionByName(expected.select(*DOCUMENT_KEYS), allowMissingColumns=True)
-    listed = F.size("position") > 0
-    key = F.when(listed, F.concat_ws("_", "category", "product_id")).otherwise(F.col("category"))
-    item = F.when(listed, F.col("record")).otherwise(_member("product_id", "record"))
-    value = F.when(F.bool_or(listed), _in_order(item, "[]")).otherwise(_in_order(item, "{}"))
-    document = [*DOCUMENT_KEYS, "slice", "task"]
-    sliced = slice_groups(entries.withColumn("key", key), DOCUMENT_KEYS, ["key", "position", "product_id"], max_records)
-    documents = (
-        _deal_out(sliced)
-        .groupBy(*document, "key")
-        .agg(F.min("position").alias("position"), value.alias("value"))
-        .groupBy(*document)
-        .agg(_in_order(_member("key", "value"), "{}").alias("value"))
-        .sortWithinPartitions(*document)
-        .drop("slice", "task")
+    paths = [f"{folder}/run_id={run_id}" for run_id in runs.select("run_id").toArrow()["run_id"].to_pylist()]
+    with storage.batched_listing(spark):
+        lines = spark.read.schema(COUNTED_IN_BUNDLES).option("basePath", folder).json(paths)
+    counts = (
+        lines.groupBy(*BUNDLE_KEYS)
+        .agg(F.sum(F.coalesce(F.array_size("record.competitors"), F.lit(1))).alias("records"))
+        .groupBy(*DOCUMENT_KEYS)
+        .agg(F.count("*").alias("key_count"), F.sum("records").alias("record_count"))
     )
-    _replacing_runs(documents, *DOCUMENT_KEYS).option("maxRecordsPerFile", 1).text(folder)
+    expected = each_dataset(runs, datasets)
+    return counts.join(expected, list(DOCUMENT_KEYS), "right").fillna(0, ["key_count", "record_count"])
 
 
-def read_documents(spark: SparkSession, folder: str, dataset: str, record: StructType) -> DataFrame:
-    """The records of a dataset of lists: ``run_id``, ``feed_key``, their ``array_index`` in the list, and fields."""
-    path, columns = f"{folder}/dataset={dataset}", "value string, run_id long"
-    if storage.exists(spark, path):
-        with storage.batched_listing(spark):
-            files = spark.read.schema(columns).text(path, wholetext=True).select("*", "_metadata.file_name")
-    else:
-        files = no_rows(spark, StructType.fromDDL(f"{columns}, file_name string"))
-    part = F.array(*(F.regexp_extract("file_name", r"^part-([0-9]+)-.*c([0-9]+)\.", i).cast("long") for i in (1, 2)))
-
-    def lists(of: StructType) -> DataFrame:
-        parsed = F.from_json("value", MapType(StringType(), ArrayType(of)), {**JSON_FORMAT, "mode": "FAILFAST"})
-        return files.select("run_id", part.alias("part"), F.explode(parsed).alias("feed_key", "records"))
-
-    # Only the lengths of a list's parts meet in one task, never its records.
-    earlier = Window.partitionBy("run_id", "feed_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    continuations = (
-        lists(StructType([]))
-        .select("run_id", "part", "feed_key", F.sum(F.size("records")).over(earlier).alias("offset"))
-        .where(F.col("offset") > 0)
-    )
-    return (
-        lists(record)
-        .join(materialize(continuations, "continued-lists"), ["run_id", "part", "feed_key"], "left")
-        .select("run_id", "feed_key", "offset", F.posexplode("records").alias("pos", "record"))
-        .select("run_id", "feed_key", (F.zeroifnull("offset") + F.col("pos")).alias("array_index"), "record.*")
-    )
+def each_dataset(runs: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """Each run once for every ``dataset``."""
+    return runs.withColumn("dataset", F.explode(F.lit(list(datasets))))
 
 
-def write_bundles(entries: DataFrame, folder: str) -> None:
-    """Write all of a run's entries to ``<folder>/run_id=<id>/``: a line per record, with its dataset and key."""
-    order = (*BUNDLE_KEYS, "position")
-    # The number of tasks is explicit because Spark would merge them by their bytes, however many files each opens.
-    lines = entries.repartitionByRange(shuffle_tasks(entries.sparkSession), *order).sortWithinPartitions(*order)
-    _replacing_runs(lines.select(*BUNDLE_KEYS, F.parse_json("record").alias("record")), "run_id").json(folder)
+def _in_document_order(entries: DataFrame) -> DataFrame:
+    listed, keys = F.size("position") > 0, [*DOCUMENT_KEYS, "key"]
+    keyed = entries.withColumn("key", F.concat_ws("_", "category", F.when(listed, F.col("product_id"))))
+    key_order = materialize(keyed.groupBy(*keys).agg(F.min("position").alias("first_position")), "key-order")
+    order = (*DOCUMENT_KEYS, "first_position", "key", "position", "product_id")
+    member = F.concat(F.to_json(F.col("product_id").cast("variant")), F.lit(":"), "record")
+    item, brackets = F.when(listed, F.col("record")).otherwise(member), F.when(listed, "[]").otherwise("{}")
+    return (
+        keyed.join(key_order, keys)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(*keys, brackets.alias("brackets"), item.cast("binary").alias("item"))
+    )
 
 
-def bundle_manifest(spark: SparkSession, folder: str, expected: DataFrame) -> DataFrame:
-    """Add to each run and dataset of ``expected`` how many keys and records the written bundles hold of it."""
-    with storage.batched_listing(spark):
-        lines = spark.read.schema("dataset string, category string, product_id string, run_id long").json(folder)
-    first_run, last_run = expected.agg(F.min("run_id"), F.max("run_id")).first()
-    counts = (
-        lines.where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
-        .groupBy(*BUNDLE_KEYS)
-        .count()
-        .groupBy("run_id", "dataset")
-        .agg(F.count("*").alias("key_count"), F.sum("count").alias("record_count"))
-    )
-    return counts.join(expected, ["run_id", "dataset"], "right").fillna(0, ["key_count", "record_count"])
+def _punctuation(last_key: str | None, key: str, brackets: str) -> bytes:
+    """What stands between a record under ``last_key``, or the document's opening brace, and one under ``key``."""
+    opening = f"{json.dumps(key, ensure_ascii=False)}:{brackets[0]}"
+    return ("," if key == last_key else opening if last_key is None else f"{brackets[1]},{opening}").encode()
+
+
+def _fragment_texts(batches: Iterable[pa.RecordBatch], fragments: list[dict]) -> Iterator[bytes]:
+    """Each document's text from its first record in this task to its last. Notes in ``fragments`` where it lies."""
+    written, document = 0, None
+    for batch in batches:
+        text = bytearray()
+        for run_id, dataset, key, brackets, item in zip(*batch.to_pydict().values()):
+            if document == (run_id, dataset):
+                text += _punctuation(fragments[-1]["last_key"], key, brackets)
+            else:
+                document = run_id, dataset
+                opened = {"start": written + len(text), "brackets": brackets, "first_key": key}
+                fragments.append({"run_id": run_id, "dataset": dataset, **opened})
+            text += item
+            fragments[-1].update(stop=written + len(text), last_key=key)
+        written += len(text)
+        yield bytes(text)
+
+
+def _document_text(scratch: Folder, fragments: Iterable[dict]) -> Iterator[bytes]:
+    last_key, closing = None, "}"
+    yield b"{"
+    for fragment in fragments:
+        yield _punctuation(last_key, fragment["first_key"], fragment["brackets"])
+        with scratch.open(fragment["file"]) as file:
+            for start in range(fragment["start"], fragment["stop"], BYTES_PER_COPY):
+                yield file.read_at(min(BYTES_PER_COPY, fragment["stop"] - start), start)
+        last_key, closing = fragment["last_key"], fragment["brackets"][1] + "}"
+    yield closing.encode()
+
+
+ship_with_tasks(sys.modules[__name__])

@@ -1,26 +1,32 @@
 """Listing feeds: JSON files of the form ``{category: [record]}``, one per run and source."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.json_text import OBJECT, is_json, variant_as
+from shelflens.functions.json_text import OBJECT, variant_as
 from shelflens.schemas import SCRAPED_FIELDS, SOURCES
+from shelflens.sources import storage
+from shelflens.sources.json_files import json_items
 from shelflens.sources.landing import Landing
-from shelflens.workspace import materialize
+from shelflens.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
 FEED_NAMES = tuple(f"{source}.json" for source in SOURCES)
+FEED_PATTERN = "{" + ",".join(FEED_NAMES) + "}"
 FEED_COLUMNS = ("file_id", "run_id", "data_source", "landing_date")
 RECORD_COLUMNS = ("category", "category_pos", "list_pos", "n_keys", *SCRAPED_FIELDS)
 TEXT_FIELDS = tuple(name for name in SCRAPED_FIELDS if name != "is_prime")
 
 NOT_AN_OBJECT = "the file isn't a JSON object"
 NOT_A_LIST = "the category doesn't hold a list"
-PROBLEMS_LOGGED = 20
+UNREADABLE_RECORD = "a record repeats a key, or is too large or too deep to read"
 
 
 def is_feed() -> Column:
@@ -46,31 +52,38 @@ class ParsedFeeds:
 
     @property
     def problems(self) -> DataFrame:
-        """The files and categories that were skipped, and why."""
-        return self.rows.where(F.isnotnull("problem")).select(*FEED_COLUMNS, "category", "problem")
+        """The files, categories and records that were skipped, and why."""
+        return self.rows.where(F.isnotnull("problem")).select(*FEED_COLUMNS, "category", "list_pos", "problem")
+
+    def report_problems(self, path: str) -> None:
+        """Write all `problems` to ``path`` as JSON Lines, and log how many there are."""
+        seen = Observation()
+        storage.replacing(self.problems.observe(seen, F.count("*").alias("problems"))).json(path)
+        if problems := seen.get.get("problems"):
+            log.warning("Skipped %d feed files, categories or records; they are listed in %s", problems, path)
 
 
 def _flatten(files: DataFrame) -> DataFrame:
-    # Variants keep the JSON types apart: a string that merely looks like a list or a record isn't taken for one.
-    feed = F.when(is_json("file_text"), F.from_json("file_text", OBJECT))
-    problem = F.when(F.col("unreadable"), NOT_AN_OBJECT).when(F.isnotnull("category") & F.isnull("list"), NOT_A_LIST)
-    record = F.col("record")
+    feeds = files.where(is_feed()).withColumn("data_source", F.substring_index("file_name", ".", 1))
+    is_record, record = (F.col("value_kind") == "array") & F.col("item").startswith("{"), F.col("record")
+    problem = (
+        F.when(~F.col("kind").eqNullSafe("object"), NOT_AN_OBJECT)
+        .when(F.col("value_kind") != "array", NOT_A_LIST)
+        .when(is_record & record.isNull(), UNREADABLE_RECORD)
+    )
+    # Variants keep the JSON types apart: a number isn't taken for the text of a field.
     texts = F.transform(F.lit([feed_key(name) for name in TEXT_FIELDS]), lambda key: variant_as(record[key], "string"))
     return (
-        files.where(is_feed())
-        .withColumns({"data_source": F.substring_index("file_name", ".", 1), "feed": feed})
-        .withColumn("unreadable", F.isnull("feed"))
-        .select(*FEED_COLUMNS, "unreadable", F.posexplode_outer("feed").alias("category_pos", "category", "value"))
-        .withColumn("list", F.col("value").try_cast(f"array<{OBJECT}>"))
-        .withColumn("problem", problem)
-        .select("*", F.posexplode_outer("list").alias("list_pos", "record"))
+        json_items(feeds, FEED_COLUMNS)
+        .where(F.isnull("item_key") | (F.col("item_pos") == 0))
+        .withColumn("record", F.when(is_record, F.try_parse_json("item").cast(OBJECT)))
         .withColumn("texts", texts)
         .select(
             *FEED_COLUMNS,
-            "problem",
-            "category",
-            F.col("category_pos").cast("long"),
-            F.col("list_pos").cast("long"),
+            problem.alias("problem"),
+            F.col("key").alias("category"),
+            F.col("key_pos").alias("category_pos"),
+            F.when(is_record, F.col("item_pos")).alias("list_pos"),
             F.array_size(F.map_keys("record")).alias("n_keys"),
             variant_as(record["is_prime"], "boolean").alias("is_prime"),
             *(F.col("texts")[i].alias(name) for i, name in enumerate(TEXT_FIELDS)),
@@ -78,19 +91,20 @@ def _flatten(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_feeds(files: DataFrame) -> ParsedFeeds:
-    """Parse the listing feeds among ``files``, once. What can't be read is logged and skipped, and harms nothing else.
+@contextmanager
+def parsed_feeds(files: DataFrame, problems_path: str, among: DataFrame | None = None) -> Iterator[ParsedFeeds]:
+    """The listing feeds among ``files``, parsed once and kept on the executors' disks until the block ends.
 
-    A field is null unless its JSON value is of the field's own type.
+    What can't be read is skipped, harms nothing else, and is listed at ``problems_path``. A field is null unless its
+    JSON value is of the field's own type. ``among`` selects by ``file_id``, after parsing, so no file is shuffled.
     """
-    parsed = ParsedFeeds(materialize(_flatten(files), "feed-records"))
-    examples = parsed.problems.take(PROBLEMS_LOGGED)
-    for row in examples:
-        part = "" if row.category is None else f", category {row.category!r}"
-        log.warning("Skipped the %s feed of run %s%s: %s", row.data_source, row.run_id, part, row.problem)
-    if len(examples) == PROBLEMS_LOGGED:
-        log.warning("Skipped %d feed files and categories in all", parsed.problems.count())
-    return parsed
+    rows = _flatten(files) if among is None else _flatten(files).join(among, "file_id", "left_semi")
+    feeds = ParsedFeeds(rows.persist(StorageLevel.DISK_ONLY))
+    try:
+        feeds.report_problems(problems_path)
+        yield feeds
+    finally:
+        feeds.rows.unpersist()
 
 
 def read_listing_feed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
@@ -98,4 +112,7 @@ def read_listing_feed(spark: SparkSession, path: str, source: str | None = None)
     if source not in (None, *SOURCES):
         raise ValueError(f"Unknown source {source!r}; expected one of {SOURCES}")
     files = Landing(spark, path).files()
-    return parse_feeds(files.withColumn("file_name", F.lit(f"{source}.json")) if source else files).records
+    files = files.withColumn("file_name", F.lit(f"{source}.json")) if source else files
+    feeds = ParsedFeeds(materialize(_flatten(files), "feed-records"))
+    feeds.report_problems(scratch_path(spark, "feed-problems"))
+    return feeds.records

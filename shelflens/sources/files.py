@@ -1,13 +1,16 @@
-"""Named files in shared storage, written and read from inside tasks, where Spark's own writers can't be used."""
+"""Named files in shared storage, listed, read and written inside tasks, where Spark's own sources won't do."""
 
+import re
+import string
 import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from posixpath import dirname
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 from shelflens.session import ship_with_tasks
@@ -15,6 +18,18 @@ from shelflens.sources.storage import full_uri
 
 # Hadoop's names for the file systems that Arrow calls otherwise.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))|\._COPYING_$")
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    scheme, rest = uri.split(":", 1)
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=string.punctuation)}")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
 
 
 class Folder(NamedTuple):
@@ -24,7 +39,7 @@ class Folder(NamedTuple):
 
     def write(self, name: str, chunks: Iterable[bytes]) -> None:
         """Stream ``chunks`` into the file ``name``, which appears whole or not at all, so a task can be retried."""
-        file_system, path = self._locate(name)
+        file_system, path = _locate(self.uri_of(name))
         file_system.create_dir(dirname(path))
         unfinished = f"{dirname(path)}/.{uuid.uuid4().hex}.unfinished"
         with file_system.open_output_stream(unfinished, compression=None) as file:
@@ -34,13 +49,18 @@ class Folder(NamedTuple):
 
     def open(self, name: str) -> pa.NativeFile:
         """Open the file ``name`` for reading at any offset."""
-        file_system, path = self._locate(name)
-        return file_system.open_input_file(path)
+        return open_file(self.uri_of(name))
+
+    def uri_of(self, name: str) -> str:
+        """The URI of a file or folder within this one."""
+        return f"{self.uri}/{quote(name, safe='/=')}"
 
-    def _locate(self, name: str) -> tuple[FileSystem, str]:
-        scheme, rest = self.uri.split(":", 1)
-        file_system, path = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-        return file_system, f"{path}/{name}"
+    def entries(self, recursive: bool) -> Iterator[tuple[str, FileInfo]]:
+        """The URI and details of each file and folder in this one, but for those that Spark takes for hidden."""
+        file_system, path = _locate(self.uri)
+        for entry in file_system.get_file_info(FileSelector(path, recursive=recursive)):
+            if not HIDDEN.search(name := entry.path[len(path) + 1 :]):
+                yield self.uri_of(name), entry
 
 
 def folder_at(spark: SparkSession, path: str) -> Folder:

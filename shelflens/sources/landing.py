@@ -1,29 +1,36 @@
 """The landing folder, where collection runs leave their JSON files.
 
-Each file becomes a row of ``file_id``, ``run_id``, ``file_name``, ``landing_date`` and ``file_text``. These layouts
-are understood, at any depth:
+Each file becomes a row of ``file_id``, ``run_id``, ``file_name``, ``landing_date``, ``file_uri`` and ``file_text``.
+A file too large for a row has a null text, and is streamed when it is parsed. These layouts are understood, at any
+depth:
 
-* ``<run id>/bestsellers.json``: a folder per run. Files outside such a folder count as run 0.
-* ``dataset=bestsellers/run_id=<run id>/…``: what `shelflens.jobs.collect` writes.
-* ``<yyyy-mm-dd>_<run id>_<file id>_<URL-encoded name>``: for senders that keep their own ids and dates.
+* ``<run id>/bestsellers.json``: a folder per run, as `shelflens.jobs.collect` writes. Other files count as run 0.
+* ``<yyyy-mm-dd>_<run id>_<file id>_<name>``: for senders that keep their own ids and dates. Percent escapes in the
+  name are decoded.
 
-In the first two, the id is a hash of the path within the folder, and the date is that of the last change.
+In the first, the id is a hash of the path within the folder, and the date is that of the last change.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.functions.text import first_capture, non_empty
-from shelflens.session import shuffle_tasks
+from shelflens.session import ship_with_tasks, shuffle_tasks
 from shelflens.sources import storage
+from shelflens.sources.files import Folder
 from shelflens.sources.tables import arrival_options
 
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 FILE_URI = "_metadata.file_path"
 STAMPED_NAME = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)_([^/]*)$"
 RUN_FOLDER = r"(?:^|/)(?:run_id=)?(-?[0-9]+)/[^/]+$"
-DATASET_FOLDER = r"/dataset=([^/]+)/run_id=[^/]+/[^/]+$"
+LISTING = "uri string, is_file boolean, size long, changed_ms long"
+MAX_BYTES_IN_ROW = 1 << 25
 
 
 def _unescape(text: Column) -> Column:
@@ -36,55 +43,71 @@ def _stamp(uri: Column, part: int) -> Column:
 
 def _identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
     root = rf"^[^:/]*:(?://[^/]*)?+(?:/[^/]+){{{storage.depth(spark, folder)}}}/"
-    file_id = F.coalesce(non_empty(_stamp(uri, 3)).try_cast("long"), F.xxhash64(F.regexp_replace(uri, root, "")))
+    inner_path = _unescape(F.regexp_replace(uri, root, ""))
+    file_id = F.coalesce(non_empty(_stamp(uri, 3)).try_cast("long"), F.xxhash64(inner_path))
     run_id = F.zeroifnull(F.coalesce(non_empty(_stamp(uri, 2)), first_capture(uri, RUN_FOLDER)).try_cast("long"))
     file_name = F.coalesce(
         F.when(uri.rlike(STAMPED_NAME), _unescape(_unescape(_stamp(uri, 4)))),
-        F.concat(first_capture(uri, DATASET_FOLDER), F.lit(".json")),
         _unescape(F.substring_index(uri, "/", -1)),
     )
     return [file_id.alias("file_id"), run_id.alias("run_id"), file_name.alias("file_name")]
 
 
 def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    uri = F.col(FILE_URI)
-    return scan.select(
+    uri, fits = F.col(FILE_URI), F.col("length") <= MAX_BYTES_IN_ROW
+    described = (
         *_identity(scan.sparkSession, folder, uri),
         F.coalesce(non_empty(_stamp(uri, 1)).try_cast("date"), F.to_date("modificationTime")).alias("landing_date"),
-        F.col("content").cast("string").alias("file_text"),
+        uri.alias("file_uri"),
     )
+    loaded = scan.where(fits).select(*described, F.col("content").cast("string").alias("file_text"))
+    return loaded.unionByName(scan.where(~fits).select(*described), allowMissingColumns=True)
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the folders in a listing by what they hold."""
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for folder in (Folder(row["uri"]) for row in batch.to_pylist() if not row["is_file"]):
+            found = [
+                {"uri": uri, "is_file": entry.is_file, "size": entry.size, "changed_ms": (entry.mtime_ns or 0) // 10**6}
+                for uri, entry in folder.entries(recursive)
+            ]
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
 
 
 class Landing:
-    """The files that are in a landing folder at this moment. Senders must move a file in only once it is whole."""
+    """The files in a landing folder. Senders must move a file in only once it is whole."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        with storage.batched_listing(spark):
-            self._scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
     def names(self) -> DataFrame:
-        """The id, run and name of every file. They come from Spark's file index, the only place that knows of files
-        of zero bytes."""
-        uris = self._spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        return uris.repartition(shuffle_tasks(self._spark)).select(*_identity(self._spark, self._folder, F.col("uri")))
-
-    def files(self, among: DataFrame | None = None) -> DataFrame:
-        """The files that aren't empty, with their text: all of them, or those that ``among`` names.
-
-        With ``among``, files older than all of those it names aren't even opened.
-        """
-        if among is None:
-            return _as_files(self._scan, self._folder)
-        changed = F.unix_millis("modificationTime")
-        dated = self._scan.select(*_identity(self._spark, self._folder, F.col(FILE_URI)), changed.alias("changed"))
-        oldest = dated.join(among, "file_id", "left_semi").agg(F.min("changed")).first()[0]
-        recent = self._scan.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest).cast("long")))
-        return _as_files(recent, self._folder).join(among, "file_id", "left_semi")
+        """The id, run, name, ``size`` and ``changed_ms`` of every file. Tasks list the subfolders side by side."""
+        root = F.lit(storage.full_uri(self._spark, self._folder)), F.lit(False), *[F.lit(None).cast("long")] * 2
+        return (
+            self._spark.range(1, numPartitions=1)
+            .select(*root)
+            .toDF("uri", "is_file", "size", "changed_ms")
+            .mapInArrow(partial(_open_folders, recursive=False), LISTING)
+            .repartition(shuffle_tasks(self._spark))
+            .mapInArrow(partial(_open_folders, recursive=True), LISTING)
+            .where("is_file")
+            .select(*_identity(self._spark, self._folder, F.col("uri")), "size", "changed_ms")
+        )
+
+    def files(self, pattern: str = "*", since_ms: int | None = None) -> DataFrame:
+        """The files that aren't empty. Only those named like ``pattern`` and changed ``since_ms`` are opened."""
+        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        with storage.batched_listing(self._spark):
+            scan = reader.load(self._folder)
+        if since_ms is not None:
+            scan = scan.where(F.col("modificationTime") >= F.timestamp_seconds(F.lit(since_ms // 1000)))
+        return _as_files(scan, self._folder)
 
     def all_files(self) -> DataFrame:
-        """`files`, and those of zero bytes with an empty text."""
-        empty = self.names().join(self.files(), "file_id", "left_anti").withColumn("file_text", F.lit(""))
+        """`files`, and with an empty text those of zero bytes, which Spark's scans skip."""
+        empty = self.names().where("size = 0").drop("size", "changed_ms").withColumn("file_text", F.lit(""))
         return self.files().unionByName(empty, allowMissingColumns=True)
 
 
@@ -92,3 +115,6 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_
     """The files in a landing folder, as they arrive."""
     reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS).options(**arrival_options(files_per_batch))
     return _as_files(reader.load(folder), folder)
+
+
+ship_with_tasks(sys.modules[__name__])

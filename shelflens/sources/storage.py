@@ -41,6 +41,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

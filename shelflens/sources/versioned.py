@@ -7,7 +7,7 @@ again replaces it, which makes retries harmless. A table has one writer at a tim
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -16,6 +16,13 @@ from shelflens.sources import storage
 from shelflens.sources.results import no_rows
 
 BATCH_PREFIX = "batch="
+KEY_PARTS = 1 << 16
+# Small row groups, each of which can say whether it holds a part.
+PARQUET_LAYOUT = {
+    "parquet.block.size": 1 << 23,
+    "parquet.bloom.filter.enabled#key_part": True,
+    "parquet.bloom.filter.expected.ndv#key_part": KEY_PARTS // 8,
+}
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,12 @@ class AppendTable:
     schema: StructType
 
     def batches(self, start: int = 0, stop: int | None = None) -> list[int]:
-        """The numbers of the complete batches from ``start`` and below ``stop``."""
+        """The complete batches from ``start`` and below ``stop``. Only the last one written can be unfinished."""
         names = (name for name in storage.children(self.spark, self.path) if name.startswith(BATCH_PREFIX))
         numbers = sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names)
-        wanted = (n for n in numbers if n >= start and (stop is None or n < stop))
-        return [n for n in wanted if storage.is_complete(self.spark, self._folder(n))]
+        if numbers and not storage.is_complete(self.spark, self._folder(numbers[-1])):
+            numbers.pop()
+        return [n for n in numbers if n >= start and (stop is None or n < stop)]
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""
@@ -39,7 +47,8 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as batch ``batch``."""
-        storage.replacing(rows.select(*self.schema.names)).parquet(self._folder(batch))
+        writer = storage.replacing(rows.select(*self.schema.names))
+        writer.options(**PARQUET_LAYOUT).parquet(self._folder(batch))
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of these batches, each with its ``batch``."""
@@ -62,6 +71,9 @@ class KeyedTable:
 
     An update costs only the rows that changed. Every ``snapshot_every`` batches the whole content is written out,
     and readers start from there; older folders are then no longer read and may be expired.
+
+    Rows are clustered by ``key_part``, a short hash of their key, so looking keys up reads only the Parquet row groups
+    that hold their parts.
     """
 
     spark: SparkSession
@@ -73,30 +85,38 @@ class KeyedTable:
 
     @property
     def changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/changes", self.schema)
+        return AppendTable(self.spark, f"{self.path}/changes", StructType([*self.schema]).add("key_part", "integer"))
 
     @property
     def snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/snapshots", self.schema)
+        return AppendTable(self.spark, f"{self.path}/snapshots", self.changes.schema)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace the keys in ``rows``. If keys aren't ``unique``, a key's rows are replaced together."""
         batch = max(self.changes.next_batch(), self.snapshots.next_batch()) if batch is None else batch
         if batch and batch % self.snapshot_every == 0 and not self.snapshots.batches(batch - 1, batch):
-            self.snapshots.write(self.read(before=batch), batch - 1)
-        self.changes.write(rows, batch)
+            self.snapshots.write(self._clustered(self.read(before=batch)), batch - 1)
+        self.changes.write(self._clustered(rows), batch)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The content now, or ``before`` a batch; of all keys, or only of those that ``keys_of`` holds."""
+        """The content now, or ``before`` a batch; of all keys, or only of those in the stored ``keys_of``."""
         keys = list(self.keys)
         snapshot = self.snapshots.batches(stop=before)[-1:]
         later = self.changes.batches(snapshot[0] + 1 if snapshot else 0, before)
         rows = self.snapshots.scan(snapshot).unionByName(self.changes.scan(later))
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(*keys), keys, "left_semi")
+        if keys_of is not None and snapshot + later:
+            parts = keys_of.agg(F.array_join(F.collect_set(self._key_part()).cast("array<string>"), ",")).first()[0]
+            rows = rows.where(f"key_part IN ({parts or 'NULL'})").join(keys_of.select(*keys), keys, "left_semi")
         if len(snapshot) + len(later) > 1:
             if self.unique:
                 rows = last_row(rows, keys, ["batch"])
             else:
                 rows = rows.join(rows.groupBy(*keys).agg(F.max("batch").alias("batch")), [*keys, "batch"], "left_semi")
         return rows.select(*self.schema.names)
+
+    def _key_part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_PARTS)).cast("int")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("key_part", self._key_part())
+        return hashed.hint("rebalance", "key_part").sortWithinPartitions("key_part")

@@ -49,39 +49,41 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str, interva
 def keep_rolled_up(
     aggregate: DataFrame,
     keys: Sequence[str],
-    by: str,
+    by: Sequence[str],
     sums: Mapping[str, Column],
     latest: str,
-    figures: Mapping[str, Column],
+    summarize: Callable[[DataFrame], DataFrame],
     output: str,
     interval: str | None,
 ) -> LiveTable:
     """Keep totals over the rows of a streaming aggregate, which Spark can't chain into a second one in update mode.
 
-    ``<output>/table`` holds, per value of ``by``, the ``sums``, the greatest ``latest`` and the ``figures`` derived
-    from them. A batch takes back what its changed rows added before and adds what they say now, so the rows of a
-    hot group that didn't change are never summed again.
+    The ``sums`` and the greatest ``latest`` are kept for each value of the ``by`` columns. The first of those names a
+    group, and ``<output>/table`` holds the row that ``summarize`` makes of each group's totals. A batch takes back what
+    its changed rows added before and adds what they say now, so the unchanged rows of a hot group aren't summed again.
     """
-    spark = aggregate.sparkSession
+    spark, group = aggregate.sparkSession, by[:1]
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(by, latest, *((sign * term).alias(name) for name, term in sums.items()))
+        return rows.select(*by, latest, *((sign * term).alias(name) for name, term in sums.items()))
 
     def add_up(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(by).agg(F.max(latest).alias(latest), *(F.sum(name).alias(name) for name in sums))
-        return totals.withColumns(figures)
+        return parts.groupBy(*by).agg(F.max(latest).alias(latest), *(F.sum(name).alias(name) for name in sums))
 
+    template = add_up(contributions(aggregate, 1))
     details = KeyedTable(spark, f"{output}/details", aggregate.schema, keys)
-    table = KeyedTable(spark, f"{output}/table", add_up(contributions(aggregate, 1)).schema, [by])
+    totals = KeyedTable(spark, f"{output}/totals", template.schema, group, unique=len(by) == 1)
+    table = KeyedTable(spark, f"{output}/table", summarize(template).schema, group)
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         details.upsert(rows, batch)
         changed = details.changes.scan([batch])
         parts = union_sources(
-            table.read(before=batch, keys_of=changed.select(by).distinct()),
+            totals.read(before=batch, keys_of=changed.select(*group).distinct()),
             contributions(details.read(before=batch, keys_of=changed), -1),
             contributions(changed, 1),
         )
-        table.upsert(add_up(parts), batch)
+        totals.upsert(add_up(parts), batch)
+        table.upsert(summarize(totals.changes.scan([batch])), batch)
 
     return LiveTable(start(aggregate, output, apply_batch, interval), table.read)

@@ -11,8 +11,8 @@ from shelflens.jobs.clean import FEED_LISTINGS, feed_listings
 from shelflens.operators.cleaning import LISTING_KEYS, clean_listings
 from shelflens.operators.feed_quality import DAY_KEYS, daily_category_prices
 from shelflens.operators.market import MIN_CATEGORY_LISTINGS
-from shelflens.operators.reviews import REVIEW_KEYS, SENTIMENT_FIGURES, SENTIMENTS, latest_reviews, sentiment_of
-from shelflens.sources.feeds import parse_feeds
+from shelflens.operators.reviews import REVIEW_KEYS, SENTIMENTS, latest_reviews, sentiment_of
+from shelflens.sources.feeds import parsed_feeds
 from shelflens.sources.versioned import AppendTable
 from shelflens.streaming.live import LiveTable, keep_current, keep_rolled_up, start
 
@@ -22,7 +22,8 @@ def follow_feed_files(files: DataFrame, output: str, interval: str | None = None
     table = AppendTable(files.sparkSession, f"{output}/table", FEED_LISTINGS)
 
     def clean_batch(landed: DataFrame, batch: int) -> None:
-        table.write(feed_listings(parse_feeds(landed)), batch)
+        with parsed_feeds(landed, f"{output}/problems/batch={batch}") as feeds:
+            table.write(feed_listings(feeds), batch)
 
     return LiveTable(start(files, output, clean_batch, interval), table.read)
 
@@ -48,24 +49,30 @@ def follow_daily_prices(raw: DataFrame, output: str, interval: str | None = None
 
 
 def follow_review_sentiment(reviews: DataFrame, output: str, interval: str | None = None) -> LiveTable:
-    """Keep each product's sentiment current. A review that is scraped again replaces its older version."""
-    sums = {
-        "star_sum": F.zeroifnull("stars"),
-        "rated_count": F.isnotnull("stars").cast("long"),
-        **{f"{name}_count": sentiment_of("stars").eqNullSafe(name).cast("long") for name in SENTIMENTS},
-        "review_count": F.lit(1),
-    }
-    live = keep_rolled_up(
-        latest_reviews(reviews).withColumnRenamed("scraped_at", "last_scraped_at"),
+    """Keep each product's sentiment current. A review that is scraped again replaces its older version.
+
+    Only whole numbers are ever taken back: the reviews of each product are counted by their stars.
+    """
+
+    def summarize(counts: DataFrame) -> DataFrame:
+        stars, n = F.col("stars"), F.col("reviews")
+        return counts.groupBy("product_id").agg(
+            F.try_divide(F.sum(stars * n), F.sum(F.when(stars.isNotNull(), n))).alias("sentiment_score"),
+            *(total(F.when(sentiment_of(stars) == name, n)).alias(f"{name}_count") for name in SENTIMENTS),
+            F.sum(n).alias("review_count"),
+            F.max("scraped_at").alias("last_scraped_at"),
+        )
+
+    return keep_rolled_up(
+        latest_reviews(reviews),
         keys=REVIEW_KEYS,
-        by="product_id",
-        sums=sums,
-        latest="last_scraped_at",
-        figures={"sentiment_score": F.try_divide("star_sum", "rated_count")},
+        by=["product_id", "stars"],
+        sums={"reviews": F.lit(1)},
+        latest="scraped_at",
+        summarize=summarize,
         output=output,
         interval=interval,
     )
-    return LiveTable(live.query, lambda: live.read().select("product_id", *SENTIMENT_FIGURES, "last_scraped_at"))
 
 
 def follow_market_concentration(
@@ -84,15 +91,16 @@ def follow_market_concentration(
         "review_sum": F.col("reviews"),
         "square_sum": F.pow("reviews", 2),
     }
+    hhi = hhi_from_sums(F.col("review_sum"), F.col("square_sum")).alias("hhi")
+    shown = ("category", "product_count", "unique_products", "review_sum", hhi, "updated_through")
     live = keep_rolled_up(
         products,
         keys=keys,
-        by="category",
+        by=["category"],
         sums=sums,
         latest="updated_through",
-        figures={"hhi": hhi_from_sums(F.col("review_sum"), F.col("square_sum"))},
+        summarize=lambda totals: totals.select(*shown),
         output=output,
         interval=interval,
     )
-    shown = ("category", "product_count", "unique_products", "review_sum", "hhi", "updated_through")
-    return LiveTable(live.query, lambda: live.read().where(F.col("product_count") >= min_rows).select(*shown))
+    return LiveTable(live.query, lambda: live.read().where(F.col("product_count") >= min_rows))

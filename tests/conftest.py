@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         # The tests run many tiny jobs, for which quick compilation beats optimised code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.maxMetadataStringLength": "500",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of a realistic shape."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import quote
@@ -112,6 +113,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_read(spark: SparkSession, path: str) -> Iterator[list[int]]:
+    """Gives a list that, once the block ends, holds the rows that each of its scans of ``path`` has read."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    bus, counts = spark.sparkContext._jsc.sc().listenerBus(), []
+    bus.waitUntilEmpty()
+    earlier = store.executionsList().last().executionId() if store.executionsCount() else -1
+    yield counts
+    bus.waitUntilEmpty()
+    for number in range(earlier + 1, store.executionsList().last().executionId() + 1):
+        values = {pair._1(): pair._2() for pair in as_list(store.executionMetrics(number).toSeq())}
+        for node in as_list(store.planGraph(number).allNodes()):
+            if node.name().startswith("Scan") and path in node.desc():
+                [rows] = (metric for metric in as_list(node.metrics()) if metric.name() == "number of output rows")
+                counts.append(int(values.get(rows.accumulatorId(), "0").replace(",", "")))
+
+
 def in_background(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[pytest.Item, Future]]:
     """For a fixture: start ``work`` on the parameters of every selected test that uses it.
 

@@ -1,20 +1,22 @@
 """Records from stored pages. The faulty markup in here is made up for the tests."""
 
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelflens.extraction import fallback, pages
+from shelflens.extraction import pages
 from shelflens.extraction.cards import find_cards
+from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.layouts import LANDMARKS, LINKED_ID, SPECS
 from shelflens.extraction.markup import Page
 from shelflens.extraction.matching import compile_selector, select
 from shelflens.extraction.spec import Field, Spec, extract_records, read_pages
 from shelflens.plans import pages as plans
-from shelflens.schemas import SOURCES
+from shelflens.schemas import SCRAPED_FIELDS, SOURCES
 from shelflens.sources.tables import read_table
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, stored_rows, table, values_of
@@ -35,6 +37,12 @@ def texts(html, selector):
         ("<p>a<p>b<div>c</div>d</p>", "p", ["a", "b", ""]),
         ("<p><b>a<p>b</b>c", "b", ["a", "b"]),
         ("<li><a href=x>a<li>b", "li a", ["a", "b"]),
+        ("<li><a href=/x><b><i><u><s><em><strong>one<li>two", "li a", ["one", "two"]),
+        ("<p><b><b><b><b>a<p id=next>b", "#next b", ["b"] * 3),
+        ("<a href=/dp/A1><div class=zg-item>Name</a> more</div>", ".zg-item, .zg-item a", ["Name more", "Name"]),
+        ("<b>1<i>2<p>3</b>4</p>5</i>6", "b, i, p", ["12", "2", "345", "34", "3"]),
+        ("<table><tr><td>Weight</td><td>1 kg</td>stray</tr></table>", "body, tr", ["strayWeight1 kg", "Weight1 kg"]),
+        ("<table><b><tr><td>aaa</td></tr>bbb</table>ccc", "b, table", ["", "bbb", "aaa", "ccc"]),
         ("<a>a<a>b", "a", ["a", "b"]),
         ("<span><div>a</span>b</div>c", "div", ["ab"]),
         ("<div>a</span></i>b</div>c", "div", ["ab"]),
@@ -187,8 +195,7 @@ def test_extraction_failures(spark, data_dir):
     assert_holds(plans.extraction_failures(spark, data_dir), expected)
 
 
-def test_pages_to_clean_listings(spark, data_dir):
-    records = [record for source in SOURCES for record in records_by_hand(data_dir, source)]
+def cleaned(records, *page_keys):
     for record in records:
         if record["data_source"] == "bestsellers" and not record["product_name"]:
             parts = absolute(record["product_link"] or "").split("/")
@@ -196,27 +203,43 @@ def test_pages_to_clean_listings(spark, data_dir):
                 slug = parts[-1 - parts[-1].startswith("ref=")]
                 record["product_name"] = slug.partition("?")[0].replace("-", " ").title()
         record["n_keys"] = sum(record[field.name] is not None for field in SPECS[record["data_source"]].fields)
-    assert_same_rows(plans.pages_to_clean_listings(spark, data_dir), list(by_hand.clean_documents(records, "page_id")))
+    return list(by_hand.clean_documents(records, *page_keys))
+
+
+def test_pages_to_clean_listings(spark, data_dir):
+    records = [record for source in SOURCES for record in records_by_hand(data_dir, source)]
+    assert_same_rows(plans.pages_to_clean_listings(spark, data_dir), cleaned(records, "page_id"))
+
+
+def test_the_fallback_model_reads_new_layouts_of_held_out_runs(spark, sample_dir):
+    fetched = read_table(spark, sample_dir, "redesigned_pages").selectExpr("*", "'' AS origin", "'' AS anchor_id")
+    by_selectors = pages.card_records(pages.parse_pages(fetched.where("hash(run_id) > 0"), SOURCES))
+    recovered = extract_with_fallback(fetched.join(by_selectors, "page_id", "left_anti"))
 
+    def by_card(records):
+        keyed = [(tuple(map(row.get, ("run_id", "data_source", "category", "product_link"))), row) for row in records]
+        repeats = Counter(key for key, _ in keyed)
+        return {key: row for key, row in keyed if repeats[key] == 1}
 
-def test_the_fallback_model_reads_held_out_pages_in_an_unknown_layout(spark, sample_dir):
-    stored = read_table(spark, sample_dir, "stored_pages")
-    held_out = (F.col("page_type") == "bestsellers") & (F.col("page_id") % 2 == 0)
-    redesigned = F.regexp_replace("html", r"\b_?(zg|p13n|a)-", "new-")
-    disguised = stored.withColumn("html", F.when(held_out, redesigned).otherwise(F.col("html")))
+    found, wanted = by_card(rows_of(recovered.where("extracted_by = 'model'"))), by_card(rows_of(by_selectors))
+    twins = found.keys() & wanted.keys()
+    assert len(twins) > 100 and {source for _, source, *_ in twins} == set(SOURCES)
+    for field in SCRAPED_FIELDS:
+        right = sum((found[card][field] or None) == (wanted[card][field] or None) for card in twins)
+        assert right / len(twins) >= 0.9, field
 
-    def by_link(cards):
-        linked = cards.where(F.isnotnull("product_link")).orderBy(F.desc("list_pos"))
-        return {(card["page_id"], card["product_link"]): card for card in rows_of(linked)}
 
-    found = by_link(fallback.extract_with_fallback_model(disguised))
-    wanted = by_link(pages.extract_bestsellers(stored.where(held_out)))
-    assert len(wanted) > 100 and wanted.keys() <= found.keys()
-    for field in ("product_id", "image_url", "is_prime", *fallback.TEXT_FIELDS, *fallback.PRICE_FIELDS):
-        right = sum((found[card][field] or None) == (record[field] or None) for card, record in wanted.items())
-        assert right / len(wanted) >= 0.9, field
+def test_recently_viewed_products_are_no_cards_and_struck_prices_are_marked():
+    html = "<tr><td><a href=/dp/A>Kite</a><td><del>$9</del><b>$7</b></table><aside><li><a href=/dp/B>Seen</a>"
+    [(*_, phrases, struck)] = find_cards(LINKED_ID, f"<table>{html}")
+    assert (phrases, struck) == (["Kite", "$9", "$7"], ["", "struck", ""])
 
 
-def test_the_fallback_model_leaves_readable_pages_alone(spark, data_dir):
-    recovered = set(values_of(plans.model_fallback_extraction(spark, data_dir), "page_id"))
-    assert recovered and recovered <= set(values_of(plans.extraction_failures(spark, data_dir), "page_id"))
+def test_recovered_cards_are_cleaned_like_the_others_and_only_where_selectors_fail(spark, data_dir):
+    listings = plans.recover_clean_listings(spark, data_dir)
+    exact = listings.where("origin = 'stored_pages' AND extracted_by = 'selectors'").drop("origin", "extracted_by")
+    assert_same_rows(exact, plans.pages_to_clean_listings(spark, data_dir))
+    cards = rows_of(plans.model_fallback_extraction(spark, data_dir))
+    failed = set(values_of(plans.extraction_failures(spark, data_dir), "page_id"))
+    assert cards and {card["page_id"] for card in cards if card["origin"] == "stored_pages"} <= failed
+    assert_same_rows(listings.where("extracted_by = 'model'").drop("extracted_by"), cleaned(cards, "origin", "page_id"))

@@ -4,8 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.functions import numbers, products, stats, text
-from shelflens.functions.json_text import is_json
-from tests import awkward, by_hand
 from tests.support import columns
 
 
@@ -100,11 +98,6 @@ def test_word_length_counts_code_points(spark):
     assert evaluate(spark, lambda c: text.words(c, 4), ["😀😀😀 😀😀😀😀\u3000good. the"]) == [["😀😀😀😀", "good."]]
 
 
-def test_json_must_be_valid_as_a_whole(spark):
-    expected = [by_hand.load_json(candidate) is not by_hand.INVALID for candidate in awkward.BROKEN_JSON]
-    assert evaluate(spark, is_json, awkward.BROKEN_JSON) == expected
-
-
 def test_p_values_match_the_t_distribution(spark):
     # Sample size, correlation and its two-sided p-value.
     known = [

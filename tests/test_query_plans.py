@@ -6,9 +6,9 @@ import pytest
 
 from shelflens.extraction.pages import extract_bestsellers
 from shelflens.operators.cleaning import clean_listings
-from shelflens.plans import exploration, market, models, products, records
+from shelflens.plans import exploration, market, models, products, records, stages
 from shelflens.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_read, stored_rows
 
 WINDOW_OVER_EVERYTHING = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 
@@ -34,6 +34,29 @@ def test_trimming_reaches_a_scan_of_only_the_needed_columns(spark, awkward_dir):
     assert "LessThanOrEqual(price," in plan and "ReadSchema: struct<listing_id:bigint,price:double>" in plan
 
 
+@pytest.mark.parametrize(
+    ("plan", "passes"),
+    [
+        (stages.explore_listings, 4),
+        (stages.executive_report, 6),
+        (exploration.listing_histograms, 1),
+        (exploration.density_curves, 1),
+    ],
+)
+def test_passes_over_the_listings(spark, awkward_dir, plan, passes):
+    with rows_read(spark, f"{awkward_dir}/listing_archive") as counts:
+        plan(spark, awkward_dir).collect()
+    assert 1 <= sum(counts) / len(stored_rows(awkward_dir, "listing_archive")) <= passes
+
+
+@pytest.mark.parametrize("plan", [models.kmeans_prices, models.silhouette_sweep])
+def test_the_markets_prices_are_never_shuffled_to_one_task(spark, awkward_dir, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    joins = re.findall(r"(\w+Join) \[market#\d+\], ", physical_plan(plan(session, awkward_dir)))
+    assert joins == ["BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize(
     "plan", [records.feed_preview, products.organic_competitors, products.review_top_words, market.source_overlap]
 )

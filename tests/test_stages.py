@@ -1,14 +1,16 @@
 """The four stages, alone and together, and the command line that runs them."""
 
+import json
 import logging
 
 import pytest
 
 from shelflens import cli
-from shelflens.jobs import analysis, clean, explore, model, report
+from shelflens.jobs import analysis, charts, clean, explore, model, report
+from shelflens.operators.segmentation import silhouette_sweep
 from shelflens.plans import exploration_sql, market_sql, models_sql, stages
 from shelflens.sources.landing import Landing
-from shelflens.sources.tables import read_table
+from shelflens.sources.tables import read_archive, read_table
 from tests import by_hand
 from tests.support import assert_same_rows, land, rows_of, sql_rows, stored_rows, table, values_of, write_tables
 
@@ -54,9 +56,22 @@ def stage_metrics_by_hand(files, folder):
     ]
 
 
+def best_tiers(spark, data_dir):
+    return max(values_of(silhouette_sweep(read_archive(spark, data_dir)), "silhouette", "k"))
+
+
+def chart_data_by_hand(data_dir):
+    for chart, (series, item) in charts.LAYOUTS.items():
+        name = chart.name.rpartition("/")[2]
+        statement = {**vars(exploration_sql), **vars(market_sql), **vars(models_sql)}[name.upper()]
+        for row in sql_rows(data_dir, statement):
+            keys = {"chart": name, "series": row.pop(series, "all"), "item": str(row.pop(item))}
+            yield from ({**keys, "metric": metric, "metric_value": value} for metric, value in row.items())
+
+
 def test_the_modelling_stage_saves_all_four_analyses(spark, data_dir):
     [found] = rows_of(stages.deep_market_analysis(spark, data_dir))
-    assert 2 <= found.pop("optimal_clusters") <= 10 and 0.5 < found.pop("best_silhouette") <= 1
+    assert (found.pop("best_silhouette"), found.pop("optimal_clusters")) == pytest.approx(best_tiers(spark, data_dir))
     assert_same_rows([found], sql_rows(data_dir, MODEL_HEADLINES))
 
 
@@ -68,7 +83,7 @@ def test_the_report_reads_its_figures_from_saved_results(spark, awkward_dir):
                (SELECT price_rating_correlation FROM ({MODEL_HEADLINES})) AS price_rating_r
         FROM listing_archive"""
     [found] = rows_of(stages.executive_report(spark, awkward_dir))
-    assert found.pop("segment_count") >= 2
+    assert found.pop("segment_count") == best_tiers(spark, awkward_dir)[1]
     assert found.pop("correlation_label") == f"{'Positive' if found['price_rating_r'] > 0 else 'Negative'} correlation"
     assert_same_rows([found], sql_rows(awkward_dir, expected))
 
@@ -119,6 +134,22 @@ def test_a_run_survives_a_late_failure_and_a_rerun_completes_it(spark, tmp_path,
 
     cli.main(["analyze", landing, output, "--save", str(tmp_path / "metrics")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "metrics")), stage_metrics_by_hand(files, tmp_path))
+    assert_same_rows(charts.chart_data(spark, output), list(chart_data_by_hand(tmp_path)))
+    assert all(chart.load(spark, output).count() for chart in (charts.RATING_POINTS, charts.TIER_BOXES))
+
+
+def test_the_whole_workflow_analyses_the_files_that_it_collected(spark, tmp_path, sample_dir):
+    pages = read_table(spark, sample_dir, "stored_pages")
+    found = analysis.collect_and_analyze(pages, str(tmp_path / "out"), charts=False)
+    files = [
+        {"file_id": number, "run_id": int(path.parent.name), "file_name": path.name, "file_text": path.read_bytes()}
+        for number, path in enumerate(tmp_path.glob("out/collect/documents/*/*"))
+    ]
+    assert_same_rows(found.where("stage != 'collect'"), stage_metrics_by_hand(files, tmp_path))
+    collected = dict(values_of(found.where("stage = 'collect'"), "metric", "metric_value"))
+    trends = [json.loads(file["file_text"]) for file in files if file["file_name"] == "trends.json"]
+    assert collected["dataset_files"] == len(files) == 7 * len(set(values_of(pages, "run_id")))
+    assert collected["trends"] == sum(len(records) for feed in trends for records in feed.values())
 
 
 def test_a_failed_cleaning_stops_the_run(spark, tmp_path, monkeypatch):

@@ -5,26 +5,28 @@ import json
 from collections import Counter
 from datetime import timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelflens.extraction.layouts import SPECS
 from shelflens.jobs import clean, collect, publish
 from shelflens.jobs.current import CurrentLists, LatestListings
+from shelflens.operators.statistics import price_statistics
 from shelflens.plans import products_sql, storage_sql
 from shelflens.schemas import FEED_ORDER, REVIEW_FIELDS, SOURCES, TABLES, schema_of
-from shelflens.sources.documents import as_entries, read_documents, write_documents
-from shelflens.sources.feeds import parse_feeds
+from shelflens.sources.documents import as_entries, each_dataset, read_documents, write_documents
+from shelflens.sources.feeds import read_listing_feed
 from shelflens.sources.landing import Landing
 from shelflens.sources.listings import read_listings, write_listings_csv, write_listings_parquet
 from shelflens.sources.tables import read_archive, read_table, read_tables
 from shelflens.sources.versioned import KeyedTable
 from tests import by_hand
-from tests.support import NOON, assert_same_rows, columns, sql_rows, stored_rows, table, values_of
+from tests.support import NOON, assert_same_rows, columns, rows_read, sql_rows, stored_rows, table, values_of
 
 
 def documents(output, dataset, run="*"):
-    return [json.loads(path.read_bytes()) for path in sorted(output.glob(f"**/dataset={dataset}/run_id={run}/part-*"))]
+    return [json.loads(path.read_bytes()) for path in sorted(output.glob(f"**/{run}/{dataset}.json"))]
 
 
 def bundle(output, run):
@@ -63,17 +65,65 @@ def test_rejected_records_go_to_quarantine_with_their_raw_fields(spark, tmp_path
     assert values_of(quarantine, "seller", "verdict") == [("by Ann", "session_name")]
 
 
-def test_an_oversized_run_continues_in_further_documents_and_a_rerun_replaces_them(spark, tmp_path, awkward_dir):
-    reviews = read_table(spark, awkward_dir, "reviews").distinct()
+@pytest.fixture
+def many_tasks(spark):
+    """A session that keeps small shuffles spread out, so that every document is made of many fragments."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 13)
+    return session
+
+
+def test_a_run_spread_over_many_tasks_is_one_document(many_tasks, tmp_path, awkward_dir):
+    reviews = read_table(many_tasks, awkward_dir, "reviews").distinct()
     entries = as_entries(reviews, "reviews", REVIEW_FIELDS, "product_id", FEED_ORDER)
-    expected = sql_rows(awkward_dir, storage_sql.WRITE_REVIEW_FEEDS)
-    write_documents(entries, str(tmp_path), max_records=10)
-    assert len(documents(tmp_path, "reviews", run=1)) > 10
-    assert_same_rows(read_documents(spark, str(tmp_path), "reviews", schema_of(*REVIEW_FIELDS)), expected)
-    write_documents(entries.where("run_id = 1"), str(tmp_path))
-    assert len(documents(tmp_path, "reviews", run=1)) == 1
-    assert_same_rows(read_documents(spark, str(tmp_path), "reviews", schema_of(*REVIEW_FIELDS)), expected)
-    assert "😀" in next(tmp_path.glob("*/run_id=1/part-*")).read_text(encoding="utf-8")
+    for published in (entries, entries.where("run_id = 1")):
+        write_documents(published, str(tmp_path), published)
+    found = read_documents(many_tasks, str(tmp_path), "reviews", schema_of(*REVIEW_FIELDS)).drop("product_key")
+    assert_same_rows(found, sql_rows(awkward_dir, storage_sql.WRITE_REVIEW_FEEDS))
+    assert [path.name for path in (tmp_path / "1").iterdir()] == ["reviews.json"]
+    assert "😀" in (tmp_path / "1" / "reviews.json").read_text(encoding="utf-8")
+
+
+def test_one_more_repeated_record_changes_no_listing_of_a_large_feed(many_tasks, tmp_path):
+    runs = columns(many_tasks, run_id=[50_000, 50_001])
+    records = runs.selectExpr("run_id", "explode(sequence(0, run_id - 1)) AS n").selectExpr(
+        "*", "if(n % 2 = 0, 'Toys', 'Books') AS category", "string(n % 200) AS product_id", "'Atlas' AS product_name"
+    )
+    entries = as_entries(records, "trends", ["product_id", "product_name", "n"], order=["n"])
+    write_documents(entries, str(tmp_path / "feeds"), each_dataset(runs, ["trends"]))
+    [feed] = documents(tmp_path, "trends", run=50_001)
+    assert [(key, [record["n"] for record in own]) for key, own in feed.items()] == [
+        ("Toys", list(range(0, 50_001, 2))),
+        ("Books", list(range(1, 50_001, 2))),
+    ]
+    listings = clean.clean_feed_files(Landing(many_tasks, str(tmp_path / "feeds")).files(), str(tmp_path / "out"))
+    both = listings.groupBy("category", "category_pos", "clean_product_id", "list_pos").count()
+    assert values_of(both, "count") == [2] * 200
+
+
+def test_a_rerun_without_rows_replaces_the_old_document(spark, tmp_path):
+    for sponsored in (False, True):
+        hits = table(spark, "search_results", [{"is_sponsored": sponsored}])
+        publish.publish_competition(table(spark, "raw_listings", [{}]), hits, str(tmp_path))
+        assert (documents(tmp_path, "competitive_analysis") == [{}]) == sponsored
+
+
+def test_tables_that_pandas_wrote_load_with_nulls_and_whole_counts(spark, tmp_path):
+    legacy = {"clean_product_id": ["007", "NaN", "NA"], "price": [1.5, None, 2.5]}
+    legacy["review_count_value"] = [12.0, None, 2.0**63]
+    pd.DataFrame({**legacy, "is_prime": [True, False, None]}).to_csv(tmp_path / "text.csv", index=False)
+    columns(spark, **legacy).fillna(float("nan")).write.parquet(str(tmp_path / "typed.parquet"))
+    for name, flags in (("text", (True, None, False)), ("typed", (None,) * 3)):
+        listings = read_listings(spark, str(tmp_path / name))
+        assert listings.schema == TABLES["listing_archive"]
+        assert list(zip(*values_of(listings, *legacy, "is_prime"))) == [
+            ("007", "NA", "NaN"),
+            (1.5, 2.5, None),
+            (12, None, None),
+            flags,
+        ]
+    assert price_statistics(listings).where("stat_scope = 'overall'").first()["median"] == 2
 
 
 def test_groups_whose_keys_read_the_same_share_a_list(spark, tmp_path):
@@ -92,7 +142,7 @@ def test_published_analyses_are_keyed_by_category_and_product(spark, tmp_path):
     assert [(top["word"], top["word_count"]) for top in words] == [("zeta", 2), ("beta", 2), ("good.", 1), ("good", 1)]
     competition = documents(tmp_path, "competitive_analysis")[0]["Books"]["B000000001"]
     assert [hit["product_name"] for hit in competition["competitors"]] == ["First", "Second"]
-    assert competition["pricing"]["median_price"] == 2.0
+    assert competition["pricing_analysis"]["median_price"] == 2.0
 
 
 def test_published_details_are_in_list_order(spark, tmp_path, awkward_dir):
@@ -104,10 +154,12 @@ def test_published_details_are_in_list_order(spark, tmp_path, awkward_dir):
 
 def test_a_bundle_holds_whole_records_and_outlives_later_runs(spark, tmp_path):
     names = ("raw_listings", "product_details", "reviews", "search_results")
-    for run in (1, 2):
-        manifest = publish.snapshot_bundle(*(table(spark, name, [{"run_id": run}]) for name in names), str(tmp_path))
-    assert values_of(manifest.where("dataset = 'reviews'"), "run_id", "record_count") == [(1, 1), (2, 1)]
-    fields = {line["dataset"]: set(line["record"]) for line in bundle(tmp_path, run=1)}
+    for runs in ([{"run_id": 2}], [{"run_id": 1}, {"run_id": 3}]):
+        manifest = publish.snapshot_bundle(*(table(spark, name, runs) for name in names), str(tmp_path))
+        # A made-up file that fails any reader, to show that this bundle isn't opened again.
+        (tmp_path / "bundles" / "run_id=2" / "trap.gz").write_text("not compressed")
+    assert values_of(manifest.where("dataset = 'reviews'"), "run_id", "record_count") == [(1, 1), (2, 1), (3, 1)]
+    fields = {line["dataset"]: set(line["record"]) for line in bundle(tmp_path, run=2)}
     assert fields == {dataset: set(TABLES[name].names) for dataset, name in zip(("bestsellers", *names[1:]), names)}
 
 
@@ -138,12 +190,46 @@ def test_collection_writes_feeds_that_cleaning_can_read(spark, tmp_path, data_di
     assert values_of(manifest, *manifest.columns) == sorted((*at, len(set(k)), len(k)) for at, k in keys.items())
     for (run, dataset), expected in keys.items():
         [document] = documents(tmp_path, dataset, run)
-        assert sum(map(len, document.values())) == len(expected)
+        lists = document.values()
+        if dataset == "competitive_analysis":
+            lists = [record["competitors"] for anchors in lists for record in anchors.values()]
+        assert sum(map(len, lists)) == len(expected)
         [header] = [line["record"] for line in bundle(tmp_path, run) if line["dataset"] == "run"]
         assert header["snapshot_at"] and set(keys[run, "bestsellers"]) <= set(header["categories_scraped"])
-    feeds = parse_feeds(Landing(spark, publish.documents_folder(str(tmp_path))).files())
+    records = read_listing_feed(spark, publish.documents_folder(str(tmp_path)))
     cards = sorted((run, dataset, key) for (run, dataset), found in keys.items() if dataset in SOURCES for key in found)
-    assert values_of(feeds.records, "run_id", "data_source", "category") == cards
+    assert values_of(records, "run_id", "data_source", "category") == cards
+
+
+def test_collection_publishes_whole_competition_records(spark, tmp_path):
+    def search(anchor, *hits, **page):
+        card = "<div data-component-type=s-search-result><h2><a class=a-link-normal>{}</a></h2>{}</div>"
+        price = "<span class=a-price><span class=a-offscreen>{}</span></span>"
+        html = "".join(card.format(name, price.format(amount)) for name, amount in hits)
+        return {"page_type": "search", "anchor_id": anchor, "html": html, **page}
+
+    bestseller = "<p class=zg-item><a href=/dp/B000000001><b class=p13n-sc-truncate>Atlas</b></a>"
+    pages = [
+        {"page_type": "bestsellers", "html": bestseller},
+        search("B000000001", ("Late", "$9.00"), url="/s?page=2", fetched_at=NOON + timedelta(hours=1)),
+        search("B000000001", ("", "$5.00"), *[("Globe", "$1.00")] * 11),
+        search("b000000001", ("Map", "$4")),
+    ]
+    collect.collect_run_snapshot(table(spark, "stored_pages", pages), str(tmp_path))
+    found = publish.read_competition(spark, str(tmp_path)).withColumn("names", F.col("competitors.product_name"))
+    assert values_of(found, "category", "anchor_id", "product_name", "names", "median_price", "max_price") == [
+        ("Books", "B000000001", "Atlas", ["Globe"] * 10 + ["Late"], 1.0, 9.0),
+        ("Books", "b000000001", "Unknown Product", ["Map"], None, None),
+    ]
+
+
+def test_looking_up_keys_reads_only_their_parts_of_a_keyed_table(many_tasks, tmp_path):
+    rows = many_tasks.range(13_000).toDF("record_id")
+    stored = KeyedTable(many_tasks, str(tmp_path), rows.schema, ["record_id"])
+    stored.upsert(rows)
+    with rows_read(many_tasks, str(tmp_path)) as counts:
+        assert values_of(stored.read(keys_of=columns(many_tasks, record_id=[5, -1])), "record_id") == [5]
+    assert 0 < sum(counts) < 13_000 / 5
 
 
 def test_a_keyed_table_ignores_unfinished_batches_and_reads_from_its_snapshot(spark, tmp_path):

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,9 @@ from shelflens.sources.landing import stream_landing
 from shelflens.sources.tables import stream_table
 from shelflens.sources.versioned import AppendTable
 from shelflens.streaming import monitors
+from shelflens.workspace import shared_folder
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows, land, rows_of, sql_rows, stored_rows
+from tests.support import arrow_table, assert_same_rows, land, rows_of, sql_rows, stored_rows, values_of
 
 A_YEAR = 365 * 24 * 3600
 
@@ -38,8 +40,8 @@ def stopping_once_the_table_is_written(monkeypatch):
     [
         ("raw_listings", monitors.follow_clean_listings, records_sql.CLEAN_LISTINGS),
         ("raw_listings", monitors.follow_daily_prices, records_sql.DAILY_CATEGORY_PRICES),
-        ("reviews", monitors.follow_review_sentiment, products_sql.REVIEW_SENTIMENT),
-        ("listing_archive", monitors.follow_market_concentration, market_sql.MARKET_CONCENTRATION),
+        ("reviews", monitors.follow_review_sentiment, products_sql.TIMED_REVIEW_SENTIMENT),
+        ("listing_archive", monitors.follow_market_concentration, market_sql.TIMED_MARKET_CONCENTRATION),
     ],
     ids=["listings", "daily prices", "sentiment", "concentration"],
 )
@@ -57,13 +59,22 @@ def test_a_stream_of_rows_gives_the_batch_answer(spark, tmp_path, awkward_dir, m
     deliver(0)
     with stopping_once_the_table_is_written(monkeypatch):
         deliver(1)
-    found, expected = deliver(2), sql_rows(awkward_dir, statement)
-    shared = [column for column in found.columns if column in expected[0]]
-    assert_same_rows(found.select(*shared), [{column: row[column] for column in shared} for row in expected])
+    assert_same_rows(deliver(2), sql_rows(awkward_dir, statement))
+
+
+def test_a_junk_rating_leaves_no_trace_once_it_is_edited(spark, tmp_path):
+    batches = [[(1, "a", "5"), (2, "b", "9" * 20)], [(3, "b", "4")]]
+    (tmp_path / "arrivals").mkdir()
+    for number, batch in enumerate(batches):
+        rows = [{"record_id": n, "review_id": key, "review_rating": f"{stars} out of 5"} for n, key, stars in batch]
+        pq.write_table(arrow_table("reviews", rows), tmp_path / "arrivals" / f"{number}.parquet")
+        reviews = stream_table(spark, str(tmp_path / "arrivals"), "reviews")
+        sentiment = monitors.follow_review_sentiment(reviews, str(tmp_path / "out")).drain()
+    assert values_of(sentiment, "sentiment_score", "positive_count", "review_count") == [(4.5, 2, 2)]
 
 
 def test_a_stream_of_files_gives_the_batch_answer(spark, tmp_path, awkward_dir, monkeypatch):
-    files = stored_rows(awkward_dir, "feed_files")
+    files, scratch_before = stored_rows(awkward_dir, "feed_files"), set(Path(shared_folder(spark)).glob("*/*"))
 
     def deliver(part):
         landed = stream_landing(spark, land(tmp_path / "landing", files[part::3]))
@@ -75,3 +86,4 @@ def test_a_stream_of_files_gives_the_batch_answer(spark, tmp_path, awkward_dir,
     listings, expected = deliver(2), by_hand.feed_listings(files)
     assert_same_rows(listings.select(*expected[0]), expected)
     assert_same_rows(rows_of(monitors.landing_summary(listings)), by_hand.landing_summary(files))
+    assert set(Path(shared_folder(spark)).glob("*/*")) == scratch_before
