@@ -73,6 +73,13 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def hash_strings(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    coded = values.cast(pa.binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths begin, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -119,12 +126,6 @@ class Words(NamedTuple):
         """Each text with one space between its words."""
         return pc.binary_join(pa.LargeListArray.from_arrays(self.bounds, self.values), " ")
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        coded = self.values.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
-
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""

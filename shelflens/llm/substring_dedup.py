@@ -21,6 +21,7 @@ from shelflens.llm.batches import (
     Words,
     bounds_of,
     enumerate_runs,
+    hash_strings,
     run_bounds,
     slices,
     split_words,
@@ -72,7 +73,7 @@ def remove_repeated_passages(
 def super_kmers(words: Words, window: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Runs of windows with one minimiser: each run's text, and its ``minimiser``, ``start`` and ``length`` in words."""
     owner, place = enumerate_runs(np.maximum(words.counts - window + 1, 0))
-    minimisers = _sliding_minimisers(words.hashes(), window)[words.bounds[owner] + place]
+    minimisers = _sliding_minimisers(hash_strings(words.values), window)[words.bounds[owner] + place]
     run, place_in_run = enumerate_runs(np.diff(run_bounds(owner, minimisers)))
     bounds = run_bounds(run, place_in_run // WINDOWS_PER_STRING)
     first = bounds[:-1]

@@ -1,9 +1,10 @@
 """A convolutional text classifier in NumPy: hashed word embeddings, filters of several widths, and max pooling.
 
-A word is hashed to three buckets, two for the whole word and one for its first letters, so that one collision can't
-pass for another word and unseen forms of a known stem still count. Its vector is the sum of the buckets' learned
-embeddings, beside a fixed channel per bucket with the evidence that the bucket marks positive texts. Max pooling sends
-gradients to one window per filter; those channels let it find the few telling words of a long text from the start.
+A word is hashed to several buckets, two for the whole word and the others for its first few letters, so that one
+collision can't pass for another word and unseen forms of a known stem still count. Its vector is the sum of the
+buckets' learned embeddings, beside a fixed channel per bucket with the evidence that the bucket marks positive texts.
+Max pooling sends gradients to only one window per filter; those channels let it find the few telling words of a long
+text from the start.
 """
 
 import string
@@ -14,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelflens.llm.batches import Words, bounds_of, enumerate_runs, split_words
+from shelflens.llm.batches import bounds_of, enumerate_runs, hash_strings, split_words
 
 BUCKET_BITS = 20
-BUCKETS_PER_WORD = 3
-STEM_LETTERS = 4
+STEM_LETTERS = (3, 5, 7)
+BUCKETS_PER_WORD = 2 + len(STEM_LETTERS)
 LEARNED_CHANNELS = 5
 CHANNELS = BUCKETS_PER_WORD + LEARNED_CHANNELS
 WIDTHS = (1, 2, 3)
@@ -34,7 +35,7 @@ LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.3
 WEIGHT_DECAY = 1e-4
 PURITY = 0.98
-MAX_EVIDENCE = 30.0
+MAX_EVIDENCE = 12.0
 
 
 class HashedTexts(NamedTuple):
@@ -55,9 +56,9 @@ def hash_texts(texts: pa.Array) -> HashedTexts:
     words = split_words(texts)
     coded = words.values.dictionary_encode()
     plain = pc.utf8_lower(pc.ascii_trim(coded.dictionary, string.punctuation))
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), "", " ")
-    whole, stem = (Words(values, words.bounds).hashes() for values in (plain, stems))
-    distinct = np.column_stack([whole, whole >> np.uint64(32), stem]) % np.uint64((1 << BUCKET_BITS) - 1) + 1
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, n), str(n), " ") for n in STEM_LETTERS)
+    whole, *of_stems = (hash_strings(strings) for strings in (plain, *stems))
+    distinct = np.column_stack([whole, whole >> np.uint64(32), *of_stems]) % np.uint64((1 << BUCKET_BITS) - 1) + 1
     with_padding = np.vstack([distinct.astype(np.int32), np.full(BUCKETS_PER_WORD, PADDING, np.int32)])
     codes = np.insert(coded.indices.to_numpy(), words.bounds[1:].repeat(REACH), len(distinct))
     return HashedTexts(with_padding.take(codes, axis=0), bounds_of(words.counts + REACH))

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.llm.batches import Batches, cut_bytes, flat_bytes, per_worker, slices
@@ -18,7 +18,7 @@ from shelflens.operators.ranking import first_row
 from shelflens.workspace import materialize
 
 SAMPLE_DOCUMENTS = 20_000
-SAMPLE_WORDS = 8_000_000
+SAMPLE_WORDS = 5_000_000
 BYTES_PER_WORD = 4 * BUCKETS_PER_WORD
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
@@ -34,9 +34,9 @@ def train_classifier(
 ) -> TextCnn:
     """Fit the network to whole documents that ``labels``, a table of ``doc_id`` and ``toxic``, marks with 0 or 1.
 
-    The sample is drawn by hash. It has at most ``sample_documents`` documents, up to half of them from each class,
-    and at most ``sample_words`` words, which take 12 bytes each. Labels with a null id or value are ignored, and an id
-    with both labels is toxic. Without any labelled document, the classifier calls everything clean.
+    The sample is drawn by hash. It has at most ``sample_documents`` documents and ``sample_words`` words, of 20 bytes
+    each, and either class may take half of both. Labels with a null id or value are ignored, and an id with both
+    labels is toxic. Without any labelled document, the classifier calls everything clean.
     """
     drawn = _clean_labels(labels).join(docs.select(doc_id()), "doc_id", "left_semi")
     drawn = drawn.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
@@ -50,10 +50,10 @@ def train_classifier(
             yield batch.select(["lot", "toxic"]).append_column("buckets", buckets)
 
     hashed = first_row(chosen, ["doc_id"], ["text"]).mapInArrow(hash_words, "lot long, toxic int, buckets binary")
-    examples = materialize(hashed.withColumn("words", F.length("buckets") / BYTES_PER_WORD), "labelled-sample")
-    sizes = examples.select("lot", "words").toArrow().sort_by("lot")
-    beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) > sample_words]
-    sample = (examples.where(F.col("lot") < int(beyond[0])) if len(beyond) else examples).toArrow().sort_by("lot")
+    examples = materialize(hashed, "labelled-sample")
+    words_so_far = F.sum(F.length("buckets") / BYTES_PER_WORD).over(Window.partitionBy("toxic").orderBy("lot"))
+    affordable = examples.select("lot", words_so_far.alias("words")).where(F.col("words") <= sample_words / 2)
+    sample = examples.join(F.broadcast(affordable), "lot", "left_semi").toArrow().sort_by("lot")
     data, bounds = flat_bytes(sample["buckets"].combine_chunks())
     texts = HashedTexts(data.view(np.int32).reshape(-1, BUCKETS_PER_WORD), bounds // BYTES_PER_WORD)
     return train(texts, sample["toxic"].to_numpy(), seed)
