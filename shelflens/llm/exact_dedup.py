@@ -26,14 +26,14 @@ MAX_BROADCAST_BLOCKS = 4_000_000
 
 
 class RepeatFilter(NamedTuple):
-    """A Bloom filter of ``size`` blocks, of which the table ``blocks`` holds those that can match a digest."""
+    """The ``blocks`` of a Bloom filter that can match a digest, and the expression for a digest's ``block``."""
 
     blocks: DataFrame
-    size: int
+    block: Column
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``digest`` is certainly unique, and the suspects."""
-        probed = rows.withColumn("block", _block(self.size)).join(self.blocks, "block", "left")
+        probed = rows.withColumn("block", self.block).join(F.broadcast(self.blocks), "block", "left")
         wanted = reduce(lambda bits, bit: bits.bitwiseOR(bit), _bits())
         suspect = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
         return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
@@ -69,15 +69,16 @@ def drop_exact_duplicates(docs: DataFrame, max_broadcast_blocks: int = MAX_BROAD
 def repeat_filter(digests: DataFrame, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> RepeatFilter:
     """The filter of the values that may be repeated in a stored ``digest`` column.
 
-    Blocks take 16 bytes each, and are broadcast if there are at most ``max_broadcast_blocks``. A larger filter stays
-    a table that rows are joined with, which gives the same results.
+    It is built with room for every row, and what remains of it is folded into at most ``max_broadcast_blocks`` blocks
+    of 16 bytes. Once there are many repeated digests for each of those, more unique rows become suspects; the results
+    stay the same.
     """
     size = max(1, digests.count() // ROWS_PER_BLOCK)
     hits = digests.select(_block(size).alias("block"), F.explode(F.array(*_bits())).alias("bit"))
     hit_twice = hits.groupBy("block", "bit").count().where("count > 1")
     blocks = hit_twice.groupBy("block").agg(F.bit_or("bit").alias("bits")).where(F.bit_count("bits") >= LANES)
-    blocks = materialize(blocks, "bloom-filter")
-    return RepeatFilter(F.broadcast(blocks) if blocks.count() <= max_broadcast_blocks else blocks, size)
+    folded = blocks.groupBy((F.col("block") % max_broadcast_blocks).alias("block")).agg(F.bit_or("bits").alias("bits"))
+    return RepeatFilter(materialize(folded, "bloom-filter"), _block(size) % max_broadcast_blocks)
 
 
 def _digest() -> Column:

@@ -36,7 +36,7 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark):
     ]
 
 
-@pytest.mark.parametrize("max_broadcast_blocks", [0, 1000])
+@pytest.mark.parametrize("max_broadcast_blocks", [1, 1000])
 def test_odd_rows_match_grouping_by_hand(spark, max_broadcast_blocks):
     docs, groups = frame(spark, ROWS), groups_of(ROWS)
     expected = [
