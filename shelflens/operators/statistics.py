@@ -76,13 +76,13 @@ def measure_counts(listings: DataFrame, measures: Mapping[str, str] = MEASURES)
 
 
 def counted_prices(counts: DataFrame) -> DataFrame:
-    """`measure_counts` as listings with a ``price``, each of which stands for ``weight`` of them."""
-    return counts.where(F.col("measure") == "price").withColumnRenamed("value", "price")
+    """`measure_counts` as listings with a ``price``, each of which ``stands_for`` several."""
+    return counts.where(F.col("measure") == "price").withColumnsRenamed({"value": "price", "weight": "stands_for"})
 
 
 def weighted(listings: DataFrame) -> DataFrame:
-    """Give plain listings a ``weight`` of one, so that they can be summed like `counted_prices`."""
-    return listings if "weight" in listings.columns else listings.withColumn("weight", F.lit(1))
+    """Add the ``weight`` of each row: one for a plain listing, and for `counted_prices` what it stands for."""
+    return listings.withColumn("weight", F.col("stands_for") if "stands_for" in listings.columns else F.lit(1))
 
 
 def _listings_where(condition: Column) -> Column:
