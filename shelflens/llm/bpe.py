@@ -9,8 +9,8 @@ A place is given up only once, so the work grows in proportion to the text.
 import base64
 import math
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -30,6 +30,7 @@ from shelflens.llm.chunks import SPLIT_PATTERN, TEXT_BYTES_PER_CALL, ChunkEncode
 from shelflens.llm.corpus import doc_id, valid_text
 
 REMEMBERED_PAIRS = 1 << 17
+ENCODED = "doc_id long, ids array<int>"
 
 
 def read_ranks(path: Path | str) -> dict[bytes, int]:
@@ -125,36 +126,46 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     rows, and other columns are ignored.
     """
     encoder = per_worker(docs.sparkSession, _batch_encoder, ranks)
-
-    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=TEXT_BYTES_PER_CALL):
-            ids, bounds = encoder().encode(batch["text"])
-            yield batch.select(["doc_id"]).append_column("ids", pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
-
-    return docs.select(doc_id(), valid_text()).mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(doc_id(), valid_text()).mapInArrow(partial(_encoded, encoder), ENCODED)
 
 
 def decode(spark: SparkSession, ids: ColumnOrName, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of ids stands for; null if the array is null or holds a null or unknown id."""
-    vocabulary = per_worker(spark, _spellings, ranks)
+    spellings = per_worker(spark, _spellings, ranks)
 
     def decode_arrays(arrays: pa.Array) -> pa.Array:
-        bounds, tokens = _flattened(arrays)
-        known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(vocabulary())))
-        spelled = vocabulary().take(pc.if_else(known, tokens, None))
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, spelled, mask=arrays.is_null()), b"")
+        return _decoded(spellings(), arrays)
 
     return F.arrow_udf(decode_arrays, BinaryType())(ids)
 
 
-def packed_ids(ids: ColumnOrName) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which training loaders map them."""
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """`encode_documents`, with the ids also ``packed`` as little-endian 32-bit integers and ``decoded`` again.
+
+    Both directions run in one Python worker, where calling `decode` afterwards would need two for each task.
+    """
+    encoder, spellings = (per_worker(docs.sparkSession, build, ranks) for build in (_batch_encoder, _spellings))
+
+    def both_ways(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in _encoded(encoder, batches):
+            ids = batch["ids"]
+            packed = cut_bytes(ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy())
+            yield batch.append_column("packed", packed).append_column("decoded", _decoded(spellings(), ids))
+
+    return docs.select(doc_id(), valid_text()).mapInArrow(both_ways, f"{ENCODED}, packed binary, decoded binary")
+
+
+def _encoded(encoder: Callable[[], ChunkEncoder], batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, size=TEXT_BYTES_PER_CALL):
+        ids, bounds = encoder().encode(batch["text"])
+        yield batch.select(["doc_id"]).append_column("ids", pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
 
-    def pack(arrays: pa.Array) -> pa.Array:
-        bounds, tokens = _flattened(arrays)
-        return cut_bytes(tokens.to_numpy().astype("<i4", copy=False), bounds)
 
-    return F.arrow_udf(pack, BinaryType())(ids)
+def _decoded(spellings: pa.Array, arrays: pa.Array) -> pa.Array:
+    bounds, tokens = bounds_of(arrays.value_lengths().fill_null(0).to_numpy()), arrays.flatten()
+    known = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(spellings)))
+    spelled = spellings.take(pc.if_else(known, tokens, None))
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, spelled, mask=arrays.is_null()), b"")
 
 
 def _batch_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
@@ -170,7 +181,3 @@ def _batch_encoder(ranks: dict[bytes, int]) -> ChunkEncoder:
 def _spellings(ranks: dict[bytes, int]) -> pa.Array:
     by_id = {rank: token for token, rank in ranks.items()}
     return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-
-
-def _flattened(arrays: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    return bounds_of(arrays.value_lengths().fill_null(0).to_numpy()), arrays.flatten()

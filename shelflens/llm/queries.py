@@ -77,12 +77,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Each row's token ``ids``, with their number, their digest, and the digest of what they decode to."""
-    ranks = bpe.read_ranks(tokenizer_file(BPE_RANKS))
-    return bpe.encode_documents(docs, ranks).select(
+    return bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(BPE_RANKS))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(docs.sparkSession, "ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
