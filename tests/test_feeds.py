@@ -58,7 +58,9 @@ def test_every_skipped_file_and_category_is_reported(spark, tmp_path, caplog):
     assert "Skipped 103" in caplog.text and report in caplog.text
 
 
-def test_a_feed_of_140_megabytes_is_sound_and_gives_all_its_records(spark, tmp_path):
+def test_a_feed_of_140_megabytes_is_streamed_and_gives_all_its_records(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100_000_000)
     records = [{"product_id": str(number), "image_url": "é" * 1750} for number in range(40_000)]
     (tmp_path / "7").mkdir()
     (tmp_path / "7" / "trends.json").write_bytes(json.dumps({"Books": records}, ensure_ascii=False).encode())
