@@ -8,7 +8,7 @@ text from the start.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +64,12 @@ def hash_texts(texts: pa.Array) -> HashedTexts:
     return HashedTexts(with_padding.take(codes, axis=0), bounds_of(words.counts + REACH))
 
 
+def concatenate(parts: Sequence[HashedTexts]) -> HashedTexts:
+    """The texts of all parts, in order."""
+    buckets = np.vstack([np.empty((0, BUCKETS_PER_WORD), np.int32), *(part.buckets for part in parts)])
+    return HashedTexts(buckets, bounds_of([length for part in parts for length in np.diff(part.bounds)]))
+
+
 class TextCnn(NamedTuple):
     """A trained network. ``filters`` is indexed by word offset, filter and channel, and is zero beyond each width."""
 

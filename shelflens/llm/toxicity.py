@@ -6,20 +6,18 @@ and all labelled documents decide where each language's threshold lies.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.llm.batches import Batches, cut_bytes, flat_bytes, per_worker, slices
+from shelflens.llm.batches import Batches, per_worker, slices
 from shelflens.llm.corpus import DOCUMENT_KEY, boxed, doc_id, document_key, valid_text
-from shelflens.llm.text_cnn import BUCKETS_PER_WORD, HashedTexts, TextCnn, hash_texts, train
+from shelflens.llm.text_cnn import TextCnn, concatenate, hash_texts, train
 from shelflens.operators.ranking import first_row
 from shelflens.workspace import materialize
 
 SAMPLE_DOCUMENTS = 20_000
-SAMPLE_WORDS = 5_000_000
-BYTES_PER_WORD = 4 * BUCKETS_PER_WORD
+SAMPLE_BYTES = 1 << 25
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 MIN_EXAMPLES_PER_CLASS = 20
@@ -29,33 +27,22 @@ def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
-    sample_words: int = SAMPLE_WORDS,
+    sample_bytes: int = SAMPLE_BYTES,
     seed: int = 42,
 ) -> TextCnn:
     """Fit the network to whole documents that ``labels``, a table of ``doc_id`` and ``toxic``, marks with 0 or 1.
 
-    The sample is drawn by hash. It has at most ``sample_documents`` documents and ``sample_words`` words, of 20 bytes
-    each, and either class may take half of both. Labels with a null id or value are ignored, and an id with both
-    labels is toxic. Without any labelled document, the classifier calls everything clean.
+    The sample is drawn by hash. It has at most ``sample_documents`` documents and ``sample_bytes`` of text, and either
+    class may take half of both. Labels with a null id or value are ignored, and an id with both labels is toxic.
+    Without any labelled document, the classifier calls everything clean.
     """
     drawn = _clean_labels(labels).join(docs.select(doc_id()), "doc_id", "left_semi")
     drawn = drawn.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     clean, toxic = (drawn.where(f"toxic = {label}").orderBy("lot").limit(sample_documents // 2) for label in (0, 1))
     chosen = docs.select(doc_id(), valid_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
-
-    def hash_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashed = hash_texts(batch["text"])
-            buckets = cut_bytes(hashed.buckets.ravel(), BUCKETS_PER_WORD * hashed.bounds)
-            yield batch.select(["lot", "toxic"]).append_column("buckets", buckets)
-
-    hashed = first_row(chosen, ["doc_id"], ["text"]).mapInArrow(hash_words, "lot long, toxic int, buckets binary")
-    examples = materialize(hashed, "labelled-sample")
-    words_so_far = F.sum(F.length("buckets") / BYTES_PER_WORD).over(Window.partitionBy("toxic").orderBy("lot"))
-    affordable = examples.select("lot", words_so_far.alias("words")).where(F.col("words") <= sample_words / 2)
-    sample = examples.join(F.broadcast(affordable), "lot", "left_semi").toArrow().sort_by("lot")
-    data, bounds = flat_bytes(sample["buckets"].combine_chunks())
-    texts = HashedTexts(data.view(np.int32).reshape(-1, BUCKETS_PER_WORD), bounds // BYTES_PER_WORD)
+    examples = materialize(first_row(chosen, ["doc_id"], ["text"]), "labelled-sample")
+    sample = examples.where(_within_budget(examples, sample_bytes / 2)).toArrow().sort_by("lot")
+    texts = concatenate([hash_texts(batch["text"]) for batch in slices(sample.to_batches())])
     return train(texts, sample["toxic"].to_numpy(), seed)
 
 
@@ -114,6 +101,16 @@ def _flagged(docs: DataFrame, classifier: TextCnn, labels: DataFrame) -> DataFra
     return judged.fillna({"threshold": DEFAULT_THRESHOLD}).withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
+def _within_budget(examples: DataFrame, bytes_per_class: float) -> Column:
+    """Whether an example fits, if each class is filled in the order of its lots."""
+    sizes = examples.select("toxic", "lot", F.octet_length("text").alias("bytes")).toPandas().sort_values("lot")
+    beyond = sizes[sizes["bytes"].astype("int64").groupby(sizes["toxic"]).cumsum() > bytes_per_class]
+    fits = F.lit(True)
+    for label, lot in beyond.groupby("toxic")["lot"].min().items():
+        fits &= (F.col("toxic") != label) | (F.col("lot") < lot)
+    return fits
+
+
 def _clean_labels(labels: DataFrame) -> DataFrame:
     known = labels.select(doc_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -78,9 +78,9 @@ def test_each_language_gets_the_best_threshold_nearest_to_a_half(spark):
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, labels):
-    first, second = (train_classifier(frame(spark, rows), labels, 100, 3000) for rows in (ROWS, ROWS[::-1] * 2))
+    first, second = (train_classifier(frame(spark, rows), labels, 100, 9000) for rows in (ROWS, ROWS[::-1] * 2))
     assert all((ours == theirs).all() for ours, theirs in zip(first, second))
-    assert 0 < np.count_nonzero(first.evidence) < 3000 * text_cnn.BUCKETS_PER_WORD
+    assert 0 < np.count_nonzero(first.evidence) < 9000 / 2
 
 
 def test_without_labels_or_rows_nothing_is_rejected(spark):
