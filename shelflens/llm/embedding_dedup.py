@@ -96,9 +96,11 @@ def embedding_groups(
     tiles = _tiles(points, hashing, vectors_per_block).repartition("tile").sortWithinPartitions("tile", *TILE, "block")
     found = materialize(tiles.mapInArrow(compare, "node long, root long, links long"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = points.join(links, "node", "left").selectExpr("*", "copies - 1 + coalesce(links, 0) AS n_links")
-    members = salted_lookup(usable, counted, ["embedding"], "vec_id").select("vec_id", "node", "n_links")
-    grouped = with_components(materialize(members, "vector-nodes"), found.where("node != root"), "vec_id")
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    counted = points.select(_identity(), "node", "copies").join(links, "node", "left")
+    members = salted_lookup(usable.select("vec_id", _identity()), counted, ["identity"], "vec_id")
+    members = materialize(members.select("vec_id", "node", n_links), "vector-nodes")
+    grouped = with_components(members, found.where("node != root"), "vec_id")
     return (
         grouped.select("vec_id", "n_links", "component_id")
         .union(unusable.select("vec_id", F.lit(0).cast("long"), "vec_id"))
@@ -116,6 +118,11 @@ def _has_direction() -> Column:
     return F.coalesce(finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
 
 
+def _identity() -> Column:
+    """A 128-bit hash of the vector, so that rows find their results without their vectors being shuffled again."""
+    return F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("identity")
+
+
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Rows with vectors of one length, and those as doubles, scaled by powers of two so that no square overflows."""
     lengths = pc.list_value_length(batch["embedding"]).to_numpy()
