@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
-DOCUMENT_KEY = "document struct<doc_id: long, text_hash: long>"
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+DOCUMENT_KEY = f"document {KEY_TYPE}"
 
 
 def doc_id() -> Column:
@@ -27,8 +28,12 @@ def valid_text() -> Column:
 
 
 def document_key() -> Column:
-    """A join key that is never null and tells documents apart even if their ids are null or used twice."""
-    return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("document")
+    """A join key that is never null and tells documents apart even if their ids are null or used twice.
+
+    It has exactly the type that a stored key is read back with. Otherwise a join would cast it, and a window on the
+    same key would shuffle the texts a second time.
+    """
+    return F.struct(doc_id(), F.xxhash64(text())).cast(KEY_TYPE).alias("document")
 
 
 def boxed(docs: DataFrame, *columns: Column) -> DataFrame:

@@ -86,7 +86,7 @@ def plan_mix(docs: DataFrame, schedules: Schedules, budget: float = 1.5, max_epo
 
 def _origin() -> Column:
     source = F.col("source").cast("string")
-    return F.struct(source.isNull().alias("unnamed"), source.alias("source")).alias("origin")
+    return F.struct(source.isNull(), source).cast("struct<unnamed: boolean, source: string>").alias("origin")
 
 
 def _integrated(schedule: Schedule) -> Column:

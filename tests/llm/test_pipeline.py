@@ -1,5 +1,6 @@
 """The pipeline and the ready-made queries on the sample tables."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -8,9 +9,10 @@ import pytest
 
 import corpus_pipeline
 from shelflens.llm import queries, queries_sql
+from shelflens.llm.substring_dedup import remove_repeated_passages
 from shelflens.workspace import materialize
 from tests.llm.samples import frame, odd_documents, sha256, words_of
-from tests.support import assert_same_rows, rows_of, stored_rows
+from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows
 
 
 @pytest.mark.parametrize(
@@ -29,6 +31,24 @@ def test_queries_match_their_sql(spark, sample_dir, query, statement):
         assert_same_rows(query(spark, sample_dir), connection.sql(statement).to_arrow_table().to_pylist())
 
 
+@pytest.mark.parametrize(
+    "stage, lookups",
+    [
+        (corpus_pipeline.remove_near_copies, 1),
+        (corpus_pipeline.mix_sources, 1),
+        (lambda spark, docs, data_dir: remove_repeated_passages(docs), 2),
+    ],
+    ids=["near copies", "mixing", "passages"],
+)
+def test_texts_are_shuffled_by_their_key_only_once(spark, sample_dir, stage, lookups):
+    """``lookups`` counts the tables without texts that are brought to them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    plan = physical_plan(stage(session, queries.read_corpus_table(session, sample_dir), sample_dir))
+    assert len(re.findall(r"- Exchange hashpartitioning\((?:cast\()?(?:origin|document)", plan)) == lookups + 1
+
+
 def test_held_out_toxicity_accuracy(spark, sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in stored_rows(sample_dir, "labels")}
     scores = rows_of(queries.toxicity_scores(spark, sample_dir))
