@@ -9,6 +9,7 @@ text from the start.
 
 import string
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,16 +40,21 @@ MAX_EVIDENCE = 12.0
 
 
 class HashedTexts(NamedTuple):
-    """The buckets of each word of several texts, and each text's bounds. Every text ends in `REACH` padding words."""
+    """Several texts: for each word its row in a ``table`` of buckets. Every text ends in `REACH` padding words."""
 
-    buckets: np.ndarray
+    table: np.ndarray
+    words: np.ndarray
     bounds: np.ndarray
 
+    def buckets(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """The buckets of a range of words."""
+        return self.table.take(self.words[start:stop], axis=0)
+
     def take(self, texts: np.ndarray) -> "HashedTexts":
         """Only these texts, in this order."""
         lengths = np.diff(self.bounds)[texts]
         text, place = enumerate_runs(lengths)
-        return HashedTexts(self.buckets.take(self.bounds[texts][text] + place, axis=0), bounds_of(lengths))
+        return HashedTexts(self.table, self.words[self.bounds[texts][text] + place], bounds_of(lengths))
 
 
 def hash_texts(texts: pa.Array) -> HashedTexts:
@@ -61,13 +67,18 @@ def hash_texts(texts: pa.Array) -> HashedTexts:
     distinct = np.column_stack([whole, whole >> np.uint64(32), *of_stems]) % np.uint64((1 << BUCKET_BITS) - 1) + 1
     with_padding = np.vstack([distinct.astype(np.int32), np.full(BUCKETS_PER_WORD, PADDING, np.int32)])
     codes = np.insert(coded.indices.to_numpy(), words.bounds[1:].repeat(REACH), len(distinct))
-    return HashedTexts(with_padding.take(codes, axis=0), bounds_of(words.counts + REACH))
+    return HashedTexts(with_padding, codes, bounds_of(words.counts + REACH))
 
 
 def concatenate(parts: Sequence[HashedTexts]) -> HashedTexts:
     """The texts of all parts, in order."""
-    buckets = np.vstack([np.empty((0, BUCKETS_PER_WORD), np.int32), *(part.buckets for part in parts)])
-    return HashedTexts(buckets, bounds_of([length for part in parts for length in np.diff(part.bounds)]))
+    parts = parts or [hash_texts(pa.array([], pa.string()))]
+    first_rows = bounds_of([len(part.table) for part in parts]).tolist()
+    return HashedTexts(
+        np.vstack([part.table for part in parts]),
+        np.concatenate([part.words + first_row for part, first_row in zip(parts, first_rows)]),
+        bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+    )
 
 
 class TextCnn(NamedTuple):
@@ -83,8 +94,8 @@ class TextCnn(NamedTuple):
     def probabilities(self, texts: HashedTexts) -> np.ndarray:
         """How likely each text is positive. Every window counts, and memory is bounded however long a text is."""
         pooled = np.full((len(self.weights), len(texts.bounds) - 1), -np.inf, np.float32)
-        for start in range(0, len(texts.buckets) - REACH + 1, WINDOWS_PER_STEP):
-            buckets = texts.buckets[start : start + WINDOWS_PER_STEP + REACH - 1]
+        for start in range(0, len(texts.words) - REACH + 1, WINDOWS_PER_STEP):
+            buckets = texts.buckets(start, start + WINDOWS_PER_STEP + REACH - 1)
             responses = self._convolve(self._vectors(buckets, self.evidence[buckets]), texts.bounds - start)
             first, last = np.searchsorted(texts.bounds, [start + 1, start + responses.shape[1]])
             starts = np.maximum(texts.bounds[first - 1 : last] - start, 0)
@@ -94,7 +105,8 @@ class TextCnn(NamedTuple):
 
     def gradients(self, texts: HashedTexts, evidence: np.ndarray, labels: np.ndarray) -> tuple[list, tuple]:
         """Gradients of the mean log loss: of the four dense fields, and of the embeddings as buckets and their rows."""
-        vectors = self._vectors(texts.buckets, evidence)
+        buckets = texts.buckets()
+        vectors = self._vectors(buckets, evidence)
         responses = self._convolve(vectors, texts.bounds)
         best = np.array([part.argmax(axis=1) for part in np.split(responses, texts.bounds[1:-1], axis=1)])
         best += texts.bounds[:-1, None]
@@ -105,7 +117,7 @@ class TextCnn(NamedTuple):
         of_filters = np.einsum("tf,otfc->ofc", at_filters, vectors[words]) * _filter_mask()
         of_words = np.einsum("tf,ofc->otfc", at_filters, self.filters[..., BUCKETS_PER_WORD:])
         dense = [of_filters, at_filters.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
-        return dense, (texts.buckets[words], of_words[..., None, :])
+        return dense, (buckets[words], of_words[..., None, :])
 
     def _vectors(self, buckets: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         return np.hstack([evidence, sum(self.embeddings.take(column, axis=0) for column in buckets.T)])
@@ -138,7 +150,8 @@ def train(texts: HashedTexts, labels: np.ndarray, seed: int = 42) -> TextCnn:
     for step, batch in zip(range(1, steps + 1), _shuffled_batches(examples, random)):
         chosen, decay = texts.take(batch), 1 - step / (steps + 1)
         label_of_word = labels[batch].repeat(np.diff(chosen.bounds))[:, None]
-        gradients, (buckets, rows) = model.gradients(chosen, without_own[label_of_word, chosen.buckets], labels[batch])
+        seen_elsewhere = without_own[label_of_word, chosen.buckets()]
+        gradients, (buckets, rows) = model.gradients(chosen, seen_elsewhere, labels[batch])
         np.subtract.at(model.embeddings, buckets, (EMBEDDING_RATE * decay * rows).astype(np.float32))
         for field, gradient, mean, square in zip(dense, gradients, means, squares):
             gradient += WEIGHT_DECAY * field
@@ -169,7 +182,8 @@ def _shuffled_batches(examples: np.ndarray, random: np.random.Generator) -> Iter
 def _one_per_family(texts: HashedTexts, labels: np.ndarray) -> np.ndarray:
     """One of the texts that share a label and a min-hash, or copies would make every word of one text look telling."""
     families = {}
-    for number, words in enumerate(np.split(texts.buckets[:, 0], texts.bounds[1:-1])[: len(labels)]):
+    for number, span in enumerate(pairwise(texts.bounds)):
+        words = texts.buckets(*span)[:, 0]
         first, second, third = (words[at : at + len(words) - 2].astype(np.uint64) for at in range(3))
         triples = (first << np.uint64(2 * BUCKET_BITS) | second << np.uint64(BUCKET_BITS) | third)[:-1]
         least = (triples * np.uint64(0x9E3779B97F4A7C15)).min(initial=np.iinfo(np.uint64).max)
@@ -185,7 +199,7 @@ def _evidence(texts: HashedTexts, labels: np.ndarray, examples: np.ndarray) -> t
     """
     counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for number in examples:
-        counts[labels[number], texts.buckets[texts.bounds[number] : texts.bounds[number + 1]]] += 1
+        counts[labels[number], texts.buckets(*texts.bounds[number : number + 2])] += 1
     counts[:, PADDING] = 0
     shares = (counts.sum(axis=1, dtype=float) + 1) / (counts.sum(dtype=float) + 2)
     per_text = np.log([1 - PURITY, PURITY] / shares).astype(np.float32)
