@@ -46,6 +46,20 @@ def _save_measures(counts: DataFrame, output: str) -> None:
     run_together(counts.sparkSession, *saves)
 
 
+def _save_statistics(listings: DataFrame, output: str) -> DataFrame:
+    """Count the listings' values, save all that follows from those counts, and return them."""
+    counts = statistics.measure_counts(listings)
+    prices = statistics.counted_prices(counts)
+    run_together(
+        listings.sparkSession,
+        lambda: _save_measures(counts, output),
+        lambda: CATEGORIES.save(statistics.category_source_counts(prices), output),
+        lambda: PRIME_SHARE.save(statistics.prime_share(prices), output),
+        lambda: PRIME_PRICES.save(statistics.prime_price_comparison(prices), output),
+    )
+    return counts
+
+
 def _section(name: str, figures: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     metrics = metrics or [column for column in figures.columns if column not in SCOPE_KEYS]
     values = [F.col(metric).cast("double").alias(metric) for metric in metrics]
@@ -90,17 +104,9 @@ def explore(spark: SparkSession, table: str, output: str, charts: bool = True) -
     listings = read_listings(spark, table)
     counts, _ = run_together(
         spark,
-        lambda: statistics.measure_counts(listings),
+        lambda: _save_statistics(listings, output),
         lambda: TOP_PRODUCTS.save(statistics.top_products(listings), output),
     )
-    prices = statistics.counted_prices(counts)
-    run_together(
-        spark,
-        lambda: _save_measures(counts, output),
-        lambda: CATEGORIES.save(statistics.category_source_counts(prices), output),
-        lambda: PRIME_SHARE.save(statistics.prime_share(prices), output),
-        lambda: PRIME_PRICES.save(statistics.prime_price_comparison(prices), output),
-    )
     STATISTICS.save(eda_summary(spark, output), output)
     if charts:
         save_exploration_charts(listings, counts, output)
