@@ -44,7 +44,7 @@ def mark_exact_duplicates(docs: DataFrame, max_broadcast_blocks: int = MAX_BROAD
 
     Of equal texts, the one with the most code points stays, then the one with the smallest id; a null id comes last.
     Null, empty and blank texts are all equal. A repeated row counts in ``group_size`` each time it occurs, and its
-    occurrences share one verdict. An empty table gives no rows, and other columns are ignored.
+    occurrences share one result. An empty table gives no rows, and other columns are ignored.
     """
     digests = materialize(docs.select(doc_id(), _digest(), _preference()), "text-digests")
     unique, suspects = repeat_filter(digests, max_broadcast_blocks).split(digests)

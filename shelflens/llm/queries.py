@@ -16,6 +16,7 @@ from shelflens.llm.substring_dedup import remove_repeated_passages
 from shelflens.llm.token_shards import read_token_shards, write_token_shards
 from shelflens.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic, train_classifier
 from shelflens.llm.warc import read_warc, write_warc
+from shelflens.sources.tables import spread
 from shelflens.workspace import scratch_path
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
@@ -43,7 +44,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles differ in at most two bits."""
-    return simhash_groups(read_corpus_table(spark, data_dir), shingle_words=3, max_distance=2)
+    return simhash_groups(spread(read_corpus_table(spark, data_dir)), shingle_words=3, max_distance=2)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; gives digests of its ids and of the decoded bytes."""
-    return encode_and_decode(read_corpus_table(spark, data_dir)).drop("ids")
+    return encode_and_decode(spread(read_corpus_table(spark, data_dir))).drop("ids")
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
@@ -89,13 +90,13 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
 def lattice_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a subword model whose probabilities are fitted to six sevenths of them."""
     vocabulary = read_vocabulary(tokenizer_file(SUBWORD_PIECES))
-    return score_documents(read_corpus_table(spark, data_dir), vocabulary, held_out=fold(7) == 2)
+    return score_documents(spread(read_corpus_table(spark, data_dir)), vocabulary, held_out=fold(7) == 2)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, with verdicts at one half and at the threshold of its language."""
+    """Score every document for toxicity, judged at one half and at the threshold of its language."""
     docs, labels = read_corpus_table(spark, data_dir), training_labels(spark, data_dir)
-    return flag_toxic(docs, train_classifier(docs, labels), labels).select(
+    return flag_toxic(spread(docs), train_classifier(docs, labels), labels).select(
         "doc_id",
         _label_is_held_out().alias("held_out"),
         "score",

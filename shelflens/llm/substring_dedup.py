@@ -35,7 +35,7 @@ WINDOWS_PER_STRING = 64
 STRINGS_PER_BUCKET = 2048
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SUPER_KMERS = f"{DOCUMENT_KEY}, minimiser long, start int, length int"
-VERDICTS = f"{DOCUMENT_KEY}, start int, stop int, undecided string"
+FINDINGS = f"{DOCUMENT_KEY}, start int, stop int, undecided string"
 RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, text string"
 
 
@@ -59,12 +59,12 @@ def remove_repeated_passages(
 
     def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "bucket", strings_per_bucket):
-            yield from _verdicts(block, window)
+            yield from _findings(block, window)
 
-    verdicts = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(judge, VERDICTS)
+    findings = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(judge, FINDINGS)
     decided = F.col("undecided").isNull()
     rivals = Window.partitionBy("undecided", F.when(decided, F.col("document")))
-    earliest = verdicts.withColumn("earliest", F.min("document.doc_id").over(rivals))
+    earliest = findings.withColumn("earliest", F.min("document.doc_id").over(rivals))
     repeated = earliest.where(decided | (F.col("document.doc_id") > F.col("earliest")))
     spans = repeated.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "document", "left").mapInArrow(lambda batches: map(_cut_out, slices(batches)), RESULT)
@@ -122,7 +122,7 @@ def _packed(texts: DataFrame, routes: DataFrame) -> DataFrame:
     return strings.select("bucket", "split", "document", "start", packed.alias("packed"))
 
 
-def _verdicts(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _findings(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The spans that repeat an earlier document of these buckets, then the windows that a split bucket can't clear."""
     strings = block["packed"].dictionary_encode()
     words, string_of_row = split_words(strings.dictionary), strings.indices.to_numpy()
