@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.llm.exact_dedup import drop_exact_duplicates
-from shelflens.llm.mixing import plan_mix
+from shelflens.llm.mixing import plan_mix, with_sequence
 from shelflens.llm.queries import CURRICULUM, encode_and_decode, read_corpus_table, training_labels
 from shelflens.llm.simhash import drop_near_duplicates
 from shelflens.llm.toxicity import drop_toxic, train_classifier
@@ -43,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, none for a null text, and digests that show whether they decode to the text."""
-    return encode_and_decode(docs)
+    """Give every row its token ids, none for a null text, and digests that show whether they decode to the text.
+
+    ``sequence`` is the row's place in the training order, from 0; a document that is drawn twice has two.
+    """
+    return encode_and_decode(with_sequence(docs), keep=["sequence"])
 
 
 STAGES = [

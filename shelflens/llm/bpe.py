@@ -9,7 +9,7 @@ A place is given up only once, so the work grows in proportion to the text.
 import base64
 import math
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -139,10 +139,11 @@ def decode(spark: SparkSession, ids: ColumnOrName, ranks: dict[bytes, int]) -> C
     return F.arrow_udf(decode_arrays, BinaryType())(ids)
 
 
-def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ()) -> DataFrame:
     """`encode_documents`, with the ids also ``packed`` as little-endian 32-bit integers and ``decoded`` again.
 
-    Both directions run in one Python worker, where calling `decode` afterwards would need two for each task.
+    Both directions run in one Python worker, where calling `decode` afterwards would need two for each task. The
+    columns named in ``keep`` are passed through, ahead of the others.
     """
     encoder, spellings = (per_worker(docs.sparkSession, build, ranks) for build in (_batch_encoder, _spellings))
 
@@ -152,13 +153,15 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             packed = cut_bytes(ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy())
             yield batch.append_column("packed", packed).append_column("decoded", _decoded(spellings(), ids))
 
-    return docs.select(doc_id(), valid_text()).mapInArrow(both_ways, f"{ENCODED}, packed binary, decoded binary")
+    texts = docs.select(*keep, doc_id(), valid_text())
+    passed = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(both_ways, f"{passed}, ids array<int>, packed binary, decoded binary")
 
 
 def _encoded(encoder: Callable[[], ChunkEncoder], batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, size=TEXT_BYTES_PER_CALL):
         ids, bounds = encoder().encode(batch["text"])
-        yield batch.select(["doc_id"]).append_column("ids", pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
+        yield batch.drop_columns("text").append_column("ids", pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
 
 
 def _decoded(spellings: pa.Array, arrays: pa.Array) -> pa.Array:

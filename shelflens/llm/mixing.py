@@ -10,9 +10,11 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflens.functions.text import ColumnOrName
 from shelflens.llm.corpus import WORD, boxed, document_key, text
 from shelflens.operators.ranking import ROWS_PER_TASK, first_row, number_rows
 from shelflens.session import shuffle_tasks
@@ -84,6 +86,30 @@ def plan_mix(docs: DataFrame, schedules: Schedules, budget: float = 1.5, max_epo
     return Mix(documents, sources, materialize(draws.orderBy(*TRAINING_ORDER), "training-order"))
 
 
+def with_sequence(docs: DataFrame) -> DataFrame:
+    """Number the rows of a stored mix from 0 in the order they were written, as the column ``sequence``.
+
+    Spark reads files by size and not by name, so the training order doesn't survive reading unless it is a column.
+    The numbers come from each row's file and its place in it, so no text is sorted again. Rows that don't come from
+    Parquet files are first stored as they are. Nulls and repeated rows are numbered like any other, an empty table
+    stays empty, and an existing ``sequence`` is replaced.
+    """
+    try:
+        placed = _with_file_places(docs)
+    except AnalysisException:
+        placed = _with_file_places(materialize(docs, "mix"))
+    files = placed.groupBy("file").agg((F.max("place") + 1).alias("size")).withColumn("mix", F.col("size") * 0)
+    # Shorter names come first, because the numbers in them can outgrow their padding.
+    offsets = files.select("file", _sum_before(["mix"], [F.length("file"), "file"]).alias("offset"))
+    numbered = placed.join(materialize(offsets, "file-offsets"), "file", "left")
+    return numbered.select(F.col("row").withField("sequence", F.expr("offset + place")).alias("row")).select("row.*")
+
+
+def _with_file_places(docs: DataFrame) -> DataFrame:
+    stored = docs.metadataColumn("_metadata")
+    return boxed(docs, stored["file_path"].alias("file"), stored["row_index"].alias("place"))
+
+
 def _origin() -> Column:
     source = F.col("source").cast("string")
     return F.struct(source.isNull(), source).cast("struct<unnamed: boolean, source: string>").alias("origin")
@@ -142,12 +168,12 @@ def _queue(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         .select(*documents.columns, "lot", "stretch")
     )
     sums = entries.groupBy("origin", "stretch").agg(F.sum("size").alias("size"))
-    offsets = sums.select("origin", "stretch", _words_before(["origin"], ["stretch"]).alias("offset"))
-    within = _words_before(["origin", "stretch"], ["lot", "document", "serial"])
+    offsets = sums.select("origin", "stretch", _sum_before(["origin"], ["stretch"]).alias("offset"))
+    within = _sum_before(["origin", "stretch"], ["lot", "document", "serial"])
     return entries.join(offsets, ["origin", "stretch"]).withColumn("words_before", F.col("offset") + within)
 
 
-def _words_before(by: list[str], order: list[str]) -> Column:
+def _sum_before(by: list[str], order: list[ColumnOrName]) -> Column:
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 

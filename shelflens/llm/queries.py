@@ -1,5 +1,6 @@
 """Each corpus operator with its production settings, over a folder of Parquet tables."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,14 +77,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_decode(spread(read_corpus_table(spark, data_dir))).drop("ids")
 
 
-def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each row's token ``ids``, with their number, their digest, and the digest of what they decode to."""
-    return bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(BPE_RANKS))).select(
+def encode_and_decode(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each row's token ``ids``, their number and digest, the digest of what they decode to, and columns to ``keep``."""
+    return bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(BPE_RANKS)), keep).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *keep,
     )
 
 

@@ -12,7 +12,8 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row document digest block bits node root size origin serial position score threshold language rejected start "
-    "length words spans payload page original ids n_tokens token held_out count copies bucket table kept"
+    "length words spans payload page original ids n_tokens token held_out count copies bucket table kept sequence "
+    "file place offset _metadata"
 ).split()
 SYLLABLES = ["ka", "lo", "mi", "ra", "the", "sün", "ét", "Vo", "qu", "ng", "日", "A"]
 

@@ -1,12 +1,14 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shelflens.llm.mixing import plan_mix
+from shelflens.llm.mixing import plan_mix, with_sequence
 from shelflens.llm.queries import CURRICULUM
-from tests.llm.samples import document, frame, odd_documents, prose, words_of
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.llm.samples import DOCUMENTS, document, frame, odd_documents, prose, words_of
+from tests.support import assert_same_rows, physical_plan, rows_of, values_of
 
 
 def sources_of(**sizes):
@@ -50,6 +52,27 @@ def test_rows_come_in_the_order_of_their_positions(spark):
     assert [row["doc_id"] for row in arranged.collect()] == [doc_id for *_, doc_id in draws]
 
 
+def test_a_stored_mix_is_numbered_as_written_although_it_is_read_in_another_order(spark, tmp_path):
+    files = {"part-99998": range(3), "part-99999": range(3, 3), "part-100000": range(3, 500), "part-100001": [500]}
+    for name, ids in files.items():
+        rows = pa.Table.from_pylist([document(n, prose(20, n)) for n in ids], DOCUMENTS)
+        pq.write_table(rows, tmp_path / f"{name}.parquet", row_group_size=50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    numbered = with_sequence(session.read.parquet(str(tmp_path)))
+    as_read = [(row["sequence"], row["doc_id"]) for row in numbered.collect()]
+    assert as_read != sorted(as_read) == [(n, n) for n in range(501)]
+    assert "Exchange hashpartitioning" not in physical_plan(numbered)
+
+
+@pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
+def test_rows_that_are_not_stored_are_numbered_as_they_come(spark, rows):
+    docs = frame(spark, rows).orderBy("text", "doc_id")
+    numbered = with_sequence(docs)
+    assert numbered.columns == docs.columns
+    assert_same_rows(numbered, [{**row.asDict(), "sequence": n} for n, row in enumerate(docs.collect())])
+
+
 def test_odd_rows_and_reruns(spark):
     rows = [*odd_documents(), *(document(n, prose(n % 90, n), "hot" if n % 3 else f"s{n % 7}") for n in range(400))]
     mix = plan_mix(frame(spark, rows), CURRICULUM)

@@ -9,10 +9,11 @@ import pytest
 
 import corpus_pipeline
 from shelflens.llm import queries, queries_sql
+from shelflens.llm.mixing import plan_mix
 from shelflens.llm.substring_dedup import remove_repeated_passages
 from shelflens.workspace import materialize
-from tests.llm.samples import frame, odd_documents, sha256, words_of
-from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows
+from tests.llm.samples import document, frame, odd_documents, prose, sha256, words_of
+from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows, values_of
 
 
 @pytest.mark.parametrize(
@@ -68,6 +69,16 @@ def test_the_result_is_clean_distinct_and_decodes_to_its_texts(spark, sample_dir
     assert len(toxic & draws.keys()) < len(toxic) / 5
 
 
+def test_the_tokens_keep_the_training_order_of_the_mix(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = frame(session, [document(n, prose(1 + n % 40, n), f"source {n % 3}") for n in range(200)])
+    draws = rows_of(plan_mix(docs, queries.CURRICULUM).draws.orderBy("position", "origin"))
+    mixed = materialize(corpus_pipeline.mix_sources(session, docs, sample_dir), "mixed")
+    tokens = corpus_pipeline.tokenize(session, mixed, sample_dir)
+    assert values_of(tokens, "sequence", "doc_id") == list(enumerate(draw["document"]["doc_id"] for draw in draws))
+
+
 @pytest.mark.parametrize("rows, counts", [(odd_documents(), [13, 9, 9]), ([], [0, 0, 0])], ids=["odd", "empty"])
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir, rows, counts):
     tables = [frame(spark, rows)]
