@@ -3,8 +3,8 @@
 A word is hashed to several buckets, two for the whole word and the others for its first few letters, so that one
 collision can't pass for another word and unseen forms of a known stem still count. Its vector is the sum of the
 buckets' learned embeddings, beside a fixed channel per bucket with the evidence that the bucket marks positive texts.
-Max pooling sends gradients to only one window per filter; those channels let it find the few telling words of a long
-text from the start.
+Max pooling keeps each filter's few strongest responses, so that several mild cues can add up to a verdict. It sends
+gradients to those windows only; the evidence channels let it find the telling words of a long text from the start.
 """
 
 import string
@@ -26,6 +26,7 @@ CHANNELS = BUCKETS_PER_WORD + LEARNED_CHANNELS
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 REACH = max(WIDTHS)
+MAXIMA = 3
 PADDING = 0
 WINDOWS_PER_STEP = 1 << 15
 
@@ -35,7 +36,7 @@ TEXTS_PER_STEP = 32
 LEARNING_RATE = 0.02
 EMBEDDING_RATE = 0.3
 WEIGHT_DECAY = 1e-4
-PURITY = 0.98
+PURITY = 0.8
 MAX_EVIDENCE = 12.0
 
 
@@ -93,30 +94,28 @@ class TextCnn(NamedTuple):
 
     def probabilities(self, texts: HashedTexts) -> np.ndarray:
         """How likely each text is positive. Every window counts, and memory is bounded however long a text is."""
-        pooled = np.full((len(self.weights), len(texts.bounds) - 1), -np.inf, np.float32)
+        pooled = np.full((len(texts.bounds) - 1, len(self.weights), MAXIMA), -np.inf, np.float32)
         for start in range(0, len(texts.words) - REACH + 1, WINDOWS_PER_STEP):
             buckets = texts.buckets(start, start + WINDOWS_PER_STEP + REACH - 1)
             responses = self._convolve(self._vectors(buckets, self.evidence[buckets]), texts.bounds - start)
             first, last = np.searchsorted(texts.bounds, [start + 1, start + responses.shape[1]])
-            starts = np.maximum(texts.bounds[first - 1 : last] - start, 0)
-            touched = pooled[:, first - 1 : last]
-            np.maximum(touched, np.maximum.reduceat(responses, starts, axis=1), out=touched)
-        return self._output(pooled.T)[1]
+            for text, part in enumerate(np.split(responses, texts.bounds[first:last] - start, axis=1), first - 1):
+                pooled[text] = np.partition(np.hstack([pooled[text], part]), -MAXIMA)[:, -MAXIMA:]
+        return self._output(pooled)[1]
 
     def gradients(self, texts: HashedTexts, evidence: np.ndarray, labels: np.ndarray) -> tuple[list, tuple]:
         """Gradients of the mean log loss: of the four dense fields, and of the embeddings as buckets and their rows."""
         buckets = texts.buckets()
         vectors = self._vectors(buckets, evidence)
         responses = self._convolve(vectors, texts.bounds)
-        best = np.array([part.argmax(axis=1) for part in np.split(responses, texts.bounds[1:-1], axis=1)])
-        best += texts.bounds[:-1, None]
-        features, probabilities = self._output(responses[np.arange(len(responses)), best])
+        best, pooled = _take_maxima(responses, texts.bounds)
+        features, probabilities = self._output(pooled)
         errors = (probabilities - labels) / len(labels)
-        at_filters = errors[:, None] * self.weights * (features > 0)
-        words = best + np.arange(REACH)[:, None, None]
-        of_filters = np.einsum("tf,otfc->ofc", at_filters, vectors[words]) * _filter_mask()
-        of_words = np.einsum("tf,ofc->otfc", at_filters, self.filters[..., BUCKETS_PER_WORD:])
-        dense = [of_filters, at_filters.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
+        at_filters = np.outer(errors, self.weights / MAXIMA)[..., None] * (pooled + self.filter_bias[:, None] > 0)
+        words = np.add.outer(np.arange(REACH), best)
+        of_filters = np.einsum("tfm,otfmc->ofc", at_filters, vectors[words]) * _filter_mask()
+        of_words = np.einsum("tfm,ofc->otfmc", at_filters, self.filters[..., BUCKETS_PER_WORD:])
+        dense = [of_filters, at_filters.sum(axis=(0, 2)), errors @ features, errors.sum(keepdims=True)]
         return dense, (buckets[words], of_words[..., None, :])
 
     def _vectors(self, buckets: np.ndarray, evidence: np.ndarray) -> np.ndarray:
@@ -131,7 +130,7 @@ class TextCnn(NamedTuple):
         return responses
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        features = np.maximum(pooled + self.filter_bias, 0).astype(float)
+        features = np.maximum(pooled + self.filter_bias[:, None], 0).mean(axis=2, dtype=float)
         return features, 0.5 + 0.5 * np.tanh((features @ self.weights + self.bias) / 2)
 
 
@@ -161,6 +160,18 @@ def train(texts: HashedTexts, labels: np.ndarray, seed: int = 42) -> TextCnn:
     return model
 
 
+def _take_maxima(responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strike the strongest responses out; gives their windows and values, by text, filter and rank."""
+    filters, parts = np.arange(len(responses)), np.split(responses, bounds[1:-1], axis=1)
+    windows = np.empty((len(parts), len(filters), MAXIMA), np.int64)
+    values = np.empty(windows.shape, responses.dtype)
+    for rank in range(MAXIMA):
+        best = np.array([part.argmax(axis=1) for part in parts]) + bounds[:-1, None]
+        windows[..., rank], values[..., rank] = best, responses[filters, best]
+        responses[filters, best] = -np.inf
+    return windows, values
+
+
 def _filter_mask() -> np.ndarray:
     return (np.arange(REACH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))[..., None]
 

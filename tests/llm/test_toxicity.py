@@ -68,6 +68,30 @@ def test_wide_filters_learn_word_order():
     assert np.mean((network.probabilities(hashed) >= 0.5)[1000:] == toxic[1000:]) > 0.95
 
 
+def test_mild_cues_that_lie_far_apart_add_up():
+    toxic = np.arange(1200) % 2
+    bags = [["grobnik"] * cues + prose(30 - cues, n).split() for n, cues in enumerate(1 + 2 * toxic)]
+    hashed = text_cnn.hash_texts(pa.array([" ".join(random.Random(n).sample(bag, 30)) for n, bag in enumerate(bags)]))
+    network = text_cnn.train(hashed.take(np.arange(1000)), toxic[:1000])
+    assert np.mean((network.probabilities(hashed) >= 0.5)[1000:] == toxic[1000:]) > 0.95
+
+
+def test_gradients_match_the_slope_of_the_loss(classifier):
+    network = text_cnn.TextCnn(*(field.astype(float) for field in classifier))
+    network.weights[:] /= 20
+    texts = text_cnn.hash_texts(pa.array([insulting(prose(30, 1), 1), prose(30, 2), "zibwit"]))
+    toxic = np.array([0, 1, 0])
+
+    def loss(name, change):
+        chances = network._replace(**{name: getattr(network, name) + change}).probabilities(texts)
+        return -np.log(np.where(toxic, chances, 1 - chances)).mean()
+
+    gradients, _ = network.gradients(texts, network.evidence[texts.buckets()], toxic)
+    for name, gradient in zip(("filters", "filter_bias", "weights", "bias"), gradients):
+        step = 1e-4 * gradient / np.linalg.norm(gradient)
+        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=0.02)
+
+
 def test_each_language_gets_the_best_threshold_nearest_to_a_half(spark):
     groups = [("de", 0.1, 0.305, 20), (None, 0.7, 0.9, 20), ("en", 0.1, 0.9, 20), ("fr", 0.1, 0.2, 19)]
     rows = [(lang, *pair) for lang, *scores, count in groups for pair in enumerate(scores) for _ in range(count)]
