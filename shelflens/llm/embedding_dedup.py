@@ -6,17 +6,23 @@ vectors within that radius probably share a bucket in some table, and unrelated
 Identical vectors are merged first. A bucket that is still too large is cut into blocks, and each pair of blocks is a
 tile for some task. A pair of vectors is counted only in the first table that brings it together, so tasks return link
 counts and spanning links, never the pairs themselves.
+
+Every table needs its own copy of the vectors, and a large collection needs hundreds of tables. They are therefore
+searched a few at a time. Each pass stores its links and frees its shuffle, which bounds both the executors' disks and
+the work that a lost executor takes with it.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.llm.batches import Batches, run_bounds, whole_groups
@@ -28,8 +34,10 @@ CELL_WIDTH_IN_RADII = 4
 MIN_PROJECTIONS = 6
 STRANGERS_PER_BUCKET = 256
 VECTORS_PER_BLOCK = 1024
+TABLES_PER_PASS = 8
 GRID = 2.0**20
 TILE = ("table", "bucket", "low", "high")
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Hashing(NamedTuple):
@@ -40,19 +48,19 @@ class Hashing(NamedTuple):
     width: float
     seed: int
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each vector in each table.
+    def buckets(self, vectors: np.ndarray, tables: range) -> np.ndarray:
+        """The bucket of each vector in each of these tables.
 
         Both factors of a projection are rounded to a grid, which makes the sum exact: a vector gets the same buckets
         on every machine and in every batch.
         """
         unit = np.rint(vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True)) * GRID)
-        random = np.random.default_rng([self.seed, vectors.shape[1]])
-        buckets = np.empty((len(vectors), self.tables), np.int64)
-        for table in range(self.tables):
+        buckets = np.empty((len(vectors), len(tables)), np.int64)
+        for place, table in enumerate(tables):
+            random = np.random.default_rng([self.seed, vectors.shape[1], table])
             directions = np.rint(random.standard_normal((vectors.shape[1], self.projections)) * GRID)
             cells = np.floor(unit @ directions / (GRID**2 * self.width) + random.random(self.projections))
-            buckets[:, table] = cells.astype(np.int64) @ random.integers(1 << 62, size=self.projections)
+            buckets[:, place] = cells.astype(np.int64) @ random.integers(1 << 62, size=self.projections)
         return buckets
 
 
@@ -72,11 +80,13 @@ def embedding_groups(
     recall: float = 0.99,
     seed: int = 42,
     vectors_per_block: int = VECTORS_PER_BLOCK,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     A pair whose cosine is exactly ``threshold`` is linked with probability ``recall``, a closer pair more surely, and
     a pair below it never. ``component_id`` is the smallest id that links lead to, and the rows with that id are kept.
+    ``vectors_per_block`` and ``tables_per_pass`` only divide the work, and don't change the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths. Repeated rows link with each other. A row with a null id joins its group but never names it.
@@ -93,8 +103,14 @@ def embedding_groups(
             for entries, vectors in _by_length(block):
                 yield _findings(entries, vectors, hashing, threshold)
 
-    tiles = _tiles(points, hashing, vectors_per_block).repartition("tile").sortWithinPartitions("tile", *TILE, "block")
-    found = materialize(tiles.mapInArrow(compare, "node long, root long, links long"), "vector-links")
+    def search(first_table: int) -> DataFrame:
+        tables = range(first_table, min(first_table + tables_per_pass, hashing.tables))
+        tiles = _tiles(points, hashing, tables, vectors_per_block)
+        ordered = tiles.repartition("tile").sortWithinPartitions("tile", *TILE, "block")
+        return materialize(ordered.mapInArrow(compare, "node long, root long, links long"), "vector-links")
+
+    with _short_lived_shuffles(embeddings.sparkSession):
+        found = reduce(DataFrame.unionByName, map(search, range(0, hashing.tables, tables_per_pass)))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
     counted = points.select(_identity(), "node", "copies").join(links, "node", "left")
@@ -108,6 +124,17 @@ def embedding_groups(
     )
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle as soon as the query ends. By default it waits for a garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _same_cell_chance(width_in_distances: float) -> float:
     ratio = width_in_distances
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
@@ -132,16 +159,17 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarr
         yield rows, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(points: DataFrame, hashing: Hashing, vectors_per_block: int) -> DataFrame:
+def _tiles(points: DataFrame, hashing: Hashing, tables: range, vectors_per_block: int) -> DataFrame:
     """Each point once for every tile that it is part of: a table, a bucket, and a low and a high block of it."""
 
     def add_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, vectors in (part for batch in batches for part in _by_length(batch)):
-            buckets = pa.FixedSizeListArray.from_arrays(hashing.buckets(vectors).ravel(), hashing.tables)
+            buckets = pa.FixedSizeListArray.from_arrays(hashing.buckets(vectors, tables).ravel(), len(tables))
             yield rows.append_column("buckets", buckets.cast(pa.list_(pa.int64())))
 
     hashed = points.mapInArrow(add_buckets, f"{points.schema.toDDL()}, buckets array<long>")
     entries = hashed.select(*points.columns, F.posexplode("buckets").alias("table", "bucket"))
+    entries = entries.withColumn("table", F.col("table") + tables.start)
     sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / vectors_per_block).alias("blocks"))
     return (
         entries.join(materialize(sizes.where("blocks > 1"), "large-buckets"), ["table", "bucket"], "left")
@@ -172,8 +200,8 @@ def _findings(entries: pa.RecordBatch, vectors: np.ndarray, hashing: Hashing, th
     table, node, copies = (entries[name].to_numpy() for name in ("table", "node", "copies"))
     left, right = pairs = _close_pairs(entries, vectors, threshold)
     linked = np.flatnonzero(np.bincount(pairs.ravel()))
-    buckets = np.zeros((hashing.tables, len(entries)), np.int64)
-    buckets[:, linked] = hashing.buckets(vectors[linked]).T
+    buckets = np.zeros((table.max(), len(entries)), np.int64)
+    buckets[:, linked] = hashing.buckets(vectors[linked], range(table.max())).T
     for earlier, bucket in enumerate(buckets):
         new = (table[left] <= earlier) | (bucket[left] != bucket[right])
         left, right = left[new], right[new]

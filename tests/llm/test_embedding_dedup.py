@@ -3,9 +3,9 @@ import math
 import numpy as np
 import pyarrow as pa
 
-from shelflens.llm.embedding_dedup import choose_hashing, embedding_groups
+from shelflens.llm.embedding_dedup import SHUFFLE_CLEANUP, choose_hashing, embedding_groups
 from tests.llm.samples import components, frame
-from tests.support import values_of
+from tests.support import assert_same_rows, values_of
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 RESULT = ("vec_id", "n_links", "component_id", "kept")
@@ -45,6 +45,15 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert links.max() == 1 and not links[1500:].any()
 
 
+def test_the_number_of_passes_changes_neither_the_links_nor_the_session(spark):
+    rng = np.random.default_rng(3)
+    base = unit(rng.standard_normal((150, 16)))
+    vectors = table(spark, enumerate(np.vstack([base, turned(base, 0.91, rng), turned(base, 0.99, rng)])))
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    assert_same_rows(*(embedding_groups(vectors, recall=0.75, tables_per_pass=count) for count in (2, 100)))
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, math.inf]]
     usable = [(20, [1, 0]), (20, [1, 0]), (None, [1e300, 1e290]), (21, [1e-300, 0]), (22, [1, 0, 0]), (22, [0, -1])]
