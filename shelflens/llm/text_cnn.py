@@ -93,14 +93,15 @@ class TextCnn(NamedTuple):
     bias: np.ndarray
 
     def probabilities(self, texts: HashedTexts) -> np.ndarray:
-        """How likely each text is positive. Every window counts, and memory is bounded however long a text is."""
+        """How likely each text is positive. Every window counts, but only a bounded number is held at a time."""
         pooled = np.full((len(texts.bounds) - 1, len(self.weights), MAXIMA), -np.inf, np.float32)
+        vectors = self._vectors(texts.table, self.evidence[texts.table])
         for start in range(0, len(texts.words) - REACH + 1, WINDOWS_PER_STEP):
-            buckets = texts.buckets(start, start + WINDOWS_PER_STEP + REACH - 1)
-            responses = self._convolve(self._vectors(buckets, self.evidence[buckets]), texts.bounds - start)
+            words = texts.words[start : start + WINDOWS_PER_STEP + REACH - 1]
+            responses = self._convolve(vectors.take(words, axis=0), texts.bounds - start)
             first, last = np.searchsorted(texts.bounds, [start + 1, start + responses.shape[1]])
-            for text, part in enumerate(np.split(responses, texts.bounds[first:last] - start, axis=1), first - 1):
-                pooled[text] = np.partition(np.hstack([pooled[text], part]), -MAXIMA)[:, -MAXIMA:]
+            _, strongest = _take_maxima(responses, np.maximum(texts.bounds[first - 1 : last + 1] - start, 0))
+            pooled[first - 1 : last] = np.sort(np.dstack([pooled[first - 1 : last], strongest]))[..., -MAXIMA:]
         return self._output(pooled)[1]
 
     def gradients(self, texts: HashedTexts, evidence: np.ndarray, labels: np.ndarray) -> tuple[list, tuple]:
