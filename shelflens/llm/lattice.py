@@ -73,17 +73,21 @@ class PieceTrie:
             piece_at[state] = number
         self._branches = pd.Index(list(children))
         self._piece_at = np.array([piece_at.get(state, NO_PIECE) for state in range(len(children) + 1)], np.int32)
-        self._depth = max(map(len, pieces))
 
     def lattice(self, words: pa.Array) -> Lattice:
-        """Walk the trie from all bytes of all words at once."""
+        """Walk the trie from all bytes of all words at once.
+
+        The lattice is only as deep as the longest walk, which keeps it small for the long words of unspaced scripts.
+        """
         data, bounds = flat_bytes(words)
         symbols = np.insert(data.astype(np.int16), bounds[1:], END_OF_WORD)
-        leaving, arriving = np.full((2, self._depth, len(symbols)), NO_PIECE, np.int32)
-        nodes, states = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth in range(self._depth):
-            states = self._branches.get_indexer(states * ALPHABET + symbols[nodes + depth]) + 1
+        nodes, states, layers = np.arange(len(symbols)), np.zeros(len(symbols), np.int64), []
+        while len(nodes):
+            states = self._branches.get_indexer(states * ALPHABET + symbols[nodes + len(layers)]) + 1
             alive = np.flatnonzero(states)
             nodes, states = nodes[alive], states[alive]
-            leaving[depth, nodes] = arriving[depth, nodes + depth + 1] = self._piece_at[states]
+            layers.append((nodes, self._piece_at[states]))
+        leaving, arriving = np.full((2, len(layers), len(symbols)), NO_PIECE, np.int32)
+        for depth, (nodes, pieces) in enumerate(layers):
+            leaving[depth, nodes] = arriving[depth, nodes + depth + 1] = pieces
         return Lattice(leaving, arriving, bounds[:-1] + np.arange(len(words)), np.diff(bounds))

@@ -46,6 +46,12 @@ def test_the_recursion_equals_listing_all_segmentations():
     assert lattice.expected_counts(np.log(chances), uses) == pytest.approx(expected)
 
 
+def test_a_long_piece_that_never_matches_costs_the_lattice_no_room():
+    lattice = PieceTrie([b"a", b"b", b"ab", b"b" * 100]).lattice(pa.array([b"ab" * 500, b""]))
+    assert len(lattice.leaving) == len(lattice.arriving) <= 3
+    assert lattice.log_marginals(np.log([0.5, 0.2, 0.2, 0.1])) == pytest.approx([500 * math.log(0.5 * 0.2 + 0.2), 0])
+
+
 @pytest.mark.parametrize("common_words", [200, 10**6])
 def test_odd_rows_match_scoring_by_hand(spark, vocabulary, common_words):
     rows = [*odd_documents(), *(document(n, prose(n, n)) for n in range(60))]
