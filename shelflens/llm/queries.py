@@ -12,6 +12,7 @@ from shelflens.llm.embedding_dedup import embedding_groups
 from shelflens.llm.exact_dedup import mark_exact_duplicates
 from shelflens.llm.lm_scoring import read_vocabulary, score_documents
 from shelflens.llm.mixing import plan_mix
+from shelflens.llm.quality import judge_quality
 from shelflens.llm.simhash import simhash_groups
 from shelflens.llm.substring_dedup import remove_repeated_passages
 from shelflens.llm.token_shards import read_token_shards, write_token_shards
@@ -120,5 +121,10 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_duplicates(read_corpus_table(spark, data_dir))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that pass the base rules and are usual for their language and source."""
+    return judge_quality(spread(read_corpus_table(spark, data_dir)))
+
+
 def _label_is_held_out() -> Column:
     return fold(5).eqNullSafe(0)
