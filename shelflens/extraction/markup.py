@@ -12,7 +12,7 @@ from html.entities import html5
 
 # Element classes from the HTML standard's tree construction rules.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("script style template".split())
+HIDDEN = {"script", "style"}
 TEXT_ONLY = set("iframe noembed noframes textarea title xmp".split())
 FRAME = set("html head body".split())
 HEAD = set("html head base link meta title".split())
@@ -56,7 +56,12 @@ IDENTICAL_REOPENED, BLOCKS_CROSSED, FORMATTING_CROSSED = 3, 8, 3
 
 TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({TAG_REST})>(.*)", re.ASCII | re.DOTALL)
-RAW_TEXT = "|".join(rf"{tag}(?=[\s/>]){TAG_REST}>.*?(?=</{tag}[\s/>]|\Z)" for tag in sorted(HIDDEN | TEXT_ONLY))
+# Within a comment, a script may write another script, whose end tag then isn't its own.
+SCRIPT_END = r"</script[\s/>]"
+WRITTEN_SCRIPT = rf"<script[\s/>](?:[^<-]++|(?!-->|{SCRIPT_END}).)*+(?:{SCRIPT_END})?"
+SCRIPT_TEXT = rf"(?:[^<]++|<!(?=--)(?:[^<-]++|{WRITTEN_SCRIPT}|(?!-->|{SCRIPT_END}).)*+|(?!{SCRIPT_END})<)*+"
+RAW_TEXTS = {tag: rf".*?(?=</{tag}[\s/>]|\Z)" for tag in sorted(HIDDEN | TEXT_ONLY)} | {"script": SCRIPT_TEXT}
+RAW_TEXT = "|".join(rf"{tag}(?=[\s/>]){TAG_REST}>{text}" for tag, text in RAW_TEXTS.items())
 # Everything that isn't plain text: a raw-text element up to its end tag, a tag, a comment or a declaration.
 MARKUP = re.compile(
     rf"(<(?:{RAW_TEXT}|/?[a-z]{TAG_REST}>?|!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?!\Z))[^>]*>?))",
@@ -129,15 +134,7 @@ class Page:
         self._unclosed: list[Tag] = []
         self._suspended: list[list[Tag]] = []
         self._push(TAGS["<head>"])
-        parts = ["", *MARKUP.split(html)]
-        for markup, text in zip(parts[::2], parts[1::2]):
-            tag = TAGS[markup]
-            if tag.is_end:
-                self._end(tag.name)
-            elif tag.name:
-                self._start(tag)
-            if text:
-                self._text(text)
+        self._read(html)
         self._enter_body()
         self._number(root)
 
@@ -147,6 +144,25 @@ class Page:
         unusual = not text.isprintable() and any(map(text.__contains__, SEPARATORS))
         return " ".join(WORD.findall(text) if unusual else text.split())
 
+    def _read(self, html: str) -> None:
+        """Build the tree. Within a template, tags are only counted, to find where it ends."""
+        at, in_templates = 0, defaultdict(int)
+        while found := MARKUP.search(html, at):
+            text, tag, at = html[at : found.start()], TAGS[found[0]], found.end()
+            is_open = in_templates if in_templates["template"] else self._open_count
+            if text and is_open is not in_templates:
+                self._text(text)
+            if closes_itself := tag.self_closing and (is_open["svg"] or is_open["math"]):
+                at, tag = at - len(tag.text), TAGS[found[0].removesuffix(tag.text)]
+            if is_open is in_templates or tag.name == "template":
+                in_templates[tag.name] = max(in_templates[tag.name] + (-1 if tag.is_end else not closes_itself), 0)
+            elif tag.is_end:
+                self._end(tag.name)
+            elif tag.name:
+                self._start(tag)
+        if html[at:] and not in_templates["template"]:
+            self._text(html[at:])
+
     def _number(self, root: Element) -> None:
         """Flatten the finished tree into ``elements``, ``pieces`` and ``named``."""
         elements, pieces, named = self.elements, self.pieces, self.named

@@ -57,6 +57,12 @@ def texts(html, selector):
         ("<DIV CLASS=x title='a > b' class=y>a</DIV>", "div.x[title='a > b']", ["a"]),
         ("<i class='card-x xcard Card'>a</i><i class='a\ncard'>b</i>", ".card", ["b"]),
         ("<p>a<script>'<p>x</p>'</script><style>p{}</style><!-- <p>y --><template><p>z</template>b", "p", ["ab"]),
+        ("<svg><title/><style/><script a='b'/><template/></svg><article><p>one</p></article>", "article p", ["one"]),
+        ("<svg></svg><p>a<style/><p>still a style sheet", "p", ["a"]),
+        ('<p>a<script><!-- document.write("<script>x</script><p>ad</p>") --></script>b', "p", ["ab"]),
+        ("<p>a<script><!--</script>b<script><!--><script></script>c<script><!--<script>--></script>d", "p", ["abcd"]),
+        ("<template><template></template><p>hidden</p></template></template><p>shown", "p", ["shown"]),
+        ("<p>a<template><svg><title/></svg><!--</template>--></p>x</template>b<template>c", "p", ["ab"]),
         ("<title>a <p></title><p>b", "body, p", ["b", "b"]),
         ("<body>a</body></html>b", "body", ["ab"]),
         ("<p> a&nbsp;\n&amp;\u3000&#x27;b&#39; < c &lt;d&gt; &amp", "p", ["a & 'b' < c <d> &"]),
@@ -86,6 +92,13 @@ def test_any_markup_gives_a_whole_tree(html):
     find_cards(LINKED_ID, html)
 
 
+def test_a_bestseller_page_keeps_the_cards_after_an_icon(spark):
+    card = "<p class=zg-item><svg><title/></svg><b class=p13n-sc-truncate>{}</b>"
+    page = {"page_type": "bestsellers", "html": card.format("Atlas") + card.format("Globe")}
+    cards = pages.extract_bestsellers(table(spark, "stored_pages", [page]))
+    assert values_of(cards, "product_name") == ["Atlas", "Globe"]
+
+
 def test_very_deep_pages_need_no_recursion():
     assert texts("<div>" * 20_000 + "<b>x", "div b") == ["x"]
 
