@@ -14,6 +14,8 @@ from pyspark.sql.types import (
 )
 
 SOURCES = ("bestsellers", "trends", "new_releases")
+# What a collector calls the records of each flat table.
+DATASETS_OF_TABLE = {"raw_listings": SOURCES, "product_details": ("product_details",), "reviews": ("reviews",)}
 
 # A list is what one run scraped for one source and category; FEED_ORDER is the order of its records.
 LIST_KEYS = ("run_id", "data_source", "category")

@@ -1,16 +1,19 @@
 """Looking at paths through the session's own file systems, so that every scheme Spark reads works here too."""
 
+import re
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from shelflens.session import LISTING_TASKS
+from shelflens.session import LISTING_TASKS, overridden
 
 SUCCESS_MARKER = "_SUCCESS"
-_LISTING_LOCK = Lock()
+GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
+NAMES_PER_TASK = 5000
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -41,6 +44,50 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`full_uri` without escapes, as Spark takes paths."""
+    return unquote(full_uri(spark, path))
+
+
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers find exactly the file with this escaped URI."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """A scan of all files at or under ``path`` that aren't hidden. Tasks list the subfolders side by side."""
+    with batched_listing(spark):
+        return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def file_uris(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_uri`` of each of the `list_files`, with `NAMES_PER_TASK` to a partition.
+
+    The scan's rows would leave out files of zero bytes, so the names are taken from its listing, within the JVM.
+    """
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(list_files(spark, path)._jdf.inputFiles())
+    names = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
+    dealt = spark._jsc.parallelize(names, len(names) // NAMES_PER_TASK + 1).rdd()
+    strings = spark._jsparkSession.createDataset(dealt, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("file_uri")
+
+
+@contextmanager
+def new_folder(spark: SparkSession, prefix: str, keep: bool = False) -> Iterator[str]:
+    """Make a folder whose path is ``prefix`` and a random id, and remove it again when the block ends.
+
+    With ``keep``, it is removed only if the block fails.
+    """
+    folder = f"{prefix}{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    with ExitStack() as undoing:
+        undoing.callback(file_system.delete, location, True)
+        yield folder
+        if keep:
+            undoing.pop_all()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` unless it exists."""
     file_system, location = _resolve(spark, folder)
@@ -75,13 +122,7 @@ def replacing(df: DataFrame) -> DataFrameWriter:
     )
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many small folders in a few tasks per core. By default Spark starts a task for each folder."""
-    with _LISTING_LOCK:
-        before = spark.conf.get(LISTING_TASKS)
-        spark.conf.set(LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(LISTING_TASKS, before)
+    tasks = min(int(spark.conf.get(LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
+    return overridden(spark, {LISTING_TASKS: tasks})

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.session import is_local
+from shelflens.sources.storage import new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,12 +35,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelflens/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts until the block ends, for jobs that run again and again."""
+    return new_folder(spark, f"{shared_folder(spark)}/shelflens/{label}-")
+
+
+def store(df: DataFrame, path: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back."""
+    df.write.options(**(options or {})).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The rows are then computed once and survive lost executors. Spark also learns their true size, so a join
     broadcasts them only if they are under its threshold, and otherwise shuffles them and splits skewed keys.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store(df, scratch_path(df.sparkSession, label))
