@@ -4,14 +4,17 @@ A table is named by its path without an extension: ``<table>.parquet`` is the pr
 combined export and ``<table>_by_source.csv`` the export with a folder per source.
 """
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
+from shelflens.operators.cleaning import union_sources
 from shelflens.schemas import TABLES, schema_of
 from shelflens.session import run_together
 from shelflens.sources import storage
+from shelflens.sources.mixed_files import csv_groups, parquet_groups
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside names as they are.
 CSV_FORMAT = {
@@ -68,7 +71,7 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
     NaN and absent columns become null, counts may be floats, and times and flags may be text.
     """
-    found = {field.name: field.dataType for field in table.schema}
+    found = {field.name.lower(): field.dataType for field in table.schema}
     absent = {name: F.lit(None).cast("string") for name in schema.names if name not in found}
     return table.withColumns(absent).select(
         *(
@@ -78,28 +81,29 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export with declared types. Inferring them would strip the leading zeros off all-digit ids."""
-    options = {**CSV_FORMAT, "multiLine": "true", "nullValue": UNUSED_NULL_MARKER, "recursiveFileLookup": "true"}
-    texts = spark.read.options(**options).csv(path)
-    return conform(texts, schema_of(*texts.columns))
+def _csv_texts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """All values are read as text. Inferring types would strip the leading zeros off all-digit ids."""
+    options = {**CSV_FORMAT, "multiLine": "true", "nullValue": UNUSED_NULL_MARKER, "mode": "FAILFAST"}
+    return csv_groups(spark, path, options, TABLES["listing_archive"].names)
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    # A partitioned table without rows has no file to take the types from.
-    return spark.read.schema(schema).parquet(path)
+def _united(spark: SparkSession, groups: Sequence[DataFrame], schema: StructType) -> DataFrame:
+    return union_sources(*(conform(group, schema) for group in groups or [spark.range(0).limit(0)]))
+
+
+def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns that the CSV files at ``path`` have, with their declared types."""
+    groups = _csv_texts(spark, path)
+    return _united(spark, groups, schema_of(*dict.fromkeys(name.lower() for group in groups for name in group.columns)))
 
 
 def read_listings(spark: SparkSession, table: str) -> DataFrame:
-    """The columns that the analyses use, from the table's Parquet copy or else its CSV export; see `conform`."""
-    schema = TABLES["listing_archive"]
-    if storage.is_readable(spark, f"{table}.parquet"):
-        return conform(_read_parquet(spark, f"{table}.parquet", schema), schema)
-    if storage.is_readable(spark, f"{table}.csv"):
-        return conform(read_listings_csv(spark, f"{table}.csv"), schema)
+    """The columns that the analyses use, from the table's Parquet copy or else its CSV export.
+
+    Its files may differ in their columns, column order, types and line ends; each is matched by name as `conform`
+    says. One that isn't of the format at all raises `mixed_files.UnreadableFileError`, which names it.
+    """
+    for path, read_groups in ((f"{table}.parquet", parquet_groups), (f"{table}.csv", _csv_texts)):
+        if storage.is_readable(spark, path):
+            return _united(spark, read_groups(spark, path), TABLES["listing_archive"])
     raise FileNotFoundError(f"No clean listings at {table}.parquet or {table}.csv. Run the cleaning job first.")
