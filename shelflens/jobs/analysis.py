@@ -16,7 +16,6 @@ from shelflens.jobs.model import model, model_headlines
 from shelflens.jobs.publish import documents_folder
 from shelflens.jobs.report import HEADLINES, overall_statistic, report
 from shelflens.operators.cleaning import union_sources
-from shelflens.sources.feeds import FEED_PATTERN
 from shelflens.sources.landing import Landing
 from shelflens.sources.listings import listings_table
 
@@ -88,10 +87,10 @@ def collect_and_analyze(pages: DataFrame, output: str, charts: bool = True) -> D
     collected = f"{output}/collect"
     with _stage("collect", essential=True):
         manifest = collect_run_snapshot(pages, collected)
-    landing = Landing(pages.sparkSession, documents_folder(collected))
+    files = Landing(pages.sparkSession, documents_folder(collected)).files()
     records = (total(F.when(F.col("dataset") == name, F.col("record_count"))).alias(name) for name in DATASETS)
     return union_sources(
-        _as_metrics("collect", landing.names().agg(F.count("*").alias("dataset_files"))),
+        _as_metrics("collect", files.agg(F.count("*").alias("dataset_files"))),
         _as_metrics("collect", manifest.agg(*records)),
-        run_full_analysis(landing.files(FEED_PATTERN), output, charts),
+        run_full_analysis(files, output, charts),
     )

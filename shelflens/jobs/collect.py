@@ -94,9 +94,10 @@ def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
         )
     )
     documents = entries.where(F.col("dataset").isin(*DATASETS))
-    run_together(
+    datasets = each_dataset(runs.select("run_id"), DATASETS)
+    _, counts = run_together(
         spark,
-        lambda: write_documents(documents, publish.documents_folder(output), each_dataset(runs, DATASETS)),
+        lambda: write_documents(documents, publish.documents_folder(output), datasets),
         lambda: write_bundles(entries, publish.bundles_folder(output)),
     )
-    return publish.update_manifest(runs.select("run_id"), DATASETS, output)
+    return publish.update_manifest(datasets, counts, output)

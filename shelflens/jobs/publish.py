@@ -4,8 +4,6 @@ Nested documents go to ``<output>/documents`` and bundles to ``<output>/bundles`
 The table in ``<output>/manifest`` says what each bundle holds.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -17,14 +15,8 @@ from shelflens.operators.dedup import each_record_once
 from shelflens.operators.reviews import SENTIMENT_FIGURES, product_sentiment
 from shelflens.schemas import DETAIL_FIELDS, FEED_ORDER, REVIEW_FIELDS, SEARCH_FIELDS, SOURCES, schema_of
 from shelflens.session import run_together
-from shelflens.sources.documents import (
-    as_entries,
-    bundle_manifest,
-    each_dataset,
-    read_documents,
-    write_bundles,
-    write_documents,
-)
+from shelflens.sources.documents import as_entries, each_dataset, read_documents, write_bundles, write_documents
+from shelflens.sources.publications import DATASET_KEYS
 from shelflens.sources.versioned import KeyedTable
 from shelflens.workspace import materialize
 
@@ -141,17 +133,17 @@ def snapshot_bundle(
         raw.select(*seen, bestseller_order.alias("bestseller_order")),
         *(records.select(*seen) for records in (details, reviews, search_results)),
     )
-    runs, _ = run_together(
+    runs, counts = run_together(
         spark,
         lambda: materialize(describe_runs(sightings), "runs"),
         lambda: write_bundles(materialize(everything, "entries"), bundles_folder(output)),
     )
-    return update_manifest(runs, BUNDLED_DATASETS, output)
+    return update_manifest(each_dataset(runs, BUNDLED_DATASETS), counts, output)
 
 
-def update_manifest(runs: DataFrame, datasets: Sequence[str], output: str) -> DataFrame:
-    """Record what the bundles of these ``runs`` hold, and return the manifest of all runs bundled so far."""
-    written = bundle_manifest(runs.sparkSession, bundles_folder(output), runs, datasets)
-    manifest = KeyedTable(runs.sparkSession, f"{output}/manifest", written.schema, ["run_id", "dataset"])
+def update_manifest(bundled: DataFrame, counts: DataFrame, output: str) -> DataFrame:
+    """Record the ``counts`` of each run and dataset just ``bundled``, and return the manifest of all runs so far."""
+    written = counts.join(bundled, list(DATASET_KEYS), "right").fillna(0, ["key_count", "record_count"])
+    manifest = KeyedTable(counts.sparkSession, f"{output}/manifest", written.schema, DATASET_KEYS)
     manifest.upsert(written)
     return manifest.read()

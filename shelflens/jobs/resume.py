@@ -54,13 +54,11 @@ class IncrementalCleaning:
         return self._listings.scan(self._ledger.batches()).drop("batch")
 
     def run(self, folder: str) -> None:
-        """Clean the files in the landing folder that the ledger doesn't list."""
-        landing = Landing(self.spark, folder)
-        new = materialize(landing.names().join(self.ledger(), "file_id", "left_anti"), "new-files")
-        oldest = new.agg(F.min("changed_ms")).first()[0]
-        if oldest is None:
+        """Clean the files in the landing folder that the ledger doesn't list. No other file is opened."""
+        new = materialize(Landing(self.spark, folder).files().join(self.ledger(), "file_id", "left_anti"), "new-files")
+        if new.isEmpty():
             return
         batch = self._ledger.next_batch()
-        with parsed_feeds(landing.files(since_ms=oldest), f"{self.output}/problems/batch={batch}", new) as feeds:
+        with parsed_feeds(new, f"{self.output}/problems/batch={batch}") as feeds:
             self._listings.write(feed_listings(feeds), batch)
             self._ledger.write(_outcomes(new, feeds, self._listings.scan([batch])), batch)

@@ -1,24 +1,42 @@
 """Auditing landed JSON files of any shape, to notice when a collector breaks or changes what it delivers."""
 
+import sys
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelflens.functions.json_text import OBJECT, json_kind
 from shelflens.functions.text import shorten
-from shelflens.sources.json_files import json_outlines
+from shelflens.session import ship_with_tasks
+from shelflens.sources.json_blocks import Entry, walk
+from shelflens.sources.json_files import as_text, scan_json
+
+# A value's kind by its first character; any other begins a number.
+KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+OUTLINE = "shape string, is_empty boolean, first_place long, keys array<string>, list_length long"
+FIELDS = "field_pos long, field_name string, value_kind string, value string, sample_json string"
 
 
 def profile_json_feeds(files: DataFrame) -> DataFrame:
     """Each file's ``status`` (ok, empty or invalid) and, if ok, its shape, keys and the length of its first list."""
-    identity, shape = ("file_id", "run_id", "file_name"), F.when(~F.col("is_empty"), F.col("kind"))
-    top_keys = F.when(shape == "object", F.col("top_keys"))
-    return json_outlines(files, identity).select(
+    identity, shape = ("file_id", "run_id", "file_name"), F.when(~F.col("is_empty"), F.col("shape"))
+    top_keys = F.when(shape == "object", F.col("keys"))
+    outlines = (
+        scan_json(files, identity, 2, _outline, StructType.fromDDL(OUTLINE))
+        .groupBy(*identity, "shape", "is_empty")
+        .agg(
+            F.flatten(F.sort_array(F.collect_list(F.struct("first_place", "keys")))["keys"]).alias("keys"),
+            F.max("list_length").alias("list_length"),
+        )
+    )
+    return outlines.select(
         *identity,
-        F.when(F.isnull("kind"), "invalid").when(F.col("is_empty"), "empty").otherwise("ok").alias("status"),
+        F.when(F.isnull("shape"), "invalid").when(F.col("is_empty"), "empty").otherwise("ok").alias("status"),
         shape.alias("shape"),
         F.array_size(top_keys).cast("long").alias("key_count"),
         top_keys.alias("top_keys"),
-        F.when(shape == "object", F.nullifzero("list_length")).alias("first_list_length"),
+        F.when(shape == "object", F.col("list_length")).alias("first_list_length"),
         F.when(shape == "array", F.col("list_length")).alias("item_count"),
     )
 
@@ -28,22 +46,34 @@ def sample_json_fields(files: DataFrame, width: int = 100) -> DataFrame:
 
     The first record is the first element of a top-level array, or of the array under the first key.
     """
-    # A variant knows its JSON type, while plain text keeps a value as it was written: the record is read as both.
-    plain = F.from_json("first_item", "map<string, string>")
-    is_text = F.col("value_kind") == "string"
-    return (
-        json_outlines(files, ["file_id", "file_name"])
-        .where(F.col("first_item").startswith("{"))
-        .withColumn("typed", F.from_json("first_item", OBJECT))
-        .select("file_id", "file_name", "typed", F.posexplode(plain).alias("field_pos", "field_name", "value"))
-        .withColumn("value_kind", json_kind(F.to_json(F.col("typed")[F.col("field_name")])))
-        .select(
-            "file_id",
-            "file_name",
-            F.col("field_pos").cast("long"),
-            "field_name",
-            "value_kind",
-            F.when(is_text, shorten("value", width)).alias("sample_value"),
-            F.when(~is_text, F.coalesce("value", F.lit("null"))).alias("sample_json"),
-        )
-    )
+    identity = ("file_id", "file_name")
+    fields = scan_json(files, identity, 2, _first_fields, StructType.fromDDL(FIELDS)).where(F.isnotnull("field_pos"))
+    shown = shorten("value", width).alias("sample_value")
+    return fields.select(*identity, "field_pos", "field_name", "value_kind", shown, "sample_json")
+
+
+def _outline(entries: list[Entry]) -> Iterator[tuple]:
+    """What a block shows of its file: the top-level keys that begin in it, and how far the first list has come."""
+    first = entries[0]
+    shape, list_level = {"{": ("object", 1), "[": ("array", 0)}.get(first.shape[0], ("scalar", 0))
+    new = [entry for entry in entries if shape == "object" and entry.places and not any(entry.places[1:])]
+    lengths = [
+        entry.places[list_level] + 1
+        for entry in entries
+        if entry.shape[list_level:-1].startswith("[") and not any(entry.places[:list_level])
+    ]
+    keys, is_empty = [as_text(entry.keys[0]) for entry in new], not first.places and not first.value
+    yield shape, is_empty, new[0].places[0] if new else None, keys, max(lengths, default=None)
+
+
+def _first_fields(entries: list[Entry]) -> Iterator[tuple]:
+    if entries[0].shape == "{[{" and not any(entries[0].places):
+        fields = (field for field in walk(entries[0].text, 1) if field.places)
+    else:
+        fields = (field for field in entries if field.shape[:-1] == "[{" and field.places[0] == 0)
+    for shape, places, keys, value, text in fields:
+        kind = KINDS.get(shape[-1], "number")
+        yield places[-1], as_text(keys[-1]), kind, as_text(value), None if kind == "string" else text
+
+
+ship_with_tasks(sys.modules[__name__])

@@ -1,13 +1,14 @@
 """A run's datasets as JSON: one nested document per run and dataset, and one bundle of JSON Lines per run.
 
-Both writers take *entries*, a uniform table of serialised records that `as_entries` makes, and both replace the
-files of the runs they are given while leaving other runs alone.
+Both writers take *entries*, a uniform table of serialised records that `as_entries` makes. Both replace the runs they
+are given all or nothing, as `shelflens.sources.publications` describes, and leave other runs alone.
 """
 
 import json
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,14 +22,16 @@ from pyspark.sql.types import StructType
 from shelflens.functions.text import ColumnOrName, column
 from shelflens.session import ship_with_tasks, shuffle_tasks
 from shelflens.sources import storage
+from shelflens.sources.feed_lines import STRICT_READING
 from shelflens.sources.files import Folder, folder_at
-from shelflens.sources.json_files import json_items
+from shelflens.sources.json_files import json_records
 from shelflens.sources.landing import Landing
+from shelflens.sources.mixed_files import UnreadableFileError
+from shelflens.sources.publications import DATASET_KEYS, Publications
 from shelflens.sources.results import JSON_FORMAT
 from shelflens.workspace import materialize, scratch_path
 
-DOCUMENT_KEYS = ("run_id", "dataset")
-BUNDLE_KEYS = (*DOCUMENT_KEYS, "category", "product_id")
+BUNDLE_KEYS = (*DATASET_KEYS, "category", "product_id")
 FRAGMENTS = (
     "run_id long, dataset string, task int, file string, start long, stop long, brackets string, first_key string, "
     "last_key string"
@@ -63,15 +66,14 @@ def as_entries(
 
 
 def write_documents(entries: DataFrame, folder: str, expected: DataFrame) -> None:
-    """Write one UTF-8 document, ``<folder>/<run id>/<dataset>.json``, for each run and dataset, whatever its size.
+    """Publish one UTF-8 document, ``<run id>/<dataset>.json``, for each run and dataset, whatever its size.
 
     Those in ``expected`` get one even without entries, ``{}``, so a rerun leaves nothing stale. Keys come in the order
     of their first records. The stored ``entries`` are range-sorted, and each task turns its share into finished text.
     A document is then a streamed copy of those fragments, so no task holds a run in memory.
     """
     spark = entries.sparkSession
-    storage.make_folder(spark, folder)
-    documents, scratch = folder_at(spark, folder), folder_at(spark, scratch_path(spark, "fragments"))
+    scratch = folder_at(spark, scratch_path(spark, "fragments"))
     schema = to_arrow_schema(StructType.fromDDL(FRAGMENTS))
 
     def write_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,56 +81,65 @@ def write_documents(entries: DataFrame, folder: str, expected: DataFrame) -> Non
         scratch.write(place["file"], _fragment_texts(batches, fragments))
         yield pa.RecordBatch.from_pylist([fragment | place for fragment in fragments], schema)
 
-    def join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_fragments(documents: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (run_id, dataset), own in groupby(rows, itemgetter(*DOCUMENT_KEYS)):
+        for (run_id, dataset), own in groupby(rows, itemgetter(*DATASET_KEYS)):
             documents.write(f"{run_id}/{dataset}.json", _document_text(scratch, filter(itemgetter("file"), own)))
         return iter(())
 
-    (
+    fragments = (
         _in_document_order(entries)
         .mapInArrow(write_fragments, FRAGMENTS)
-        .unionByName(expected.select(*DOCUMENT_KEYS), allowMissingColumns=True)
-        .repartition(shuffle_tasks(spark), *DOCUMENT_KEYS)
-        .sortWithinPartitions(*DOCUMENT_KEYS, "task")
-        .mapInArrow(join_fragments, FRAGMENTS)
-        .write.save(format="noop", mode="append")
+        .unionByName(expected.select(*DATASET_KEYS).distinct(), allowMissingColumns=True)
     )
+    fragments = materialize(fragments, "fragment-index")
+    in_order = fragments.repartition(shuffle_tasks(spark), *DATASET_KEYS).sortWithinPartitions(*DATASET_KEYS, "task")
+    with Publications(spark, folder).publishing(fragments) as prepared:
+        copying = in_order.mapInArrow(partial(join_fragments, folder_at(spark, prepared)), FRAGMENTS)
+        copying.write.save(format="noop", mode="append")
 
 
 def read_documents(spark: SparkSession, folder: str, dataset: str, record: StructType) -> DataFrame:
-    """A dataset's records: ``run_id``, ``feed_key``, their ``array_index`` or ``product_key`` under it, and fields."""
-    items = json_items(Landing(spark, folder).files(f"{dataset}.json"), ["run_id"], trusted=True)
-    fields = F.inline(F.array(F.from_json("item", record, {**JSON_FORMAT, "mode": "FAILFAST"})))
-    names = {"key": "feed_key", "item_pos": "array_index", "item_key": "product_key"}
-    return items.where(F.isnotnull("item")).select("run_id", *names, fields).withColumnsRenamed(names)
+    """A dataset's records: ``run_id``, ``feed_key``, their ``array_index`` or ``product_key`` under it, and fields.
 
-
-def write_bundles(entries: DataFrame, folder: str) -> None:
-    """Write a run's stored entries to ``<folder>/run_id=<id>/``: a line per record, with its dataset and key."""
-    order = (*BUNDLE_KEYS, "position")
-    # The number of tasks is explicit because Spark would merge them by their bytes, however many files each opens.
-    ordered = entries.repartitionByRange(shuffle_tasks(entries.sparkSession), *order).sortWithinPartitions(*order)
-    lines = ordered.select(*BUNDLE_KEYS, F.parse_json("record").alias("record"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(folder)
+    A damaged document fails the job.
+    """
+    files = Landing(spark, folder).files().where(F.col("file_name") == f"{dataset}.json")
+    entries = json_records(files, ["run_id"], 2, record)
+    if damaged := entries.where(F.isnull("shape")).select("run_id").first():
+        raise UnreadableFileError(f"{dataset}.json of run {damaged.run_id} in {folder} isn't valid JSON.")
+    return entries.where(F.size("places") == 2).selectExpr(
+        "run_id", "keys[0] AS feed_key", "places[1] AS array_index", "keys[1] AS product_key", "record.*"
+    )
 
 
-def bundle_manifest(spark: SparkSession, folder: str, runs: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    """For each of the ``runs`` just written and each dataset, how many keys and records its bundle holds.
+def write_bundles(entries: DataFrame, folder: str) -> DataFrame:
+    """Publish each run's stored entries in a folder ``run_id=<id>``: a line per record, with its dataset and key.
 
-    A line that lists ``competitors`` counts as that many records. Bundles of other runs aren't opened.
+    Returns the ``key_count`` and ``record_count`` of each run's datasets. They are read from the new files before
+    those are committed, which shows that they are sound. A line that lists ``competitors`` counts as that many records.
     """
-    paths = [f"{folder}/run_id={run_id}" for run_id in runs.select("run_id").toArrow()["run_id"].to_pylist()]
-    with storage.batched_listing(spark):
-        lines = spark.read.schema(COUNTED_IN_BUNDLES).option("basePath", folder).json(paths)
-    counts = (
-        lines.groupBy(*BUNDLE_KEYS)
-        .agg(F.sum(F.coalesce(F.array_size("record.competitors"), F.lit(1))).alias("records"))
-        .groupBy(*DOCUMENT_KEYS)
-        .agg(F.count("*").alias("key_count"), F.sum("records").alias("record_count"))
-    )
-    expected = each_dataset(runs, datasets)
-    return counts.join(expected, list(DOCUMENT_KEYS), "right").fillna(0, ["key_count", "record_count"])
+    spark, order = entries.sparkSession, (*BUNDLE_KEYS, "position")
+    # The number of tasks is explicit because Spark would merge them by their bytes, however many files each opens.
+    ordered = entries.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
+    keys = F.to_json(F.struct(*BUNDLE_KEYS[1:]))
+    line = F.concat(F.left(keys, F.length(keys) - 1), F.lit(',"record":'), "record", F.lit("}"))
+    with Publications(spark, folder).publishing(entries.withColumn("dataset", F.lit("bundle"))) as prepared:
+        ordered.select("run_id", line).write.mode("append").partitionBy("run_id").text(prepared)
+        with storage.batched_listing(spark):
+            lines = spark.read.schema(COUNTED_IN_BUNDLES).options(**STRICT_READING).json(prepared)
+        counts = (
+            lines.groupBy(*BUNDLE_KEYS)
+            .agg(F.sum(F.coalesce(F.array_size("record.competitors"), F.lit(1))).alias("records"))
+            .groupBy(*DATASET_KEYS)
+            .agg(F.count("*").alias("key_count"), F.sum("records").alias("record_count"))
+        )
+        return materialize(counts, "bundle-counts")
+
+
+def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``run_id`` and JSON ``line`` of every record in the current bundles."""
+    return Publications(spark, folder).lines("run_id")
 
 
 def each_dataset(runs: DataFrame, datasets: Sequence[str]) -> DataFrame:
@@ -137,10 +148,10 @@ def each_dataset(runs: DataFrame, datasets: Sequence[str]) -> DataFrame:
 
 
 def _in_document_order(entries: DataFrame) -> DataFrame:
-    listed, keys = F.size("position") > 0, [*DOCUMENT_KEYS, "key"]
+    listed, keys = F.size("position") > 0, [*DATASET_KEYS, "key"]
     keyed = entries.withColumn("key", F.concat_ws("_", "category", F.when(listed, F.col("product_id"))))
     key_order = materialize(keyed.groupBy(*keys).agg(F.min("position").alias("first_position")), "key-order")
-    order = (*DOCUMENT_KEYS, "first_position", "key", "position", "product_id")
+    order = (*DATASET_KEYS, "first_position", "key", "position", "product_id")
     member = F.concat(F.to_json(F.col("product_id").cast("variant")), F.lit(":"), "record")
     item, brackets = F.when(listed, F.col("record")).otherwise(member), F.when(listed, "[]").otherwise("{}")
     return (

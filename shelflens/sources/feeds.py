@@ -5,28 +5,23 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.json_text import OBJECT, variant_as
-from shelflens.schemas import SCRAPED_FIELDS, SOURCES
+from shelflens.schemas import SCRAPED_FIELDS, SOURCES, schema_of
 from shelflens.sources import storage
-from shelflens.sources.json_files import json_items
+from shelflens.sources.json_files import json_records
 from shelflens.sources.landing import Landing
-from shelflens.workspace import materialize, scratch_path
+from shelflens.workspace import scratch_folder, scratch_path
 
 log = logging.getLogger(__name__)
 
 FEED_NAMES = tuple(f"{source}.json" for source in SOURCES)
-FEED_PATTERN = "{" + ",".join(FEED_NAMES) + "}"
 FEED_COLUMNS = ("file_id", "run_id", "data_source", "landing_date")
 RECORD_COLUMNS = ("category", "category_pos", "list_pos", "n_keys", *SCRAPED_FIELDS)
-TEXT_FIELDS = tuple(name for name in SCRAPED_FIELDS if name != "is_prime")
 
 NOT_AN_OBJECT = "the file isn't a JSON object"
 NOT_A_LIST = "the category doesn't hold a list"
-UNREADABLE_RECORD = "a record repeats a key, or is too large or too deep to read"
 
 
 def is_feed() -> Column:
@@ -52,59 +47,46 @@ class ParsedFeeds:
 
     @property
     def problems(self) -> DataFrame:
-        """The files, categories and records that were skipped, and why."""
-        return self.rows.where(F.isnotnull("problem")).select(*FEED_COLUMNS, "category", "list_pos", "problem")
+        """The files and categories that were skipped, and why."""
+        return self.rows.where(F.isnotnull("problem")).select(*FEED_COLUMNS, "category", "problem")
 
     def report_problems(self, path: str) -> None:
         """Write all `problems` to ``path`` as JSON Lines, and log how many there are."""
         seen = Observation()
         storage.replacing(self.problems.observe(seen, F.count("*").alias("problems"))).json(path)
         if problems := seen.get.get("problems"):
-            log.warning("Skipped %d feed files, categories or records; they are listed in %s", problems, path)
+            log.warning("Skipped %d feed files or categories; they are listed in %s", problems, path)
 
 
-def _flatten(files: DataFrame) -> DataFrame:
+def _flatten(files: DataFrame, folder: str | None = None) -> DataFrame:
     feeds = files.where(is_feed()).withColumn("data_source", F.substring_index("file_name", ".", 1))
-    is_record, record = (F.col("value_kind") == "array") & F.col("item").startswith("{"), F.col("record")
-    problem = (
-        F.when(~F.col("kind").eqNullSafe("object"), NOT_AN_OBJECT)
-        .when(F.col("value_kind") != "array", NOT_A_LIST)
-        .when(is_record & record.isNull(), UNREADABLE_RECORD)
-    )
-    # Variants keep the JSON types apart: a number isn't taken for the text of a field.
-    texts = F.transform(F.lit([feed_key(name) for name in TEXT_FIELDS]), lambda key: variant_as(record[key], "string"))
-    return (
-        json_items(feeds, FEED_COLUMNS)
-        .where(F.isnull("item_key") | (F.col("item_pos") == 0))
-        .withColumn("record", F.when(is_record, F.try_parse_json("item").cast(OBJECT)))
-        .withColumn("texts", texts)
-        .select(
-            *FEED_COLUMNS,
-            problem.alias("problem"),
-            F.col("key").alias("category"),
-            F.col("key_pos").alias("category_pos"),
-            F.when(is_record, F.col("item_pos")).alias("list_pos"),
-            F.array_size(F.map_keys("record")).alias("n_keys"),
-            variant_as(record["is_prime"], "boolean").alias("is_prime"),
-            *(F.col("texts")[i].alias(name) for i, name in enumerate(TEXT_FIELDS)),
-        )
+    entries = json_records(feeds, FEED_COLUMNS, 2, schema_of(*map(feed_key, SCRAPED_FIELDS)), folder)
+    shape, category_pos, list_pos = F.coalesce("shape", F.lit("")), F.get("places", 0), F.get("places", 1)
+    in_object, in_list = shape.startswith("{"), shape.startswith("{[")
+    problem = F.when(~in_object, NOT_AN_OBJECT).when(~in_list & category_pos.isNotNull(), NOT_A_LIST)
+    is_first_of_its_problem = (F.zeroifnull(list_pos) == 0) & (in_object | (F.zeroifnull(category_pos) == 0))
+    return entries.where(in_list | is_first_of_its_problem).select(
+        *FEED_COLUMNS,
+        problem.alias("problem"),
+        F.get("keys", 0).alias("category"),
+        category_pos.alias("category_pos"),
+        list_pos.alias("list_pos"),
+        F.when(shape == "{[{", F.col("n_keys")).alias("n_keys"),
+        *(F.col("record")[feed_key(name)].alias(name) for name in SCRAPED_FIELDS),
     )
 
 
 @contextmanager
-def parsed_feeds(files: DataFrame, problems_path: str, among: DataFrame | None = None) -> Iterator[ParsedFeeds]:
-    """The listing feeds among ``files``, parsed once and kept on the executors' disks until the block ends.
+def parsed_feeds(files: DataFrame, problems_path: str) -> Iterator[ParsedFeeds]:
+    """The listing feeds among ``files``, parsed once and kept in the shared folder until the block ends.
 
-    What can't be read is skipped, harms nothing else, and is listed at ``problems_path``. A field is null unless its
-    JSON value is of the field's own type. ``among`` selects by ``file_id``, after parsing, so no file is shuffled.
+    A broken file, or a category that isn't a list, is skipped, harms nothing else, and is listed at ``problems_path``.
+    No record of a sound file is ever skipped. A field is null unless its JSON value is of the field's own type.
     """
-    rows = _flatten(files) if among is None else _flatten(files).join(among, "file_id", "left_semi")
-    feeds = ParsedFeeds(rows.persist(StorageLevel.DISK_ONLY))
-    try:
+    with scratch_folder(files.sparkSession, "feeds") as folder:
+        feeds = ParsedFeeds(_flatten(files, folder))
         feeds.report_problems(problems_path)
         yield feeds
-    finally:
-        feeds.rows.unpersist()
 
 
 def read_listing_feed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
@@ -112,7 +94,6 @@ def read_listing_feed(spark: SparkSession, path: str, source: str | None = None)
     if source not in (None, *SOURCES):
         raise ValueError(f"Unknown source {source!r}; expected one of {SOURCES}")
     files = Landing(spark, path).files()
-    files = files.withColumn("file_name", F.lit(f"{source}.json")) if source else files
-    feeds = ParsedFeeds(materialize(_flatten(files), "feed-records"))
+    feeds = ParsedFeeds(_flatten(files.withColumn("file_name", F.lit(f"{source}.json")) if source else files))
     feeds.report_problems(scratch_path(spark, "feed-problems"))
     return feeds.records

@@ -1,16 +1,15 @@
-"""Named files in shared storage, listed, read and written inside tasks, where Spark's own sources won't do."""
+"""Named files in shared storage, read and written inside tasks, where Spark's own sources won't do."""
 
-import re
 import string
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from posixpath import dirname
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from shelflens.session import ship_with_tasks
@@ -18,7 +17,6 @@ from shelflens.sources.storage import full_uri
 
 # Hadoop's names for the file systems that Arrow calls otherwise.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))|\._COPYING_$")
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -26,12 +24,6 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=string.punctuation)}")
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    file_system, path = _locate(uri)
-    return file_system.open_input_file(path)
-
-
 class Folder(NamedTuple):
     """A folder that every executor can reach, on any file system that Arrow supports."""
 
@@ -49,19 +41,13 @@ class Folder(NamedTuple):
 
     def open(self, name: str) -> pa.NativeFile:
         """Open the file ``name`` for reading at any offset."""
-        return open_file(self.uri_of(name))
+        file_system, path = _locate(self.uri_of(name))
+        return file_system.open_input_file(path)
 
     def uri_of(self, name: str) -> str:
         """The URI of a file or folder within this one."""
         return f"{self.uri}/{quote(name, safe='/=')}"
 
-    def entries(self, recursive: bool) -> Iterator[tuple[str, FileInfo]]:
-        """The URI and details of each file and folder in this one, but for those that Spark takes for hidden."""
-        file_system, path = _locate(self.uri)
-        for entry in file_system.get_file_info(FileSelector(path, recursive=recursive)):
-            if not HIDDEN.search(name := entry.path[len(path) + 1 :]):
-                yield self.uri_of(name), entry
-
 
 def folder_at(spark: SparkSession, path: str) -> Folder:
     """The folder that ``path`` means to this session."""

@@ -1,195 +1,250 @@
-"""Cutting nested JSON files of any size into their records, which Spark then parses one by one.
+"""Reading nested JSON files of any size, with as many tasks for one file as it has byte ranges.
 
-Spark's own JSON functions need a whole document as one value, and accept trailing junk. Here a task walks through the
-two outer levels of a file and holds only one record at a time. A file is a row with its ``file_text`` or, where that is
-null, the ``file_uri`` to stream it from.
+Spark's own JSON readers need a whole document in one task, accept trailing junk, and refuse very long or deep values.
+Here Spark's text reader splits the files, and tasks join what it gives them into blocks. A block that is a whole file
+is read at once. The others learn where they stand from a structural scan in two passes:
+
+1. Each block counts its quotes and brackets. Running sums tell it whether it begins in a string, and how deep.
+2. Each block then finds the commas between records. Running totals tell it which keys are open at its start, how many
+   records came before, and how the record that it starts in began.
+
+Every record is then decoded once, by a strict parser, in the block where it ends. Memory follows the size of a block
+and of the largest record, and a file counts only if all its blocks are sound.
 """
 
-import io
-import json
-import re
 import sys
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
-from typing import BinaryIO
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from shelflens.session import ship_with_tasks
-from shelflens.sources.files import open_file
-
-READ_AHEAD = 1 << 20
-ROWS_PER_BATCH = 2048
-KINDS = {"{": "object", "[": "array"}
-SPACE = re.compile(r"[ \t\r\n]*")
-EMPTY_SCALAR = re.compile(r'""|null|false|-?0(\.0+)?([eE][+-]?[0-9]+)?')
-ITEMS = "kind string, key_pos long, key string, value_kind string, item_pos long, item_key string, item string"
-OUTLINE = "kind string, is_empty boolean, top_keys array<string>, list_length long, first_item string"
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} isn't JSON")
-
-
-class Scanner:
-    """A position in a UTF-8 JSON stream. Anything that isn't strictly JSON raises ValueError."""
-
-    def __init__(self, stream: BinaryIO) -> None:
-        self._read = io.TextIOWrapper(stream, "utf-8", newline="").read
-        self._decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse).raw_decode
-        self._text, self._at = "", 0
-
-    def kind(self) -> str:
-        """Whether the next value is an ``object``, an ``array`` or a ``scalar``."""
-        return KINDS.get(self._peek(), "scalar")
-
-    def value(self) -> str:
-        """Consume the next value, and return its text."""
-        self._peek()
-        while True:
-            try:
-                _, end = self._decode(self._text, self._at)
-            except json.JSONDecodeError:
-                if not self._read_more():
-                    raise
-                continue
-            # A number that ends near the end of the buffer may go on, as in ``1e+`` and ``5``.
-            if end + 3 <= len(self._text) or not self._read_more():
-                start, self._at = self._at, end
-                return self._text[start:end]
-
-    def members(self) -> Iterator[str | None]:
-        """Enter an object or array, and stop before each value, which the caller must consume, with its key if any."""
-        closing = "}" if self._take("{[") == "{" else "]"
-        separator = self._take(closing) if self._peek() == closing else ","
-        while separator == ",":
-            yield self._key() if closing == "}" else None
-            separator = self._take("," + closing)
-
-    def items(self) -> Iterator[tuple[str | None, str]]:
-        """Consume the next value, giving the key and text of each value directly inside it."""
-        if self.kind() == "scalar":
-            self.value()
-        else:
-            yield from ((key, self.value()) for key in self.members())
-
-    def finish(self) -> None:
-        """Check that nothing follows."""
-        if self._peek():
-            raise ValueError("There is text after the JSON value")
-
-    def _key(self) -> str:
-        if self._peek() != '"':
-            raise ValueError("Expected a key")
-        key = json.loads(self.value()).encode(errors="replace").decode()
-        self._take(":")
-        return key
-
-    def _take(self, allowed: str) -> str:
-        if not (found := self._peek()) or found not in allowed:
-            raise ValueError(f"Expected one of {allowed}")
-        self._at += 1
-        return found
-
-    def _peek(self) -> str:
-        while True:
-            self._at = SPACE.match(self._text, self._at).end()
-            if self._at < len(self._text) or not self._read_more():
-                return self._text[self._at : self._at + 1]
-
-    def _read_more(self) -> bool:
-        if more := self._read(max(READ_AHEAD, len(self._text) - self._at)):
-            self._text, self._at = self._text[self._at :] + more, 0
-        return bool(more)
-
-
-def json_outlines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per file: its ``kind``, null if it isn't one valid JSON value, ``is_empty``, and an object's ``top_keys``.
-
-    ``list_length`` and ``first_item`` describe the top-level array, or the array under the first key.
+from shelflens.sources.json_blocks import Entry, loose_ends, survey, walk
+from shelflens.sources.landing import file_key, read_in_pieces
+from shelflens.workspace import scratch_path, store
+
+BLOCK_BYTES = 1 << 22
+# Every record has one, so pieces are about as long as records, and none ends inside an escape or a character.
+PIECE_END = "{"
+BLOCK = "struct<start: long, number: int, size: long, length: long, quotes: long, rises: array<long>, text: binary>"
+BLOCK_KEYS = ("file", "start", "number")
+LOOSE_ENDS = (
+    "file long, start long, number int, end long, last_cut long, lowest int, commas array<long>, "
+    "unfinished array<struct<level: int, text: binary>>"
+)
+CONTEXTS = "file long, start long, number int, before binary, resumed array<long>, stop long, is_last boolean"
+# Parquet otherwise waits for thousands of rows before it looks at how much memory they take.
+LARGE_ROWS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
+
+Batches = Iterable[pa.RecordBatch]
+Describe = Callable[[list[Entry]], Iterable[tuple]]
+
+
+def json_records(
+    files: DataFrame, keep: Sequence[str], levels: int, record: StructType, folder: str | None = None
+) -> DataFrame:
+    """A row for each value ``levels`` deep, and for each scalar or empty container above; see `scan_json`.
+
+    It has its ``shape``, such as ``{[{`` for an object in a list under a key, and the ``places`` and ``keys`` that lead
+    to it. An object also has its ``n_keys`` and its ``record``, whose fields are null unless their JSON values are of
+    the declared types. Of a key that is repeated in a record, the last value counts.
     """
-    return _scan(files, keep, lambda reopen: [outline(reopen())], OUTLINE)
+    as_record = _reader(record)
 
+    def describe(entries: list[Entry]) -> Iterator[tuple]:
+        for shape, places, keys, value, _ in entries:
+            yield shape, places, list(map(as_text, keys)), len(value) if shape[-1] == "{" else None, as_record(value)
 
-def json_items(files: DataFrame, keep: Sequence[str], trusted: bool = False) -> DataFrame:
-    """The text of each ``item`` in the arrays and objects under each top-level ``key``, with their places.
+    columns = StructType.fromDDL("shape string, places array<long>, keys array<string>, n_keys int")
+    return scan_json(files, keep, levels, describe, columns.add("record", record), folder)
 
-    A key without items has one row too, and so has a file without keys; its ``kind`` is null if it isn't valid JSON.
-    ``trusted`` files aren't checked beforehand, so a broken one fails the job instead.
-    """
 
-    def rows(reopen: Callable[[], Scanner]) -> Iterator[tuple]:
-        kind, is_empty, *_ = ("object", False) if trusted else outline(reopen())
-        return _items(reopen()) if kind == "object" and not is_empty else iter([(kind, *[None] * 6)])
-
-    return _scan(files, keep, rows, ITEMS)
-
-
-def outline(scanner: Scanner) -> tuple:
-    """Consume a whole stream, and give its row of `json_outlines`."""
-
-    def skim() -> tuple[int | None, str | None]:
-        is_list, items = scanner.kind() == "array", scanner.items()
-        _, first = next(items, (None, None))
-        length = (first is not None) + sum(1 for _ in items)
-        return (length, first) if is_list else (None, None)
-
-    keys, first_list = None, (None, None)
-    try:
-        if (kind := scanner.kind()) == "object":
-            keys = []
-            for key in scanner.members():
-                skimmed = skim()
-                first_list = first_list if keys else skimmed
-                keys.append(key)
-            is_empty = not keys
-        elif kind == "array":
-            is_empty = (first_list := skim())[0] == 0
+def scan_json(
+    files: DataFrame,
+    keep: Sequence[str],
+    levels: int,
+    describe: Describe,
+    columns: StructType,
+    folder: str | None = None,
+) -> DataFrame:
+    """The rows that ``describe`` makes of each block's entries, beside the file's columns to ``keep``.
+
+    ``files`` is a `landing.Landing` manifest, or a table that holds each ``file_text``. A file that isn't one valid
+    JSON value has a single row of nulls instead, and so has a listed file of which nothing is described. A valid value
+    that is nested too deeply to decode, by many thousand levels, fails the job. Results are stored under ``folder``.
+    """
+    spark, header = files.sparkSession, ["file", *keep]
+    schema = files.select(F.lit(0).cast("long").alias("file"), *keep).schema.toNullable().add("found", columns)
+    with_block = StructType([*schema]).add("block", DataType.fromDDL(BLOCK))
+
+    def described(text: bytes, resumed: Sequence[int] = (), to_end: bool = True) -> Iterable[tuple | None]:
+        try:
+            entries = list(walk(text.decode(), levels, resumed, to_end))
+        except ValueError:
+            return [None]
+        except RecursionError:
+            if to_end and survey(text)[1]:
+                return [None]
+            raise
+        return describe(entries)
+
+    def read_or_survey(block: dict) -> Iterator[tuple]:
+        own, text = [block[name] for name in header], block["text"]
+        if block["start"] == 0 and len(text) >= block["size"]:
+            yield from ((*own, found, None) for found in described(text[: block["size"]]))
         else:
-            is_empty = bool(EMPTY_SCALAR.fullmatch(scanner.value()))
-        scanner.finish()
-    except (ValueError, RecursionError):
-        return (None,) * 5
-    return kind, is_empty, keys, *first_list
-
-
-def _items(scanner: Scanner) -> Iterator[tuple]:
-    for key_pos, key in enumerate(scanner.members()):
-        member, item_pos = ("object", key_pos, key, scanner.kind()), None
-        for item_pos, item in enumerate(scanner.items()):
-            yield *member, item_pos, *item
-        if item_pos is None:
-            yield *member, None, None, None
-    scanner.finish()
-
-
-def _scan(files: DataFrame, keep: Sequence[str], rows_of: Callable, columns: str) -> DataFrame:
-    added = StructType.fromDDL(columns)
-    schema, keep = to_arrow_schema(added), list(keep)
-
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for place, (text, uri) in enumerate(zip(batch["file_text"], batch["file_uri"])):
-
-            def reopen() -> Scanner:
-                return Scanner(io.BytesIO(text.as_py()) if text.is_valid else open_file(uri.as_py()))
-
-            yield from ((place, *row) for row in rows_of(reopen))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = rows(batch)
-            while some := list(islice(found, ROWS_PER_BATCH)):
-                places, *values = map(list, zip(*some))
-                arrays = [*batch.select(keep).take(places).columns, *pa.record_batch(values, schema).columns]
-                yield pa.record_batch(arrays, names=[*keep, *schema.names])
-
-    uri = F.col("file_uri") if "file_uri" in files.columns else F.lit(None).cast("string").alias("file_uri")
-    source = files.select(*keep, F.col("file_text").cast("binary"), uri)
-    return source.mapInArrow(scan, StructType([*files.select(*keep).schema, *added]))
+            quotes, *rises = survey(text)
+            yield *own, None, (block["start"], block["number"], block["size"], len(text), quotes, rises, text)
+
+    def read_in_context(block: dict) -> Iterator[tuple]:
+        own, text = [block[name] for name in header], block["before"] + block["text"][: block["stop"]]
+        return ((*own, found) for found in described(text, block["resumed"], block["is_last"]))
+
+    if "file_text" in files.columns:
+        text = F.col("file_text").cast("binary")
+        whole = {"file": F.monotonically_increasing_id(), "start": F.lit(0), "size": F.length(text), "piece": text}
+        pieces = files.withColumns(whole).select(*keep, *whole)
+        return _for_each_block(pieces, read_or_survey, with_block, _joined).select(*keep, "found.*")
+
+    folder, split_blocks = folder or scratch_path(spark, "json"), 0
+    for pieces in read_in_pieces(files, keep, PIECE_END):
+        seen = Observation()
+        read = _for_each_block(pieces, read_or_survey, with_block, _joined).observe(seen, F.count("block").alias("n"))
+        read.write.options(**LARGE_ROWS).parquet(f"{folder}/first-pass", mode="append")
+        split_blocks += seen.get.get("n", 0)
+    first_pass = spark.read.schema(with_block).parquet(f"{folder}/first-pass")
+    rows = first_pass.where("block.number IS NULL").drop("block")
+    if split_blocks:
+        blocks = first_pass.where("block.number IS NOT NULL").select(*header, "block.*")
+        placed = blocks.join(_contexts(blocks, levels, folder), list(BLOCK_KEYS))
+        later = store(_for_each_block(placed, read_in_context, schema), f"{folder}/split-files", LARGE_ROWS)
+        broken = store(later.where("found IS NULL").select("file").distinct(), f"{folder}/broken")
+        rows = rows.unionByName(later.join(broken, "file", "left_anti"))
+    unread = files.select(file_key(), *keep).join(rows.select("file").distinct(), "file", "left_anti")
+    return rows.unionByName(unread, allowMissingColumns=True).select(*keep, "found.*")
+
+
+def as_text(value: object) -> bytes | None:
+    """A JSON string in UTF-8, with a question mark for half a surrogate pair; None for any other value."""
+    return value.encode(errors="replace") if type(value) is str else None
+
+
+def _contexts(blocks: DataFrame, levels: int, folder: str) -> DataFrame:
+    """For each block in which an entry ends: the open text ``before`` it, the members ``resumed``, and where to stop.
+
+    A file whose quotes, brackets or bytes don't add up gets none, so a broken file is never gathered in one place.
+    """
+    in_file = Window.partitionBy("file")
+    earlier = in_file.orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
+    offset, quotes, depth = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("length", "quotes", "rise"))
+    all_bytes, all_quotes, final_depth = (F.sum(name).over(in_file) for name in ("length", "quotes", "rise"))
+    # The last piece of a file comes with a `PIECE_END` whether it had one or not, and a byte order mark is swallowed.
+    added = all_bytes - F.col("size")
+    adds_up = added.between(0, 1) & (all_quotes % 2 == 0) & (final_depth == added)
+    end = F.when(offset + F.col("length") == all_bytes, F.col("size") - offset)
+    states = (
+        blocks.withColumn("rise", F.get("rises", (quotes % 2).cast("int")))
+        .withColumns({"in_string": quotes % 2 == 1, "depth": depth, "end": end, "adds_up": adds_up})
+        .where("adds_up")
+        .select(*BLOCK_KEYS, "in_string", "depth", "end")
+    )
+
+    def find_ends(block: dict) -> Iterator[tuple]:
+        ends = loose_ends(block["text"], block["in_string"], block["depth"], levels)
+        yield *itemgetter(*BLOCK_KEYS, "end")(block), *ends
+
+    def running_totals(batches: Batches) -> Iterator[dict]:
+        for _, own in groupby(_rows(batches), itemgetter("file")):
+            unfinished, commas = [], np.zeros(levels + 1, np.int64)
+            for block in own:
+                if block["end"] is not None or block["last_cut"] is not None:
+                    yield {**block, "text": b"".join(part["text"] for part in unfinished), "resumed": commas[1:]}
+                unfinished = [part for part in unfinished if part["level"] < block["lowest"]] + block["unfinished"]
+                commas = np.where(np.arange(levels + 1) <= block["lowest"], commas, 0) + block["commas"]
+
+    def context(block: dict) -> Iterator[tuple]:
+        is_last = block["end"] is not None
+        yield *itemgetter(*BLOCK_KEYS, "text", "resumed")(block), block["end" if is_last else "last_cut"], is_last
+
+    known = blocks.select(*BLOCK_KEYS, "text").join(store(states, f"{folder}/states"), list(BLOCK_KEYS))
+    ends = _for_each_block(known, find_ends, StructType.fromDDL(LOOSE_ENDS))
+    in_order = ends.repartition("file").sortWithinPartitions(*BLOCK_KEYS)
+    contexts = _for_each_block(in_order, context, StructType.fromDDL(CONTEXTS), running_totals)
+    # Uncompressed, so that the size by which Spark decides to broadcast them is their size in memory.
+    return store(contexts, f"{folder}/contexts", {**LARGE_ROWS, "compression": "none"})
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+
+
+def _joined(batches: Batches) -> Iterator[dict]:
+    """Join the pieces of each byte range into numbered blocks of about `BLOCK_BYTES`."""
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.Scalar]]:
+        ends = np.cumsum(pc.binary_length(batch["piece"]).to_numpy(), dtype=np.int64)
+        changes = np.diff([batch["file"].to_numpy(), batch["start"].to_numpy(), ends * 4 // BLOCK_BYTES]).any(axis=0)
+        bounds = np.r_[0, np.flatnonzero(changes) + 1, len(batch)]
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds, batch["piece"].cast(pa.binary())), b"")
+        return zip(batch.drop_columns("piece").take(bounds[:-1]).to_pylist(), texts)
+
+    for byte_range, own in groupby((part for batch in batches for part in stretches(batch)), itemgetter(0)):
+        text, number = b"", 0
+        for _, more in own:
+            if len(text) >= BLOCK_BYTES:
+                yield {**byte_range, "number": number, "text": text}
+                text, number = b"", number + 1
+            text += more.as_py()
+        yield {**byte_range, "number": number, "text": text}
+
+
+def _for_each_block(
+    source: DataFrame,
+    rows_of: Callable[[dict], Iterable[tuple]],
+    schema: StructType,
+    blocks_of: Callable[[Batches], Iterator[dict]] = _rows,
+) -> DataFrame:
+    """Apply ``rows_of`` to each block, and hand the rows back whenever they stand for a block's worth of text."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for block in blocks_of(filter(len, batches)):
+            rows += rows_of(block)
+            if (size := size + len(block["text"])) >= BLOCK_BYTES and rows:
+                yield pa.record_batch(list(zip(*rows)), arrow_schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), arrow_schema)
+
+    return source.mapInArrow(apply, schema)
+
+
+def _reader(wanted: DataType) -> Callable[[object], object]:
+    """A function that gives a decoded value as Arrow takes the ``wanted`` type, or None if it is of another."""
+    if isinstance(wanted, StructType):
+        fields = [(field.name, _reader(field.dataType)) for field in wanted]
+
+        def as_struct(value: dict) -> tuple:
+            return tuple([read(value[name]) if name in value else None for name, read in fields])
+
+        return lambda value: as_struct(value) if type(value) is dict else None
+    if isinstance(wanted, ArrayType):
+        as_element = _reader(wanted.elementType)
+        return lambda value: list(map(as_element, value)) if type(value) is list else None
+    return {
+        StringType(): as_text,
+        BooleanType(): lambda value: value if type(value) is bool else None,
+        DoubleType(): lambda value: float(value) if type(value) in (int, float) else None,
+        LongType(): lambda value: value if type(value) is int and -(2**63) <= value < 2**63 else None,
+    }[wanted]
 
 
 ship_with_tasks(sys.modules[__name__])

@@ -1,120 +1,132 @@
 """The landing folder, where collection runs leave their JSON files.
 
-Each file becomes a row of ``file_id``, ``run_id``, ``file_name``, ``landing_date``, ``file_uri`` and ``file_text``.
-A file too large for a row has a null text, and is streamed when it is parsed. These layouts are understood, at any
-depth:
+Jobs work from a *manifest*: a table with each file's ``file_id``, ``run_id``, ``file_name``, ``landing_date`` and
+``file_uri``. It can be filtered and joined like any other, and only the files left in it are opened. These layouts
+are understood, at any depth:
 
-* ``<run id>/bestsellers.json``: a folder per run, as `shelflens.jobs.collect` writes. Other files count as run 0.
+* ``<run id>/bestsellers.json``: a folder per run. Other files count as run 0.
 * ``<yyyy-mm-dd>_<run id>_<file id>_<name>``: for senders that keep their own ids and dates. Percent escapes in the
   name are decoded.
 
-In the first, the id is a hash of the path within the folder, and the date is that of the last change.
+In the first, the id is a hash of the path within the folder, and the date is that of the last change, which is filled
+in when the file is read. A folder of `publications.Publications` holds what its catalog says, and isn't listed.
 """
 
-import sys
-from collections.abc import Iterator
-from functools import partial
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelflens.functions.text import first_capture, non_empty
-from shelflens.session import ship_with_tasks, shuffle_tasks
+from shelflens.functions.text import ColumnOrName, column, first_capture, non_empty
 from shelflens.sources import storage
-from shelflens.sources.files import Folder
+from shelflens.sources.publications import PUBLICATION_PREFIX, Publications
 from shelflens.sources.tables import arrival_options
+from shelflens.workspace import materialize
 
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 FILE_URI = "_metadata.file_path"
-STAMPED_NAME = r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)_([^/]*)$"
-RUN_FOLDER = r"(?:^|/)(?:run_id=)?(-?[0-9]+)/[^/]+$"
-LISTING = "uri string, is_file boolean, size long, changed_ms long"
-MAX_BYTES_IN_ROW = 1 << 25
+STAMPED_NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)_([^/]*)$"
+RUN_FOLDER = r"/(?:run_id=)?(-?[0-9]+)/[^/]+$"
+FILES_PER_PAGE = 100_000
+# The endings by which Spark's text reader takes a file for compressed.
+COMPRESSED_NAME = re.compile(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$", re.IGNORECASE)
 
 
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _stamp(uri: Column, part: int) -> Column:
-    return F.regexp_extract(uri, STAMPED_NAME, part)
-
-
-def _identity(spark: SparkSession, folder: str, uri: Column) -> list[Column]:
-    root = rf"^[^:/]*:(?://[^/]*)?+(?:/[^/]+){{{storage.depth(spark, folder)}}}/"
-    inner_path = _unescape(F.regexp_replace(uri, root, ""))
-    file_id = F.coalesce(non_empty(_stamp(uri, 3)).try_cast("long"), F.xxhash64(inner_path))
-    run_id = F.zeroifnull(F.coalesce(non_empty(_stamp(uri, 2)), first_capture(uri, RUN_FOLDER)).try_cast("long"))
-    file_name = F.coalesce(
-        F.when(uri.rlike(STAMPED_NAME), _unescape(_unescape(_stamp(uri, 4)))),
-        _unescape(F.substring_index(uri, "/", -1)),
-    )
-    return [file_id.alias("file_id"), run_id.alias("run_id"), file_name.alias("file_name")]
+class Landing:
+    """The files in a landing folder. Senders must move a file in only once it is whole."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
 
-def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    uri, fits = F.col(FILE_URI), F.col("length") <= MAX_BYTES_IN_ROW
-    described = (
-        *_identity(scan.sparkSession, folder, uri),
-        F.coalesce(non_empty(_stamp(uri, 1)).try_cast("date"), F.to_date("modificationTime")).alias("landing_date"),
+    def files(self) -> DataFrame:
+        """The stored manifest of the files that are there now, those of zero bytes included. None is opened."""
+        published = Publications(self._spark, self._folder)
+        if published.exist():
+            uris = _document_uris(published.current(), self._folder)
+        else:
+            uris = storage.file_uris(self._spark, self._folder)
+        return materialize(as_manifest(uris, self._folder), "manifest")
+
+
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_PAGE) -> DataFrame:
+    """The manifest of a landing folder as a stream. A file comes once, when it first arrives or is published."""
+    published = Publications(spark, folder)
+    if published.exist():
+        return as_manifest(_document_uris(published.first_editions(), folder), folder)
+    reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS).options(**arrival_options(files_per_batch))
+    return as_manifest(reader.load(folder).select(F.col(FILE_URI).alias("file_uri")), folder)
+
+
+def as_manifest(uris: DataFrame, folder: str) -> DataFrame:
+    """The manifest of these escaped ``file_uri`` values within ``folder``, such as a storage inventory lists them."""
+    uri, depth = _plain("file_uri"), storage.depth(uris.sparkSession, folder)
+    root = rf"^[^:/]*:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:{PUBLICATION_PREFIX}[^/]*/)?"
+    date, run_id, file_id, name = (F.regexp_extract(uri, STAMPED_NAME, part) for part in (1, 2, 3, 4))
+    path_hash = F.xxhash64(_unescape(F.regexp_replace(uri, root, "")))
+    escaped_name = F.when(uri.rlike(STAMPED_NAME), _unescape(name)).otherwise(F.substring_index(uri, "/", -1))
+    return uris.select(
+        F.coalesce(non_empty(file_id).try_cast("long"), path_hash).alias("file_id"),
+        F.zeroifnull(F.coalesce(non_empty(run_id), first_capture(uri, RUN_FOLDER)).try_cast("long")).alias("run_id"),
+        _unescape(escaped_name).alias("file_name"),
+        non_empty(date).try_cast("date").alias("landing_date"),
         uri.alias("file_uri"),
     )
-    loaded = scan.where(fits).select(*described, F.col("content").cast("string").alias("file_text"))
-    return loaded.unionByName(scan.where(~fits).select(*described), allowMissingColumns=True)
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    """Replace the folders in a listing by what they hold."""
-    for batch in batches:
-        yield batch.filter(batch["is_file"])
-        for folder in (Folder(row["uri"]) for row in batch.to_pylist() if not row["is_file"]):
-            found = [
-                {"uri": uri, "is_file": entry.is_file, "size": entry.size, "changed_ms": (entry.mtime_ns or 0) // 10**6}
-                for uri, entry in folder.entries(recursive)
-            ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+def file_key(uri: ColumnOrName = "file_uri") -> Column:
+    """A short key for a file that relies neither on the ids that its sender chose nor on how its URI is escaped."""
+    return F.xxhash64(_unescape(column(uri))).alias("file")
+
+
+def read_in_pieces(files: DataFrame, keep: Sequence[str], piece_end: str) -> Iterator[DataFrame]:
+    """The bytes of a manifest's files, in one or more pages of up to `FILES_PER_PAGE` files.
+
+    A row is a ``piece`` up to and with a ``piece_end``, which the last piece of a file may get without having had it.
+    It comes with its ``file`` key, the file's ``size``, the ``start`` of its byte range, and the manifest's columns to
+    ``keep``. The pieces of a range follow each other in one task. Spark's readers take paths, not tables, so the names
+    of one page at a time pass through this process.
+    """
+    spark, listed = files.sparkSession, files.select("file_uri", *keep)
+    pages = batched(listed.toLocalIterator(), FILES_PER_PAGE)
+    for page in chain([next(pages, ())], pages):
+        entries = pa.Table.from_pylist([file.asDict() for file in page], to_arrow_schema(listed.schema))
+        manifest = spark.createDataFrame(entries, listed.schema).select(file_key(), *keep)
+        pieces = _pieces(spark, [file.file_uri for file in page], piece_end).join(F.broadcast(manifest), "file")
+        if "landing_date" in keep:
+            pieces = pieces.withColumn("landing_date", F.coalesce("landing_date", "changed_on"))
+        yield pieces.drop("changed_on")
+
+
+def _pieces(spark: SparkSession, uris: Sequence[str], piece_end: str) -> DataFrame:
+    """Files are taken byte for byte, so those that the text reader would try to decompress come as a single piece."""
+    splittable = [storage.literal_path(uri) for uri in uris if not COMPRESSED_NAME.search(uri)]
+    whole = [storage.literal_path(uri) for uri in uris if COMPRESSED_NAME.search(uri)]
+    with storage.batched_listing(spark):
+        lines, contents = spark.read.text(splittable, lineSep=piece_end), spark.read.format("binaryFile").load(whole)
+    place = (
+        file_key(FILE_URI),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.to_date("_metadata.file_modification_time").alias("changed_on"),
+    )
+    pieces = lines.select(*place, F.concat("value", F.lit(piece_end)).cast("binary").alias("piece"))
+    return pieces.union(contents.select(*place, "content"))
 
 
-class Landing:
-    """The files in a landing folder. Senders must move a file in only once it is whole."""
+def _document_uris(catalog: DataFrame, folder: str) -> DataFrame:
+    prefix = F.lit(f"{storage.full_uri(catalog.sparkSession, folder)}/{PUBLICATION_PREFIX}")
+    uri = F.format_string("%s%s/%d/%s.json", prefix, "publication", "run_id", "dataset")
+    return catalog.select(uri.alias("file_uri"))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
 
-    def names(self) -> DataFrame:
-        """The id, run, name, ``size`` and ``changed_ms`` of every file. Tasks list the subfolders side by side."""
-        root = F.lit(storage.full_uri(self._spark, self._folder)), F.lit(False), *[F.lit(None).cast("long")] * 2
-        return (
-            self._spark.range(1, numPartitions=1)
-            .select(*root)
-            .toDF("uri", "is_file", "size", "changed_ms")
-            .mapInArrow(partial(_open_folders, recursive=False), LISTING)
-            .repartition(shuffle_tasks(self._spark))
-            .mapInArrow(partial(_open_folders, recursive=True), LISTING)
-            .where("is_file")
-            .select(*_identity(self._spark, self._folder, F.col("uri")), "size", "changed_ms")
-        )
-
-    def files(self, pattern: str = "*", since_ms: int | None = None) -> DataFrame:
-        """The files that aren't empty. Only those named like ``pattern`` and changed ``since_ms`` are opened."""
-        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        with storage.batched_listing(self._spark):
-            scan = reader.load(self._folder)
-        if since_ms is not None:
-            scan = scan.where(F.col("modificationTime") >= F.timestamp_seconds(F.lit(since_ms // 1000)))
-        return _as_files(scan, self._folder)
-
-    def all_files(self) -> DataFrame:
-        """`files`, and with an empty text those of zero bytes, which Spark's scans skip."""
-        empty = self.names().where("size = 0").drop("size", "changed_ms").withColumn("file_text", F.lit(""))
-        return self.files().unionByName(empty, allowMissingColumns=True)
-
-
-def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files in a landing folder, as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS).options(**arrival_options(files_per_batch))
-    return _as_files(reader.load(folder), folder)
+def _plain(uri: ColumnOrName) -> Column:
+    """A URI as Spark's scans spell it: without an empty authority."""
+    return F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
 
 
-ship_with_tasks(sys.modules[__name__])
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))), text)

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """``tmp_path`` on a file system that only the session's own settings can resolve."""
+    name = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

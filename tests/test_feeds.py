@@ -1,24 +1,20 @@
 """Reading, auditing and cleaning a landing folder. The broken files in here are made up for the tests."""
 
-import io
 import json
 import logging
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from shelflens.jobs import clean
 from shelflens.jobs.resume import IncrementalCleaning
 from shelflens.plans.records import sample_feed_fields
-from shelflens.sources import json_files
 from shelflens.sources.audit import profile_json_feeds
 from shelflens.sources.feeds import parsed_feeds, read_listing_feed
 from shelflens.sources.landing import Landing
 from shelflens.sources.listings import read_listings_csv
 from shelflens.sources.versioned import AppendTable
-from tests import awkward, by_hand
+from tests import by_hand
 from tests.support import NOON, assert_same_rows, land, rows_of, stored_rows, values_of
 
 FEED = json.dumps({"Books": [{"product_id": "0000000001", "product_name": "Atlas"}]})
@@ -48,41 +44,31 @@ def test_every_skipped_file_and_category_is_reported(spark, tmp_path, caplog):
     (landing / "new_releases.json").write_bytes(FEED.encode().replace(b"Atlas", b"\xff"))
     (landing / "bestsellers.json").write_text('{"Odd": {"a": 1, "b": {}}, "Twice": [{"a": 1, "a": 2}], ' + FEED[1:])
     with caplog.at_level(logging.WARNING), parsed_feeds(Landing(spark, str(landing)).files(), report) as feeds:
-        assert values_of(feeds.records, "data_source", "category", "category_pos") == [("bestsellers", "Books", 2)]
+        assert values_of(feeds.records, "data_source", "category", "category_pos") == [
+            ("bestsellers", "Books", 2),
+            ("bestsellers", "Twice", 1),
+        ]
     assert values_of(spark.read.json(report), "data_source", "run_id", "category") == [
         ("bestsellers", 0, "Odd"),
-        ("bestsellers", 0, "Twice"),
         ("new_releases", 0, None),
         *(("trends", run, None) for run in range(100)),
     ]
-    assert "Skipped 103" in caplog.text and report in caplog.text
+    assert "Skipped 102" in caplog.text and report in caplog.text
 
 
-def test_a_feed_of_140_megabytes_is_streamed_and_gives_all_its_records(spark, tmp_path):
+def test_a_feed_of_140_megabytes_is_split_and_gives_all_its_records(spark, tmp_path):
     spark = spark.newSession()
     spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100_000_000)
     records = [{"product_id": str(number), "image_url": "é" * 1750} for number in range(40_000)]
     (tmp_path / "7").mkdir()
     (tmp_path / "7" / "trends.json").write_bytes(json.dumps({"Books": records}, ensure_ascii=False).encode())
-    profile = profile_json_feeds(Landing(spark, str(tmp_path)).all_files())
+    profile = profile_json_feeds(Landing(spark, str(tmp_path)).files())
     assert values_of(profile, "status", "first_list_length") == [("ok", 40_000)]
     found = read_listing_feed(spark, str(tmp_path))
+    assert len([path for path in found.inputFiles() if "/split-files/" in path]) >= 4
     assert found.where("product_id = list_pos AND length(image_url) = 1750").count() == 40_000
 
 
-JSON_PARTS = [*'{}[],:" \n', '"a"', '"b":', '"\\"', "1", "-0", ".5", "e+", "null", "true", "NaN", "[]", "{}", "é"]
-
-
-@settings(max_examples=3000, deadline=None, database=None, derandomize=True)
-@given(st.sampled_from(awkward.BROKEN_JSON) | st.lists(st.sampled_from(JSON_PARTS), max_size=8).map("".join))
-def test_the_scanner_accepts_exactly_strict_json_however_it_is_buffered(text):
-    for candidate in (text, f"[{text}]", f'{{"k":{text}}}'):
-        with pytest.MonkeyPatch.context() as patched:
-            patched.setattr(json_files, "READ_AHEAD", 1)
-            kind, *_ = json_files.outline(json_files.Scanner(io.BytesIO(candidate.encode())))
-        assert (kind is None) == (by_hand.load_json(candidate) is by_hand.INVALID)
-
-
 def test_run_folders_identify_their_files_wherever_the_landing_lies(spark, tmp_path):
     texts, found = {"17/bestsellers.json": FEED, "june/18/bestsellers.json": FEED, "18/my notes.json": ""}, []
     texts |= {"18/_SUCCESS": "", "_temporary/19/trends.json": ""}
@@ -90,13 +76,13 @@ def test_run_folders_identify_their_files_wherever_the_landing_lies(spark, tmp_p
         for name, text in texts.items():
             (landing / name).parent.mkdir(parents=True, exist_ok=True)
             (landing / name).write_text(text)
-        found.append(values_of(Landing(spark, str(landing)).all_files(), "run_id", "file_name", "file_id"))
+        found.append(values_of(Landing(spark, str(landing)).files(), "run_id", "file_name", "file_id"))
     assert [row[:2] for row in found[0]] == [(17, "bestsellers.json"), (18, "bestsellers.json"), (18, "my notes.json")]
     assert found[0] == found[1] and len({row[2] for row in found[0]}) == 3
 
 
 def test_audit_reports_every_file(spark, tmp_path, files):
-    profile = profile_json_feeds(Landing(spark, land(tmp_path, files)).all_files())
+    profile = profile_json_feeds(Landing(spark, land(tmp_path, files)).files())
     assert_same_rows(profile, [by_hand.file_profile(file) for file in files])
 
 

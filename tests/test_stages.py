@@ -143,7 +143,7 @@ def test_the_whole_workflow_analyses_the_files_that_it_collected(spark, tmp_path
     found = analysis.collect_and_analyze(pages, str(tmp_path / "out"), charts=False)
     files = [
         {"file_id": number, "run_id": int(path.parent.name), "file_name": path.name, "file_text": path.read_bytes()}
-        for number, path in enumerate(tmp_path.glob("out/collect/documents/*/*"))
+        for number, path in enumerate(tmp_path.glob("out/collect/documents/publication=*/*/*"))
     ]
     assert_same_rows(found.where("stage != 'collect'"), stage_metrics_by_hand(files, tmp_path))
     collected = dict(values_of(found.where("stage = 'collect'"), "metric", "metric_value"))

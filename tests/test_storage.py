@@ -4,6 +4,10 @@ import csv
 import json
 from collections import Counter
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from urllib.request import urlopen
 
 import pandas as pd
 import pytest
@@ -15,7 +19,7 @@ from shelflens.jobs.current import CurrentLists, LatestListings
 from shelflens.operators.statistics import price_statistics
 from shelflens.plans import products_sql, storage_sql
 from shelflens.schemas import FEED_ORDER, REVIEW_FIELDS, SOURCES, TABLES, schema_of
-from shelflens.sources.documents import as_entries, each_dataset, read_documents, write_documents
+from shelflens.sources.documents import as_entries, each_dataset, read_bundles, read_documents, write_documents
 from shelflens.sources.feeds import read_listing_feed
 from shelflens.sources.landing import Landing
 from shelflens.sources.listings import read_listings, write_listings_csv, write_listings_parquet
@@ -25,13 +29,16 @@ from tests import by_hand
 from tests.support import NOON, assert_same_rows, columns, rows_read, sql_rows, stored_rows, table, values_of
 
 
-def documents(output, dataset, run="*"):
-    return [json.loads(path.read_bytes()) for path in sorted(output.glob(f"**/{run}/{dataset}.json"))]
+def documents(spark, folder):
+    """The current documents, by run and dataset."""
+    files = values_of(Landing(spark, str(folder)).files(), "run_id", "file_name", "file_uri")
+    return {(run, Path(name).stem): json.loads(urlopen(uri).read()) for run, name, uri in files}
 
 
-def bundle(output, run):
-    paths = output.glob(f"bundles/run_id={run}/*.json")
-    return [json.loads(line) for path in paths for line in path.read_bytes().splitlines()]
+def bundles(spark, output):
+    """The lines of the current bundles, by run."""
+    lines = values_of(read_bundles(spark, publish.bundles_folder(str(output))), "run_id", "line")
+    return {run: [json.loads(line) for _, line in own] for run, own in groupby(lines, itemgetter(0))}
 
 
 def test_the_loader_prefers_parquet_then_csv_then_says_what_is_missing(spark, tmp_path):
@@ -81,8 +88,9 @@ def test_a_run_spread_over_many_tasks_is_one_document(many_tasks, tmp_path, awkw
         write_documents(published, str(tmp_path), published)
     found = read_documents(many_tasks, str(tmp_path), "reviews", schema_of(*REVIEW_FIELDS)).drop("product_key")
     assert_same_rows(found, sql_rows(awkward_dir, storage_sql.WRITE_REVIEW_FEEDS))
-    assert [path.name for path in (tmp_path / "1").iterdir()] == ["reviews.json"]
-    assert "😀" in (tmp_path / "1" / "reviews.json").read_text(encoding="utf-8")
+    [(name, uri)] = values_of(Landing(many_tasks, str(tmp_path)).files().where("run_id = 1"), "file_name", "file_uri")
+    assert name == "reviews.json" and "😀" in urlopen(uri).read().decode()
+    assert {path.name for path in tmp_path.glob("*/1/*")} == {"reviews.json"}
 
 
 def test_one_more_repeated_record_changes_no_listing_of_a_large_feed(many_tasks, tmp_path):
@@ -92,7 +100,7 @@ def test_one_more_repeated_record_changes_no_listing_of_a_large_feed(many_tasks,
     )
     entries = as_entries(records, "trends", ["product_id", "product_name", "n"], order=["n"])
     write_documents(entries, str(tmp_path / "feeds"), each_dataset(runs, ["trends"]))
-    [feed] = documents(tmp_path, "trends", run=50_001)
+    feed = documents(many_tasks, tmp_path / "feeds")[50_001, "trends"]
     assert [(key, [record["n"] for record in own]) for key, own in feed.items()] == [
         ("Toys", list(range(0, 50_001, 2))),
         ("Books", list(range(1, 50_001, 2))),
@@ -106,7 +114,7 @@ def test_a_rerun_without_rows_replaces_the_old_document(spark, tmp_path):
     for sponsored in (False, True):
         hits = table(spark, "search_results", [{"is_sponsored": sponsored}])
         publish.publish_competition(table(spark, "raw_listings", [{}]), hits, str(tmp_path))
-        assert (documents(tmp_path, "competitive_analysis") == [{}]) == sponsored
+        assert (documents(spark, tmp_path / "documents") == {(1, "competitive_analysis"): {}}) == sponsored
 
 
 def test_tables_that_pandas_wrote_load_with_nulls_and_whole_counts(spark, tmp_path):
@@ -138,9 +146,10 @@ def test_published_analyses_are_keyed_by_category_and_product(spark, tmp_path):
     hits = table(spark, "search_results", [{"product_name": name, "price": "$2.00"} for name in ("Second", "First")])
     publish.publish_sentiment(raw, reviews, str(tmp_path))
     publish.publish_competition(raw, hits.withColumn("list_pos", -F.col("list_pos")), str(tmp_path))
-    words = documents(tmp_path, "sentiment_analysis")[0]["Books"]["B000000001"]["top_words"]
+    published = documents(spark, tmp_path / "documents")
+    words = published[1, "sentiment_analysis"]["Books"]["B000000001"]["top_words"]
     assert [(top["word"], top["word_count"]) for top in words] == [("zeta", 2), ("beta", 2), ("good.", 1), ("good", 1)]
-    competition = documents(tmp_path, "competitive_analysis")[0]["Books"]["B000000001"]
+    competition = published[1, "competitive_analysis"]["Books"]["B000000001"]
     assert [hit["product_name"] for hit in competition["competitors"]] == ["First", "Second"]
     assert competition["pricing_analysis"]["median_price"] == 2.0
 
@@ -148,7 +157,7 @@ def test_published_analyses_are_keyed_by_category_and_product(spark, tmp_path):
 def test_published_details_are_in_list_order(spark, tmp_path, awkward_dir):
     publish.publish_details(*read_tables(spark, awkward_dir, "raw_listings", "product_details"), str(tmp_path))
     query = f"FROM ({products_sql.ATTACH_PRODUCT_DETAILS}) WHERE run_id = 1 AND category = 'Books' ORDER BY link_rank"
-    published = documents(tmp_path, "product_details", run=1)[0]["Books"]
+    published = documents(spark, tmp_path / "documents")[1, "product_details"]["Books"]
     assert [row["product_url"] for row in published] == [row["product_url"] for row in sql_rows(awkward_dir, query)]
 
 
@@ -157,9 +166,11 @@ def test_a_bundle_holds_whole_records_and_outlives_later_runs(spark, tmp_path):
     for runs in ([{"run_id": 2}], [{"run_id": 1}, {"run_id": 3}]):
         manifest = publish.snapshot_bundle(*(table(spark, name, runs) for name in names), str(tmp_path))
         # A made-up file that fails any reader, to show that this bundle isn't opened again.
-        (tmp_path / "bundles" / "run_id=2" / "trap.gz").write_text("not compressed")
+        [trap] = (folder / "trap.gz" for folder in tmp_path.glob("bundles/*/run_id=2"))
+        trap.write_text("not compressed")
     assert values_of(manifest.where("dataset = 'reviews'"), "run_id", "record_count") == [(1, 1), (2, 1), (3, 1)]
-    fields = {line["dataset"]: set(line["record"]) for line in bundle(tmp_path, run=2)}
+    trap.write_text("")
+    fields = {line["dataset"]: set(line["record"]) for line in bundles(spark, tmp_path)[2]}
     assert fields == {dataset: set(TABLES[name].names) for dataset, name in zip(("bestsellers", *names[1:]), names)}
 
 
@@ -188,13 +199,14 @@ def test_collection_writes_feeds_that_cleaning_can_read(spark, tmp_path, data_di
     keys = collected_by_hand(data_dir)
     manifest = collect.collect_run_snapshot(read_table(spark, data_dir, "stored_pages"), str(tmp_path))
     assert values_of(manifest, *manifest.columns) == sorted((*at, len(set(k)), len(k)) for at, k in keys.items())
+    published, bundled = documents(spark, tmp_path / "documents"), bundles(spark, tmp_path)
+    assert published.keys() == keys.keys()
     for (run, dataset), expected in keys.items():
-        [document] = documents(tmp_path, dataset, run)
-        lists = document.values()
+        lists = published[run, dataset].values()
         if dataset == "competitive_analysis":
             lists = [record["competitors"] for anchors in lists for record in anchors.values()]
         assert sum(map(len, lists)) == len(expected)
-        [header] = [line["record"] for line in bundle(tmp_path, run) if line["dataset"] == "run"]
+        [header] = [line["record"] for line in bundled[run] if line["dataset"] == "run"]
         assert header["snapshot_at"] and set(keys[run, "bestsellers"]) <= set(header["categories_scraped"])
     records = read_listing_feed(spark, publish.documents_folder(str(tmp_path)))
     cards = sorted((run, dataset, key) for (run, dataset), found in keys.items() if dataset in SOURCES for key in found)
