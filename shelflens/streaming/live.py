@@ -4,7 +4,9 @@ Every micro-batch is written under its own number, so one that is replayed after
 lost or doubled. A job's checkpoint lies in its output folder, because the two are only valid together.
 
 There are no watermarks: a record may be any number of days late and still count, so the state holds a small row for
-each key ever seen. On a cluster, keep it off the heap with the RocksDB state store.
+each key ever seen. It therefore lives in RocksDB, on the executors' disks, with a fixed amount of memory for all stores
+of an executor. A batch uploads only a log of its changes, and an executor that takes over replays those logs on top of
+the last snapshot. Settings that the session makes itself are respected.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,8 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflens.operators.cleaning import union_sources
+from shelflens.session import overridden
+from shelflens.sources.storage import batched_listing
 from shelflens.sources.versioned import KeyedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -37,7 +48,11 @@ def start(
     """Run ``on_batch`` every ``interval``, such as ``"5 minutes"``; without one, catch up on what is there and stop."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(on_batch).start()
+    spark = stream.sparkSession
+    # A query copies the session's settings when it starts, so they needn't outlast this call.
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
+    with overridden(spark, settings), batched_listing(spark):
+        return triggered.foreachBatch(on_batch).start()
 
 
 def keep_current(aggregate: DataFrame, keys: Sequence[str], output: str, interval: str | None) -> LiveTable:

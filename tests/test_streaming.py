@@ -14,6 +14,7 @@ from shelflens.sources.landing import stream_landing
 from shelflens.sources.tables import stream_table
 from shelflens.sources.versioned import AppendTable
 from shelflens.streaming import monitors
+from shelflens.streaming.live import STATE_SETTINGS
 from shelflens.workspace import shared_folder
 from tests import by_hand
 from tests.support import arrow_table, assert_same_rows, land, rows_of, sql_rows, stored_rows, values_of
@@ -59,7 +60,12 @@ def test_a_stream_of_rows_gives_the_batch_answer(spark, tmp_path, awkward_dir, m
     deliver(0)
     with stopping_once_the_table_is_written(monkeypatch):
         deliver(1)
+    # As on a new executor, the state has to be rebuilt from the checkpoint.
+    spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
     assert_same_rows(deliver(2), sql_rows(awkward_dir, statement))
+    state_files = {path.suffix for path in (tmp_path / "out" / "checkpoint" / "state").rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
+    assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
 
 
 def test_a_junk_rating_leaves_no_trace_once_it_is_edited(spark, tmp_path):
