@@ -25,6 +25,9 @@ class Axis(NamedTuple):
 
 AXES = {"price": Axis(bins=50, trim=0.99), "rating": Axis(bins=20), "reviews": Axis(bins=50, trim=0.95)}
 LEAST_DENSITY = 1e-12
+CELLS_PER_BANDWIDTH = 8
+SERIES_TERMS = 14
+REACH_IN_BANDWIDTHS = 13
 FENCE_IN_QUARTILE_RANGES = 1.5
 
 RATING_EDGES = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -81,7 +84,11 @@ def histogram(charted: ChartedValues) -> DataFrame:
 def density_curve(charted: ChartedValues, points: int = 200) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth; ``scaled_count`` lays each curve over its histogram.
 
-    Equal values share one kernel, so the work follows the distinct values rather than the listings.
+    This is a fast Gauss transform. The axis is cut into cells an eighth of a bandwidth wide. For a value ``s`` and a
+    point ``t`` bandwidths from a cell's middle, the kernel is ``exp(-t²/2) * exp(-s²/2) * exp(t * s)``, and the series
+    of the last factor separates the two. So one aggregation reduces each cell to `SERIES_TERMS` moments, and only cells
+    meet the points. The series is off by under 2e-12 of each kernel, also far out in the tails. Kernels are left out
+    beyond `REACH_IN_BANDWIDTHS`, where they have fallen below 1e-36 of their peak.
     """
     values, extents = charted
     low, high, n = F.col("low"), F.col("high"), F.col("n")
@@ -91,13 +98,28 @@ def density_curve(charted: ChartedValues, points: int = 200) -> DataFrame:
         .groupBy(*extents.columns)
         .agg((std * F.pow(n, -0.2)).alias("bandwidth"), (n * (high - low) / F.col("bins")).alias("scale"))
     )
-    z = (F.col("x") - F.col("value")) / F.col("bandwidth")
-    contribution = F.col("weight") * F.exp(z * z * -0.5) / (n * F.col("bandwidth") * math.sqrt(2 * math.pi))
-    density = zero_below(F.sum(contribution), LEAST_DENSITY)
+    kernels, bandwidth = F.broadcast(materialize(kernels, "kernels")), F.col("bandwidth")
+
+    def from_middle(place: str) -> Column:
+        return (F.col(place) - low) / bandwidth - F.col("cell") / CELLS_PER_BANDWIDTH
+
+    s, t, powers = F.col("s"), F.col("t"), range(SERIES_TERMS)
+    cells = (
+        values.join(kernels, "measure")
+        .withColumn("cell", F.rint((F.col("value") - low) / bandwidth * CELLS_PER_BANDWIDTH))
+        .withColumn("s", from_middle("value"))
+        .withColumn("mass", F.col("weight") * F.exp(-0.5 * s * s))
+        .groupBy("measure", "cell")
+        .agg(F.array(*(F.sum(F.col("mass") * s**k) / math.factorial(k) for k in reversed(powers))).alias("moments"))
+    )
+    series = F.aggregate("moments", F.lit(0.0), lambda higher, moment: higher * t + moment)
+    contribution = F.when(F.abs(t) <= REACH_IN_BANDWIDTHS, F.exp(-0.5 * t * t) * series).otherwise(0.0)
+    density = zero_below(F.sum(contribution / (n * bandwidth * math.sqrt(2 * math.pi))), LEAST_DENSITY)
     return (
-        values.join(F.broadcast(kernels), "measure")
+        cells.join(kernels, "measure")
         .withColumn("point_index", grid_index(points))
         .withColumn("x", grid_value(low, high, "point_index", points - 1))
+        .withColumn("t", from_middle("x"))
         .groupBy("measure", "point_index")
         .agg(F.max("x").alias("x"), density.alias("density"), (density * F.max("scale")).alias("scaled_count"))
     )
