@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.stats import hhi, sample_std, total
 from shelflens.functions.text import NOT_SPACE, SPACE, first_capture
+from shelflens.operators.per_product import PRODUCT, Listings, aggregate, all_listings
 from shelflens.operators.ranking import first_rows, last_row, top_rankings
 from shelflens.schemas import SOURCES
 from shelflens.workspace import materialize
@@ -25,9 +26,9 @@ def review_weight() -> Column:
     return F.coalesce(F.sum(F.col("review_count_value").cast("double")), F.lit(0.0))
 
 
-def _concentration(listings: DataFrame, by: Sequence[str], rival: str, min_rows: int) -> DataFrame:
+def _concentration(listings: Listings, by: Sequence[str], rival: str, min_rows: int) -> DataFrame:
     """How each group's reviews divide among the values of column ``rival``."""
-    rivals = listings.groupBy(*by, rival).agg(F.count("*").alias("listings"), review_weight().alias("weight"))
+    rivals = aggregate(listings, [*by, rival], F.count("*").alias("listings"), review_weight().alias("weight"))
     weight = F.col("weight")
     return (
         rivals.groupBy(*by)
@@ -43,7 +44,7 @@ def _concentration(listings: DataFrame, by: Sequence[str], rival: str, min_rows:
 
 
 def market_concentration(
-    listings: DataFrame, by: Sequence[str] = ("category",), min_rows: int = MIN_CATEGORY_LISTINGS
+    listings: Listings, by: Sequence[str] = ("category",), min_rows: int = MIN_CATEGORY_LISTINGS
 ) -> DataFrame:
     """Listings, distinct products, concentration index and leading product of each group of ``min_rows`` or more."""
     names = {"listing_count": "product_count", "rivals": "unique_products", "leader": "top_product_id"}
@@ -75,10 +76,10 @@ def price_dispersion(listings: DataFrame, min_rows: int = MIN_CATEGORY_LISTINGS)
     )
 
 
-def category_competition(listings: DataFrame, min_rows: int = MIN_CATEGORY_LISTINGS) -> DataFrame:
+def category_competition(listings: Listings, min_rows: int = MIN_CATEGORY_LISTINGS) -> DataFrame:
     """Each category's concentration beside its price dispersion."""
     concentration = market_concentration(listings, min_rows=min_rows).drop("top_product_id", "top_share")
-    return concentration.join(price_dispersion(listings, min_rows), "category")
+    return concentration.join(price_dispersion(all_listings(listings), min_rows), "category")
 
 
 def category_leaders(listings: DataFrame, n: int = 10, min_rows: int = MIN_CATEGORY_LISTINGS) -> DataFrame:
@@ -128,15 +129,12 @@ def source_pairs() -> Column:
     return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in pair.items())) for pair in pairs)))
 
 
-def source_overlap(listings: DataFrame, sample: int = 10) -> DataFrame:
+def source_overlap(listings: Listings, sample: int = 10) -> DataFrame:
     """How many products each pair of sources shares, with the ``sample`` least of their ids as examples."""
     pair = ["source1", "source2"]
     shared = F.col("first") & F.col("second")
-    membership = (
-        listings.groupBy("clean_product_id")
-        .agg(*(F.bool_or(F.col("data_source") == source).alias(source) for source in SOURCES))
-        .select("clean_product_id", source_pairs())
-    )
+    listed_by = (F.bool_or(F.col("data_source") == source).alias(source) for source in SOURCES)
+    membership = aggregate(listings, [PRODUCT], *listed_by).select(PRODUCT, source_pairs())
     sizes = (
         membership.groupBy(*pair)
         .agg(

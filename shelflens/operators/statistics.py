@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflens.functions.stats import sample_std, total, weighted_moments
 from shelflens.operators.cleaning import union_sources
+from shelflens.operators.per_product import PRODUCT, Listings, aggregate, all_listings
 from shelflens.operators.quantiles import MEDIAN, quantiles, stack_measures, value_counts, weighted_quantiles
 from shelflens.operators.ranking import top_rankings
 from shelflens.schemas import MEASURES, SOURCES
@@ -40,16 +41,18 @@ def _keep_overall(scoped: DataFrame) -> DataFrame:
     return union_sources(scoped, scoped.sparkSession.range(1, numPartitions=1).select(*_scope("overall", F.lit("all"))))
 
 
-def dataset_summary(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def dataset_summary(listings: Listings, by: Sequence[str] = ()) -> DataFrame:
     """Listings, distinct products, listings per source and the categories in feed order; overall or per group."""
     source_counts = {f"{source}_count": F.count_if(F.col("data_source") == source) for source in SOURCES}
-    products = listings.groupBy(*by, "clean_product_id").agg(
+    products = aggregate(
+        listings,
+        [*by, PRODUCT],
         F.count("*").alias("listings"),
         *(count.alias(name) for name, count in source_counts.items()),
         F.max("processed_at").alias("processed_at"),
     )
     source_pos = F.array_position(F.lit(list(SOURCES)), F.col("data_source")).alias("source_pos")
-    categories = listings.groupBy(*by, "category").agg(
+    categories = all_listings(listings).groupBy(*by, "category").agg(
         F.min(F.struct(source_pos, "category_pos", "list_pos", "listing_id", "category")).alias("first_seen")
     )
     return (
@@ -70,9 +73,14 @@ def measure_counts(listings: DataFrame, measures: Mapping[str, str] = MEASURES)
 
     It is broken down by category, source and Prime flag. The rows of any one measure cover every listing.
     """
-    keys = (*BREAKDOWNS, "is_prime")
+    return materialize(count_values(listings, measures), "measure-counts")
+
+
+def count_values(listings: DataFrame, measures: Mapping[str, str] = MEASURES, by: Sequence[str] = ()) -> DataFrame:
+    """`measure_counts` before they are stored, also broken down ``by`` further columns."""
+    keys = (*by, *BREAKDOWNS, "is_prime")
     stacked = stack_measures(listings.fillna({"is_prime": False}), measures, keys)
-    return materialize(stacked.groupBy("measure", *keys, "value").agg(F.count("*").alias("weight")), "measure-counts")
+    return stacked.groupBy("measure", *keys, "value").agg(F.count("*").alias("weight"))
 
 
 def counted_prices(counts: DataFrame) -> DataFrame:
