@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflens.functions.text import SPACE, ColumnOrName, column
+from shelflens.functions.text import SPACE, ColumnOrName, column, first_capture
 
 # How the shop writes numbers.
 AMOUNT = r"[0-9,]+\.?[0-9]*"
@@ -19,6 +19,8 @@ RATING = r"[0-9]+(?:\.[0-9]+)?"
 COUNT = r"[0-9,]+"
 PERCENTAGE = r"([0-9]+(?:\.[0-9]+)?)%"
 STARS = rf"^{SPACE}*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)){SPACE}*out of"
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+REVIEW_DATE = rf"((?:{MONTHS}) [0-9]{{1,2}}, [0-9]{{4}})"
 
 
 def _digits(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
@@ -66,6 +68,13 @@ def parse_review_rating(text: ColumnOrName) -> Column:
     return F.when(column(text).contains("out of 5"), _finite(_digits(text, STARS, 1)))
 
 
+def parse_review_date(text: ColumnOrName) -> Column:
+    """The first date that is written like ``March 5, 2024``; null if there is no such day."""
+    month, day, year = (F.get(F.split(first_capture(text, REVIEW_DATE), ",? "), part) for part in range(3))
+    month_number = F.array_position(F.lit(MONTHS.split("|")), month).cast("string")
+    return F.concat(year, F.lit("-"), month_number, F.lit("-"), day).try_cast("date")
+
+
 def discount_rate(price: ColumnOrName, original: ColumnOrName) -> Column:
     """The reduction as a percentage of a positive original price; negative if the price went up."""
     original = column(original)

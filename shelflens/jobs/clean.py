@@ -7,19 +7,20 @@ Under ``<output>/clean`` it writes ``listings.parquet`` and, for feed files, the
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.pages import card_records, parse_pages
 from shelflens.operators import cleaning
 from shelflens.operators.bestsellers import repair_bestsellers
+from shelflens.operators.reviews import clean_reviews
 from shelflens.operators.statistics import dataset_summary
 from shelflens.schemas import CLEAN_VALUES, LIST_KEYS, SCRAPED_FIELDS, SOURCES, schema_of
 from shelflens.session import run_together
 from shelflens.sources import storage
 from shelflens.sources.feeds import ParsedFeeds, parsed_feeds
-from shelflens.sources.listings import listings_table, write_listings_csv, write_listings_parquet
+from shelflens.sources.listings import listings_table, read_listings, write_listings_csv, write_listings_parquet
 from shelflens.sources.results import Result
 from shelflens.workspace import materialize
 
@@ -48,17 +49,44 @@ def save_summary(listings: DataFrame, output: str) -> None:
     SUMMARY.save(dataset_summary(listings), output)
 
 
+def _export(listings: DataFrame, output: str) -> None:
+    """Derive the CSV exports and the summary from the written table."""
+    run_together(
+        listings.sparkSession,
+        lambda: write_listings_csv(listings, listings_table(output)),
+        lambda: save_summary(listings, output),
+    )
+
+
 def clean_feed_files(files: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
     """Clean landed feed files into Parquet, CSV and a summary, and return the written table."""
-    table = listings_table(output)
     with parsed_feeds(files, f"{output}/clean/problems.json") as feeds:
-        listings = write_listings_parquet(feed_listings(feeds, processed_at), table)
-    run_together(
-        files.sparkSession, lambda: write_listings_csv(listings, table), lambda: save_summary(listings, output)
-    )
+        listings = write_listings_parquet(feed_listings(feeds, processed_at), listings_table(output))
+    _export(listings, output)
     return listings
 
 
+def combine_clean_tables(spark: SparkSession, tables: Sequence[str], output: str) -> DataFrame:
+    """Unite tables that were cleaned apart, by any tool, into Parquet, CSV and a summary; return the written table.
+
+    Columns are matched by name, as `read_listings` does. A listing that doesn't say whether it is Prime isn't.
+    """
+    combined = listings_table(output)
+    if storage.full_uri(spark, combined) in {storage.full_uri(spark, table) for table in tables}:
+        raise ValueError(f"{combined} would be replaced while it is read. Choose another output folder.")
+    listings = cleaning.union_sources(*(read_listings(spark, table) for table in tables))
+    listings = write_listings_parquet(listings.fillna({"is_prime": False}), combined)
+    _export(listings, output)
+    return listings
+
+
+def clean_review_records(reviews: DataFrame, output: str) -> DataFrame:
+    """Replace ``<output>/clean/reviews.parquet`` by the `clean_reviews`, and return the written table."""
+    path, cleaned = f"{output}/clean/reviews.parquet", clean_reviews(reviews)
+    storage.replacing(cleaned).parquet(path)
+    return reviews.sparkSession.read.schema(cleaned.schema).parquet(path)
+
+
 def clean_records(raw: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
     """Clean a table of flat scraped records into Parquet, and return the written table."""
     listings = cleaning.clean_listings(raw, ["category_pos", "scraped_at", *STORED_VALUES])

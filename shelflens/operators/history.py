@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.numbers import parse_count
-from shelflens.functions.stats import hhi
+from shelflens.functions.stats import TOLERANCE, hhi, zero_below
 from shelflens.operators.cleaning import clean_listings
+from shelflens.operators.joins import salted_lookup
 from shelflens.operators.market import MIN_CATEGORY_LISTINGS, review_weight
-from shelflens.operators.quantiles import quantiles
+from shelflens.operators.quantiles import MEDIAN, quantiles
 from shelflens.operators.ranking import first_row, first_rows, last_row
+from shelflens.workspace import materialize
 
 RANKS = ("previous_rank", "current_rank")
 
@@ -35,6 +37,49 @@ def observed_price_history(listings: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def review_growth(listings: DataFrame) -> DataFrame:
+    """How fast each product gains reviews, as a sign of current demand, and its share of its latest category's growth.
+
+    Counts are often misread, so a day's count is the median of its listings, and ``reviews_per_day`` is the median
+    slope between any two days: the Theil-Sen estimate, which a minority of wrong days can't move. A product needs two
+    days. One that loses reviews counts as not growing, and shares are null in a category where none grows.
+
+    A product shrinks to one count per day before its history is gathered, so the calendar bounds the size of its row,
+    however often it is listed. Slopes are formed within that row and never shuffled.
+    """
+    product, days, rate = "clean_product_id", F.col("days"), F.col("reviews_per_day")
+    counted = listings.where(F.isnotnull("review_count_value")).withColumn("day", F.to_date("processed_at"))
+    daily = quantiles(counted, "review_count_value", [product, "day"], MEDIAN)
+    histories = daily.groupBy(product).agg(F.sort_array(F.collect_list(F.struct("day", "median"))).alias("days"))
+    categories = last_row(counted, [product], ["processed_at", "listing_id"]).select(product, "category")
+    rates = histories.where(F.size(days) > 1).join(categories, product).select(
+        product,
+        "category",
+        F.size(days).cast("long").alias("observed_days"),
+        days[0]["day"].alias("first_date"),
+        F.element_at(days, -1)["day"].alias("last_date"),
+        F.element_at(days, -1)["median"].alias("last_count"),
+        _median_slope(days).alias("reviews_per_day"),
+    )
+    rates = materialize(rates, "review-rates").withColumn("reviews_per_day", zero_below(rate, TOLERANCE))
+    growth = F.greatest(rate, F.lit(0.0))
+    totals = rates.groupBy("category").agg(F.sum(growth).alias("category_growth"))
+    shares = F.try_divide(growth, "category_growth").alias("growth_share")
+    return salted_lookup(rates, totals, ["category"], product).select(*rates.columns, shares)
+
+
+def _median_slope(days: Column) -> Column:
+    def slopes_up_to(later: Column, place: Column) -> Column:
+        earlier = F.slice(days, 1, place)
+        return F.transform(earlier, lambda own: (later.median - own.median) / F.datediff(later.day, own.day))
+
+    def middle(ordered: Column) -> Column:
+        return (ordered[F.shiftright(F.size(ordered) - 1, 1)] + ordered[F.shiftright(F.size(ordered), 1)]) / 2
+
+    # As a lambda's argument, the slopes are computed and sorted once.
+    return F.transform(F.array(F.sort_array(F.flatten(F.transform(days, slopes_up_to)))), middle)[0]
+
+
 def monthly_category_trends(listings: DataFrame, min_rows: int = MIN_CATEGORY_LISTINGS) -> DataFrame:
     """Per category and month: its size, the products that are new or were kept, its median price and concentration."""
     keys = ["category", "month_start"]

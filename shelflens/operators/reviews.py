@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.functions.numbers import parse_review_rating
+from shelflens.functions.numbers import parse_count, parse_review_date, parse_review_rating
 from shelflens.functions.products import UNKNOWN_PRODUCT
 from shelflens.functions.text import ColumnOrName, column, is_filled, words
 from shelflens.operators.bestsellers import PRODUCT_KEYS, bestseller_products
@@ -82,17 +82,37 @@ def product_sentiment(raw: DataFrame, reviews: DataFrame) -> DataFrame:
     return names.join(summarize_reviews(scraped, PRODUCT_KEYS, FEED_ORDER), list(PRODUCT_KEYS))
 
 
-def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """The newest version of each review in a table or stream, since reviews are scraped again and get edited.
+def _with_review_key(reviews: DataFrame) -> DataFrame:
+    """A review without an id can't be recognised again, so its record stands alone."""
+    by_id, by_record = F.concat(F.lit("review "), "review_id"), F.concat(F.lit("record "), "record_id")
+    return reviews.withColumn("review_key", F.when(is_filled("review_id"), by_id).otherwise(by_record))
+
 
-    A review without an id can't be recognised again, so its record stands alone.
+def clean_reviews(reviews: DataFrame) -> DataFrame:
+    """Each review once: its newest record, that record's ``stars``, ``written_on`` and ``helpful_count``, and its past.
+
+    The past is how many records it has had (``version_count``), when it was first and last scraped, and whether its
+    rating or text was ever ``edited``. Only the newest text of each input partition is shuffled; the others are
+    compared by their digests.
     """
-    review_key = F.when(is_filled("review_id"), F.concat(F.lit("review "), "review_id")).otherwise(
-        F.concat(F.lit("record "), "record_id")
+    keyed = _with_review_key(reviews)
+    wording = F.unhex(F.sha2(F.to_json(F.struct("review_rating", "review_text")), 256)).alias("wording")
+    history = each_record_once(keyed, *REVIEW_KEYS, "scraped_at", wording).groupBy(*REVIEW_KEYS).agg(
+        F.count("*").alias("version_count"),
+        F.min("scraped_at").alias("first_scraped_at"),
+        F.max("scraped_at").alias("last_scraped_at"),
+        (F.min("wording") != F.max("wording")).alias("edited"),
+    )
+    newest = with_stars(last_row(keyed, REVIEW_KEYS, ["scraped_at", "record_id"])).withColumns(
+        {"written_on": parse_review_date("review_date"), "helpful_count": parse_count("helpful_votes")}
     )
+    return newest.join(history, list(REVIEW_KEYS)).drop("review_key")
+
+
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """The newest version of each review in a table or stream, since reviews are scraped again and get edited."""
     return (
-        with_stars(reviews)
-        .withColumn("review_key", review_key)
+        _with_review_key(with_stars(reviews))
         .groupBy(*REVIEW_KEYS)
         .agg(F.max(F.struct("scraped_at", "record_id", "stars", "verified_purchase")).alias("newest"))
         .select(*REVIEW_KEYS, "newest.*")

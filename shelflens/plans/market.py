@@ -49,6 +49,11 @@ def observed_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.observed_price_history(read_archive(spark, data_dir))
 
 
+def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each product gains reviews despite misread counts, and its share of its category's growth."""
+    return history.review_growth(read_archive(spark, data_dir))
+
+
 def monthly_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price level, concentration and product turnover by month."""
     return history.monthly_category_trends(read_archive(spark, data_dir))

@@ -161,3 +161,24 @@ SELECT category, row_number() OVER (PARTITION BY category ORDER BY reached - was
 FROM climbs
 QUALIFY place <= 10
 """
+
+REVIEW_GROWTH = """
+WITH counted AS (FROM listing_archive WHERE review_count_value IS NOT NULL),
+daily AS (
+    SELECT clean_product_id, processed_at::DATE AS day, median(review_count_value::DOUBLE) AS reviews
+    FROM counted GROUP BY ALL
+), slopes AS (
+    SELECT clean_product_id, median((b.reviews - a.reviews) / (b.day - a.day)) AS slope
+    FROM daily a JOIN daily b USING (clean_product_id) WHERE a.day < b.day GROUP BY ALL
+), seen AS (
+    SELECT clean_product_id, count(*) AS observed_days, min(day) AS first_date, max(day) AS last_date,
+           arg_max(reviews, day) AS last_count
+    FROM daily GROUP BY ALL
+), latest AS (
+    SELECT clean_product_id, last(category ORDER BY processed_at, listing_id) AS category FROM counted GROUP BY ALL
+)
+SELECT * EXCLUDE (slope), CASE WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END AS reviews_per_day,
+       greatest(reviews_per_day, 0)
+           / nullif(sum(greatest(reviews_per_day, 0)) OVER (PARTITION BY category), 0) AS growth_share
+FROM latest JOIN seen USING (clean_product_id) JOIN slopes USING (clean_product_id)
+"""

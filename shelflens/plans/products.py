@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.jobs import publish
+from shelflens.jobs import clean, publish
 from shelflens.operators import bestsellers, competitors, reviews
 from shelflens.operators.dedup import each_record_once
 from shelflens.operators.sentiment_model import review_text_sentiment
@@ -32,6 +32,14 @@ def attach_product_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's newest version with its stars, date and helpful votes, written as Parquet."""
+    return clean.clean_review_records(read_table(spark, data_dir, "reviews"), scratch_path(spark, "reviews")).select(
+        "record_id", "product_id", "review_id", "review_title", "review_text", "verified_purchase", "stars",
+        "written_on", "helpful_count", "version_count", "first_scraped_at", "last_scraped_at", "edited",
+    )
+
+
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed bestseller's sentiment and commonest review words, published by run."""
     tables = read_tables(spark, data_dir, "raw_listings", "reviews")

@@ -1,6 +1,6 @@
 """The analyses of `shelflens.plans.products` in DuckDB SQL, written for plainness rather than for scale."""
 
-from shelflens.plans.records_sql import RECORDS, SPACE, TIMED_LISTINGS, absolute, linked_id, strict_price
+from shelflens.plans.records_sql import RECORDS, SPACE, TIMED_LISTINGS, absolute, linked_id, number, strict_price
 
 BESTSELLERS = f"""(
     SELECT * REPLACE (coalesce({linked_id("product_id")}, nullif(product_id, ''), {linked_id("product_link")})
@@ -201,3 +201,15 @@ WITH offers AS (
 )
 SELECT * EXCLUDE (prime, other), {PRIME_PREMIUM} FROM figures
 """
+
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+CLEAN_REVIEWS = f"""
+SELECT record_id, product_id, review_id, review_title, review_text, verified_purchase, stars,
+       try_strptime(regexp_extract(review_date, '({MONTHS}) [0-9][0-9]?, [0-9]{{4}}'), '%B %d, %Y')::DATE AS written_on,
+       {number("helpful_votes", "[0-9,]+", "BIGINT")} AS helpful_count, count(*) OVER review AS version_count,
+       min(scraped_at) OVER review AS first_scraped_at, max(scraped_at) OVER review AS last_scraped_at,
+       count(DISTINCT (review_rating, review_text)) OVER review > 1 AS edited
+FROM {STARRED_REVIEWS}
+WINDOW review AS (PARTITION BY product_id, review_id, CASE WHEN coalesce(review_id, '') = '' THEN record_id END)
+QUALIFY (scraped_at, record_id) = max((scraped_at, record_id)) OVER review
+"""
