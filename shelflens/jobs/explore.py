@@ -46,17 +46,23 @@ def _save_measures(counts: DataFrame, output: str) -> None:
     run_together(counts.sparkSession, *saves)
 
 
-def _save_statistics(listings: DataFrame, output: str) -> DataFrame:
-    """Count the listings' values, save all that follows from those counts, and return them."""
-    counts = statistics.measure_counts(listings)
+def save_statistics(counts: DataFrame, output: str) -> None:
+    """Save all that follows from stored `statistics.measure_counts`, and last of all the summary that merges it."""
     prices = statistics.counted_prices(counts)
     run_together(
-        listings.sparkSession,
+        counts.sparkSession,
         lambda: _save_measures(counts, output),
         lambda: CATEGORIES.save(statistics.category_source_counts(prices), output),
         lambda: PRIME_SHARE.save(statistics.prime_share(prices), output),
         lambda: PRIME_PRICES.save(statistics.prime_price_comparison(prices), output),
     )
+    STATISTICS.save(eda_summary(counts.sparkSession, output), output)
+
+
+def describe_listings(listings: DataFrame, output: str) -> DataFrame:
+    """Count the listings' values in one pass, `save_statistics`, and return the counts."""
+    counts = statistics.measure_counts(listings)
+    save_statistics(counts, output)
     return counts
 
 
@@ -89,13 +95,6 @@ def eda_summary(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def save_means(listings: DataFrame, output: str) -> None:
-    """Save only what the report needs of this stage: the whole table's mean price and rating."""
-    means = listings.agg(F.avg("price").alias("price"), F.avg("rating_value").alias("rating"))
-    labels = {"stat_scope": F.lit("overall"), "group_name": F.lit("all"), "metric": F.lit("mean")}
-    STATISTICS.save(means.unpivot([], None, "section", "metric_value").withColumns(labels), output)
-
-
 def explore(spark: SparkSession, table: str, output: str, charts: bool = True) -> DataFrame:
     """Run the stage on the clean table at ``table``, and return its merged summary as saved.
 
@@ -104,10 +103,9 @@ def explore(spark: SparkSession, table: str, output: str, charts: bool = True) -
     listings = read_listings(spark, table)
     counts, _ = run_together(
         spark,
-        lambda: _save_statistics(listings, output),
+        lambda: describe_listings(listings, output),
         lambda: TOP_PRODUCTS.save(statistics.top_products(listings), output),
     )
-    STATISTICS.save(eda_summary(spark, output), output)
     if charts:
         save_exploration_charts(listings, counts, output)
     return STATISTICS.load(spark, output)

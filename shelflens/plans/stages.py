@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflens.jobs import structure
+from shelflens.jobs.advice import save_evidence, scorecard
 from shelflens.jobs.clean import save_summary
-from shelflens.jobs.explore import explore, save_means
+from shelflens.jobs.explore import describe_listings, explore
 from shelflens.jobs.model import model, save_price_model
 from shelflens.jobs.report import report
 from shelflens.session import run_together
+from shelflens.sources.product_table import write_by_product
 from shelflens.sources.tables import ARCHIVE, read_archive
 from shelflens.workspace import scratch_path
 
@@ -27,7 +30,21 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: save_price_model(listings, output),
-        lambda: save_means(listings, output),
+        lambda: describe_listings(listings, output),
         lambda: save_summary(listings, output),
     )
     return report(spark, output).drop("results_found")
+
+
+def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scorecard per category with the strategic advice that its saved figures support."""
+    output = scratch_path(spark, "advice")
+    save_evidence(read_archive(spark, data_dir), output)
+    return scorecard(spark, output)
+
+
+def market_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's size, concentration and source overlap, after laying the listings out by product."""
+    output = scratch_path(spark, "structure")
+    write_by_product(read_archive(spark, data_dir), f"{output}/listings")
+    return structure.market_structure(spark, f"{output}/listings", output)

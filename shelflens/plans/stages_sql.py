@@ -1,6 +1,6 @@
-"""The exploration stage's summary in DuckDB SQL, written for plainness rather than for scale."""
+"""What the stages save, in DuckDB SQL, written for plainness rather than for scale."""
 
-from shelflens.plans import exploration_sql
+from shelflens.plans import exploration_sql, market_sql, models_sql
 
 
 def _section(name: str, figures: str) -> str:
@@ -26,3 +26,47 @@ UNION ALL {_section("prime", PRIME_PRICES)}
 UNION ALL {_section("prime", PRIME_PERCENTAGES)} WHERE stat_scope = 'overall' OR metric = 'prime_percentage'
 UNION ALL SELECT 'category', 'by_category', category, data_source, count(*) FROM listing_archive GROUP BY ALL
 """
+
+CATEGORY_RECOMMENDATIONS = f"""
+WITH means AS (
+    SELECT category, avg(rating_value) AS avg_rating, avg(review_count_value) AS avg_reviews
+    FROM listing_archive GROUP BY category
+), figures AS (
+    SELECT category, product_count, hhi, avg_rating, avg_reviews, price_review_correlation, price_rating_correlation,
+           median_price_ratio AS prime_price_ratio
+    FROM ({market_sql.MARKET_CONCENTRATION}) JOIN means USING (category)
+    LEFT JOIN ({models_sql.PRICE_ELASTICITY_BY_CATEGORY}) USING (category)
+    LEFT JOIN ({exploration_sql.PRIME_EFFECT_BY_CATEGORY}) USING (category)
+), medians AS (
+    SELECT median(hhi) AS usual_hhi, median(avg_rating) AS usual_rating, median(avg_reviews) AS usual_reviews
+    FROM figures
+)
+SELECT figures.*, list_filter([
+           CASE WHEN hhi > usual_hhi + 1e-9 THEN 'differentiate' WHEN hhi IS NOT NULL THEN 'lead_on_price' END,
+           CASE WHEN avg_rating > usual_rating + 1e-9 AND avg_reviews > usual_reviews + 1e-9 THEN 'develop' END,
+           CASE WHEN price_review_correlation < -1e-9 THEN 'price_sensitive' END,
+           CASE WHEN price_rating_correlation > 1e-9 THEN 'stress_quality' END,
+           CASE WHEN prime_price_ratio > 1 + 1e-9 THEN 'prime_premium' END
+       ], lambda name: name IS NOT NULL) AS advice
+FROM figures, medians
+"""
+
+MARKET_SIZE = """
+SELECT count(*) AS total_products, count(DISTINCT clean_product_id) AS unique_products,
+       count(*) FILTER (data_source = 'bestsellers') AS bestsellers_count,
+       count(*) FILTER (data_source = 'trends') AS trends_count,
+       count(*) FILTER (data_source = 'new_releases') AS new_releases_count
+FROM listing_archive
+"""
+
+
+def _analysis(name: str, subject: str, metrics: str, figures: str) -> str:
+    section = _section(name, f"SELECT '' AS stat_scope, {subject} AS group_name, {metrics} FROM ({figures})")
+    return f"SELECT section AS analysis, group_name AS subject, metric, metric_value FROM ({section})"
+
+
+MARKET_STRUCTURE = f"""
+{_analysis("size", "'all'", "*", MARKET_SIZE)}
+UNION ALL {_analysis("concentration", "category", "* EXCLUDE (category)", market_sql.MARKET_CONCENTRATION)}
+UNION ALL {_analysis("overlap", "source1 || ' and ' || source2", "COLUMNS('count|percent')", market_sql.SOURCE_OVERLAP)}
+"""
