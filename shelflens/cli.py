@@ -4,25 +4,33 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens import plans
 from shelflens.jobs import clean
+from shelflens.jobs.advice import save_evidence, scorecard
 from shelflens.jobs.analysis import collect_and_analyze, run_full_analysis
 from shelflens.jobs.catalog import build_catalog
 from shelflens.jobs.charts import chart_data
 from shelflens.jobs.collect import collect_run_snapshot
 from shelflens.jobs.explore import explore
 from shelflens.jobs.model import model
+from shelflens.jobs.refresh import LiveExploration
 from shelflens.jobs.report import report
+from shelflens.jobs.restore import restore_tables
 from shelflens.jobs.resume import IncrementalCleaning
+from shelflens.jobs.run_feeds import publish_run_feeds, read_run_feeds
+from shelflens.jobs.structure import market_structure
+from shelflens.operators.cleaning import union_sources
+from shelflens.schemas import DATASETS_OF_TABLE
 from shelflens.session import build_session
 from shelflens.sources.audit import profile_json_feeds
 from shelflens.sources.landing import Landing, stream_landing
-from shelflens.sources.listings import listings_table
+from shelflens.sources.listings import listings_table, read_listings
+from shelflens.sources.product_table import write_by_product
 from shelflens.sources.tables import read_table, read_tables, stream_table
 from shelflens.streaming import monitors
 
@@ -67,9 +75,59 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return build_catalog(*tables, args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """publish each run's cards, details and reviews as JSON Lines, all or nothing"""
+    publish_run_feeds({name: read_table(spark, args.data, name) for name in DATASETS_OF_TABLE}, args.output)
+    return _records_per_dataset(read_run_feeds(spark, args.output))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """restore the tables of cards, details and reviews from combined JSON documents"""
+    return _records_per_dataset(restore_tables(Landing(spark, args.landing).files(), args.output))
+
+
+def _records_per_dataset(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return union_sources(*(table.select("dataset") for table in tables.values())).groupBy("dataset").count()
+
+
+def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """clean the scraped reviews into one typed row per review"""
+    return clean.clean_review_records(read_table(spark, args.data, "reviews"), args.output)
+
+
+def _combine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """combine listings tables whose files differ in columns, types or line ends"""
+    clean.combine_clean_tables(spark, args.tables, args.output)
+    return clean.SUMMARY.load(spark, args.output)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """update the saved statistics for runs that are delivered or withdrawn"""
+    job = LiveExploration(spark, f"{args.output}/exploration")
+    if args.deliver:
+        job.deliver(read_listings(spark, args.deliver), args.origin)
+    if args.withdraw:
+        job.withdraw(spark.createDataFrame(zip(args.withdraw), "run_id long"), args.origin)
+    return job.summary()
+
+
+def _structure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """save the market's size, concentration and overlap from listings laid out by product"""
+    table = args.table or listings_table(args.output)
+    if args.arrange:
+        write_by_product(read_listings(spark, table), table)
+    return market_structure(spark, table, args.output)
+
+
+def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """save a scorecard with the advice that applies to each category"""
+    save_evidence(read_listings(spark, args.table or listings_table(args.output)), args.output)
+    return scorecard(spark, args.output)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """check which landed files are sound, empty or broken"""
-    return profile_json_feeds(Landing(spark, args.landing).all_files())
+    return profile_json_feeds(Landing(spark, args.landing).files())
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,13 +195,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    for job in (_run, _collect, _catalog):
+    for job in (_run, _collect, _catalog, _reviews, _publish):
         command(job, "data", "output")
     command(_audit, "landing")
-    command(_analyze, "landing", "output")
-    command(_clean, "landing", "output")
-    for stage in (_explore, _model):
-        command(stage, "output").add_argument("--table", help="another listings table, as a path without its extension")
+    for job in (_analyze, _clean, _restore):
+        command(job, "landing", "output")
+    command(_combine, "output").add_argument("tables", nargs="+", help="listings tables, as paths without extensions")
+    stages = {stage: command(stage, "output") for stage in (_explore, _model, _advise, _structure)}
+    for stage in stages.values():
+        stage.add_argument("--table", help="another listings table, as a path without its extension")
+    stages[_structure].add_argument("--arrange", action="store_true", help="first lay the table out by product")
+    refresh = command(_refresh, "output")
+    refresh.add_argument("--deliver", metavar="TABLE", help="a listings table whose runs are added or replaced")
+    refresh.add_argument("--withdraw", metavar="RUN", type=int, nargs="+", help="ids of runs to remove")
+    refresh.add_argument("--origin", default="", help="tells apart senders whose run ids may be equal")
     command(_report, "output")
     command(_charts, "output")
     command(_resume, "landing", "output")
