@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.llm.corpus import WORD, boxed, document_key, text
+from shelflens.llm.key_filter import without_keys
 from shelflens.operators.joins import salted_lookup
 from shelflens.workspace import materialize
 
@@ -75,7 +76,7 @@ def drop_low_quality(
     """The rows that `judge_quality` keeps, with all their columns."""
     judged = _judged(docs, fence, least_group_size)
     rejected = materialize(judged.where("NOT kept").select("document", "group").distinct(), "rejected")
-    return boxed(docs, document_key(), _group()).join(rejected, rejected.columns, "left_anti").select("row.*")
+    return without_keys(boxed(docs, document_key(), _group()), rejected).select("row.*")
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
