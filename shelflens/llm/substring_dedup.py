@@ -5,15 +5,19 @@ Consecutive windows that share one, a super-k-mer, travel to that minimiser's bu
 bucket unpacks and sorts the windows, and so compares the words themselves: hashes only decide where windows meet.
 
 Minimisers are counted first. One that occurs in a single document can't lead to a match, so its strings stay at home.
-One that is very common gets several buckets, whose surviving windows then meet once more, each by its own words.
+One that is very common gets several buckets. Each settles what it can, which leaves one document for every distinct
+window, and cuts those windows into new super-k-mers by a longer minimiser. These are counted and sent on like the
+first, until no bucket has been split. Strings that a document repeats travel once, with all their starts, and a text
+that shares nothing is never shuffled.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.llm.batches import (
@@ -27,15 +31,18 @@ from shelflens.llm.batches import (
     split_words,
     whole_groups,
 )
-from shelflens.llm.corpus import DOCUMENT_KEY, WORD, document_key, text
+from shelflens.llm.corpus import DOCUMENT_KEY, document_key, text
+from shelflens.llm.key_filter import split_by_keys
 from shelflens.workspace import materialize
 
 MINIMISER_WORDS = 12
 WINDOWS_PER_STRING = 64
-STRINGS_PER_BUCKET = 2048
+STRINGS_PER_BUCKET = 256
+STRINGS_PER_SORT = 2048
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SUPER_KMERS = f"{DOCUMENT_KEY}, minimiser long, start int, length int"
-FINDINGS = f"{DOCUMENT_KEY}, start int, stop int, undecided string"
+STRINGS = f"{DOCUMENT_KEY}, starts array<int>, offset int, packed string, bucket long, split boolean"
+FINDINGS = f"{DOCUMENT_KEY}, starts array<int>, offset int, length int, packed string, minimiser long"
 RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, text string"
 
 
@@ -50,30 +57,33 @@ def remove_repeated_passages(
 
     Null, empty and short texts lose nothing. Neither do repeats within one document, or between rows of the same id.
     A row with a null id has no place in the order, so it neither loses words nor costs others theirs. An empty table
-    gives no rows, and other columns are ignored.
+    gives no rows, and other columns are ignored. Texts of any length are judged whole, however often they repeat
+    themselves.
     """
-    if window < 1:
-        raise ValueError("window must be at least one word")
+    if window < 1 or strings_per_bucket < 2:
+        raise ValueError("A window needs at least one word, and a bucket two strings")
     texts = docs.select(document_key(), text())
-    strings = _packed(texts, _routes(texts, window, strings_per_bucket))
-
-    def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "bucket", strings_per_bucket):
-            yield from _findings(block, window)
-
-    findings = strings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(judge, FINDINGS)
-    decided = F.col("undecided").isNull()
-    rivals = Window.partitionBy("undecided", F.when(decided, F.col("document")))
-    earliest = findings.withColumn("earliest", F.min("document.doc_id").over(rivals))
-    repeated = earliest.where(decided | (F.col("document.doc_id") > F.col("earliest")))
-    spans = repeated.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return texts.join(spans, "document", "left").mapInArrow(lambda batches: map(_cut_out, slices(batches)), RESULT)
-
-
-def super_kmers(words: Words, window: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Runs of windows with one minimiser: each run's text, and its ``minimiser``, ``start`` and ``length`` in words."""
+    routes = materialize(_routes(texts, window, strings_per_bucket), "routes")
+    _, travelling = split_by_keys(texts, routes.select("document"))
+    strings = travelling.join(routes, "document").mapInArrow(lambda batches: map(_pack, slices(batches)), STRINGS)
+    repeats = reduce(DataFrame.union, _repeats(strings, window, strings_per_bucket))
+    start = (F.col("start") + F.col("offset")).alias("start")
+    span = F.struct(start, (start + F.col("length")).alias("stop"))
+    spans = repeats.withColumn("start", F.explode("starts")).groupBy("document").agg(F.collect_set(span).alias("spans"))
+    spans = materialize(spans, "repeated-spans")
+    untouched, touched = split_by_keys(texts, spans.select("document"))
+    marked = touched.join(spans, "document", "left").unionByName(untouched, allowMissingColumns=True)
+    return marked.mapInArrow(lambda batches: map(_cut_out, slices(batches)), RESULT)
+
+
+def super_kmers(words: Words, window: int, level: int = 0) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Runs of windows with one minimiser: each run's text, and its ``minimiser``, ``start`` and ``length`` in words.
+
+    With every ``level``, minimisers take in two thirds of the words that they still lack to a whole window.
+    """
+    covered = window - (window - min(MINIMISER_WORDS, (window + 1) // 2)) // 3**level
     owner, place = enumerate_runs(np.maximum(words.counts - window + 1, 0))
-    minimisers = _sliding_minimisers(hash_strings(words.values), window)[words.bounds[owner] + place]
+    minimisers = _sliding_minimisers(hash_strings(words.values), covered, window)[words.bounds[owner] + place]
     run, place_in_run = enumerate_runs(np.diff(run_bounds(owner, minimisers)))
     bounds = run_bounds(run, place_in_run // WINDOWS_PER_STRING)
     first = bounds[:-1]
@@ -84,8 +94,8 @@ def super_kmers(words: Words, window: int) -> tuple[np.ndarray, dict[str, np.nda
     }
 
 
-def _sliding_minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
-    covered, least = min(MINIMISER_WORDS, (window + 1) // 2), hashes
+def _sliding_minimisers(hashes: np.ndarray, covered: int, window: int) -> np.ndarray:
+    least = hashes
     for following in range(1, covered):
         least = least[:-1] * HASH_MULTIPLIER + hashes[following:]
     step = 1
@@ -105,25 +115,66 @@ def _routes(texts: DataFrame, window: int, strings_per_bucket: int) -> DataFrame
             yield pa.record_batch({"document": batch["document"].take(owner), **columns})
 
     located = materialize(texts.where("document.doc_id IS NOT NULL").mapInArrow(locate, SUPER_KMERS), "super-kmers")
-    census = located.groupBy("minimiser").agg(
-        F.ceil(F.count("*") / strings_per_bucket).alias("buckets"),
+    route = F.struct("bucket", "split", "start", "length")
+    addressed = _addressed(located, F.count("*"), strings_per_bucket)
+    return addressed.groupBy("document").agg(F.collect_set(route).alias("routes"))
+
+
+def _addressed(strings: DataFrame, load: Column, strings_per_bucket: int) -> DataFrame:
+    """The stored strings whose minimiser several documents have, with their ``bucket`` and whether it was ``split``."""
+    census = strings.groupBy("minimiser").agg(
+        F.ceil(load / strings_per_bucket).alias("buckets"),
         (F.min("document.doc_id") < F.max("document.doc_id")).alias("shared"),
     )
     shared = materialize(census.where("shared").drop("shared"), "shared-minimisers")
-    bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("document", "start"), "buckets"))
-    route = F.struct(bucket.alias("bucket"), (F.col("buckets") > 1).alias("split"), "start", "length")
-    return located.join(shared, "minimiser").groupBy("document").agg(F.collect_set(route).alias("routes"))
+    bucket = F.xxhash64("minimiser", F.pmod(F.xxhash64("document.doc_id"), "buckets"))
+    return strings.join(shared, "minimiser").withColumns({"bucket": bucket, "split": F.col("buckets") > 1})
+
 
+def _repeats(strings: DataFrame, window: int, strings_per_bucket: int, level: int = 0) -> Iterator[DataFrame]:
+    """The stretches that repeat an earlier document, as these strings' buckets find them and then their successors'."""
 
-def _packed(texts: DataFrame, routes: DataFrame) -> DataFrame:
-    travelling = texts.join(routes, "document").withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
-    packed = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
-    strings = travelling.select("document", "words", F.inline("routes"))
-    return strings.select("bucket", "split", "document", "start", packed.alias("packed"))
+    def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, "bucket", STRINGS_PER_SORT):
+            yield from _findings(block, window, level + 1)
+
+    in_buckets = strings.repartition("bucket").sortWithinPartitions("bucket")
+    findings = materialize(in_buckets.mapInArrow(judge, FINDINGS), "window-findings")
+    yield findings.where("minimiser IS NULL")
+    if not (undecided := findings.where("minimiser IS NOT NULL")).isEmpty():
+        # Once a minimiser is its window, a bucket leaves one document, so counting documents makes buckets ever fewer.
+        load = F.count_distinct("document.doc_id") if 3**level >= window else F.count("*")
+        yield from _repeats(_addressed(undecided, load, strings_per_bucket), window, strings_per_bucket, level + 1)
+
+
+def _stretches(words: Words, first: np.ndarray, lengths: np.ndarray) -> Words:
+    stretch, place = enumerate_runs(lengths)
+    return Words(words.values.take(first[stretch] + place), bounds_of(lengths))
+
+
+def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spell out each document's routes. Those that read the same become one string with several ``starts``."""
+    words, owner = split_words(batch["text"]), batch["routes"].value_parent_indices().to_numpy()
+    bucket, split, start, length = batch["routes"].flatten().flatten()
+    packed = _stretches(words, words.bounds[owner] + start.to_numpy(), length.to_numpy()).joined()
+    spelling = packed.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((spelling, owner))
+    bounds = run_bounds(owner[order], spelling[order])
+    first = order[bounds[:-1]]
+    return pa.record_batch(
+        {
+            "document": batch["document"].take(owner[first]),
+            "starts": pa.ListArray.from_arrays(bounds.astype(np.int32), start.take(order)),
+            "offset": np.zeros(len(first), np.int32),
+            "packed": packed.take(first),
+            "bucket": bucket.take(first),
+            "split": split.take(first),
+        }
+    )
 
 
-def _findings(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat an earlier document of these buckets, then the windows that a split bucket can't clear."""
+def _findings(block: pa.RecordBatch, window: int, next_level: int) -> Iterator[pa.RecordBatch]:
+    """The stretches that repeat an earlier document of these buckets, then what split ones can't clear, repacked."""
     strings = block["packed"].dictionary_encode()
     words, string_of_row = split_words(strings.dictionary), strings.indices.to_numpy()
     windows_in_string = words.counts - window + 1
@@ -138,17 +189,23 @@ def _findings(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     earliest = np.full(len(ranks), np.iinfo(np.int64).max)
     np.minimum.at(earliest, ranks[unpacked], ids)
     repeated = ids > earliest[ranks[unpacked]]
-    starts = (block["start"].to_numpy()[row] + offset).astype(np.int32)
+    offsets = (block["offset"].to_numpy()[row] + offset).astype(np.int32)
 
-    def spans(first: np.ndarray, last: np.ndarray, undecided: pa.Array) -> pa.RecordBatch:
-        columns = [block["document"].take(row[first]), starts[first], starts[last] + window, undecided]
-        return pa.record_batch(columns, names=["document", "start", "stop", "undecided"])
+    def stretches(first: np.ndarray, lengths: np.ndarray, packed: pa.Array, minimisers: pa.Array) -> pa.RecordBatch:
+        places = {name: block[name].take(row[first]) for name in ("document", "starts")}
+        extents = {"offset": offsets[first], "length": lengths.astype(np.int32)}
+        return pa.record_batch({**places, **extents, "packed": packed, "minimiser": minimisers})
 
     first, stop = _marked_runs(row, repeated)
-    yield spans(first, stop - 1, pa.nulls(len(first), pa.string()))
-    pending = np.flatnonzero(block["split"].to_numpy(zero_copy_only=False)[row] & ~repeated)
-    their_words = words.values.take((first_words[unpacked[pending], None] + np.arange(window)).ravel())
-    yield spans(pending, pending, Words(their_words, window * np.arange(len(pending) + 1)).joined())
+    nothing = (pa.nulls(len(first), kind) for kind in (pa.string(), pa.int64()))
+    yield stretches(first, stop - first + window - 1, *nothing)
+    first, stop = _marked_runs(row, block["split"].to_numpy(zero_copy_only=False)[row] & ~repeated)
+    if len(first):
+        undecided = _stretches(words, first_words[unpacked[first]], stop - first + window - 1)
+        run, cut = super_kmers(undecided, window, next_level)
+        first = first[run] + cut["start"]
+        packed = _stretches(words, first_words[unpacked[first]], cut["length"]).joined()
+        yield stretches(first, cut["length"], packed, pa.array(cut["minimiser"]))
 
 
 def _marked_runs(owner: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,14 @@
 import random
+from itertools import chain
 
 import pyarrow as pa
 import pytest
 
+from shelflens.llm import substring_dedup
 from shelflens.llm.batches import split_words
 from shelflens.llm.substring_dedup import remove_repeated_passages, super_kmers
 from tests.llm.samples import document, frame, odd_documents, prose, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def by_hand(rows, window):
@@ -61,3 +63,29 @@ def test_super_kmers_hold_each_window_once_in_far_fewer_strings():
 
 def test_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
+
+
+@pytest.fixture
+def bucket_loads(monkeypatch):
+    """For each level, the number of strings in each bucket."""
+    loads = []
+
+    def measuring(strings, *settings, repeats=substring_dedup._repeats):
+        loads.append(values_of(strings.groupBy("bucket").count(), "count"))
+        return repeats(strings, *settings)
+
+    monkeypatch.setattr(substring_dedup, "_repeats", measuring)
+    return loads
+
+
+def test_a_text_that_repeats_itself_sends_each_string_once(spark, bucket_loads):
+    rows = [document(1, "la " * 400_000), document(2, "la " * 60), document(3, "la " * 100_000)]
+    assert values_of(remove_repeated_passages(frame(spark, rows)), "n_removed") == [0, 60, 100_000]
+    assert sum(chain(*bucket_loads)) == 2 + 1 + 2
+
+
+def test_a_common_passage_that_is_too_short_to_go_stays_packed_and_spread(spark, bucket_loads):
+    rows = [document(n, f"{prose(40, n)} {n} {prose(45, 'shared')} {n} {prose(40, -n)}") for n in range(2200)]
+    assert set(values_of(remove_repeated_passages(frame(spark, rows)), "n_removed")) == {0}
+    assert max(chain(*bucket_loads)) < 1.5 * substring_dedup.STRINGS_PER_BUCKET
+    assert 0 < sum(chain(*bucket_loads[1:])) < 2 * len(rows)
