@@ -1,17 +1,21 @@
 """The lattice of all ways to spell words with the pieces of a vocabulary, and sums over its paths in log space."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from math import exp, log1p
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from shelflens.llm.batches import flat_bytes
+from shelflens.llm.batches import enumerate_runs, flat_bytes
 
 NO_PIECE = -1
 END_OF_WORD = 256
 ALPHABET = 257
+# With fewer words than this, a step over arrays costs more than visiting their edges one by one.
+WORDS_PER_ARRAY_STEP = 32
+NODES_PER_LIST = 1 << 16
 
 
 class Lattice(NamedTuple):
@@ -44,22 +48,30 @@ class Lattice(NamedTuple):
         return counts
 
     def _path_sums(self, scores: np.ndarray, edges: np.ndarray, origins: np.ndarray, direction: int) -> np.ndarray:
-        """For each node, the log of the summed probability of all paths from its word's origin; all words in step."""
+        """For each node, the log of the summed probability of all paths from its word's origin.
+
+        All words advance in step, until only the few longest are left. Those go on alone, by the same recursion.
+        """
         sums, scores = np.zeros(edges.shape[1]), np.append(scores, -np.inf)
-        for step, nodes in self._fronts(origins, direction):
+        nodes, lengths, step = origins, self.lengths, 0
+        while np.count_nonzero(unfinished := lengths > step) >= WORDS_PER_ARRAY_STEP:
+            nodes, lengths, step = nodes[unfinished] + direction, lengths[unfinished], step + 1
             sizes = np.arange(1, min(step, len(edges)) + 1)
             paths = sums[nodes - direction * sizes[:, None]] + scores[edges[: len(sizes)].take(nodes, axis=1)]
             best = paths.max(axis=0)
             sums[nodes] = best + np.log(np.exp(paths - best).sum(axis=0))
+        word, place = enumerate_runs(lengths[unfinished] - step)
+        remaining = nodes[unfinished][word] + direction * (place + 1)
+        sums[remaining], cells = -np.inf, memoryview(sums)
+        for some in np.split(remaining, range(NODES_PER_LIST, len(remaining), NODES_PER_LIST)):
+            places, layers = np.nonzero(edges[:, some].T != NO_PIECE)
+            targets = some[places]
+            sources, weights = targets - direction * (layers + 1), scores[edges[layers, targets]]
+            for target, source, weight in zip(targets.tolist(), sources.tolist(), weights.tolist()):
+                held, path = cells[target], cells[source] + weight
+                cells[target] = held + log1p(exp(path - held)) if held > path else path + log1p(exp(held - path))
         return sums
 
-    def _fronts(self, nodes: np.ndarray, direction: int) -> Iterator[tuple[int, np.ndarray]]:
-        lengths = self.lengths
-        for step in range(1, lengths.max(initial=0) + 1):
-            unfinished = lengths >= step
-            nodes, lengths = nodes[unfinished] + direction, lengths[unfinished]
-            yield step, nodes
-
 
 class PieceTrie:
     """Finds every occurrence of every piece in a batch of words. The pieces must include each single byte."""

@@ -8,6 +8,7 @@ The pieces and their first scores come from an existing SentencePiece vocabulary
 the training documents by expectation maximisation; the pieces never change.
 """
 
+import hashlib
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelflens.llm.batches import Batches, Words, bounds_of, per_worker, slices, split_words
+from shelflens.llm.batches import Batches, Words, bounds_of, byte_lengths, per_worker, slices, split_words
 from shelflens.llm.corpus import doc_id, text
 from shelflens.llm.lattice import PieceTrie
 from shelflens.session import shuffle_tasks
@@ -32,7 +33,8 @@ END = b""
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 PRIOR_COUNT = 1000.0
 COMMON_WORDS = 1 << 21
-LONGEST_COMMON_WORD = 32
+# A longer word is looked up by its digest, after a tab, which no word has.
+LONGEST_KEY = 32
 WORD_BYTES_PER_LATTICE = 1 << 21
 TEXT_BYTES_PER_COUNT = 1 << 23
 SUMMED = ("n_known", "log_counts", "score")
@@ -75,8 +77,9 @@ def score_documents(
     ``base_score`` is a yardstick: the same under an add-one model of whole tokens, which are the words and the end.
     ``n_known`` counts the tokens that occur in training, and ``train_tokens`` all tokens of the training rows.
 
-    Words that make up at least one in ``common_words`` tokens are broadcast, so there are at most that many. All
-    other words are joined with their documents, and none of those is frequent enough to overload a task.
+    Words that make up at least one in ``common_words`` tokens are broadcast, long ones as a digest, so there are at
+    most that many short keys. All other words are joined with their documents, and none of those is frequent enough
+    to overload a task. Texts and words of any length are scored whole, in time that is linear in their bytes.
 
     A null or empty text is just its end. Null ids and repeated rows count like any other, and a null ``held_out`` is
     false. Without training rows, the vocabulary's own scores apply. An empty table gives no rows; other columns are
@@ -94,7 +97,7 @@ def score_documents(
         probabilities = expected / expected.sum()
     tokens = _score_tokens(counts, trie, np.log(probabilities))
 
-    is_common = (F.col("uses") >= all_tokens / common_words) & (F.length("token") <= LONGEST_COMMON_WORD)
+    is_common = F.col("uses") >= all_tokens / common_words
     partly = _add_up_common(texts, tokens.where(is_common | (F.col("token") == END)).drop("uses").toArrow())
     rare = partly.select("serial", F.explode("rare").alias("token")).join(tokens, "token")
     rest = rare.groupBy("serial").agg(*(F.sum(name).alias(f"rare_{name}") for name in SUMMED))
@@ -118,6 +121,19 @@ def _words(batch: pa.RecordBatch) -> Words:
     return Words(words.values.cast(pa.binary()), words.bounds)
 
 
+def _key() -> Column:
+    """What a ``token`` is looked up by."""
+    digest = F.concat(F.lit(b"\t"), F.unhex(F.sha2("token", 256))).substr(1, LONGEST_KEY)
+    return F.when(F.length("token") > LONGEST_KEY, digest).otherwise(F.col("token"))
+
+
+def _keys(words: Words) -> Words:
+    """`_key` within a task."""
+    is_long = byte_lengths(words.values) > LONGEST_KEY
+    digests = [(b"\t" + hashlib.sha256(word).digest())[:LONGEST_KEY] for word in words.values.filter(is_long).tolist()]
+    return words._replace(values=pc.replace_with_mask(words.values, is_long, pa.array(digests, pa.binary())))
+
+
 def _count_tokens(texts: DataFrame) -> DataFrame:
     """Every distinct ``token`` with its ``uses`` in all rows and its ``train_uses``."""
 
@@ -159,7 +175,7 @@ def _expected_counts(counts: DataFrame, trie: Callable[[], PieceTrie], log_proba
 
 
 def _score_tokens(counts: DataFrame, trie: Callable[[], PieceTrie], log_probabilities: np.ndarray) -> DataFrame:
-    """What one use of each token adds to a document's ``n_known``, ``log_counts`` and ``score``."""
+    """What one use of each token, by its `_key`, adds to a document's ``n_known``, ``log_counts`` and ``score``."""
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "spelling", WORD_BYTES_PER_LATTICE):
@@ -169,7 +185,7 @@ def _score_tokens(counts: DataFrame, trie: Callable[[], PieceTrie], log_probabil
 
     scored = _spelled(counts).mapInArrow(score, f"{counts.schema.toDDL()}, score double")
     figures = "CAST(train_uses > 0 AS INT) AS n_known", "log10(train_uses + 1) AS log_counts", "score"
-    return materialize(scored.selectExpr("token", "uses", *figures), "token-scores")
+    return materialize(scored.withColumn("token", _key()).selectExpr("token", "uses", *figures), "token-scores")
 
 
 def _add_up_common(texts: DataFrame, common: pa.Table) -> DataFrame:
@@ -178,7 +194,7 @@ def _add_up_common(texts: DataFrame, common: pa.Table) -> DataFrame:
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = _words(batch)
+            words = _keys(_words(batch))
             places = pc.index_in(words.values, table()["token"].cast(pa.binary())).fill_null(-1).to_numpy()
             owners, rare = words.owners, words.where(places < 0)
             figures = (np.append(table()[name].to_numpy(), 0) for name in SUMMED)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelflens.llm import lm_scoring
 from shelflens.llm.corpus import tokenizer_file
 from shelflens.llm.lattice import PieceTrie
 from shelflens.llm.lm_scoring import read_vocabulary, score_documents
@@ -32,7 +33,9 @@ def segmentations(word, pieces):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
-def test_the_recursion_equals_listing_all_segmentations():
+@pytest.mark.parametrize("in_step", [1, 3, 100], ids=["all in step", "the longest alone", "all alone"])
+def test_the_recursion_equals_listing_all_segmentations(monkeypatch, in_step):
+    monkeypatch.setattr("shelflens.llm.lattice.WORDS_PER_ARRAY_STEP", in_step)
     pieces, chances = [b"a", b"b", b"ab", b"ba", b"aba", b"bbbb"], np.array([0.3, 0.2, 0.2, 0.15, 0.1, 0.05])
     words, uses = [b"a", b"abab", b"bbbbbabaab", b"ba"], np.array([1, 2, 3, 4])
     marginals, expected = [], np.zeros(len(pieces))
@@ -52,6 +55,25 @@ def test_a_long_piece_that_never_matches_costs_the_lattice_no_room():
     assert lattice.log_marginals(np.log([0.5, 0.2, 0.2, 0.1])) == pytest.approx([500 * math.log(0.5 * 0.2 + 0.2), 0])
 
 
+def test_a_word_of_a_million_bytes_is_summed_exactly():
+    lattice = PieceTrie([b"a", b"b", b"ab"]).lattice(pa.array([b"ab" * 500_000]))
+    assert lattice.log_marginals(np.log([0.5, 0.2, 0.3])) == pytest.approx([500_000 * math.log(0.4)], rel=1e-9)
+
+
+def test_a_frequent_long_word_is_broadcast_rather_than_joined(spark, vocabulary, monkeypatch):
+    joined = []
+
+    def watching(*arguments, add_up=lm_scoring._add_up_common):
+        partly = add_up(*arguments)
+        joined.extend(values_of(partly.selectExpr("explode(rare) AS word"), "word"))
+        return partly
+
+    monkeypatch.setattr(lm_scoring, "_add_up_common", watching)
+    rows = [document(n, f"{'=' * 80} {'=' * 80} {n:040}") for n in range(100)]
+    scores = score_documents(frame(spark, rows), vocabulary, F.lit(False), common_words=10)
+    assert values_of(scores, "n_known") == [4] * 100 and len(joined) == len(set(joined)) == 100
+
+
 @pytest.mark.parametrize("common_words", [200, 10**6])
 def test_odd_rows_match_scoring_by_hand(spark, vocabulary, common_words):
     rows = [*odd_documents(), *(document(n, prose(n, n)) for n in range(60))]
