@@ -4,8 +4,8 @@ An archive is a folder. ``bundles/`` holds ``.warc.zst`` files, in which records
 with a seek table at the end. ``index/`` is a Parquet table that maps each record id to its bundle, its frame and its
 offset in that frame, so fetching a record decompresses one frame.
 
-Bundles are named after their content and count only once the index names them. Spark commits the index, so a task
-that is retried or runs twice can't corrupt or double anything.
+Bundles are named after their place and content, and count only once the index names them. Spark commits the index, so
+a task that is retried or runs twice can't corrupt or double anything.
 """
 
 import hashlib
@@ -13,7 +13,7 @@ import string
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflens.llm.batches import Batches, slices
+from shelflens.llm.key_filter import split_by_keys
 from shelflens.llm.seekable import Frame, SeekableReader, compress_frame, seek_table
+from shelflens.operators.joins import salted_lookup
 from shelflens.session import shuffle_tasks
 from shelflens.sources.files import Folder, folder_at
 from shelflens.workspace import materialize
@@ -83,16 +85,16 @@ def write_warc(
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
-        frames, index, size = [], [], 0
+        frames, index, size, numbers = [], [], 0, count()
         for content, entries in _frame_contents(rows, date, frame_bytes):
             index += [{**entry, "frame": len(frames)} for entry in entries]
             frames.append(compress_frame(content, level))
             size += len(content)
             if size >= bundle_bytes:
-                yield _write_bundle(bundles, frames, index)
+                yield _write_bundle(bundles, next(numbers), frames, index)
                 frames, index, size = [], [], 0
         if frames:
-            yield _write_bundle(bundles, frames, index)
+            yield _write_bundle(bundles, next(numbers), frames, index)
 
     _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{path}/index")
 
@@ -127,7 +129,10 @@ def read_warc(spark: SparkSession, path: str, wanted: DataFrame | None = None) -
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Pages with their ``payload``, its ``digest`` and, for revisits, the ``original`` page."""
+    """Pages with their ``payload``, its ``digest`` and, for revisits, the ``original`` page.
+
+    Only payloads that may be repeated are shuffled, and the copies of each are spread over all tasks.
+    """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string").alias("url"))
     rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -136,7 +141,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     groups = large.groupBy("digest").agg(earliest.alias("original"), F.count("*").alias("copies"))
     originals = materialize(groups.where("copies > 1").drop("copies"), "repeated-payloads")
     revisits = ~F.col("page.id").eqNullSafe(F.col("original.id"))
-    return rows.join(originals, "digest", "left").withColumn("original", F.when(revisits, F.col("original")))
+    unique, suspects = split_by_keys(rows, originals.select("digest"))
+    suspects = materialize(suspects.withColumn("serial", F.monotonically_increasing_id()), "suspect-payloads")
+    matched = salted_lookup(suspects, originals, ["digest"], "serial", "left").drop("serial")
+    matched = matched.withColumn("original", F.when(revisits, F.col("original")))
+    return unique.unionByName(matched, allowMissingColumns=True)
 
 
 def _frame_contents(rows: Iterable[dict], date: str, frame_bytes: int) -> Iterator[tuple[bytes, list[dict]]]:
@@ -154,12 +163,12 @@ def _frame_contents(rows: Iterable[dict], date: str, frame_bytes: int) -> Iterat
         yield bytes(content), entries
 
 
-def _write_bundle(bundles: Folder, frames: list[Frame], index: list[dict]) -> pa.RecordBatch:
+def _write_bundle(bundles: Folder, number: int, frames: list[Frame], index: list[dict]) -> pa.RecordBatch:
     chunks = [*(frame.data for frame in frames), seek_table(frames)]
     digest = hashlib.sha256()
     for chunk in chunks:
         digest.update(chunk)
-    name = f"{TaskContext.get().partitionId():06d}-{digest.hexdigest()[:24]}.warc.zst"
+    name = f"{TaskContext.get().partitionId():06d}-{number:04d}-{digest.hexdigest()[:24]}.warc.zst"
     bundles.write(name, chunks)
     return pa.RecordBatch.from_pylist([{**entry, "bundle": name} for entry in index], INDEX)
 
