@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelflens.functions.text import ColumnOrName, column, first_capture, non_empty
+from shelflens.session import shuffle_tasks
 from shelflens.sources import storage
 from shelflens.sources.publications import PUBLICATION_PREFIX, Publications
 from shelflens.sources.tables import arrival_options
@@ -32,6 +33,7 @@ FILE_URI = "_metadata.file_path"
 STAMPED_NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)_([^/]*)$"
 RUN_FOLDER = r"/(?:run_id=)?(-?[0-9]+)/[^/]+$"
 FILES_PER_PAGE = 100_000
+WAVES_PER_PAGE = 2
 # The endings by which Spark's text reader takes a file for compressed.
 COMPRESSED_NAME = re.compile(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$", re.IGNORECASE)
 
@@ -114,7 +116,8 @@ def _pieces(spark: SparkSession, uris: Sequence[str], piece_end: str) -> DataFra
         F.to_date("_metadata.file_modification_time").alias("changed_on"),
     )
     pieces = lines.select(*place, F.concat("value", F.lit(piece_end)).cast("binary").alias("piece"))
-    return pieces.union(contents.select(*place, "content"))
+    # Spark starts a task for every 32 files, however small they are.
+    return pieces.union(contents.select(*place, "content")).coalesce(WAVES_PER_PAGE * shuffle_tasks(spark))
 
 
 def _document_uris(catalog: DataFrame, folder: str) -> DataFrame:
