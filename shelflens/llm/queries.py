@@ -16,7 +16,7 @@ from shelflens.llm.quality import judge_quality
 from shelflens.llm.simhash import simhash_groups
 from shelflens.llm.substring_dedup import remove_repeated_passages
 from shelflens.llm.token_shards import read_token_shards, write_token_shards
-from shelflens.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic, train_classifier
+from shelflens.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic, split_labels, train_classifier
 from shelflens.llm.warc import read_warc, write_warc
 from shelflens.sources.tables import spread
 from shelflens.workspace import scratch_path
@@ -34,9 +34,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that the toxicity classifier may learn from; a fifth is held out to measure it."""
-    return read_corpus_table(spark, data_dir, "labels").where(~_label_is_held_out())
+def training_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The labels that the toxicity classifier is fitted to, and those that calibrate it; a fifth is held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_label_is_held_out())
+    return split_labels(read_corpus_table(spark, data_dir), labels)
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +99,8 @@ def lattice_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, judged at one half and at the threshold of its language."""
-    docs, labels = read_corpus_table(spark, data_dir), training_labels(spark, data_dir)
-    return flag_toxic(spread(docs), train_classifier(docs, labels), labels).select(
+    docs, (fitting, calibrating) = read_corpus_table(spark, data_dir), training_labels(spark, data_dir)
+    return flag_toxic(spread(docs), train_classifier(docs, fitting), calibrating).select(
         "doc_id",
         _label_is_held_out().alias("held_out"),
         "score",

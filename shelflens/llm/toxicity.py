@@ -1,7 +1,7 @@
 """Finding toxic documents with a convolutional classifier, whose threshold is calibrated for each language.
 
 The network is fitted to a bounded sample of labelled documents. It then scores every document from its text alone,
-and all labelled documents decide where each language's threshold lies.
+and labels that it has not seen decide where each language's threshold lies.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shelflens.llm.batches import Batches, per_worker, slices
 from shelflens.llm.corpus import DOCUMENT_KEY, boxed, doc_id, document_key, valid_text
+from shelflens.llm.key_filter import without_keys
 from shelflens.llm.text_cnn import TextCnn, concatenate, hash_texts, train
+from shelflens.operators.joins import salted_lookup
 from shelflens.operators.ranking import first_row
 from shelflens.workspace import materialize
 
@@ -21,6 +23,23 @@ SAMPLE_BYTES = 1 << 25
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 MIN_EXAMPLES_PER_CLASS = 20
+CALIBRATION_ONE_IN = 8
+
+
+def split_labels(docs: DataFrame, labels: DataFrame, one_in: int = CALIBRATION_ONE_IN) -> tuple[DataFrame, DataFrame]:
+    """The labels to fit the network to, and those of one id in ``one_in``, to calibrate its thresholds with.
+
+    A network is too sure of the texts that it was fitted to, so their scores don't show where it errs. Nothing is kept
+    back from a language whose share would be too small for `calibrate_thresholds` to use.
+    """
+    known = _clean_labels(labels)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    drawn = drawn.join(docs.select(doc_id(), _language()), "doc_id")
+    examples = F.least(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).alias("examples")
+    supported = drawn.groupBy("language").agg(examples).where(F.col("examples") >= MIN_EXAMPLES_PER_CLASS)
+    kept_back = salted_lookup(drawn, supported, ["language"], "doc_id").select(*known.columns).distinct()
+    kept_back = materialize(kept_back, "calibration-labels")
+    return known.join(kept_back, "doc_id", "left_anti"), kept_back
 
 
 def train_classifier(
@@ -33,15 +52,18 @@ def train_classifier(
     """Fit the network to whole documents that ``labels``, a table of ``doc_id`` and ``toxic``, marks with 0 or 1.
 
     The sample is drawn by hash. It has at most ``sample_documents`` documents and ``sample_bytes`` of text, and either
-    class may take half of both. Labels with a null id or value are ignored, and an id with both labels is toxic.
-    Without any labelled document, the classifier calls everything clean.
+    class may take half of both. A text that doesn't fit in what is left is passed over, and later ones still get their
+    turn. If a class has labelled texts and none fits, that raises ValueError, since nothing could be learned.
+
+    Labels with a null id or value are ignored, and an id with both labels is toxic. Without any labelled document, the
+    classifier calls everything clean.
     """
     drawn = _clean_labels(labels).join(docs.select(doc_id()), "doc_id", "left_semi")
     drawn = drawn.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     clean, toxic = (drawn.where(f"toxic = {label}").orderBy("lot").limit(sample_documents // 2) for label in (0, 1))
     chosen = docs.select(doc_id(), valid_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
     examples = materialize(first_row(chosen, ["doc_id"], ["text"]), "labelled-sample")
-    sample = examples.where(_within_budget(examples, sample_bytes / 2)).toArrow().sort_by("lot")
+    sample = _within_budget(examples, sample_bytes // 2).toArrow().sort_by("lot")
     texts = concatenate([hash_texts(batch["text"]) for batch in slices(sample.to_batches())])
     return train(texts, sample["toxic"].to_numpy(), seed)
 
@@ -49,7 +71,8 @@ def train_classifier(
 def flag_toxic(docs: DataFrame, classifier: TextCnn, labels: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, its ``score`` from 0 to 1, ``lang``, that language's ``threshold``, and ``rejected``.
 
-    A row is rejected if its score reaches the threshold. Null and empty texts get the score of a text without words.
+    Thresholds are calibrated on ``labels``, which the classifier shouldn't have seen; see `split_labels`. A row is
+    rejected if its score reaches the threshold. Null and empty texts get the score of a text without words.
     A null ``lang`` is a language of its own. Null ids and repeated rows are scored like any other. An empty table
     gives no rows, and other columns are ignored.
     """
@@ -58,9 +81,8 @@ def flag_toxic(docs: DataFrame, classifier: TextCnn, labels: DataFrame) -> DataF
 
 def drop_toxic(docs: DataFrame, classifier: TextCnn, labels: DataFrame) -> DataFrame:
     """The rows that `flag_toxic` doesn't reject, with all their columns."""
-    rejected = materialize(_flagged(docs, classifier, labels).where("rejected").select("document", "lang"), "rejected")
-    keys = rejected.select("document", _language())
-    return boxed(docs, document_key(), _language()).join(keys, keys.columns, "left_anti").select("row.*")
+    rejected = _flagged(docs, classifier, labels).where("rejected").select("document", "language").distinct()
+    return without_keys(boxed(docs, document_key(), _language()), materialize(rejected, "rejected")).select("row.*")
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
@@ -101,14 +123,18 @@ def _flagged(docs: DataFrame, classifier: TextCnn, labels: DataFrame) -> DataFra
     return judged.fillna({"threshold": DEFAULT_THRESHOLD}).withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def _within_budget(examples: DataFrame, bytes_per_class: float) -> Column:
-    """Whether an example fits, if each class is filled in the order of its lots."""
-    sizes = examples.select("toxic", "lot", F.octet_length("text").alias("bytes")).toPandas().sort_values("lot")
-    beyond = sizes[sizes["bytes"].astype("int64").groupby(sizes["toxic"]).cumsum() > bytes_per_class]
-    fits = F.lit(True)
-    for label, lot in beyond.groupby("toxic")["lot"].min().items():
-        fits &= (F.col("toxic") != label) | (F.col("lot") < lot)
-    return fits
+def _within_budget(examples: DataFrame, bytes_per_class: int) -> DataFrame:
+    """The examples that fit, if each class is filled in the order of its lots."""
+    sizes = sorted(examples.select("lot", "toxic", F.octet_length("text")).collect())
+    room, taken = {label: bytes_per_class for _, label, _ in sizes}, {}
+    for lot, label, size in sizes:
+        if size <= room[label]:
+            room[label] -= size
+            taken[lot] = label
+    if emptied := room.keys() - taken.values():
+        raise ValueError(f"Every text labelled {min(emptied)} is over {bytes_per_class} bytes. Raise sample_bytes.")
+    lots = examples.sparkSession.createDataFrame(pa.table({"lot": pa.array(list(taken), pa.int64())}))
+    return examples.join(F.broadcast(lots), "lot", "left_semi")
 
 
 def _clean_labels(labels: DataFrame) -> DataFrame:

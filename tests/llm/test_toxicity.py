@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelflens.llm import text_cnn
-from shelflens.llm.toxicity import calibrate_thresholds, drop_toxic, flag_toxic, train_classifier
+from shelflens.llm.toxicity import calibrate_thresholds, drop_toxic, flag_toxic, split_labels, train_classifier
 from tests.llm.samples import document, frame, odd_documents, passed_through, prose
 from tests.support import assert_same_rows, columns, rows_of, values_of
 
@@ -107,6 +107,22 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, labels
     assert 0 < np.count_nonzero(first.evidence) < 9000 / 2
 
 
+def test_a_text_that_is_too_long_for_the_sample_costs_no_other_its_place(spark, labels, classifier):
+    oversized = [document(n, "zibwit " * 300_000) for n in range(1000, 1005)]
+    more_labels = labels.select(*LABELS.names).union(columns(spark, doc_id=range(1000, 1005), toxic=[1] * 5))
+    trained = train_classifier(frame(spark, ROWS + oversized), more_labels, sample_bytes=4_000_000)
+    assert all((ours == theirs).all() for ours, theirs in zip(trained, classifier))
+    with pytest.raises(ValueError, match="Every text labelled 1 is over"):
+        train_classifier(frame(spark, [ROWS[1], *oversized]), more_labels, sample_bytes=4_000_000)
+
+
+def test_labels_are_kept_back_from_the_network_for_each_language_that_can_be_calibrated(spark):
+    table = spark.range(2100).selectExpr("id AS doc_id", "id % 2 AS toxic", "if(id < 100, 'rare', NULL) AS lang")
+    fitting, calibrating = (values_of(part, "doc_id") for part in split_labels(table, table))
+    assert sorted(fitting + calibrating) == list(range(2100))
+    assert min(calibrating) >= 100 and len(calibrating) == pytest.approx(2000 / 8, rel=0.2)
+
+
 def test_without_labels_or_rows_nothing_is_rejected(spark):
     no_labels = frame(spark, [], LABELS)
     untrained = train_classifier(frame(spark, []), no_labels)
