@@ -32,6 +32,7 @@ from shelflens.llm.batches import (
 from shelflens.llm.components import LINKS, spanning_stars, with_components
 from shelflens.llm.corpus import DOCUMENT_KEY, boxed, document_key, text
 from shelflens.llm.gray_index import Level, leaves, near_pairs
+from shelflens.llm.key_filter import split_by_keys
 from shelflens.operators.ranking import first_row
 from shelflens.workspace import materialize
 
@@ -58,11 +59,19 @@ def simhash_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of each of the `simhash_groups`, that with the smallest id, with all its columns."""
-    named = _grouped(docs, shingle_words, max_distance, PAGE_SIZE).where("doc_id <=> component_id")
-    keepers = materialize(named.groupBy("root").agg(F.min("document").alias("document")), "group-keepers")
-    kept = boxed(docs, document_key()).join(keepers, "document", "left_semi")
-    return first_row(kept, ["document"], ["document"]).select("row.*")
+    """One row of each of the `simhash_groups`, that with the smallest id, with all its columns.
+
+    A row that is alone in its group isn't shuffled, unless a Bloom filter mistakes it for one that isn't.
+    """
+    grouped = materialize(_grouped(docs, shingle_words, max_distance, PAGE_SIZE), "near-copy-groups")
+    named = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("document"))
+    keepers = grouped.groupBy("root").agg(F.min(named).alias("document"), F.count("*").alias("members"))
+    keepers = materialize(keepers, "group-keepers")
+    others = grouped.select("document").distinct().join(keepers, "document", "left_anti")
+    in_company = materialize(others.union(keepers.where("members > 1").select("document")), "near-copies")
+    alone, suspects = split_by_keys(boxed(docs, document_key()), in_company)
+    kept = first_row(suspects.join(keepers, "document", "left_semi"), ["document"], ["document"])
+    return alone.unionByName(kept).select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from shelflens.llm import queries, queries_sql
 from shelflens.llm.mixing import plan_mix
 from shelflens.llm.substring_dedup import remove_repeated_passages
 from shelflens.workspace import materialize
-from tests.llm.samples import document, frame, odd_documents, prose, sha256, words_of
+from tests.llm.samples import document, frame, odd_documents, passed_through, prose, sha256, words_of
 from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows, values_of
 
 
@@ -37,7 +37,7 @@ def test_queries_match_their_sql(spark, sample_dir, query, statement):
     [
         (corpus_pipeline.remove_near_copies, 1),
         (corpus_pipeline.mix_sources, 1),
-        (lambda spark, docs, data_dir: remove_repeated_passages(docs), 2),
+        (lambda spark, docs, data_dir: remove_repeated_passages(docs), 1),
     ],
     ids=["near copies", "mixing", "passages"],
 )
@@ -79,11 +79,20 @@ def test_the_tokens_keep_the_training_order_of_the_mix(spark, sample_dir):
     assert values_of(tokens, "sequence", "doc_id") == list(enumerate(draw["document"]["doc_id"] for draw in draws))
 
 
-@pytest.mark.parametrize("rows, counts", [(odd_documents(), [13, 9, 9]), ([], [0, 0, 0])], ids=["odd", "empty"])
-def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir, rows, counts):
+@pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
+def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, sample_dir, rows):
     tables = [frame(spark, rows)]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], sample_dir), name))
-    *filtered, mixed, encoded = (table.count() for table in tables[1:])
     assert all(table.columns == tables[0].columns for table in tables[:-1])
-    assert filtered == counts and mixed == encoded
+    harmless, distinct, dissimilar, mixed, encoded = map(rows_of, tables[1:])
+    assert_same_rows(harmless, passed_through(rows))
+    # The blank text outlasts the null and empty ones, and of the text that comes three times, one row with an id stays.
+    survivors = passed_through([row for place, row in enumerate(rows) if place not in (0, 1, 7, 10)])
+    assert_same_rows(distinct, survivors)
+    assert_same_rows(dissimilar, survivors)
+    assert bool(mixed) == bool(rows)
+    assert all(row in survivors and words_of(row["text"]) and mixed.count(row) <= 2 for row in mixed)
+    assert Counter((row["doc_id"], row["decoded_sha256"]) for row in encoded) == Counter(
+        (row["doc_id"], sha256(row["text"])) for row in mixed
+    )
