@@ -4,8 +4,8 @@
 
 ``DATA`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on everything that the one before it
 kept, and its result is stored in the shared folder before the next one reads it, so a lost executor costs only its
-own tasks. All stages but the last return whole input rows, extra columns included. Nulls, repeated rows and empty
-tables are treated as each operator describes.
+own tasks. All stages but the last return whole input rows, extra columns included. An empty table stays empty, and
+each stage says what becomes of nulls and repeated rows.
 """
 
 import sys
@@ -22,9 +22,13 @@ from shelflens.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier, fitted to the labelled documents of ``sf_dir``, rejects for their language."""
-    labels = training_labels(spark, sf_dir)
-    return drop_toxic(docs, train_classifier(read_corpus_table(spark, sf_dir), labels), labels)
+    """Drop the rows that a classifier, fitted to the labelled documents of ``sf_dir``, rejects for their language.
+
+    A null, empty or blank text is judged as one without words, and a long text as a whole. A null language is one of
+    its own. Repeated rows share their verdict, and rows with the same or no id are each judged by their own text.
+    """
+    fitting, calibrating = training_labels(spark, sf_dir)
+    return drop_toxic(docs, train_classifier(read_corpus_table(spark, sf_dir), fitting), calibrating)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +37,19 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group that fingerprints within two bits connect."""
+    """Keep the row with the smallest id of each group that fingerprints within two bits connect.
+
+    Texts without words are one group, and a repeated row stays once. A null id stays only in a group without ids.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the rows in training order, each as often as its source's target asks: twice, once or not at all."""
+    """Put the rows in training order, each as often as its source's target asks: twice, once or not at all.
+
+    A null source is one of its own, and ties in the order go by source. A text without words adds nothing to any
+    target, so it is never drawn. Repeated rows and rows without an id are documents like any other.
+    """
     return plan_mix(docs, CURRICULUM, budget=1.5, max_epochs=2).arrange(docs)
 
 
