@@ -1,5 +1,6 @@
 """Working on Arrow batches inside a task, in pieces of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
@@ -32,10 +33,22 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: obj
 
 def slices(batches: Batches, column: str = "text", size: int = BYTES_PER_SLICE) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold about ``size`` bytes of ``column``, which has no nulls."""
+    _release_memory()
     for batch in filter(len, batches):
         ends = np.cumsum(byte_lengths(batch[column]) + BYTES_PER_ROW)
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
+
+
+def _release_memory() -> None:
+    """A worker serves one operator after another. Free what the last one built, so that their peaks don't add up.
+
+    Arrow's default allocator holds on to much of what is freed, so the system's is used instead.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def whole_groups(batches: Batches, key: str, rows: int) -> Iterator[pa.RecordBatch]:

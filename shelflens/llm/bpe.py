@@ -26,10 +26,11 @@ from tokenizers.pre_tokenizers import Split
 
 from shelflens.functions.text import ColumnOrName
 from shelflens.llm.batches import Batches, bounds_of, cut_bytes, per_worker, slices
-from shelflens.llm.chunks import SPLIT_PATTERN, TEXT_BYTES_PER_CALL, ChunkEncoder
+from shelflens.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 from shelflens.llm.corpus import doc_id, valid_text
 
 REMEMBERED_PAIRS = 1 << 17
+TEXT_BYTES_PER_CALL = 1 << 20
 ENCODED = "doc_id long, ids array<int>"
 
 
