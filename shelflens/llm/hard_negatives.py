@@ -75,7 +75,7 @@ def index_candidates(candidates: DataFrame, components_per_shard: int = COMPONEN
 
     rows, width = candidates.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
     shard_rows = math.ceil(components_per_shard / (width + ROW_OVERHEAD))
-    shards = max(math.ceil(rows / shard_rows), candidates.sparkSession.sparkContext.defaultParallelism)
+    shards = max(math.ceil(rows / shard_rows), 1)
     direction = F.transform(F.slice("vector", 1, DIRECTION_BITS), lambda component: component < 0)
     sharded = candidates.select("id", "label", "vector", direction.alias("direction"))
     sharded = sharded.repartitionByRange(shards, "label", "direction", "id").drop("direction")
