@@ -39,6 +39,7 @@ CARD_COLUMNS = (
     "has_prime_icon",
 )
 SAME_CARD = ["run_id", "url", "product_link"]
+HELD_OUT_EVERY = 5
 
 
 def _tokens(phrase: str) -> Column:
@@ -107,17 +108,19 @@ def recover_cards(phrases: DataFrame, model: TextClassifier) -> DataFrame:
     return labelled.groupBy(*CARD_COLUMNS).agg(*map(in_own_sources, fields))
 
 
-def extract_with_fallback(pages: DataFrame) -> DataFrame:
+def extract_with_fallback(pages: DataFrame, held_out_every: int = HELD_OUT_EVERY) -> DataFrame:
     """The raw records of all list pages, each ``extracted_by`` the ``selectors`` or, if they find none, the ``model``.
 
-    ``pages`` may come from several tables, which their ``origin`` tells apart. Every page is scanned once.
+    ``pages`` may come from several tables, which their ``origin`` tells apart. Every page is scanned once. Runs
+    whose id is a multiple of ``held_out_every`` are recovered but never learned from, so that they show the accuracy.
     """
     readers = {source: _selectors_or_structure(source) for source in SOURCES}
     lists = pages.where(F.col("page_type").isin(*SOURCES))
     parsed = materialize(read_pages(lists, readers, "page_type", ["origin", *PAGE_COLUMNS]), "parsed-pages")
     matched = F.array_size(F.get("found", 0)) > 0
     known, phrases = card_records(parsed.where(matched)), _card_phrases(parsed.where(~matched))
-    recovered = recover_cards(phrases, learn_phrase_kinds(known, phrases))
+    teaching = known.where(F.col("run_id") % held_out_every != 0)
+    recovered = recover_cards(phrases, learn_phrase_kinds(teaching, phrases))
     return union_sources(
         known.withColumn("extracted_by", F.lit("selectors")), recovered.withColumn("extracted_by", F.lit("model"))
     ).select("origin", "page_id", "list_pos", *LIST_KEYS, "fetched_at", "extracted_by", *SCRAPED_FIELDS)

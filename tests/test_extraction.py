@@ -242,6 +242,26 @@ def test_the_fallback_model_reads_new_layouts_of_held_out_runs(spark, sample_dir
         assert right / len(twins) >= 0.9, field
 
 
+def test_precision_and_recall_on_the_runs_that_are_never_learned_from(spark, sample_dir):
+    def facts(cards):
+        linked = (card for card in rows_of(cards) if card["product_link"])
+        found = ((card["new"], card["product_link"], name, card[name]) for card in linked for name in SCRAPED_FIELDS)
+        return {fact for fact in found if fact[-1] not in (None, "")}
+
+    fetched, same_list = read_table(spark, sample_dir, "redesigned_pages"), ["run_id", "page_type", "url"]
+    whole = fetched.where("run_id % 5 = 0 AND contains(html, '/dp/') AND endswith(html, '</html>')")
+    by_selectors = pages.card_records(pages.parse_pages(whole.withColumn("anchor_id", F.lit("")), SOURCES))
+    new_layouts = whole.join(by_selectors, "page_id", "left_anti").selectExpr(*same_list, "page_id AS new")
+    twins = new_layouts.join(whole.join(by_selectors, "page_id", "left_semi"), same_list).select("new", "page_id")
+    recovered = plans.model_fallback_extraction(spark, sample_dir).where("origin = 'redesigned_pages'")
+    found = facts(recovered.withColumnRenamed("page_id", "new").join(twins, "new"))
+    wanted = facts(by_selectors.join(twins, "page_id"))
+    assert len(found & wanted) >= 0.9 * max(len(found), len(wanted)) > 0
+    right, given, due = (Counter(name for _, _, name, _ in own) for own in (found & wanted, found, wanted))
+    shares = {name: right[name] / max(given[name], count) for name, count in due.items() if count >= 30}
+    assert min(shares.values()) >= 0.9, shares
+
+
 def test_recently_viewed_products_are_no_cards_and_struck_prices_are_marked():
     html = "<tr><td><a href=/dp/A>Kite</a><td><del>$9</del><b>$7</b></table><aside><li><a href=/dp/B>Seen</a>"
     [(*_, phrases, struck)] = find_cards(LINKED_ID, f"<table>{html}")
