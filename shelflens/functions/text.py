@@ -37,6 +37,11 @@ def first_capture(text: ColumnOrName, pattern: str) -> Column:
     return non_empty(F.regexp_extract(text, pattern, 1))
 
 
+def percent_decoded(text: Column) -> Column:
+    """The text with its ``%XX`` escapes decoded, or as it is if they are malformed. A plus sign stays one."""
+    return F.coalesce(F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))), text)
+
+
 def words(text: ColumnOrName, min_length: int = 1) -> Column:
     """The pieces between white space that have at least ``min_length`` code points, in order."""
     return F.regexp_extract_all(text, F.lit(f"{NOT_SPACE}{{{min_length},}}+"), 0)

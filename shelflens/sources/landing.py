@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelflens.functions.text import ColumnOrName, column, first_capture, non_empty
+from shelflens.functions.text import ColumnOrName, column, first_capture, non_empty, percent_decoded
 from shelflens.session import shuffle_tasks
 from shelflens.sources import storage
 from shelflens.sources.publications import PUBLICATION_PREFIX, Publications
@@ -34,8 +34,6 @@ STAMPED_NAME = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_(-?[0-9]+)_(-?[0-9]+)_([^/]*)$"
 RUN_FOLDER = r"/(?:run_id=)?(-?[0-9]+)/[^/]+$"
 FILES_PER_PAGE = 100_000
 WAVES_PER_PAGE = 2
-# The endings by which Spark's text reader takes a file for compressed.
-COMPRESSED_NAME = re.compile(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$", re.IGNORECASE)
 
 
 class Landing:
@@ -66,14 +64,14 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = FILE
 def as_manifest(uris: DataFrame, folder: str) -> DataFrame:
     """The manifest of these escaped ``file_uri`` values within ``folder``, such as a storage inventory lists them."""
     uri, depth = _plain("file_uri"), storage.depth(uris.sparkSession, folder)
-    root = rf"^[^:/]*:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:{PUBLICATION_PREFIX}[^/]*/)?"
+    root = f"{storage.uri_start(depth)}/(?:{PUBLICATION_PREFIX}[^/]*/)?"
     date, run_id, file_id, name = (F.regexp_extract(uri, STAMPED_NAME, part) for part in (1, 2, 3, 4))
-    path_hash = F.xxhash64(_unescape(F.regexp_replace(uri, root, "")))
-    escaped_name = F.when(uri.rlike(STAMPED_NAME), _unescape(name)).otherwise(F.substring_index(uri, "/", -1))
+    path_hash = F.xxhash64(percent_decoded(F.regexp_replace(uri, root, "")))
+    escaped_name = F.when(uri.rlike(STAMPED_NAME), percent_decoded(name)).otherwise(F.substring_index(uri, "/", -1))
     return uris.select(
         F.coalesce(non_empty(file_id).try_cast("long"), path_hash).alias("file_id"),
         F.zeroifnull(F.coalesce(non_empty(run_id), first_capture(uri, RUN_FOLDER)).try_cast("long")).alias("run_id"),
-        _unescape(escaped_name).alias("file_name"),
+        percent_decoded(escaped_name).alias("file_name"),
         non_empty(date).try_cast("date").alias("landing_date"),
         uri.alias("file_uri"),
     )
@@ -81,7 +79,7 @@ def as_manifest(uris: DataFrame, folder: str) -> DataFrame:
 
 def file_key(uri: ColumnOrName = "file_uri") -> Column:
     """A short key for a file that relies neither on the ids that its sender chose nor on how its URI is escaped."""
-    return F.xxhash64(_unescape(column(uri))).alias("file")
+    return F.xxhash64(percent_decoded(column(uri))).alias("file")
 
 
 def read_in_pieces(files: DataFrame, keep: Sequence[str], piece_end: str) -> Iterator[DataFrame]:
@@ -105,8 +103,8 @@ def read_in_pieces(files: DataFrame, keep: Sequence[str], piece_end: str) -> Ite
 
 def _pieces(spark: SparkSession, uris: Sequence[str], piece_end: str) -> DataFrame:
     """Files are taken byte for byte, so those that the text reader would try to decompress come as a single piece."""
-    splittable = [storage.literal_path(uri) for uri in uris if not COMPRESSED_NAME.search(uri)]
-    whole = [storage.literal_path(uri) for uri in uris if COMPRESSED_NAME.search(uri)]
+    splittable = [storage.literal_path(uri) for uri in uris if not re.search(storage.COMPRESSED_NAME, uri)]
+    whole = [storage.literal_path(uri) for uri in uris if re.search(storage.COMPRESSED_NAME, uri)]
     with storage.batched_listing(spark):
         lines, contents = spark.read.text(splittable, lineSep=piece_end), spark.read.format("binaryFile").load(whole)
     place = (
@@ -129,7 +127,3 @@ def _document_uris(catalog: DataFrame, folder: str) -> DataFrame:
 def _plain(uri: ColumnOrName) -> Column:
     """A URI as Spark's scans spell it: without an empty authority."""
     return F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
-
-
-def _unescape(text: Column) -> Column:
-    return F.coalesce(F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))), text)

@@ -14,23 +14,28 @@ from contextlib import suppress
 from functools import partial
 from itertools import batched
 from math import ceil
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflens.functions.text import first_capture, percent_decoded
 from shelflens.schemas import schema_of
 from shelflens.session import run_together, ship_with_tasks
 from shelflens.sources import storage
+from shelflens.sources.storage import COMPRESSED_NAME
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 PARTS_PER_SPLIT = 16
 TASK_NUMBER = re.compile(r"/part-[0-9]+")
 PARTITION_VALUE = re.compile(r"=[^/]*")
+PARTITION_NAME = re.compile(r"(?:^|/)([^/=]+)=")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnreadableFileError(OSError):
@@ -46,7 +51,7 @@ def parquet_groups(spark: SparkSession, path: str) -> list[DataFrame]:
     depth, by_folders = storage.depth(spark, path), defaultdict(list)
     # The files of one write differ only in their task numbers, so this order puts those of one kind together.
     for uri in sorted(storage.list_files(spark, path).inputFiles(), key=partial(TASK_NUMBER.sub, "")):
-        folders = "/".join(uri.split("://", 1)[-1].split("/")[1 + depth : -1])
+        folders = _folders(uri, depth)
         by_folders[PARTITION_VALUE.sub("=", folders) if "=" in folders else ""].append(storage.literal_path(uri))
     scans = []
     for folders, files in by_folders.items():
@@ -65,26 +70,53 @@ def parquet_groups(spark: SparkSession, path: str) -> list[DataFrame]:
 def csv_groups(spark: SparkSession, path: str, options: Mapping[str, str], known: Sequence[str]) -> list[DataFrame]:
     """One scan, of texts, for each set of CSV files under ``path`` that have the same header and line ends.
 
+    Lines may end in a line feed, a carriage return or both, and files may be compressed. One of the ``known`` columns
+    that a file lacks is taken from a folder ``<column>=<value>`` between ``path`` and the file, if there is one.
+
     A file whose first line names none of the ``known`` columns is refused, unless it holds nothing else.
     """
-    options = {**options, "recursiveFileLookup": True}
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    lines = lines.select("_metadata.file_path", "_metadata.file_size", F.make_valid_utf8("value").alias("header"))
-    headers = lines.mapInArrow(_first_lines, lines.schema).where("file_size > octet_length(header) + 1")
-    groups = dict(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
-    scans = []
-    for header, uris in sorted(groups.items()):
+    options, depth, scans = {**options, "recursiveFileLookup": True}, storage.depth(spark, path), []
+    groups = _headers(spark, path).groupBy("header", "line_end").agg(F.collect_list("file_path"))
+    for header, line_end, uris in sorted(groups.collect()):
         files, names = list(map(storage.literal_path, uris)), _column_names(header)
         if set(known).isdisjoint(names):
             raise UnreadableFileError(f"Can't read {min(files)}: its first line isn't a header of known columns.")
-        reader = spark.read.schema(schema_of(*names, as_text=names)).options(**options)
         # A line end that is stated, rather than detected, leaves the line breaks inside values as they are.
-        reader = reader.option("lineSep", "\r\n" if header.endswith("\r") else "\n")
+        reader = spark.read.schema(schema_of(*names, as_text=names)).options(**options).option("lineSep", line_end)
+        partitions = {name.lower() for uri in uris for name in PARTITION_NAME.findall(_folders(uri, depth))}
+        in_folders = {name: _partition_value(name, depth) for name in known if name in partitions - set(names)}
         with storage.batched_listing(spark):
-            scans.append(reader.csv(files))
+            scans.append(reader.csv(files).withColumns(in_folders))
     return scans
 
 
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``header`` and ``line_end`` of each text file that holds more than its first line."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary").alias("line"))
+    line = F.make_valid_utf8(F.col("line").cast("string"))
+    line_end = F.when(line.rlike(r"\r[^\r]"), "\r").when(line.endswith("\r"), "\r\n").otherwise("\n")
+    # A compressed file can be smaller than its first line.
+    is_one_line = (F.col("file_size") - F.length("line")).between(0, 1) & ~F.col("file_path").rlike(COMPRESSED_NAME)
+    return (
+        lines.mapInArrow(_first_lines, lines.schema)
+        .where(~is_one_line | (line_end == "\r"))
+        .select("file_path", F.substring_index(line, "\r", 1).alias("header"), line_end.alias("line_end"))
+    )
+
+
+def _folders(uri: str, depth: int) -> str:
+    """The folders of a file below the first ``depth``."""
+    return "/".join(urlsplit(uri).path.split("/")[1 + depth : -1])
+
+
+def _partition_value(name: str, depth: int) -> Column:
+    """A folder's value is escaped twice: by the writer that named it, and within the file's URI."""
+    folder = rf"(?i){storage.uri_start(depth)}(?:/.*)?/{re.escape(name)}=([^/]*)/"
+    escaped = first_capture("_metadata.file_path", folder)
+    return F.nullif(percent_decoded(percent_decoded(escaped)), F.lit(NULL_PARTITION))
+
+
 def _mergeable(spark: SparkSession, files: Sequence[str], options: Mapping) -> list[tuple[StructType, Sequence[str]]]:
     try:
         return [(spark.read.options(**options).parquet(*files).schema, files)]

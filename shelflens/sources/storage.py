@@ -14,6 +14,8 @@ from shelflens.session import LISTING_TASKS, overridden
 SUCCESS_MARKER = "_SUCCESS"
 GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 NAMES_PER_TASK = 5000
+# The endings by which Spark's text readers take a file for compressed.
+COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +40,11 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def uri_start(parts: int) -> str:
+    """A pattern for the start of a URI: its file system, and this many whole parts of its path."""
+    return rf"^[^:/]*:(?://[^/]*)?+(?:/[^/]++){{{parts}}}"
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute, escaped URI that names its file system."""
     file_system, location = _resolve(spark, path)

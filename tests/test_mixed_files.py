@@ -1,5 +1,7 @@
 """Loading tables whose files differ. The damaged files are made up for the tests."""
 
+import gzip
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +41,32 @@ def test_each_csv_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path,
     ]
 
 
+def test_csv_files_that_look_like_a_single_line_keep_their_rows(spark, tmp_path):
+    wide = ",".join(["price", *["a_column_that_is_not_used"] * 50]).encode() + b"\n3.5" + b"," * 50
+    assert len(gzip.compress(wide)) < wide.index(b"\n")
+    files = {"returns.csv": b'product_name,price\r"a\nb",1.5\rc,2.5\r', "wide.csv.gz": gzip.compress(wide)}
+    write(tmp_path / "listings.csv", {**files, "only_returns.csv": b"price\r4.5"})
+    found = values_of(read_listings(spark, f"{tmp_path}/listings"), "price", "product_name")
+    assert found == [(1.5, "a\nb"), (2.5, "c"), (3.5, None), (4.5, None)]
+
+
+def test_csv_files_get_the_columns_that_their_folders_hold(spark, tmp_path, mounted):
+    files = {
+        "data_source=trends/Category=Toys %26 G%2Fames+/a.csv": b"price\n1\n",
+        "data_source=trends/category=__HIVE_DEFAULT_PARTITION__/a.csv": b"price\n2\n",
+        "data_source=trends/own.csv": b"price,data_source\n3,bestsellers\n",
+        "category=a file name.csv": b"price\n4\n",
+    }
+    write(tmp_path / "data_source=above the table" / "listings.csv", files)
+    found = read_listings(spark, f"{mounted}/data_source=above the table/listings")
+    assert values_of(found, "price", "data_source", "category") == [
+        (1.0, "trends", "Toys & G/ames+"),
+        (2.0, "trends", None),
+        (3.0, "bestsellers", None),
+        (4.0, None, None),
+    ]
+
+
 def test_a_column_that_only_a_later_parquet_file_has_is_kept(spark, tmp_path):
     write(tmp_path / "listings.parquet", {"a": {"listing_id": [1]}, "b": {"price": [2.5], "listing_id": [2]}})
     assert values_of(read_listings(spark, f"{tmp_path}/listings"), "listing_id", "price") == [(1, None), (2, 2.5)]
