@@ -23,6 +23,7 @@ from shelflens.jobs.report import report
 from shelflens.jobs.restore import restore_tables
 from shelflens.jobs.resume import IncrementalCleaning
 from shelflens.jobs.run_feeds import publish_run_feeds, read_run_feeds
+from shelflens.jobs.standing_audit import StandingAudit
 from shelflens.jobs.structure import market_structure
 from shelflens.operators.cleaning import union_sources
 from shelflens.schemas import DATASETS_OF_TABLE
@@ -31,6 +32,7 @@ from shelflens.sources.audit import profile_json_feeds
 from shelflens.sources.landing import Landing, stream_landing
 from shelflens.sources.listings import listings_table, read_listings
 from shelflens.sources.product_table import write_by_product
+from shelflens.sources.reconciliation import reconcile_listings
 from shelflens.sources.tables import read_table, read_tables, stream_table
 from shelflens.streaming import monitors
 
@@ -101,6 +103,11 @@ def _combine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return clean.SUMMARY.load(spark, args.output)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """show which columns and values of listings tables would be lost in loading them"""
+    return reconcile_listings(spark, *args.tables).orderBy("lost_count", ascending=False)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """update the saved statistics for runs that are delivered or withdrawn"""
     job = LiveExploration(spark, f"{args.output}/exploration")
@@ -127,6 +134,8 @@ def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """check which landed files are sound, empty or broken"""
+    if args.keep:
+        return StandingAudit(spark, args.keep).refresh(args.landing)
     return profile_json_feeds(Landing(spark, args.landing).files())
 
 
@@ -197,10 +206,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (_run, _collect, _catalog, _reviews, _publish):
         command(job, "data", "output")
-    command(_audit, "landing")
+    command(_audit, "landing").add_argument(
+        "--keep", metavar="OUTPUT", help="store the verdicts there, and open and show only the files that changed"
+    )
     for job in (_analyze, _clean, _restore):
         command(job, "landing", "output")
-    command(_combine, "output").add_argument("tables", nargs="+", help="listings tables, as paths without extensions")
+    for loader in (command(_combine, "output"), command(_reconcile)):
+        loader.add_argument("tables", nargs="+", help="listings tables, as paths without extensions")
     stages = {stage: command(stage, "output") for stage in (_explore, _model, _advise, _structure)}
     for stage in stages.values():
         stage.add_argument("--table", help="another listings table, as a path without its extension")

@@ -1,7 +1,7 @@
 """Auditing landed JSON files of any shape, to notice when a collector breaks or changes what it delivers."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,17 @@ from shelflens.sources.json_files import as_text, scan_json
 
 # A value's kind by its first character; any other begins a number.
 KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+IDENTITY = ("file_id", "run_id", "file_name")
 OUTLINE = "shape string, is_empty boolean, first_place long, keys array<string>, list_length long"
 FIELDS = "field_pos long, field_name string, value_kind string, value string, sample_json string"
 
 
-def profile_json_feeds(files: DataFrame) -> DataFrame:
-    """Each file's ``status`` (ok, empty or invalid) and, if ok, its shape, keys and the length of its first list."""
-    identity, shape = ("file_id", "run_id", "file_name"), F.when(~F.col("is_empty"), F.col("shape"))
+def profile_json_feeds(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each file's ``status`` (ok, empty or invalid) and, if ok, its shape, keys and the length of its first list.
+
+    Its `IDENTITY` and the further columns to ``keep`` pass through.
+    """
+    identity, shape = (*IDENTITY, *keep), F.when(~F.col("is_empty"), F.col("shape"))
     top_keys = F.when(shape == "object", F.col("keys"))
     outlines = (
         scan_json(files, identity, 2, _outline, StructType.fromDDL(OUTLINE))

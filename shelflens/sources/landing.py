@@ -51,6 +51,19 @@ class Landing:
             uris = storage.file_uris(self._spark, self._folder)
         return materialize(as_manifest(uris, self._folder), "manifest")
 
+    def versioned_files(self) -> DataFrame:
+        """`files`, each with a ``version`` that changes with its size or its time of last change. None is opened.
+
+        It is empty for a file of zero bytes, and for a published one, which never changes.
+        """
+        files = self.files()
+        if Publications(self._spark, self._folder).exist():
+            return files.withColumn("version", F.lit(""))
+        version = F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("version")
+        listed = storage.list_files(self._spark, self._folder).select(file_key(FILE_URI), version)
+        versions = materialize(listed.coalesce(WAVES_PER_PAGE * shuffle_tasks(self._spark)), "file-versions")
+        return files.select("*", file_key()).join(versions, "file", "left").drop("file").fillna({"version": ""})
+
 
 def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_PAGE) -> DataFrame:
     """The manifest of a landing folder as a stream. A file comes once, when it first arrives or is published."""

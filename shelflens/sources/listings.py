@@ -56,7 +56,8 @@ def write_listings_csv(listings: DataFrame, table: str) -> None:
     )
 
 
-def _converted(value: Column, found: DataType, wanted: DataType) -> Column:
+def converted(value: Column, found: DataType, wanted: DataType) -> Column:
+    """A value of the ``found`` type as the ``wanted`` one, or null if it is NaN or doesn't fit."""
     if wanted == DoubleType():
         return F.nanvl(value.try_cast(wanted), F.lit(None).cast(wanted))
     if wanted == LongType() and found != wanted:
@@ -75,7 +76,7 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in schema.names if name not in found}
     return table.withColumns(absent).select(
         *(
-            _converted(F.col(field.name), found.get(field.name, StringType()), field.dataType).alias(field.name)
+            converted(F.col(field.name), found.get(field.name, StringType()), field.dataType).alias(field.name)
             for field in schema
         )
     )
@@ -103,7 +104,12 @@ def read_listings(spark: SparkSession, table: str) -> DataFrame:
     Its files may differ in their columns, column order, types and line ends; each is matched by name as `conform`
     says. One that isn't of the format at all raises `mixed_files.UnreadableFileError`, which names it.
     """
+    return _united(spark, file_groups(spark, table), TABLES["listing_archive"])
+
+
+def file_groups(spark: SparkSession, table: str) -> list[DataFrame]:
+    """The scans that `read_listings` unites, each with the columns and types that its files have."""
     for path, read_groups in ((f"{table}.parquet", parquet_groups), (f"{table}.csv", _csv_texts)):
         if storage.is_readable(spark, path):
-            return _united(spark, read_groups(spark, path), TABLES["listing_archive"])
+            return read_groups(spark, path)
     raise FileNotFoundError(f"No clean listings at {table}.parquet or {table}.csv. Run the cleaning job first.")
