@@ -1,12 +1,15 @@
+import math
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from shelflens.llm import text_cnn
 from shelflens.llm.toxicity import calibrate_thresholds, drop_toxic, flag_toxic, split_labels, train_classifier
-from tests.llm.samples import document, frame, odd_documents, passed_through, prose
+from tests.llm.samples import document, frame, odd_documents, passed_through, prose, words_of
 from tests.support import assert_same_rows, columns, rows_of, values_of
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -60,6 +63,37 @@ def test_a_score_does_not_depend_on_its_neighbours_or_on_the_step_size(classifie
         assert classifier.probabilities(text_cnn.hash_texts(pa.array(texts))) == pytest.approx(alone, abs=1e-5)
 
 
+def score_by_hand(network, text):
+    def vector(buckets):
+        learned = [sum(float(network.embeddings[bucket, channel]) for bucket in buckets) for channel in range(5)]
+        return [float(network.evidence[bucket]) for bucket in buckets] + learned
+
+    def buckets_of(word):
+        plain = word.strip(string.punctuation).lower()
+        whole, *stems = (xxh3_64_intdigest(form.encode()) for form in (plain, *(f"{plain[:n]} {n}" for n in (3, 5, 7))))
+        return [hashed % (2**20 - 1) + 1 for hashed in (whole, whole >> 32, *stems)]
+
+    vectors = [vector(buckets_of(word)) for word in words_of(text)] + [vector([0] * 5)] * 3
+    logit = float(network.bias[0])
+    for number, width in enumerate([1] * 8 + [2] * 8 + [3] * 8):
+        responses = [
+            sum(math.sumprod(network.filters[step, number].tolist(), vectors[start + step]) for step in range(width))
+            for start in range(len(vectors) - 2)
+        ]
+        strongest = [max(response + float(network.filter_bias[number]), 0) for response in sorted(responses)[-3:]]
+        logit += float(network.weights[number]) * sum(strongest) / 3
+    return 1 / (1 + math.exp(-logit))
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(spark, classifier, labels):
+    unsure = classifier._replace(weights=classifier.weights / 20)
+    texts = [None, "", "ka", "GROBNIK, (zibwit)!", "Größe\t… é", *(row["text"] for row in ROWS[600:640])]
+    flags = flag_toxic(frame(spark, [document(*numbered) for numbered in enumerate(texts)]), unsure, labels)
+    scores = [score for _, score in values_of(flags, "doc_id", "score")]
+    assert scores == pytest.approx([score_by_hand(unsure, text) for text in texts], rel=1e-4)
+    assert max(scores) > 1.2 * min(scores)
+
+
 def test_wide_filters_learn_word_order():
     toxic = np.arange(1200) % 2
     texts = [f"{prose(4, n)} {'get lost' if label else 'lost get'} {prose(4, -n)}" for n, label in enumerate(toxic)]
