@@ -3,9 +3,12 @@
 On unit vectors a cosine threshold is a Euclidean radius. Each hash table quantises several Gaussian projections, so
 vectors within that radius probably share a bucket in some table, and unrelated ones rarely do.
 
-Identical vectors are merged first. A bucket that is still too large is cut into blocks, and each pair of blocks is a
-tile for some task. A pair of vectors is counted only in the first table that brings it together, so tasks return link
-counts and spanning links, never the pairs themselves.
+Identical vectors are merged first, and crowds of near copies are gathered in balls of half the threshold's angle. By
+the triangle inequality all members of a ball are linked, so they are counted and never compared with each other.
+
+A bucket that is too large is cut into blocks, and each pair of blocks that isn't within one ball is a tile for some
+task. A pair of vectors is counted only in the first table that brings it together, so tasks return link counts and
+spanning links, never the pairs themselves.
 
 Every table needs its own copy of the vectors, and a large collection needs hundreds of tables. They are therefore
 searched a few at a time. Each pass stores its links and frees its shuffle, which bounds both the executors' disks and
@@ -24,19 +27,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflens.llm.batches import Batches, run_bounds, whole_groups
 from shelflens.llm.components import spanning_stars, with_components
 from shelflens.operators.joins import salted_lookup
+from shelflens.operators.ranking import first_row
+from shelflens.sources.results import no_rows
 from shelflens.workspace import materialize
 
 CELL_WIDTH_IN_RADII = 4
 MIN_PROJECTIONS = 6
 STRANGERS_PER_BUCKET = 256
+CROWD_SIZE = 1024
+# The chance that a vector on the edge of a ball is offered its centre. One that isn't is searched like any other.
+BALL_RECALL = 0.999
+ROUNDING_MARGIN = 1e-9
 VECTORS_PER_BLOCK = 1024
 TABLES_PER_PASS = 8
 GRID = 2.0**20
-TILE = ("table", "bucket", "low", "high")
+BUCKET = ("table", "bucket")
+TILE = (*BUCKET, "low", "high")
+FINDINGS = "node long, root long, links long"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,15 +75,21 @@ class Hashing(NamedTuple):
             buckets[:, place] = cells.astype(np.int64) @ random.integers(1 << 62, size=self.projections)
         return buckets
 
+    def tables_for(self, cosine: float, recall: float) -> int:
+        """How many tables it takes to bring two vectors of this cosine together with probability ``recall``."""
+        same_bucket = _same_cell_chance(self.width / math.sqrt(2 - 2 * cosine)) ** self.projections
+        return math.ceil(math.log(1 - recall, 1 - same_bucket))
+
 
 def choose_hashing(vectors: int, threshold: float, recall: float, seed: int) -> Hashing:
     """Enough projections to keep buckets small, and enough tables to find a pair at ``threshold`` with ``recall``."""
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     width = CELL_WIDTH_IN_RADII * math.sqrt(2 - 2 * threshold)
-    near, unrelated = _same_cell_chance(CELL_WIDTH_IN_RADII), _same_cell_chance(width / math.sqrt(2))
+    unrelated = _same_cell_chance(width / math.sqrt(2))
     projections = max(MIN_PROJECTIONS, math.ceil(math.log(STRANGERS_PER_BUCKET / max(vectors, 1), unrelated)))
-    return Hashing(math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width, seed)
+    single = Hashing(1, projections, width, seed)
+    return single._replace(tables=single.tables_for(threshold, recall))
 
 
 def embedding_groups(
@@ -81,12 +99,14 @@ def embedding_groups(
     seed: int = 42,
     vectors_per_block: int = VECTORS_PER_BLOCK,
     tables_per_pass: int = TABLES_PER_PASS,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     A pair whose cosine is exactly ``threshold`` is linked with probability ``recall``, a closer pair more surely, and
     a pair below it never. ``component_id`` is the smallest id that links lead to, and the rows with that id are kept.
-    ``vectors_per_block`` and ``tables_per_pass`` only divide the work, and don't change the result.
+    ``vectors_per_block`` and ``tables_per_pass`` only divide the work, and don't change the result. Balls form in
+    buckets of over ``crowd_size`` vectors, and no link within one is missed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of
     different lengths. Repeated rows link with each other. A row with a null id joins its group but never names it.
@@ -97,6 +117,11 @@ def embedding_groups(
     distinct = usable.groupBy("embedding").agg(F.count("*").alias("copies"))
     points = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     hashing = choose_hashing(points.count(), threshold, recall, seed)
+    balls = _balls(points, hashing, threshold, crowd_size)
+    if balls.isEmpty():
+        points = points.withColumn("ball", F.lit(None).cast("long"))
+    else:
+        points = materialize(points.join(balls.selectExpr("node", "root AS ball"), "node", "left"), "placed-vectors")
 
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "tile", 2 * vectors_per_block):
@@ -107,10 +132,10 @@ def embedding_groups(
         tables = range(first_table, min(first_table + tables_per_pass, hashing.tables))
         tiles = _tiles(points, hashing, tables, vectors_per_block)
         ordered = tiles.repartition("tile").sortWithinPartitions("tile", *TILE, "block")
-        return materialize(ordered.mapInArrow(compare, "node long, root long, links long"), "vector-links")
+        return materialize(ordered.mapInArrow(compare, FINDINGS), "vector-links")
 
     with _short_lived_shuffles(embeddings.sparkSession):
-        found = reduce(DataFrame.unionByName, map(search, range(0, hashing.tables, tables_per_pass)))
+        found = reduce(DataFrame.unionByName, map(search, range(0, hashing.tables, tables_per_pass)), balls)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
     counted = points.select(_identity(), "node", "copies").join(links, "node", "left")
@@ -151,46 +176,105 @@ def _identity() -> Column:
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows with vectors of one length, and those as doubles, scaled by powers of two so that no square overflows."""
+    """Rows with vectors of one length, and those as a `_matrix`."""
     lengths = pc.list_value_length(batch["embedding"]).to_numpy()
     for length in np.unique(lengths):
         rows = batch.filter(lengths == length)
-        vectors = rows["embedding"].flatten().to_numpy().astype(float).reshape(-1, length)
-        yield rows, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        yield rows, _matrix(rows["embedding"])
 
 
-def _tiles(points: DataFrame, hashing: Hashing, tables: range, vectors_per_block: int) -> DataFrame:
-    """Each point once for every tile that it is part of: a table, a bucket, and a low and a high block of it."""
+def _matrix(embeddings: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
+    vectors = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _entries(points: DataFrame, hashing: Hashing, tables: range, keep: list[str]) -> DataFrame:
+    """The columns to ``keep`` of each point, once for every ``table`` with its ``bucket`` there."""
 
     def add_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, vectors in (part for batch in batches for part in _by_length(batch)):
             buckets = pa.FixedSizeListArray.from_arrays(hashing.buckets(vectors, tables).ravel(), len(tables))
-            yield rows.append_column("buckets", buckets.cast(pa.list_(pa.int64())))
+            yield rows.select(keep).append_column("buckets", buckets.cast(pa.list_(pa.int64())))
+
+    hashed = points.mapInArrow(add_buckets, f"{points.select(keep).schema.toDDL()}, buckets array<long>")
+    entries = hashed.select(*keep, F.posexplode("buckets").alias(*BUCKET))
+    return entries.withColumn("table", F.col("table") + tables.start)
+
+
+def _balls(points: DataFrame, hashing: Hashing, threshold: float, crowd_size: int) -> DataFrame:
+    """For each ``node`` that shares a ball: the ``root`` at its centre, and its ``links`` to the rows of the others.
+
+    Each crowded bucket offers its vector of least hash as a centre, and a vector takes the least that is near enough.
+    Near copies thus agree on one centre, in whichever table they meet it.
+    """
+    half_angle_cosine = math.sqrt((1 + threshold) / 2)
 
-    hashed = points.mapInArrow(add_buckets, f"{points.schema.toDDL()}, buckets array<long>")
-    entries = hashed.select(*points.columns, F.posexplode("buckets").alias("table", "bucket"))
-    entries = entries.withColumn("table", F.col("table") + tables.start)
-    sizes = entries.groupBy("table", "bucket").agg(F.ceil(F.count("*") / vectors_per_block).alias("blocks"))
+    def near_enough(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows, vectors in (part for batch in batches for part in _by_length(batch)):
+            centres = _matrix(rows["centre"])
+            cosines = np.vecdot(vectors, centres) / np.sqrt(np.vecdot(vectors, vectors) * np.vecdot(centres, centres))
+            yield rows.select(["node", "copies", "root", "rank"]).filter(cosines >= half_angle_cosine + ROUNDING_MARGIN)
+
+    tables = range(min(hashing.tables_for(half_angle_cosine, BALL_RECALL), hashing.tables))
+    entries = _entries(points.withColumn("rank", F.xxhash64("embedding")), hashing, tables, ["node", "rank"])
+    leaders = entries.groupBy(*BUCKET).agg(
+        F.count("*").alias("size"), F.min_by("node", "rank").alias("root"), F.min("rank").alias("rank")
+    )
+    crowds = materialize(leaders.where(F.col("size") > crowd_size), "crowded-buckets")
+    if crowds.isEmpty():
+        return no_rows(points.sparkSession, StructType.fromDDL(FINDINGS))
+    offers = entries.drop("rank").join(crowds, list(BUCKET)).select("node", "root", "rank").distinct()
+    centres = points.selectExpr("node AS root", "embedding AS centre").join(crowds, "root", "left_semi")
+    offered = offers.join(points, "node").join(materialize(centres, "centres"), "root")
+    accepted = offered.where(F.size("embedding") == F.size("centre")).mapInArrow(
+        near_enough, "node long, copies long, root long, rank long"
+    )
+    members = materialize(first_row(accepted, ["node"], ["rank"]), "ball-members")
+    totals = members.groupBy("root").agg(F.sum("copies").alias("total"))
+    linked = salted_lookup(members, totals, ["root"], "node").selectExpr("node", "root", "total - copies AS links")
+    return materialize(linked.where("links > 0"), "balls")
+
+
+def _tiles(points: DataFrame, hashing: Hashing, tables: range, vectors_per_block: int) -> DataFrame:
+    """Each point once for every tile that it is part of: a table, a bucket, and a low and a high block of it.
+
+    The biggest ball of a large bucket has its last blocks to itself, and those meet only the ``mixed`` ones before.
+    """
+    shares = _entries(points, hashing, tables, ["ball"]).groupBy(*BUCKET, "ball").count()
+    apart = F.when(F.isnotnull("ball") & (F.col("count") > vectors_per_block), F.col("count")).otherwise(0)
+    sizes = shares.groupBy(*BUCKET).agg(
+        F.sum("count").alias("size"), F.max_by("ball", apart).alias("biggest"), F.max(apart).alias("apart")
+    )
+    mixed, own = (F.ceil(size / vectors_per_block) for size in (F.col("size") - F.col("apart"), F.col("apart")))
+    large = sizes.where(F.col("size") > vectors_per_block).withColumns({"mixed": mixed, "own": own})
+    is_apart, draw = (F.col("own") > 0) & (F.col("ball") == F.col("biggest")), F.xxhash64("node")
+    block = F.when(is_apart, F.col("mixed") + F.pmod(draw, "own")).otherwise(F.pmod(draw, "mixed"))
+    partners = F.col("mixed") + F.when(is_apart, 0).otherwise(F.col("own"))
     return (
-        entries.join(materialize(sizes.where("blocks > 1"), "large-buckets"), ["table", "bucket"], "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        _entries(points, hashing, tables, points.columns)
+        .join(materialize(large, "large-buckets"), list(BUCKET), "left")
+        .fillna({"mixed": 1, "own": 0})
+        .where("mixed > 0")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(F.xxhash64(*TILE).alias("tile"), *TILE, "block", *points.columns)
     )
 
 
 def _close_pairs(entries: pa.RecordBatch, vectors: np.ndarray, threshold: float) -> np.ndarray:
-    """The places of the pairs that share a tile and reach the threshold, as two rows."""
+    """The places of the pairs that share a tile but no ball, and reach the threshold, as two rows."""
     table, bucket, low, high, block = (entries[name].to_numpy() for name in (*TILE, "block"))
+    ball = pc.coalesce(entries["ball"], entries["node"]).to_numpy()
     squares, pairs = np.square(vectors).sum(axis=1), [np.empty((2, 0), np.int32)]
     for start, stop in pairwise(run_bounds(table, bucket, low, high).tolist()):
         if stop - start > 1:
             middle = start + np.searchsorted(block[start:stop], low[start], "right")
             left, right = slice(start, middle), slice(start if low[start] == high[start] else middle, stop)
             cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-            close = np.array(np.nonzero(cosines >= threshold), np.int32) + np.int32([[left.start], [right.start]])
+            linked = (cosines >= threshold) & (ball[left, None] != ball[right])
+            close = np.array(np.nonzero(linked), np.int32) + np.int32([[left.start], [right.start]])
             pairs.append(close[:, close[0] < close[1]])
     return np.hstack(pairs)
 

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from shelflens.llm import embedding_dedup
 from shelflens.llm.embedding_dedup import SHUFFLE_CLEANUP, choose_hashing, embedding_groups
 from tests.llm.samples import components, frame
 from tests.support import assert_same_rows, values_of
@@ -25,15 +27,46 @@ def turned(vectors, cosine, rng):
     return cosine * vectors + math.sqrt(1 - cosine**2) * sideways
 
 
+def by_all_pairs(vectors):
+    close = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+    roots = components(len(vectors), zip(*np.nonzero(close)))
+    return [(n, close[n].sum(), root, n == root) for n, root in enumerate(roots)]
+
+
 def test_a_hot_bucket_in_many_tiles_matches_comparing_all_pairs(spark):
     rng = np.random.default_rng(1)
     spread = unit(rng.standard_normal((200, 24)))
     cloud = turned(spread[[0] * 120], 0.95, rng)
     vectors = np.vstack([spread, cloud, spread[[1] * 30], 7 * turned(spread[:50], 0.93, rng)])
-    close = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
-    roots = components(len(vectors), zip(*np.nonzero(close)))
     found = embedding_groups(table(spark, enumerate(vectors)), recall=1 - 1e-9, vectors_per_block=16)
-    assert values_of(found, *RESULT) == [(n, close[n].sum(), root, n == root) for n, root in enumerate(roots)]
+    assert values_of(found, *RESULT) == by_all_pairs(vectors)
+
+
+def test_balls_with_neighbours_at_the_threshold_match_comparing_all_pairs(spark):
+    rng = np.random.default_rng(4)
+    spread = unit(rng.standard_normal((60, 24)))
+    tight, beside = turned(spread[[0] * 150], 0.997, rng), turned(spread[:1], 0.905, rng)
+    fringes = [turned(spread[[0] * 30], cosine, rng) for cosine in (0.975, 0.903)]
+    vectors = np.vstack([spread, tight, tight[:20], 5 * tight[:20], turned(beside[[0] * 80], 0.997, rng), *fringes])
+    settings = {"recall": 1 - 1e-9, "vectors_per_block": 32, "tables_per_pass": 50, "crowd_size": 32}
+    assert values_of(embedding_groups(table(spark, enumerate(vectors)), **settings), *RESULT) == by_all_pairs(vectors)
+
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_a_tight_group_is_sent_about_once_per_table_whatever_its_size(spark, monkeypatch, size):
+    rng, make_tiles, sent = np.random.default_rng(5), embedding_dedup._tiles, []
+    spread = unit(rng.standard_normal((50, 32)))
+    vectors = np.vstack([turned(spread[[0] * size], 0.999, rng), spread[1:]])
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        sent.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    found = embedding_groups(table(spark, enumerate(vectors)), vectors_per_block=32, tables_per_pass=50, crowd_size=32)
+    assert values_of(found, *RESULT)[:size] == [(n, size - 1, 0, n == 0) for n in range(size)]
+    assert sum(sent) < 1.2 * len(vectors) * choose_hashing(len(vectors), 0.9, 0.99, seed=42).tables
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
@@ -54,10 +87,12 @@ def test_the_number_of_passes_changes_neither_the_links_nor_the_session(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
 
 
-def test_odd_vectors(spark):
+@pytest.mark.parametrize("crowd_size", [0, 1000])
+def test_odd_vectors(spark, crowd_size):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, math.inf]]
     usable = [(20, [1, 0]), (20, [1, 0]), (None, [1e300, 1e290]), (21, [1e-300, 0]), (22, [1, 0, 0]), (22, [0, -1])]
-    assert values_of(embedding_groups(table(spark, [*enumerate(unusable), *usable])), *RESULT) == [
+    found = embedding_groups(table(spark, [*enumerate(unusable), *usable]), crowd_size=crowd_size)
+    assert values_of(found, *RESULT) == [
         *((number, 0, number, True) for number in range(len(unusable))),
         (20, 3, 20, True),
         (20, 3, 20, True),
