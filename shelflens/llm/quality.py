@@ -23,6 +23,7 @@ from shelflens.workspace import materialize
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 WINDOW_WORDS = 5
+START_BITS = 31
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -100,7 +101,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(CAPITAL)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _computed_once(words, _repeated_words),
     }
     measured = pieces.select("document", "group", *(count.cast("long").alias(name) for name, count in counts.items()))
     n_words = F.col("n_words")
@@ -184,22 +185,45 @@ def _of_signal(settings: Sequence[object]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words the repeated windows cover. Spelled with their start last, equal windows sort together."""
+    """How many words the repeated windows cover.
 
-    def spelled(window: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(window[str(place)] for place in range(WINDOW_WORDS)), start.cast("string"))
+    Windows are sorted as numbers, a hash above their start. Only those that share a hash are spelled out, again with
+    their start last, and compared word for word.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), START_BITS).bitwiseOR(start)
 
-    def starts_if_equal(window: Column, following: Column) -> Column:
-        equal = F.substring_index(window, " ", WINDOW_WORDS) == F.substring_index(following, " ", WINDOW_WORDS)
-        return F.when(equal, F.array(*(F.substring_index(own, " ", -1).cast("int") for own in (window, following))))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        return F.concat_ws(" ", *window_at(start), start.cast("string"))
 
-    count = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    windows = F.transform(F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(WINDOW_WORDS))), spelled)
-    starts = F.sort_array(F.flatten(F.array_compact(_with_next(F.sort_array(windows), starts_if_equal))))
+    last_start = F.size(words) - WINDOW_WORDS
+    numbers = F.transform(F.sequence(F.lit(0), last_start), hashed)
+    suspects = F.array_distinct(_not_alone(numbers, lambda number: F.shiftright(number, START_BITS)))
+    repeated = _not_alone(F.transform(suspects, spelled), lambda window: F.substring_index(window, " ", WINDOW_WORDS))
+    starts = F.sort_array(F.transform(repeated, lambda window: F.substring_index(window, " ", -1).cast("int")))
     newly_covered = _with_next(starts, lambda start, following: F.least(following - start, F.lit(WINDOW_WORDS)))
-    return F.aggregate(newly_covered, F.lit(0), lambda total, covered: total + covered)
+    return F.when(last_start > 0, F.aggregate(newly_covered, F.lit(0), lambda total, more: total + more)).otherwise(0)
+
+
+def _not_alone(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items whose leading part another has too, some of them twice."""
+
+    def both_if_alike(item: Column, following: Column) -> Column:
+        return F.when(leading_part(item) == leading_part(following), F.array(item, following))
+
+    return F.flatten(F.array_compact(_with_next(F.sort_array(items), both_if_alike)))
 
 
 def _with_next(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each item with the next, and the last with null. As a lambda's argument, the list is computed once."""
-    return F.transform(F.array(items), lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), combine))[0]
+    """Combine each item with the next, and the last with null."""
+    return _computed_once(items, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), combine))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As a lambda's argument, the value isn't computed again wherever it is mentioned."""
+    return F.transform(F.array(value), use)[0]

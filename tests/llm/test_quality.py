@@ -48,6 +48,13 @@ def test_counts_of_odd_and_repetitive_texts(spark):
     assert_same_rows([{name: row[name] for name in expected[0]} for row in judged], expected)
 
 
+def test_windows_that_share_only_their_hash_are_not_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "START_BITS", 62)
+    rows = [document(n, f"{plain(n)} {plain(n, words=n % 9)}") for n in range(30)]
+    found = measure_texts(frame(spark, rows)).select("document.doc_id", *quality.BASE_COUNTS, "base_failed")
+    assert_same_rows(found, [counts_by_hand(row) for row in rows])
+
+
 def test_the_same_text_is_judged_by_the_habits_of_its_group(spark):
     groups = [("web", "en", 5, 0, 300), ("code", "en", 5, 20, 25), (None, None, 12, 0, 25), ("web", "de", 12, 0, 25)]
     usual = [
@@ -103,4 +110,4 @@ def test_tables_without_limits(spark, texts):
 
 def test_texts_are_split_once_in_the_jvm_and_never_shuffled(spark, sample_dir):
     plan = physical_plan(measure_texts(spark.read.parquet(f"{sample_dir}/documents.parquet")))
-    assert not re.search("Exchange|Python|Arrow|Pandas", plan) and plan.count("arrays_zip") == 1
+    assert not re.search("Exchange|Python|Arrow|Pandas", plan) and plan.count("sequence(") == 1
