@@ -89,27 +89,40 @@ def on_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(longest - squares)]) / math.sqrt(longest)
 
 
-def search(tree: CoverTree, queries: Queries, k: int, same_label: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query's place, the id and the score of each query's ``k`` best points, of its own label or of the others.
+class Search:
+    """Each query's ``k`` best points, of its own label or of the others, in all the trees that it has visited.
 
-    Higher scores are better, and of equal ones the smaller id. Each query descends best first: it opens the nodes with
-    the highest upper bounds, and drops those outside its window or below what it has found. All queries move in step,
-    so that those at the same node share one matrix product, and each step opens twice as many nodes as the last.
+    Higher scores are better, and of equal ones the smaller id. What one tree gives raises the bar for the next.
     """
-    descent = _Descent(tree, queries, k, same_label)
-    frontier, opened = [descent.promising(np.arange(len(queries.labels)), np.array([0]))], 1
-    while True:
-        query, node, upper = map(np.concatenate, zip(*frontier))
-        alive = np.flatnonzero(upper >= descent.scores[query, -1])
-        if not len(alive):
-            places, ranks = np.nonzero(descent.scores != NO_SCORE)
-            return places, descent.ids[places, ranks], descent.scores[places, ranks]
-        alive = alive[np.lexsort((-upper[alive], query[alive]))]
-        is_next = enumerate_runs(np.diff(run_bounds(query[alive])))[1] < opened
-        visits, waiting = alive[is_next][np.argsort(node[alive[is_next]])], alive[~is_next]
-        frontier, opened = [(query[waiting], node[waiting], upper[waiting])], min(2 * opened, len(tree.radii))
-        for start, stop in pairwise(run_bounds(node[visits])):
-            frontier.append(descent.open(query[visits[start:stop]], node[visits[start]]))
+
+    def __init__(self, queries: Queries, k: int, same_label: bool) -> None:
+        self.queries, self.same_label = queries, same_label
+        self.scores, self.ids = np.full((2, len(queries.labels), k), NO_SCORE)
+
+    def visit(self, tree: CoverTree) -> None:
+        """Descend best first: open the nodes of highest upper bound, and drop those outside the window or the best.
+
+        All queries move in step, so that those at the same node share one matrix product, and each step opens twice
+        as many nodes as the last.
+        """
+        descent = _Descent(tree, self)
+        frontier, opened = [descent.promising(np.arange(len(self.scores)), np.array([0]))], 1
+        while True:
+            query, node, upper = map(np.concatenate, zip(*frontier))
+            alive = np.flatnonzero(upper >= self.scores[query, -1])
+            if not len(alive):
+                return
+            alive = alive[np.lexsort((-upper[alive], query[alive]))]
+            is_next = enumerate_runs(np.diff(run_bounds(query[alive])))[1] < opened
+            visits, waiting = alive[is_next][np.argsort(node[alive[is_next]])], alive[~is_next]
+            frontier, opened = [(query[waiting], node[waiting], upper[waiting])], min(2 * opened, len(tree.radii))
+            for start, stop in pairwise(run_bounds(node[visits])):
+                frontier.append(descent.open(query[visits[start:stop]], node[visits[start]]))
+
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's place, the id and the score of every point found, each query's best first."""
+        places, ranks = np.nonzero(self.scores != NO_SCORE)
+        return places, self.ids[places, ranks], self.scores[places, ranks]
 
 
 def _net(points: np.ndarray, members: np.ndarray, first: int, reach: float) -> np.ndarray:
@@ -126,17 +139,17 @@ def _net(points: np.ndarray, members: np.ndarray, first: int, reach: float) -> n
 
 
 class _Descent:
-    """The best ``scores`` and their ``ids`` that each query has found so far in a tree."""
+    """A search's way through one tree, on which it improves its ``scores`` and ``ids`` in place."""
 
-    def __init__(self, tree: CoverTree, queries: Queries, k: int, same_label: bool) -> None:
-        self._tree, self._queries, self._same_label = tree, queries, same_label
+    def __init__(self, tree: CoverTree, search: Search) -> None:
+        queries, self.scores, self.ids = search.queries, search.scores, search.ids
+        self._tree, self._queries, self._same_label = tree, queries, search.same_label
         width = min(tree.vectors.shape[1], queries.vectors.shape[1])
         longest = max(np.linalg.norm(tree.vectors, axis=1).max(), 1.0)
         self._top_scores = longest * np.linalg.norm(queries.vectors[:, :width], axis=1)
         # Doubles multiply far faster than integers, and are exact as long as no sum outgrows their 53 bits.
         number = float if self._top_scores.max() < 2.0**52 else np.int64
         self._asking, self._points = (side.vectors[:, :width].astype(number) for side in (queries, tree))
-        self.scores, self.ids = np.full((2, len(queries.labels), k), NO_SCORE)
 
     def open(self, visitors: np.ndarray, node: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Verify a node's leaves for these queries, and give its `promising` children."""

@@ -2,13 +2,14 @@
 
 The candidates are cut into shards of equal size, and each shard is stored as a `cover_tree.CoverTree`. Shards follow
 the label and then the direction of their vectors, so that a query can pass over many trees at their roots. Queries
-visit all trees in broadcast blocks of bounded size; the trees are never shuffled. The results are exact.
+visit all trees in broadcast blocks of bounded size; the trees are never shuffled. A task carries each query's best
+matches from one tree to the next, so it prunes ever more and reports them only once. The results are exact.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.llm.batches import Batches
-from shelflens.llm.cover_tree import SCORE_LIMIT, Queries, build_tree, load_tree, search
+from shelflens.llm.cover_tree import SCORE_LIMIT, Queries, Search, build_tree, load_tree
 from shelflens.operators.ranking import first_row, first_rows
 from shelflens.workspace import materialize, scratch_path
 
@@ -44,14 +45,22 @@ class CoverForest:
         spark = queries.sparkSession
         found = f"query {queries.schema['query'].dataType.simpleString()}, id long, score long"
 
+        def begin(block: pa.StructArray) -> Iterator[tuple[pa.Array, Search]]:
+            for start in range(0, len(block), QUERIES_PER_DESCENT):
+                keys, vectors, *limits = block.slice(start, QUERIES_PER_DESCENT).flatten()
+                yield keys, Search(Queries(_matrix(vectors), *(column.to_numpy() for column in limits)), k, same_label)
+
         def visit(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for stored, block in (row for batch in batches for row in zip(*batch.columns)):
+            searches = {}
+            for stored, number, block in (row for batch in batches for row in zip(*batch.columns)):
+                if number not in searches:
+                    searches[number] = list(begin(block.values))
                 tree = load_tree(stored.as_py())
-                for start in range(0, len(block), QUERIES_PER_DESCENT):
-                    keys, vectors, *limits = block.values.slice(start, QUERIES_PER_DESCENT).flatten()
-                    asked = Queries(_matrix(vectors), *(column.to_numpy() for column in limits))
-                    places, ids, scores = search(tree, asked, k, same_label)
-                    yield pa.record_batch({"query": keys.take(places), "id": ids, "score": scores})
+                for _, search in searches[number]:
+                    search.visit(tree)
+            for keys, search in chain.from_iterable(searches.values()):
+                places, ids, scores = search.matches()
+                yield pa.record_batch({"query": keys.take(places), "id": ids, "score": scores})
 
         blocks, path = max(math.ceil(queries.count() / self.shard_rows), 1), scratch_path(spark, "best-matches")
         dealt = queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
@@ -59,7 +68,7 @@ class CoverForest:
         for numbers in batched(range(blocks), BLOCKS_PER_PASS):
             visitors = F.broadcast(dealt.where(F.col("block").isin(*numbers)).groupBy("block").agg(packed))
             visits = self.trees.withColumn("block", F.explode(F.lit(list(numbers)))).join(visitors, "block")
-            matches = visits.select("tree", "queries").mapInArrow(visit, found)
+            matches = visits.select("tree", "block", "queries").mapInArrow(visit, found)
             first_rows(matches, ["query"], [F.desc("score"), "id"], k, "rank").write.parquet(path, mode="append")
         return spark.read.schema(f"{found}, rank int").parquet(path)
 

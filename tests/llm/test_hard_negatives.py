@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.llm import cover_tree, hard_negatives
-from shelflens.llm.cover_tree import BASE, Queries, build_tree, load_tree, on_sphere, search
+from shelflens.llm.cover_tree import BASE, Queries, Search, build_tree, load_tree, on_sphere
 from shelflens.llm.hard_negatives import mine_hard_negatives
 from tests.llm.samples import frame
 from tests.support import values_of
@@ -22,6 +22,26 @@ def clustered(rng, count, width=16, clusters=40, noise=4):
     return np.floor(centres[rng.integers(clusters, size=count)] + rng.normal(0, noise, (count, width))).astype(np.int64)
 
 
+def searched(trees, queries, k, same_label):
+    search = Search(queries, k, same_label)
+    for tree in trees:
+        search.visit(tree)
+    return list(zip(*search.matches()))
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each exact product has scored."""
+    counts = []
+
+    def counting(descent, visitors, leaves, verify=cover_tree._Descent.verify):
+        counts.append(len(visitors) * (leaves.stop - leaves.start))
+        verify(descent, visitors, leaves)
+
+    monkeypatch.setattr(cover_tree._Descent, "verify", counting)
+    return counts
+
+
 def mined_by_hand(rows, anchor_every):
     usable = {}
     for vec_id, embedding, label in rows:
@@ -73,7 +93,10 @@ def test_a_tree_finds_all_that_exhaustive_search_does(shape, leaf_size, same_lab
         wanted = (own >= low[place]) & (own <= high[place]) & ((labels == queries.labels[place]) == same_label)
         expected += [(place, other, -lack) for lack, other in sorted(zip(-own[wanted], ids[wanted]))[:4]]
     tree = load_tree(build_tree(ids, labels, vectors, leaf_size).to_bytes())
-    assert list(zip(*search(tree, queries, 4, same_label))) == expected
+    assert searched([tree], queries, 4, same_label) == expected
+    parts = np.array_split(np.arange(len(vectors)), min(len(vectors), 3))
+    forest = [build_tree(ids[part], labels[part], vectors[part], leaf_size) for part in parts]
+    assert searched(forest, queries, 4, same_label) == expected
 
 
 def test_children_are_nested_covering_and_separated():
@@ -88,18 +111,19 @@ def test_children_are_nested_covering_and_separated():
             assert all(np.linalg.norm(a - b) > reach for a, b in combinations(centres[first:stop], 2))
 
 
-def test_nodes_above_and_below_the_window_are_never_opened(monkeypatch):
-    vectors, verified = clustered(np.random.default_rng(3), 20_000), []
-
-    def counting(descent, visitors, leaves, verify=cover_tree._Descent.verify):
-        verified.append(len(visitors) * (leaves.stop - leaves.start))
-        verify(descent, visitors, leaves)
-
-    monkeypatch.setattr(cover_tree._Descent, "verify", counting)
+def test_nodes_above_and_below_the_window_are_never_opened(verified):
+    vectors = clustered(np.random.default_rng(3), 20_000)
     tree = build_tree(np.arange(20_000), np.zeros(20_000, int), vectors)
     up_to_zero = Queries(vectors[:100], np.ones(100, int), np.full(100, -(10**9)), np.zeros(100, int))
-    places, _, _ = search(tree, up_to_zero, 3, same_label=False)
-    assert len(places) == 300 and sum(verified) < 0.3 * 100 * 20_000
+    assert len(searched([tree], up_to_zero, 3, same_label=False)) == 300 and sum(verified) < 0.3 * 100 * 20_000
+
+
+def test_a_tree_that_cannot_beat_the_last_one_is_not_opened(verified):
+    near = clustered(np.random.default_rng(5), 500, clusters=1)
+    first, second = (build_tree(sign * np.arange(1, 501), np.zeros(500, int), sign * near) for sign in (1, -1))
+    any_score = Queries(near[:20], np.zeros(20, int), np.full(20, -(10**9)), np.full(20, 10**9))
+    alone, pairs = searched([first], any_score, 3, same_label=True), sum(verified)
+    assert searched([first, second], any_score, 3, same_label=True) == alone and sum(verified) == 2 * pairs
 
 
 def test_a_worked_example_with_both_ends_of_the_window(spark):
