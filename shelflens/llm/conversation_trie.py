@@ -29,7 +29,7 @@ DIGESTS_PER_BATCH = 10_000
 
 
 class PrefixTrie(NamedTuple):
-    """The ``nodes`` of a trie, and its ``endings``: for each ``conv_id``, the ``node`` that is its whole conversation.
+    """The ``nodes`` of a trie, and its ``prefixes``: the ``node`` that each ``conv_id`` is in at each ``depth``.
 
     A node has its key ``node``, its ``depth``, and as its name the smallest ``conv_id`` of its members. It also has
     its parent's ``parent_conv_id``, its numbers of members (``n_convs``) and of children (``n_children``), the
@@ -38,7 +38,21 @@ class PrefixTrie(NamedTuple):
     """
 
     nodes: DataFrame
-    endings: DataFrame
+    prefixes: DataFrame
+
+    @property
+    def endings(self) -> DataFrame:
+        """For each ``conv_id``, the ``node`` that is its whole conversation."""
+        return self.prefixes.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
+
+    def loss_mask(self) -> DataFrame:
+        """Each turn's ``conv_id`` and ``depth``, with two ways to let a shared opening count only once in training.
+
+        It is ``trained`` only in the smallest conversation that has it; or its ``weight`` is shared among them all.
+        """
+        owners = self.nodes.select("node", F.col("conv_id").alias("owner"), "n_convs")
+        turns = salted_lookup(self.prefixes.where("depth > 0"), owners, ["node"], "conv_id")
+        return turns.selectExpr("conv_id", "depth", "conv_id = owner AS trained", "1 / n_convs AS weight")
 
     def with_turns(self, conversations: DataFrame) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn, which are null for the root."""
@@ -113,7 +127,7 @@ def prefix_trie(
     described = salted_lookup(totals, parents, ["parent"], "node", "left").select(
         "node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "digest"
     )
-    return PrefixTrie(described, prefixes.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node")))
+    return PrefixTrie(described, prefixes.select("conv_id", "depth", "node"))
 
 
 def _said(conversations: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ whose totals are found the same way and tell each band what hangs below it.
 import heapq
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched, starmap
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, starmap
 from operator import add
 from struct import Struct
 
@@ -34,38 +34,61 @@ NODE_BYTES = 16
 LEVELS_PER_BAND = 512
 MESSAGES_IN_MEMORY = 1 << 19
 MESSAGES_PER_READ = 1 << 12
+RUNS_PER_MERGE = 16
 STRETCHES = "path long, band long, nodes array<binary>, shard long"
 
 
 class SpillingQueue:
-    """A priority queue of tuples that keeps at most ``capacity`` in memory, and the rest as sorted runs in a folder."""
+    """A priority queue of tuples that keeps at most ``capacity`` in memory, and the rest as sorted runs in a folder.
 
-    def __init__(self, layout: str, capacity: int, folder: Folder) -> None:
-        self._layout, self._capacity, self._folder = Struct(layout), capacity, folder
+    Whenever ``fan_in`` runs are of one tier, they are merged into one of the next. So the open files and their buffers
+    grow only with the logarithm of the items.
+    """
+
+    def __init__(self, layout: str, capacity: int, folder: Folder, fan_in: int = RUNS_PER_MERGE) -> None:
+        self._layout, self._capacity, self._folder, self._fan_in = Struct(layout), capacity, folder, fan_in
         self._recent: list[tuple] = []
-        self._run_heads: list[tuple[tuple, int, Iterator[tuple]]] = []
+        self._run_heads: list[tuple[tuple, int, int, Iterator[tuple]]] = []
+
+    @property
+    def open_runs(self) -> int:
+        """How many runs still hold items."""
+        return len(self._run_heads)
 
     def push(self, item: tuple) -> None:
         """Add an item."""
         heapq.heappush(self._recent, item)
         if len(self._recent) >= self._capacity:
-            name, chunks = uuid.uuid4().hex, batched(sorted(self._recent), MESSAGES_PER_READ)
-            self._folder.write(name, (b"".join(starmap(self._layout.pack, chunk)) for chunk in chunks))
+            self._spill(sorted(self._recent), tier=0)
             self._recent = []
-            self._advance(self._read(name))
 
     def pop_through(self, limit: tuple) -> Iterator[tuple]:
-        """Remove the items that begin with ``limit`` or are smaller; all of them if it is empty."""
+        """Remove, smallest first, the items that begin with ``limit`` or are smaller; all of them if it is empty."""
+        recent = self._pop_recent(limit)
+        return heapq.merge(recent, self._pop_spilled(limit)) if self._run_heads else recent
+
+    def _pop_recent(self, limit: tuple) -> Iterator[tuple]:
         while self._recent and self._recent[0][: len(limit)] <= limit:
             yield heapq.heappop(self._recent)
+
+    def _pop_spilled(self, limit: tuple) -> Iterator[tuple]:
         while self._run_heads and self._run_heads[0][0][: len(limit)] <= limit:
-            item, _, run = heapq.heappop(self._run_heads)
-            self._advance(run)
+            item, tier, _, run = heapq.heappop(self._run_heads)
+            self._advance(run, tier)
             yield item
 
-    def _advance(self, run: Iterator[tuple]) -> None:
+    def _spill(self, items: Iterable[tuple], tier: int) -> None:
+        name, chunks = uuid.uuid4().hex, batched(items, MESSAGES_PER_READ)
+        self._folder.write(name, (b"".join(starmap(self._layout.pack, chunk)) for chunk in chunks))
+        self._advance(self._read(name), tier)
+        peers = [chain([head], run) for head, own_tier, _, run in self._run_heads if own_tier == tier]
+        if len(peers) >= self._fan_in:
+            self._run_heads = sorted(entry for entry in self._run_heads if entry[1] != tier)
+            self._spill(heapq.merge(*peers), tier + 1)
+
+    def _advance(self, run: Iterator[tuple], tier: int) -> None:
         if head := next(run, None):
-            heapq.heappush(self._run_heads, (head, id(run), run))
+            heapq.heappush(self._run_heads, (head, tier, id(run), run))
 
     def _read(self, name: str) -> Iterator[tuple]:
         with self._folder.open(name) as file:

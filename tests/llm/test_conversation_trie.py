@@ -55,6 +55,12 @@ def test_a_worked_example_with_a_conversation_without_turns(spark):
         (2, 11, 9, 1, 0, 1, 0, sha256("11")),
     ]
     assert values_of(trie.with_turns(table), "depth", "text") == [(0, None), (1, "good morning"), (2, "hello")]
+    assert values_of(trie.loss_mask(), "conv_id", "depth", "trained", "weight") == [
+        (9, 1, True, 1 / 3),
+        (10, 1, False, 1 / 3),
+        (11, 1, False, 1 / 3),
+        (11, 2, True, 1.0),
+    ]
 
 
 @pytest.mark.parametrize("tiny", [False, True], ids=["production sizes", "bands of bands, slices and spills"])
@@ -103,3 +109,17 @@ def test_the_queue_spills_and_loses_nothing(tmp_path):
         assert sorted(queue.pop_through((now,))) == sorted(item for item in waiting if item[0] == now)
     assert sorted(queue.pop_through(())) == sorted(item for item in waiting if item[0] >= 40)
     assert len(list(tmp_path.iterdir())) > 10
+
+
+def test_the_queue_keeps_few_runs_open_and_its_items_in_order(tmp_path):
+    rng, queue = random.Random(7), SpillingQueue("<2q", 5, Folder(tmp_path.as_uri()), fan_in=3)
+    waiting, most_runs = [], 0
+    for now in range(20):
+        for _ in range(61):
+            waiting.append((rng.randrange(now, 200), rng.randrange(3)))
+            queue.push(waiting[-1])
+            most_runs = max(most_runs, queue.open_runs)
+        assert list(queue.pop_through((now,))) == sorted(item for item in waiting if item[0] == now)
+    assert list(queue.pop_through(())) == sorted(item for item in waiting if item[0] >= 20)
+    # 244 runs are spilled. They fill five tiers, of at most two each.
+    assert most_runs == 10
