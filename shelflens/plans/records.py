@@ -10,6 +10,7 @@ from shelflens.operators.bestsellers import repair_bestsellers
 from shelflens.operators.dedup import each_record_once
 from shelflens.schemas import CLEAN_VALUES
 from shelflens.sources.audit import sample_json_fields
+from shelflens.sources.feeds import SalvagedFeeds, salvage_feeds
 from shelflens.sources.tables import read_table, spread
 from shelflens.workspace import scratch_path
 
@@ -81,3 +82,18 @@ def daily_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each archived feed file's first record."""
     return sample_json_fields(spread(read_table(spark, data_dir, "feed_files")))
+
+
+def locate_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How and at which byte each broken archived feed fails, and how many of its records can be saved."""
+    return _salvaged(spark, data_dir).faults.drop("landing_date")
+
+
+def salvage_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records that broken archived feeds hold before their first faults."""
+    return _salvaged(spark, data_dir).feeds.records.drop("landing_date")
+
+
+def _salvaged(spark: SparkSession, data_dir: str) -> SalvagedFeeds:
+    files = spread(read_table(spark, data_dir, "feed_files"))
+    return salvage_feeds(files.withColumn("landing_date", F.to_date("landed_at")))

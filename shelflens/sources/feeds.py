@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflens.schemas import SCRAPED_FIELDS, SOURCES, schema_of
 from shelflens.sources import storage
-from shelflens.sources.json_files import json_records
+from shelflens.sources.json_files import json_records, salvage_json_records
 from shelflens.sources.landing import Landing
 from shelflens.workspace import scratch_folder, scratch_path
 
@@ -58,9 +59,47 @@ class ParsedFeeds:
             log.warning("Skipped %d feed files or categories; they are listed in %s", problems, path)
 
 
+@dataclass(frozen=True)
+class SalvagedFeeds:
+    """What broken feed files hold before their first faults."""
+
+    entries: DataFrame
+
+    @property
+    def feeds(self) -> ParsedFeeds:
+        """The records that end before the fault, with the places that they would have had in a sound file."""
+        return ParsedFeeds(_as_feed_rows(self.entries))
+
+    @property
+    def faults(self) -> DataFrame:
+        """Per file: its ``fault``, the ``fault_offset`` in bytes, and the number and the last of its salvaged records.
+
+        A file is ``cut_off`` if only its end is missing, ``not_json`` if it has no sound first byte, else ``damaged``.
+        """
+        is_record, offset = F.col("shape") == "{[{", F.max("fault_offset")
+        last = F.max(F.when(is_record, F.struct("places", "keys")))
+        return self.entries.groupBy(*FEED_COLUMNS).agg(
+            F.when(F.max("is_cut_off"), "cut_off").when(offset == 0, "not_json").otherwise("damaged").alias("fault"),
+            offset.alias("fault_offset"),
+            F.count_if(is_record).alias("salvaged_count"),
+            last["keys"][0].alias("last_category"),
+            last["places"][1].alias("last_list_pos"),
+        )
+
+
+def _feeds(files: DataFrame) -> DataFrame:
+    return files.where(is_feed()).withColumn("data_source", F.substring_index("file_name", ".", 1))
+
+
+def _record() -> StructType:
+    return schema_of(*map(feed_key, SCRAPED_FIELDS))
+
+
 def _flatten(files: DataFrame, folder: str | None = None) -> DataFrame:
-    feeds = files.where(is_feed()).withColumn("data_source", F.substring_index("file_name", ".", 1))
-    entries = json_records(feeds, FEED_COLUMNS, 2, schema_of(*map(feed_key, SCRAPED_FIELDS)), folder)
+    return _as_feed_rows(json_records(_feeds(files), FEED_COLUMNS, 2, _record(), folder))
+
+
+def _as_feed_rows(entries: DataFrame) -> DataFrame:
     shape, category_pos, list_pos = F.coalesce("shape", F.lit("")), F.get("places", 0), F.get("places", 1)
     in_object, in_list = shape.startswith("{"), shape.startswith("{[")
     problem = F.when(~in_object, NOT_AN_OBJECT).when(~in_list & category_pos.isNotNull(), NOT_A_LIST)
@@ -97,3 +136,11 @@ def read_listing_feed(spark: SparkSession, path: str, source: str | None = None)
     feeds = ParsedFeeds(_flatten(files.withColumn("file_name", F.lit(f"{source}.json")) if source else files))
     feeds.report_problems(scratch_path(spark, "feed-problems"))
     return feeds.records
+
+
+def salvage_feeds(files: DataFrame) -> SalvagedFeeds:
+    """Read the feeds that `parsed_feeds` skips for not being JSON as far as they are sound, whatever their size.
+
+    Nothing after a fault is trusted, since a lost quote or bracket changes the meaning of all that follows.
+    """
+    return SalvagedFeeds(salvage_json_records(_feeds(files), FEED_COLUMNS, 2, _record()))

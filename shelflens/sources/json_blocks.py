@@ -24,6 +24,13 @@ QUOTE, COMMA = b'",'
 IS_MARK = np.isin(np.arange(256), list(b'"{}[],'))
 DEPTH_STEP = np.isin(np.arange(256), list(b"{[")).astype(np.int8) - np.isin(np.arange(256), list(b"}]"))
 LONGEST_INTEGER = len(str(-(2**63)))
+# By the parser's complaint, what is left where it stops if nothing is wrong but that the text ends within a token.
+HALF_TOKENS = {
+    "Unterminated string starting at": re.compile(r"(?s).*"),
+    "Invalid \\uXXXX escape": re.compile(r"u[0-9a-fA-F]{0,4}"),
+    "Expecting value": re.compile(r"|-|t|tr|tru|f|fa|fal|fals|n|nu|nul"),
+}
+HALF_A_NUMBER = re.compile(r"|(?<=[0-9])(\.|[eE][+-]?)")
 
 
 class Entry(NamedTuple):
@@ -69,7 +76,11 @@ def walk(text: str, levels: int, resumed: Sequence[int] = (), to_end: bool = Tru
     The text may leave out the first members of its first containers, as many as ``resumed`` says for each level.
     Unless it runs ``to_end``, it stops just before a cut.
     """
-    decode = json.JSONDecoder(parse_int=_integer, parse_constant=_refuse).raw_decode
+
+    def refuse(found: str) -> None:
+        raise json.JSONDecodeError(f"{found} isn't JSON", text, at)
+
+    decode = json.JSONDecoder(parse_int=_integer, parse_constant=refuse).raw_decode
     brackets, places, keys, resumed, at = "", [], [], list(resumed), SPACE.match(text).end()
     while True:
         if len(brackets) < levels and (opening := FILLED_CONTAINER.match(text, at)):
@@ -78,7 +89,8 @@ def walk(text: str, levels: int, resumed: Sequence[int] = (), to_end: bool = Tru
             keys.append(None)
         else:
             if any(resumed):
-                _refuse("A comma before a closing bracket")
+                at = SPACE.match(text, at + 1).end()
+                refuse("A comma before a closing bracket")
             value, end = decode(text, at)
             yield Entry(brackets + text[at], tuple(places), tuple(keys), value, text[at:end])
             at = SPACE.match(text, end).end()
@@ -88,11 +100,36 @@ def walk(text: str, levels: int, resumed: Sequence[int] = (), to_end: bool = Tru
             if at == len(text) and bool(brackets) != to_end:
                 return
             if not brackets or not text.startswith(",", at):
-                _refuse("Text after a value")
+                refuse("Text after a value")
             places[-1], at = places[-1] + 1, SPACE.match(text, at + 1).end()
         if brackets[-1] == "{":
-            keys[-1], at = decode(text, at) if text.startswith('"', at) else _refuse("A member without a key")
-            at = (COLON.match(text, at) or _refuse("A key without a colon")).end()
+            keys[-1], at = decode(text, at) if text.startswith('"', at) else refuse("A member without a key")
+            at = (COLON.match(text, at) or refuse("A key without a colon")).end()
+
+
+def walk_to_fault(
+    data: bytes, levels: int, resumed: Sequence[int] = (), to_end: bool = True
+) -> tuple[list[Entry], int | None]:
+    """The entries that `walk` finds before the first fault, and the byte at which it stops; None if there is no fault.
+
+    A text that is only cut off stops at its end. So does one that is too deep to decode and never closes.
+    """
+    try:
+        text, fault = data.decode(), None
+    except UnicodeDecodeError as error:
+        text = data[: error.start].decode()
+        fault = len(data) if error.reason == "unexpected end of data" else error.start
+    entries = []
+    try:
+        entries.extend(walk(text, levels, resumed, to_end))
+        return entries, fault
+    except json.JSONDecodeError as error:
+        if not HALF_TOKENS.get(error.msg, HALF_A_NUMBER).fullmatch(text, error.pos):
+            return entries, len(text[: error.pos].encode())
+    except RecursionError:
+        if fault is None and not (to_end and survey(data)[1]):
+            raise
+    return entries, len(data) if fault is None else fault
 
 
 def _marks(block: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +143,4 @@ def _integer(digits: str) -> int | float:
     return int(digits) if len(digits) <= LONGEST_INTEGER else float(digits)
 
 
-def _refuse(found: str) -> None:
-    raise ValueError(f"{found} isn't JSON")
-
-
 ship_with_tasks(sys.modules[__name__])

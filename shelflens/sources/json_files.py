@@ -9,13 +9,15 @@ is read at once. The others learn where they stand from a structural scan in two
    records came before, and how the record that it starts in began.
 
 Every record is then decoded once, by a strict parser, in the block where it ends. Memory follows the size of a block
-and of the largest record, and a file counts only if all its blocks are sound.
+and of the largest record. A file counts only if all its blocks are sound, but since what a block learns depends only
+on those before it, `salvage_json_records` can read a broken one up to its first fault.
 """
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
+from shelflens.operators.joins import salted_lookup
 from shelflens.session import ship_with_tasks
-from shelflens.sources.json_blocks import Entry, loose_ends, survey, walk
+from shelflens.sources.json_blocks import Entry, loose_ends, survey, walk_to_fault
 from shelflens.sources.landing import file_key, read_in_pieces
 from shelflens.workspace import scratch_path, store
 
@@ -36,10 +39,12 @@ PIECE_END = "{"
 BLOCK = "struct<start: long, number: int, size: long, length: long, quotes: long, rises: array<long>, text: binary>"
 BLOCK_KEYS = ("file", "start", "number")
 LOOSE_ENDS = (
-    "file long, start long, number int, end long, last_cut long, lowest int, commas array<long>, "
-    "unfinished array<struct<level: int, text: binary>>"
+    "file long, start long, number int, offset long, length long, end long, last_cut long, lowest int, "
+    "commas array<long>, unfinished array<struct<level: int, text: binary>>"
+)
+CONTEXTS = (
+    "file long, start long, number int, offset long, before binary, resumed array<long>, stop long, is_last boolean"
 )
-CONTEXTS = "file long, start long, number int, before binary, resumed array<long>, stop long, is_last boolean"
 # Parquet otherwise waits for thousands of rows before it looks at how much memory they take.
 LARGE_ROWS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
 
@@ -47,6 +52,16 @@ Batches = Iterable[pa.RecordBatch]
 Describe = Callable[[list[Entry]], Iterable[tuple]]
 
 
+class Reading(NamedTuple):
+    """The ``entries`` of the block at this ``offset`` in a file of this ``size``, up to its ``fault`` if it has one."""
+
+    entries: list[Entry]
+    offset: int
+    size: int
+    fault: int | None
+    is_whole_file: bool
+
+
 def json_records(
     files: DataFrame, keep: Sequence[str], levels: int, record: StructType, folder: str | None = None
 ) -> DataFrame:
@@ -56,14 +71,33 @@ def json_records(
     to it. An object also has its ``n_keys`` and its ``record``, whose fields are null unless their JSON values are of
     the declared types. Of a key that is repeated in a record, the last value counts.
     """
-    as_record = _reader(record)
+    return scan_json(files, keep, levels, *_as_records(record), folder)
 
-    def describe(entries: list[Entry]) -> Iterator[tuple]:
-        for shape, places, keys, value, _ in entries:
-            yield shape, places, list(map(as_text, keys)), len(value) if shape[-1] == "{" else None, as_record(value)
 
-    columns = StructType.fromDDL("shape string, places array<long>, keys array<string>, n_keys int")
-    return scan_json(files, keep, levels, describe, columns.add("record", record), folder)
+def salvage_json_records(files: DataFrame, keep: Sequence[str], levels: int, record: StructType) -> DataFrame:
+    """The `json_records` that come before the first fault of each broken file, as a stored table.
+
+    Each such file also has one row without a ``shape``, which gives the ``fault_offset`` in bytes at which reading
+    stopped, and whether the file ``is_cut_off`` there. Sound files have no rows.
+    """
+    (describe, columns), folder = _as_records(record), scratch_path(files.sparkSession, "salvage")
+    marked = StructType.fromDDL("offset long, fault_offset long, is_cut_off boolean").add("entry", columns)
+
+    def rows_of(read: Reading) -> Iterator[tuple]:
+        yield read.offset, read.fault, read.fault == read.size > 0, None
+        if read.fault is not None or not read.is_whole_file:
+            yield from ((read.offset, None, None, entry) for entry in describe(read.entries))
+
+    def up_to_first_fault(rows: DataFrame) -> DataFrame:
+        faults = rows.where("found.fault_offset IS NOT NULL").groupBy("file").agg(F.min("found.offset").alias("faulty"))
+        known = salted_lookup(rows, store(faults, f"{folder}/faults"), ["file"], "found.offset", "left")
+        return known.where("found.offset <= faulty OR (faulty IS NULL AND found.entry IS NULL)").drop("faulty")
+
+    rows = _scan(files, keep, levels, rows_of, marked, folder, up_to_first_fault, skip_unbalanced=False)
+    unread, nothing_sound = F.isnull("offset"), {"fault_offset": 0, "is_cut_off": False}
+    faults = (F.when(unread, value).otherwise(F.col(name)).alias(name) for name, value in nothing_sound.items())
+    salvaged = rows.select(*keep, *faults, "entry.*").where("shape IS NOT NULL OR fault_offset IS NOT NULL")
+    return store(salvaged, f"{folder}/salvaged", LARGE_ROWS)
 
 
 def scan_json(
@@ -80,32 +114,63 @@ def scan_json(
     JSON value has a single row of nulls instead, and so has a listed file of which nothing is described. A valid value
     that is nested too deeply to decode, by many thousand levels, fails the job. Results are stored under ``folder``.
     """
+    folder = folder or (None if "file_text" in files.columns else scratch_path(files.sparkSession, "json"))
+
+    def rows_of(read: Reading) -> Iterable[tuple | None]:
+        return describe(read.entries) if read.fault is None else [None]
+
+    def of_sound_files(rows: DataFrame) -> DataFrame:
+        broken = store(rows.where("found IS NULL").select("file").distinct(), f"{folder}/broken")
+        return rows.join(broken, "file", "left_anti")
+
+    return _scan(files, keep, levels, rows_of, columns, folder, of_sound_files, skip_unbalanced=True)
+
+
+def as_text(value: object) -> bytes | None:
+    """A JSON string in UTF-8, with a question mark for half a surrogate pair; None for any other value."""
+    return value.encode(errors="replace") if type(value) is str else None
+
+
+def _as_records(record: StructType) -> tuple[Describe, StructType]:
+    as_record = _reader(record)
+
+    def describe(entries: list[Entry]) -> Iterator[tuple]:
+        for shape, places, keys, value, _ in entries:
+            yield shape, places, list(map(as_text, keys)), len(value) if shape[-1] == "{" else None, as_record(value)
+
+    columns = StructType.fromDDL("shape string, places array<long>, keys array<string>, n_keys int")
+    return describe, columns.add("record", record)
+
+
+def _scan(
+    files: DataFrame,
+    keep: Sequence[str],
+    levels: int,
+    rows_of: Callable[[Reading], Iterable[tuple | None]],
+    columns: StructType,
+    folder: str | None,
+    settle: Callable[[DataFrame], DataFrame],
+    skip_unbalanced: bool,
+) -> DataFrame:
+    """The ``rows_of`` all blocks. For files of several blocks, ``settle`` decides which of those ``found`` count."""
     spark, header = files.sparkSession, ["file", *keep]
     schema = files.select(F.lit(0).cast("long").alias("file"), *keep).schema.toNullable().add("found", columns)
     with_block = StructType([*schema]).add("block", DataType.fromDDL(BLOCK))
 
-    def described(text: bytes, resumed: Sequence[int] = (), to_end: bool = True) -> Iterable[tuple | None]:
-        try:
-            entries = list(walk(text.decode(), levels, resumed, to_end))
-        except ValueError:
-            return [None]
-        except RecursionError:
-            if to_end and survey(text)[1]:
-                return [None]
-            raise
-        return describe(entries)
-
     def read_or_survey(block: dict) -> Iterator[tuple]:
         own, text = [block[name] for name in header], block["text"]
         if block["start"] == 0 and len(text) >= block["size"]:
-            yield from ((*own, found, None) for found in described(text[: block["size"]]))
+            entries, fault = walk_to_fault(text[: block["size"]], levels)
+            yield from ((*own, found, None) for found in rows_of(Reading(entries, 0, block["size"], fault, True)))
         else:
             quotes, *rises = survey(text)
             yield *own, None, (block["start"], block["number"], block["size"], len(text), quotes, rises, text)
 
     def read_in_context(block: dict) -> Iterator[tuple]:
         own, text = [block[name] for name in header], block["before"] + block["text"][: block["stop"]]
-        return ((*own, found) for found in described(text, block["resumed"], block["is_last"]))
+        entries, fault = walk_to_fault(text, levels, block["resumed"], block["is_last"])
+        in_file = None if fault is None else block["offset"] - len(block["before"]) + fault
+        return ((*own, found) for found in rows_of(Reading(entries, block["offset"], block["size"], in_file, False)))
 
     if "file_text" in files.columns:
         text = F.col("file_text").cast("binary")
@@ -113,7 +178,7 @@ def scan_json(
         pieces = files.withColumns(whole).select(*keep, *whole)
         return _for_each_block(pieces, read_or_survey, with_block, _joined).select(*keep, "found.*")
 
-    folder, split_blocks = folder or scratch_path(spark, "json"), 0
+    split_blocks = 0
     for pieces in read_in_pieces(files, keep, PIECE_END):
         seen = Observation()
         read = _for_each_block(pieces, read_or_survey, with_block, _joined).observe(seen, F.count("block").alias("n"))
@@ -123,23 +188,18 @@ def scan_json(
     rows = first_pass.where("block.number IS NULL").drop("block")
     if split_blocks:
         blocks = first_pass.where("block.number IS NOT NULL").select(*header, "block.*")
-        placed = blocks.join(_contexts(blocks, levels, folder), list(BLOCK_KEYS))
+        placed = blocks.join(_contexts(blocks, levels, folder, skip_unbalanced), list(BLOCK_KEYS))
         later = store(_for_each_block(placed, read_in_context, schema), f"{folder}/split-files", LARGE_ROWS)
-        broken = store(later.where("found IS NULL").select("file").distinct(), f"{folder}/broken")
-        rows = rows.unionByName(later.join(broken, "file", "left_anti"))
+        rows = rows.unionByName(settle(later))
     unread = files.select(file_key(), *keep).join(rows.select("file").distinct(), "file", "left_anti")
     return rows.unionByName(unread, allowMissingColumns=True).select(*keep, "found.*")
 
 
-def as_text(value: object) -> bytes | None:
-    """A JSON string in UTF-8, with a question mark for half a surrogate pair; None for any other value."""
-    return value.encode(errors="replace") if type(value) is str else None
-
-
-def _contexts(blocks: DataFrame, levels: int, folder: str) -> DataFrame:
+def _contexts(blocks: DataFrame, levels: int, folder: str, skip_unbalanced: bool) -> DataFrame:
     """For each block in which an entry ends: the open text ``before`` it, the members ``resumed``, and where to stop.
 
-    A file whose quotes, brackets or bytes don't add up gets none, so a broken file is never gathered in one place.
+    With ``skip_unbalanced``, a file whose quotes or brackets don't add up gets none. After a fault, the rest of a file
+    can look like one record. So open text is parsed whenever it has doubled, and a file ends where that proves broken.
     """
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("start", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -147,31 +207,41 @@ def _contexts(blocks: DataFrame, levels: int, folder: str) -> DataFrame:
     all_bytes, all_quotes, final_depth = (F.sum(name).over(in_file) for name in ("length", "quotes", "rise"))
     # The last piece of a file comes with a `PIECE_END` whether it had one or not, and a byte order mark is swallowed.
     added = all_bytes - F.col("size")
-    adds_up = added.between(0, 1) & (all_quotes % 2 == 0) & (final_depth == added)
+    balanced = (all_quotes % 2 == 0) & (final_depth == added)
+    adds_up = added.between(0, 1) & (balanced | F.lit(not skip_unbalanced))
     end = F.when(offset + F.col("length") == all_bytes, F.col("size") - offset)
     states = (
         blocks.withColumn("rise", F.get("rises", (quotes % 2).cast("int")))
-        .withColumns({"in_string": quotes % 2 == 1, "depth": depth, "end": end, "adds_up": adds_up})
+        .withColumns({"offset": offset, "in_string": quotes % 2 == 1, "depth": depth, "end": end, "adds_up": adds_up})
         .where("adds_up")
-        .select(*BLOCK_KEYS, "in_string", "depth", "end")
+        .select(*BLOCK_KEYS, "offset", "length", "in_string", "depth", "end")
     )
 
     def find_ends(block: dict) -> Iterator[tuple]:
         ends = loose_ends(block["text"], block["in_string"], block["depth"], levels)
-        yield *itemgetter(*BLOCK_KEYS, "end")(block), *ends
+        yield *itemgetter(*BLOCK_KEYS, "offset", "length", "end")(block), *ends
+
+    def spelled(parts: list[dict]) -> bytes:
+        return b"".join(part["text"] for part in parts)
 
     def running_totals(batches: Batches) -> Iterator[dict]:
         for _, own in groupby(_rows(batches), itemgetter("file")):
-            unfinished, commas = [], np.zeros(levels + 1, np.int64)
+            unfinished, commas, trusted = [], np.zeros(levels + 1, np.int64), BLOCK_BYTES
             for block in own:
+                before = unfinished
+                unfinished = [part for part in before if part["level"] < block["lowest"]] + block["unfinished"]
+                if block["end"] is None and (held := sum(len(part["text"]) for part in unfinished)) > 2 * trusted:
+                    trusted, (_, fault) = held, walk_to_fault(spelled(unfinished), levels)
+                    block["end"] = None if fault == held else block["length"]
                 if block["end"] is not None or block["last_cut"] is not None:
-                    yield {**block, "text": b"".join(part["text"] for part in unfinished), "resumed": commas[1:]}
-                unfinished = [part for part in unfinished if part["level"] < block["lowest"]] + block["unfinished"]
+                    yield {**block, "text": spelled(before), "resumed": commas[1:]}
+                if block["end"] is not None:
+                    break
                 commas = np.where(np.arange(levels + 1) <= block["lowest"], commas, 0) + block["commas"]
 
     def context(block: dict) -> Iterator[tuple]:
         is_last = block["end"] is not None
-        yield *itemgetter(*BLOCK_KEYS, "text", "resumed")(block), block["end" if is_last else "last_cut"], is_last
+        yield *itemgetter(*BLOCK_KEYS, "offset", "text", "resumed", "end" if is_last else "last_cut")(block), is_last
 
     known = blocks.select(*BLOCK_KEYS, "text").join(store(states, f"{folder}/states"), list(BLOCK_KEYS))
     ends = _for_each_block(known, find_ends, StructType.fromDDL(LOOSE_ENDS))

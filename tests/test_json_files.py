@@ -13,7 +13,7 @@ from shelflens import cli
 from shelflens.jobs.restore import restore_tables
 from shelflens.jobs.resume import IncrementalCleaning
 from shelflens.schemas import schema_of
-from shelflens.sources import json_files, landing, storage
+from shelflens.sources import landing, storage
 from shelflens.sources.audit import profile_json_feeds, sample_json_fields
 from shelflens.sources.feeds import read_listing_feed
 from shelflens.sources.json_blocks import walk
@@ -26,17 +26,6 @@ JSON_PARTS = [*'{}[],:" \n', '"a"', '"b":', '"\\"', "1", "-0", ".5", "e+", "null
 MISLEADING = ["{", "}", '",{"', "\\", '\\"', "],[", "é😀", "a", ":", '{"a": [{']
 
 
-@pytest.fixture
-def tiny_ranges(spark, monkeypatch):
-    """A session in which even a small file has many byte ranges, and every range many blocks."""
-    monkeypatch.setattr(json_files, "BLOCK_BYTES", 40)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
-    session.conf.set("spark.sql.files.openCostInBytes", 0)
-    session.conf.set("spark.sql.files.maxPartitionNum", 4)
-    return session
-
-
 def misleading_files(count):
     """Documents whose strings look like structure. Every second one then has a character or two changed."""
     rng = random.Random(8)
