@@ -22,7 +22,8 @@ from shelflens.jobs.refresh import LiveExploration
 from shelflens.jobs.report import report
 from shelflens.jobs.restore import restore_tables
 from shelflens.jobs.resume import IncrementalCleaning
-from shelflens.jobs.run_feeds import publish_run_feeds, read_run_feeds
+from shelflens.jobs.run_feeds import publish_run_feeds, read_run_feeds, run_feed_changes
+from shelflens.jobs.salvage import salvage_feed_files
 from shelflens.jobs.standing_audit import StandingAudit
 from shelflens.jobs.structure import market_structure
 from shelflens.operators.cleaning import union_sources
@@ -32,6 +33,7 @@ from shelflens.sources.audit import profile_json_feeds
 from shelflens.sources.landing import Landing, stream_landing
 from shelflens.sources.listings import listings_table, read_listings
 from shelflens.sources.product_table import write_by_product
+from shelflens.sources.publications import Publications
 from shelflens.sources.reconciliation import reconcile_listings
 from shelflens.sources.tables import read_table, read_tables, stream_table
 from shelflens.streaming import monitors
@@ -46,6 +48,7 @@ ROW_STREAMS = {
 FOLDERS = {
     "data": "folder of input tables",
     "landing": "folder in which the files arrive",
+    "published": "folder of published feeds, documents or bundles",
     "output": "folder that the job's stages write to",
 }
 
@@ -83,6 +86,21 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _records_per_dataset(read_run_feeds(spark, args.output))
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """show the records that were added, removed or changed between two versions of the published feeds"""
+    return run_feed_changes(spark, args.output, args.since, args.until)
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """list the versions of a published folder, or go back to one"""
+    published = Publications(spark, args.published)
+    if not published.exist():
+        raise FileNotFoundError(f"Nothing was published to {args.published}.")
+    if args.back_to is not None:
+        published.roll_back(args.back_to, args.runs and spark.createDataFrame(zip(args.runs), "run_id long"))
+    return published.history().orderBy("version", ascending=False)
+
+
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """restore the tables of cards, details and reviews from combined JSON documents"""
     return _records_per_dataset(restore_tables(Landing(spark, args.landing).files(), args.output))
@@ -150,6 +168,11 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return clean.SUMMARY.load(spark, args.output)
 
 
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """find where broken feeds fail, and clean the records that they hold before that"""
+    return salvage_feed_files(Landing(spark, args.landing).files(), args.output)
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """save the descriptive statistics of the listings table"""
     return explore(spark, args.table or listings_table(args.output), args.output)
@@ -209,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_audit, "landing").add_argument(
         "--keep", metavar="OUTPUT", help="store the verdicts there, and open and show only the files that changed"
     )
-    for job in (_analyze, _clean, _restore):
+    for job in (_analyze, _clean, _salvage, _restore):
         command(job, "landing", "output")
     for loader in (command(_combine, "output"), command(_reconcile)):
         loader.add_argument("tables", nargs="+", help="listings tables, as paths without extensions")
@@ -221,6 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--deliver", metavar="TABLE", help="a listings table whose runs are added or replaced")
     refresh.add_argument("--withdraw", metavar="RUN", type=int, nargs="+", help="ids of runs to remove")
     refresh.add_argument("--origin", default="", help="tells apart senders whose run ids may be equal")
+    changes = command(_changes, "output")
+    changes.add_argument("--since", metavar="VERSION", type=int, required=True, help="the version already read")
+    changes.add_argument("--until", metavar="VERSION", type=int, help="default: the latest")
+    versions = command(_versions, "published")
+    versions.add_argument("--back-to", metavar="VERSION", type=int, help="commit a new version that equals this one")
+    versions.add_argument("--runs", metavar="RUN", type=int, nargs="+", help="take only these runs back")
     command(_report, "output")
     command(_charts, "output")
     command(_resume, "landing", "output")

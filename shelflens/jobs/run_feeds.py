@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from shelflens.operators.cleaning import union_sources
 from shelflens.schemas import DATASETS_OF_TABLE, FEED_ORDER, TABLES
 from shelflens.sources.documents import as_entries, each_dataset
-from shelflens.sources.feed_lines import parse_feed_lines, read_feed_lines, write_feed_lines
+from shelflens.sources.feed_lines import parse_feed_lines, read_feed_lines, read_replaced_lines, write_feed_lines
+from shelflens.sources.publications import Publications
+from shelflens.sources.results import JSON_FORMAT
 from shelflens.workspace import materialize
 
 DATASETS = tuple(dataset for datasets in DATASETS_OF_TABLE.values() for dataset in datasets)
+RECORD_KEYS = ("dataset", "run_id", "record_id")
 
 
 def publish_run_feeds(tables: Mapping[str, DataFrame], output: str) -> None:
@@ -25,15 +28,48 @@ def publish_run_feeds(tables: Mapping[str, DataFrame], output: str) -> None:
     write_feed_lines(entries, f"{output}/feeds", each_dataset(entries.select("run_id").distinct(), DATASETS))
 
 
-def read_run_feeds(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The three tables as published at this moment, each record with its ``dataset``, ``feed_key`` and ``feed_pos``."""
-    lines = read_feed_lines(spark, f"{output}/feeds")
+def read_run_feeds(spark: SparkSession, output: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The three tables, now or in a ``version``, each record with its ``dataset``, ``feed_key`` and ``feed_pos``."""
+    return _tables(read_feed_lines(spark, f"{output}/feeds", version))
+
+
+def feed_versions(spark: SparkSession, output: str) -> Publications:
+    """The published feeds' versions, to list or roll back."""
+    return Publications(spark, f"{output}/feeds")
+
+
+def run_feed_changes(spark: SparkSession, output: str, since: int, until: int | None = None) -> DataFrame:
+    """What a reader of version ``since`` must do to reach version ``until``, by default the latest.
+
+    There is a row for each record whose ``change`` is added, removed or changed, the last with its ``changed_fields``.
+    Null differs from empty, and a record that only moves under its key hasn't changed. Only datasets that were replaced
+    are parsed, and a hash of each field is shuffled in place of its value.
+    """
+    old, new = (
+        union_sources(*(_hashed(table, records, side) for table, records in _tables(lines).items()))
+        for side, lines in zip(("old", "new"), read_replaced_lines(spark, f"{output}/feeds", since, until))
+    )
+    dataset = F.col("dataset")
+    names = (F.when(dataset.isin(*own), F.lit(TABLES[table].names)) for table, own in DATASETS_OF_TABLE.items())
+    differing = F.filter(F.coalesce(*names), lambda _, place: F.col("old")[place] != F.col("new")[place])
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    unequal = old.join(new, [*RECORD_KEYS], "full").where("old IS DISTINCT FROM new")
+    return unequal.select(*RECORD_KEYS, change.alias("change"), differing.alias("changed_fields"))
+
+
+def _tables(lines: DataFrame) -> dict[str, DataFrame]:
     return {
         table: parse_feed_lines(lines.where(F.col("dataset").isin(*datasets)), TABLES[table])
         for table, datasets in DATASETS_OF_TABLE.items()
     }
 
 
+def _hashed(table: str, records: DataFrame, name: str) -> DataFrame:
+    """Values are hashed as JSON, because Spark's hash passes over nulls, also within lists."""
+    hashes = (F.xxhash64(F.to_json(F.array(field), JSON_FORMAT)) for field in TABLES[table].names)
+    return records.select(*RECORD_KEYS, F.array(*hashes).alias(name))
+
+
 def _entries(table: str, records: DataFrame) -> DataFrame:
     """Cards and reviews keep the order of their pages. Product pages have none, and go by when they were scraped."""
     scraped = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "scraped_at")

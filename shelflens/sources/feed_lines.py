@@ -35,9 +35,15 @@ def write_feed_lines(entries: DataFrame, folder: str, contents: DataFrame) -> No
         lines.write.mode("append").partitionBy(*PARTITIONS).text(prepared)
 
 
-def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``dataset``, ``run_id`` and ``line`` of each run's current version. A filter on the first two skips files."""
-    return Publications(spark, folder).lines(*PARTITIONS)
+def read_feed_lines(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """Each ``line``, now or in a ``version``, with its ``dataset`` and ``run_id``. A filter on those skips files."""
+    return Publications(spark, folder).at(version).lines(*PARTITIONS)
+
+
+def read_replaced_lines(spark: SparkSession, folder: str, since: int, until: int | None) -> tuple[DataFrame, DataFrame]:
+    """The `read_feed_lines` of two versions, but only of the runs' datasets that were replaced between them."""
+    earlier, later = (Publications(spark, folder).at(version) for version in (since, until))
+    return earlier.lines(*PARTITIONS, unlike=later), later.lines(*PARTITIONS, unlike=earlier)
 
 
 def parse_feed_lines(lines: DataFrame, record: StructType) -> DataFrame:

@@ -6,12 +6,13 @@ it holds. That batch counts from the moment its success marker exists, so nothin
 stores can't do atomically.
 
 Published files never change. A reader that has consulted the catalog therefore keeps seeing one whole version of each
-run, whatever is published meanwhile. A folder has one publisher at a time.
+run, whatever is published meanwhile. Each batch of the catalog makes a *version* of the folder, counted from 1. Any
+version can be read later, and going back to one only adds a batch. A folder has one publisher at a time.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,11 @@ CATALOG_FILES_PER_BATCH = 1000
 
 @dataclass(frozen=True)
 class Publications:
-    """A folder that is published to."""
+    """A folder that is published to. It is read as of its ``version``, by default the latest."""
 
     spark: SparkSession
     folder: str
+    version: int | None = None
 
     @property
     def _catalog(self) -> KeyedTable:
@@ -44,6 +46,17 @@ class Publications:
         """Whether a publication has ever been started here."""
         return storage.exists(self.spark, self._catalog.path)
 
+    def latest_version(self) -> int:
+        """How many versions are committed."""
+        return self._catalog.changes.next_batch()
+
+    def at(self, version: int | None = None) -> "Publications":
+        """The folder fixed at this version, by default the latest. At version 0 it is empty."""
+        latest = self.latest_version()
+        if version is not None and not 0 <= version <= latest:
+            raise FileNotFoundError(f"{self.folder} has no version {version}; its latest is {latest}.")
+        return replace(self, version=latest if version is None else version)
+
     @contextmanager
     def publishing(self, contents: DataFrame) -> Iterator[str]:
         """Give a new folder to fill. When the block ends, it replaces each ``run_id`` and ``dataset`` in ``contents``.
@@ -57,20 +70,47 @@ class Publications:
         publication = F.lit(prepared.removeprefix(prefix))
         self._catalog.upsert(contents.select(*DATASET_KEYS).distinct().withColumn("publication", publication))
 
+    def roll_back(self, version: int, runs: DataFrame | None = None) -> None:
+        """Commit a new version in which all runs, or each ``run_id`` of ``runs``, are as they were in ``version``.
+
+        A dataset that didn't exist then is withdrawn. No file is copied or removed, so this too can be rolled back.
+        """
+        undone = self.at(version).differences(self.at())
+        self._catalog.upsert(undone if runs is None else undone.join(runs.select("run_id"), "run_id", "left_semi"))
+
     def current(self) -> DataFrame:
-        """The ``publication`` that holds each run's dataset now. Later ones don't change this DataFrame."""
-        return self._catalog.read()
+        """The ``publication`` that holds each run's dataset. Later ones don't change this DataFrame."""
+        return self._catalog.read(before=self.version).dropna(subset="publication")
+
+    def differences(self, other: "Publications") -> DataFrame:
+        """The runs' datasets that an ``other`` version holds otherwise, with their ``publication`` here, if any."""
+        both = self.current().join(other.current().withColumnRenamed("publication", "other"), [*DATASET_KEYS], "full")
+        return both.where("publication IS DISTINCT FROM other").drop("other")
+
+    def history(self) -> DataFrame:
+        """For each ``version`` that changed anything: how many runs it touched, and datasets it set or withdrew."""
+        changes = self._catalog.changes
+        by_version = changes.scan(changes.batches(stop=self.version)).groupBy((F.col("batch") + 1).alias("version"))
+        return by_version.agg(
+            F.count_distinct("run_id").alias("run_count"),
+            F.count("publication").alias("set_count"),
+            F.count_if(F.isnull("publication")).alias("withdrawn_count"),
+        )
 
     def first_editions(self) -> DataFrame:
         """A stream of each run's datasets as they are first published."""
         changes = self._catalog.changes
         reader = self.spark.readStream.schema(changes.schema).options(**arrival_options(CATALOG_FILES_PER_BATCH))
-        return reader.parquet(changes.path).dropDuplicates(list(DATASET_KEYS))
+        return reader.parquet(changes.path).dropna(subset="publication").dropDuplicates(list(DATASET_KEYS))
 
-    def lines(self, *partitions: str) -> DataFrame:
-        """The ``line`` of all current text files, for publications that are partitioned by these catalog columns."""
+    def lines(self, *partitions: str, unlike: "Publications | None" = None) -> DataFrame:
+        """The ``line`` of all current text files, for publications that are partitioned by these catalog columns.
+
+        With a version to be ``unlike``, the files that the two have in common are left out.
+        """
         keys = ["publication", *partitions]
-        current = materialize(self.current().select(*keys).distinct(), "current-publications")
+        wanted = self.current() if unlike is None else self.differences(unlike).dropna(subset="publication")
+        current = materialize(wanted.select(*keys).distinct(), "current-publications")
         live = current.select("publication").distinct().toArrow()["publication"].to_pylist()
         schema = schema_of("line", *keys)
         if not live:

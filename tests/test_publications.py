@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens import cli
-from shelflens.jobs.run_feeds import publish_run_feeds, read_run_feeds
+from shelflens.jobs.run_feeds import feed_versions, publish_run_feeds, read_run_feeds, run_feed_changes
 from shelflens.schemas import DATASETS_OF_TABLE, TABLES
 from shelflens.sources.documents import as_entries, write_documents
 from shelflens.sources.feeds import read_listing_feed
@@ -16,7 +16,7 @@ from shelflens.sources.publications import Publications
 from shelflens.sources.tables import read_table
 from shelflens.sources.versioned import AppendTable
 from shelflens.streaming.monitors import follow_feed_files
-from tests.support import assert_same_rows, columns, table, values_of
+from tests.support import assert_same_rows, columns, rows_read, table, values_of
 
 
 @contextmanager
@@ -100,3 +100,56 @@ def test_a_failed_publication_removes_its_own_files(spark, tmp_path):
         spark.range(1).write.json(f"{prepared}/a")
         raise InterruptedError
     assert [path.name for path in tmp_path.iterdir()] == ["_catalog"] and publications.current().isEmpty()
+
+
+def test_any_version_can_be_read_and_returned_to(spark, tmp_path, mounted, monkeypatch):
+    def names(version=None):
+        return values_of(read_run_feeds(spark, mounted, version)["raw_listings"], "run_id", "product_name")
+
+    publish_run_feeds({"raw_listings": cards(spark, "old", [1, 2], ["bestsellers"])}, mounted)
+    publish_run_feeds({"raw_listings": cards(spark, "new", [1, 2, 3], ["trends"])}, mounted)
+    old, new = [(1, "old"), (2, "old")], [(1, "new"), (2, "new"), (3, "new")]
+    versions, files = feed_versions(spark, mounted), set(tmp_path.glob("feeds/publication=*/**/part-*"))
+    with stopping_halfway_through_the_commit(monkeypatch):
+        versions.roll_back(1)
+    assert (names(0), names(1), names()) == ([], old, new)
+    with pytest.raises(FileNotFoundError, match="no version 3"):
+        names(3)
+
+    cli.main(["versions", f"{mounted}/feeds", "--back-to", "1", "--runs", "1", "3"])
+    assert names() == [(1, "old"), (2, "new")]
+    versions.roll_back(2)
+    assert names() == new and set(tmp_path.glob("feeds/publication=*/**/part-*")) == files
+    history = versions.history()
+    assert values_of(history, *history.columns) == [(1, 2, 10, 0), (2, 3, 15, 0), (3, 2, 5, 5), (4, 2, 10, 0)]
+
+
+def test_changes_name_their_fields_and_read_only_replaced_runs(spark, tmp_path):
+    def publish(*rows):
+        publish_run_feeds({"reviews": table(spark, "reviews", rows)}, str(tmp_path))
+
+    def review(record_id, **fields):
+        return {"record_id": record_id, "run_id": 1, "list_pos": record_id, **fields}
+
+    def changes(*versions):
+        return values_of(run_feed_changes(spark, str(tmp_path), *versions), "record_id", "change", "changed_fields")
+
+    untouched = [review(n, run_id=2) for n in range(100, 600)]
+    publish(review(1), review(2), review(3, review_images=["a", None]), *untouched)
+    publish(review(2), review(3, review_images=[None, "a"], review_text=""), review(4))
+    with rows_read(spark, f"{tmp_path}/feeds/publication=") as lines:
+        assert changes(1) == [(1, "removed", []), (3, "changed", ["review_text", "review_images"]), (4, "added", [])]
+    assert sum(lines) == 6
+    assert changes(2, 1) == [(1, "added", []), (3, "changed", ["review_text", "review_images"]), (4, "removed", [])]
+    assert changes(2) == []
+
+
+def test_withdrawn_documents_leave_the_landing_folder_but_stay_first_editions(spark, tmp_path):
+    folder = str(tmp_path / "documents")
+    for run in (1, 2):
+        records = cards(spark, "Kettle", [run], ["trends"])
+        entries = as_entries(records, F.col("data_source"), ["product_id", "product_name"], order=["list_pos"])
+        write_documents(entries, folder, entries)
+    Publications(spark, folder).roll_back(1)
+    assert values_of(read_listing_feed(spark, folder), "run_id") == [1]
+    assert values_of(follow_feed_files(stream_landing(spark, folder), f"{tmp_path}/live").drain(), "run_id") == [1, 2]
