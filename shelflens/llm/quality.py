@@ -56,26 +56,35 @@ SIGNALS = {
 
 
 def judge_quality(
-    docs: DataFrame, fence: float = FENCE_IN_QUARTILE_RANGES, least_group_size: int = LEAST_GROUP_SIZE
+    docs: DataFrame,
+    fence: float = FENCE_IN_QUARTILE_RANGES,
+    least_group_size: int = LEAST_GROUP_SIZE,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, the base counts and ``base_failed`` of `measure_texts`, ``kept``, and its ``outliers``.
 
     ``outliers`` names the `SIGNALS` that lie beyond the `adaptive_limits` of the row's ``lang`` and ``source``. A row
     is kept if there are none and it doesn't fail the base rules; a value equal to a limit is within it.
 
+    ``earlier`` may hold the `sketch_signals` of documents that came before. A new delivery then gets the verdicts that
+    it would get as part of the whole corpus, which isn't read again.
+
     Null, empty and blank texts have counts of zero and fail the base rules. Texts of any length are measured whole. A
     null language or source is one of its own. Null ids and repeated rows count like any other, and the same input
     always gets the same verdicts. An empty table gives no rows, and other columns are ignored.
     """
-    judged = _judged(docs, fence, least_group_size)
+    judged = _judged(docs, fence, least_group_size, earlier)
     return judged.select("document.doc_id", *BASE_COUNTS, "base_failed", "kept", "outliers")
 
 
 def drop_low_quality(
-    docs: DataFrame, fence: float = FENCE_IN_QUARTILE_RANGES, least_group_size: int = LEAST_GROUP_SIZE
+    docs: DataFrame,
+    fence: float = FENCE_IN_QUARTILE_RANGES,
+    least_group_size: int = LEAST_GROUP_SIZE,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    judged = _judged(docs, fence, least_group_size)
+    judged = _judged(docs, fence, least_group_size, earlier)
     rejected = materialize(judged.where("NOT kept").select("document", "group").distinct(), "rejected")
     return without_keys(boxed(docs, document_key(), _group()), rejected).select("row.*")
 
@@ -139,9 +148,10 @@ def adaptive_limits(
     return offered.select("group", F.coalesce("own", "shared", corpus.select("limits").scalar()).alias("limits"))
 
 
-def _judged(docs: DataFrame, fence: float, least_group_size: int) -> DataFrame:
+def _judged(docs: DataFrame, fence: float, least_group_size: int, earlier: DataFrame | None) -> DataFrame:
     measured = materialize(measure_texts(docs).withColumn("serial", F.monotonically_increasing_id()), "text-measures")
-    sketches = materialize(sketch_signals(measured), "signal-sketches")
+    own = sketch_signals(measured)
+    sketches = materialize(own if earlier is None else own.unionByName(earlier), "signal-sketches")
     limits = materialize(adaptive_limits(sketches, fence, least_group_size), "signal-limits")
     outliers = F.filter("limits", lambda limit: ~_signal_values()[limit.signal].between(limit.low, limit.high))
     return (

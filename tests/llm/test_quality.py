@@ -9,6 +9,7 @@ import pytest
 
 from shelflens.llm import quality
 from shelflens.llm.quality import adaptive_limits, drop_low_quality, judge_quality, measure_texts, sketch_signals
+from shelflens.workspace import store
 from tests.llm.samples import document, frame, odd_documents, passed_through, words_of
 from tests.support import assert_same_rows, physical_plan, rows_of, values_of
 
@@ -102,6 +103,15 @@ def test_merged_sketches_give_the_quartiles_of_the_whole_within_their_error(spar
     assert high == pytest.approx(q3 + (q3 - q1), abs=quality.RELATIVE_ERROR * (2 * q3 + q1))
 
 
+def test_a_delivery_is_judged_by_stored_sketches_as_if_the_corpus_were_there(spark, tmp_path):
+    corpus = frame(spark, [document(n, plain(n)) for n in range(150)])
+    delivery = frame(spark, [document(200 + n, plain(n, symbols=20 if n else 0)) for n in range(10)])
+    stored = store(sketch_signals(measure_texts(corpus)), f"{tmp_path}/sketches")
+    judged = judge_quality(delivery, earlier=stored)
+    assert_same_rows(judged, judge_quality(corpus.union(delivery)).where("doc_id >= 200"))
+    assert values_of(judged.where("kept"), "doc_id") == [200]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "too short"]], ids=["no rows", "no row to learn from"])
 def test_tables_without_limits(spark, texts):
     judged = judge_quality(frame(spark, [document(1, text) for text in texts]))
