@@ -145,3 +145,12 @@ def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
     words = Words(parts.values, parts.offsets.to_numpy().astype(np.int64))
     return words.where(byte_lengths(words.values) > 0)
+
+
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many `split_words` each text has, without making them."""
+    data, bounds = flat_bytes(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    continues = np.r_[False, in_word]
+    continues[bounds] = False
+    return np.diff(np.searchsorted(np.flatnonzero(in_word & ~continues[:-1]), bounds))

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflens.llm.batches import Batches, run_bounds
-from shelflens.llm.corpus import WORD, text
+from shelflens.llm.batches import Batches, count_words, run_bounds, slices
+from shelflens.llm.corpus import text
 from shelflens.llm.time_forward import LEVELS_PER_BAND, MESSAGES_IN_MEMORY, NODE_BYTES, subtree_totals
 from shelflens.operators.joins import salted_lookup
 from shelflens.operators.ranking import ROWS_PER_TASK, number_rows
@@ -88,9 +88,10 @@ def number_turns(conversations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         "turn",
         F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tie_break"),
         "digest",
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
+        "text",
     )
-    numbered = number_rows(materialize(digested, "turns"), ["conv_id"], ["turn", "tie_break"], "depth", rows_per_task)
+    counted = digested.mapInArrow(_with_word_counts, digested.drop("text").schema.add("n_words", "long"))
+    numbered = number_rows(materialize(counted, "turns"), ["conv_id"], ["turn", "tie_break"], "depth", rows_per_task)
     return materialize(numbered.select("conv_id", "depth", "digest", "n_words"), "numbered-turns")
 
 
@@ -137,6 +138,11 @@ def _said(conversations: DataFrame) -> DataFrame:
     return said.dropna(subset="conv_id").withColumn("digest", F.unhex(F.sha2(spelled, 256)).substr(1, NODE_BYTES))
 
 
+def _with_word_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        yield batch.drop_columns("text").append_column("n_words", pa.array(count_words(batch["text"])))
+
+
 def _keyed(turns: DataFrame, levels: int) -> DataFrame:
     """Add each turn's ``node`` and its ``parent``. Bands of a conversation are totalled apart, and then offset."""
     hashed = turns.withColumns({half: F.xxhash64(F.lit(half), "depth", "digest") for half in KEY_HALVES})

@@ -5,8 +5,11 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelflens.llm import time_forward
+from shelflens.llm.batches import count_words
 from shelflens.llm.conversation_trie import number_turns, prefix_trie
 from shelflens.llm.time_forward import SpillingQueue
 from shelflens.sources.files import Folder
@@ -85,9 +88,9 @@ def test_shards_stay_even_under_one_first_turn_and_one_endless_conversation(spar
     endless = spark.range(6000).selectExpr("-1", "id", "7")
     largest = {}
 
-    def measuring(nodes, part, *settings, sweep=time_forward._sweep):
+    def measuring(nodes, part, *options, sweep=time_forward._sweep):
         largest[part] = max([largest.get(part, 0), *values_of(nodes.groupBy(part).count(), "count")])
-        return sweep(nodes, part, *settings)
+        return sweep(nodes, part, *options)
 
     monkeypatch.setattr(time_forward, "_sweep", measuring)
     nodes = prefix_trie(number_turns(broad.union(endless).selectExpr("*", "'user' AS role"))).nodes
@@ -96,6 +99,12 @@ def test_shards_stay_even_under_one_first_turn_and_one_endless_conversation(spar
     assert largest["shard"] <= fair_share + time_forward.LEVELS_PER_BAND and largest["band"] <= 2
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("a \x08\t\n\x0b\x0c\r\x0e\x1f\x85\xa0🙂", max_size=6), min_size=1, max_size=6))
+def test_words_are_counted_within_each_text(texts):
+    assert count_words(pa.array(texts)[1:]).tolist() == [len(words_of(text)) for text in texts[1:]]
+
+
 def test_an_empty_table_has_no_nodes(spark):
     assert prefix_trie(number_turns(conversations(spark, []))).with_ending_digests().isEmpty()
 
