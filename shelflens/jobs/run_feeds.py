@@ -11,7 +11,6 @@ from shelflens.sources.documents import as_entries, each_dataset
 from shelflens.sources.feed_lines import parse_feed_lines, read_feed_lines, read_replaced_lines, write_feed_lines
 from shelflens.sources.publications import Publications
 from shelflens.sources.results import JSON_FORMAT
-from shelflens.workspace import materialize
 
 DATASETS = tuple(dataset for datasets in DATASETS_OF_TABLE.values() for dataset in datasets)
 RECORD_KEYS = ("dataset", "run_id", "record_id")
@@ -24,13 +23,17 @@ def publish_run_feeds(tables: Mapping[str, DataFrame], output: str) -> None:
     has finished, and for good if it stops, readers see the earlier version. Repeated deliveries count once.
     """
     entries = union_sources(*(_entries(name, records) for name, records in tables.items()))
-    entries = materialize(entries.distinct(), "entries")
     write_feed_lines(entries, f"{output}/feeds", each_dataset(entries.select("run_id").distinct(), DATASETS))
 
 
-def read_run_feeds(spark: SparkSession, output: str, version: int | None = None) -> dict[str, DataFrame]:
-    """The three tables, now or in a ``version``, each record with its ``dataset``, ``feed_key`` and ``feed_pos``."""
-    return _tables(read_feed_lines(spark, f"{output}/feeds", version))
+def read_run_feeds(
+    spark: SparkSession, output: str, version: int | None = None, runs: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The three tables, now or in a ``version``, each record with its ``dataset``, ``feed_key`` and ``feed_pos``.
+
+    They hold all runs, or each ``run_id`` of ``runs``.
+    """
+    return _tables(read_feed_lines(spark, f"{output}/feeds", version, runs))
 
 
 def feed_versions(spark: SparkSession, output: str) -> Publications:

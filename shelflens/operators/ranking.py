@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.text import ColumnOrName
+from shelflens.session import shuffle_tasks
 from shelflens.workspace import materialize
 
 ROWS_PER_TASK = 200_000
@@ -44,6 +45,25 @@ def top_rankings(candidates: Mapping[str, DataFrame], ties: Sequence[str], n: in
     return reduce(DataFrame.unionByName, tops).withColumn("place", place).drop("score")
 
 
+def distinct_groups(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], max_rows: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct rows of the groups that fit one task, and those of the oversized groups if there are any.
+
+    A group that fits is shuffled only once: it comes whole in one task, where sorting it by ``order`` also brings its
+    copies together. The others come in no order, and lose copies before their shuffle too.
+    """
+    sizes = materialize(df.groupBy(*by).count(), "group-sizes")
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    fitting, oversized = df, None
+    if largest > max_rows:
+        keys = materialize(sizes.where(F.col("count") > max_rows).select(*by), "oversized-groups")
+        fitting, oversized = df.join(keys, list(by), "left_anti"), df.join(keys, list(by), "left_semi").distinct()
+    gathered = fitting.repartition(max(shuffle_tasks(df.sparkSession), math.ceil(rows / max_rows)), *by)
+    once = first_row(gathered, list(dict.fromkeys([*by, *order, *df.columns])), by)
+    return once.sortWithinPartitions(*by, *order), oversized
+
+
 def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], max_rows: int = ROWS_PER_TASK) -> DataFrame:
     """Add a ``slice`` column that cuts oversized groups into consecutive stretches of about ``max_rows`` rows.
 

@@ -3,47 +3,70 @@
 Files lie in ``<folder>/publication=<id>/dataset=<name>/run_id=<id>``; see `shelflens.sources.publications`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflens.operators.ranking import number_rows
+from shelflens.operators.ranking import ROWS_PER_TASK, distinct_groups, number_rows
+from shelflens.schemas import schema_of
 from shelflens.session import shuffle_tasks
+from shelflens.sources.files import reachable_folder
+from shelflens.sources.line_files import list_line_files, read_line_files, write_line_files
 from shelflens.sources.publications import Publications
-from shelflens.sources.results import JSON_FORMAT
+from shelflens.sources.results import JSON_FORMAT, no_rows
 from shelflens.workspace import materialize
 
 PARTITIONS = ("dataset", "run_id")
+# Spark's own scan keeps the name of every file in one process, so it is used for no more folders than this.
+FOLDERS_PER_SCAN = 1000
 # By default Spark's parser refuses a text of over 20 million characters, which an inline image can be.
 STRICT_READING = {**JSON_FORMAT, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
-def write_feed_lines(entries: DataFrame, folder: str, contents: DataFrame) -> None:
-    """Publish stored `documents.as_entries` as the new version of each run's datasets in ``contents``, all or nothing.
+def write_feed_lines(entries: DataFrame, folder: str, contents: DataFrame, max_rows: int = ROWS_PER_TASK) -> None:
+    """Publish `documents.as_entries` as the new version of each run's datasets in ``contents``, all or nothing.
 
-    A line gains its ``feed_key``, ``<category>[_<product>]``, and its ``feed_pos`` under that key, from 0. Lines are
-    written in that order, and a large dataset or key is numbered and written by many tasks.
+    Equal entries count once. A line gains its ``feed_key``, ``<category>[_<product>]``, and its ``feed_pos`` under that
+    key, from 0, and lines are written in that order. A run's dataset of up to ``max_rows`` is shuffled once and makes
+    one file. A larger one is numbered and written by many tasks.
     """
-    spark, keys = entries.sparkSession, [*PARTITIONS, "feed_key"]
+    spark, keys = entries.sparkSession, ["run_id", "dataset", "feed_key"]
     keyed = entries.withColumn("feed_key", F.concat_ws("_", "category", "product_id"))
     place = F.to_json(F.struct("feed_key", (F.col("number") - 1).alias("feed_pos")))
-    line = F.concat(F.left(place, F.length(place) - 1), F.lit(","), F.substr("record", F.lit(2)))
-    numbered = number_rows(keyed, keys, ["position"], "number").select(*keys, "number", line.alias("line"))
-    ordered = materialize(numbered, "feed-lines").repartitionByRange(shuffle_tasks(spark), *keys, "number")
+    line = F.concat(F.left(place, F.length(place) - 1), F.lit(","), F.substr("record", F.lit(2))).alias("line")
+    fitting, oversized = distinct_groups(keyed, keys[:2], ["feed_key", "position"], max_rows)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
+    lines = fitting.withColumn("number", number).select(*keys, "number", line)
     with Publications(spark, folder).publishing(contents) as prepared:
-        lines = ordered.sortWithinPartitions(*keys, "number").select(*PARTITIONS, "line")
-        lines.write.mode("append").partitionBy(*PARTITIONS).text(prepared)
+        if reachable := reachable_folder(spark, prepared):
+            write_line_files(lines, reachable, PARTITIONS)
+        else:
+            _write_partitioned(lines, prepared)
+        if oversized is not None:
+            numbered = number_rows(materialize(oversized, "entries"), keys, ["position"], "number", max_rows)
+            stored = materialize(numbered.select(*keys, "number", line), "feed-lines")
+            tasks = max(shuffle_tasks(spark), stored.count() // max_rows)
+            _write_partitioned(stored.repartitionByRange(tasks, *keys, "number"), prepared)
+
 
+def read_feed_lines(
+    spark: SparkSession, folder: str, version: int | None = None, runs: DataFrame | None = None
+) -> DataFrame:
+    """Each ``line``, now or in a ``version``, with its ``dataset`` and ``run_id``.
 
-def read_feed_lines(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
-    """Each ``line``, now or in a ``version``, with its ``dataset`` and ``run_id``. A filter on those skips files."""
-    return Publications(spark, folder).at(version).lines(*PARTITIONS)
+    A filter on ``dataset`` skips files. With ``runs``, only the files of each ``run_id`` there are read.
+    """
+    published = Publications(spark, folder).at(version)
+    held = published.holdings()
+    return _lines(published, held if runs is None else held.join(runs.select("run_id"), "run_id", "left_semi"))
 
 
 def read_replaced_lines(spark: SparkSession, folder: str, since: int, until: int | None) -> tuple[DataFrame, DataFrame]:
     """The `read_feed_lines` of two versions, but only of the runs' datasets that were replaced between them."""
     earlier, later = (Publications(spark, folder).at(version) for version in (since, until))
-    return earlier.lines(*PARTITIONS, unlike=later), later.lines(*PARTITIONS, unlike=earlier)
+    return _lines(earlier, earlier.holdings(unlike=later)), _lines(later, later.holdings(unlike=earlier))
 
 
 def parse_feed_lines(lines: DataFrame, record: StructType) -> DataFrame:
@@ -51,3 +74,22 @@ def parse_feed_lines(lines: DataFrame, record: StructType) -> DataFrame:
     fields = StructType([*StructType.fromDDL("feed_key string, feed_pos long"), *record])
     parsed = lines.select(*PARTITIONS, F.explode(F.array(F.from_json("line", fields, STRICT_READING))).alias("parsed"))
     return parsed.select("dataset", *(name if name in PARTITIONS else f"parsed.{name}" for name in fields.names))
+
+
+def _write_partitioned(lines: DataFrame, path: str) -> None:
+    ordered = lines.sortWithinPartitions(*PARTITIONS, "feed_key", "number").select(*PARTITIONS, "line")
+    ordered.write.mode("append").partitionBy(*PARTITIONS).text(path, compression="none")
+
+
+def _lines(published: Publications, wanted: DataFrame) -> DataFrame:
+    """Each dataset has a scan of its own, under a constant name, so that Spark drops those that a filter rules out."""
+    folder = reachable_folder(published.spark, published.folder)
+    if folder is None or published.current().count() <= FOLDERS_PER_SCAN:
+        return published.lines(*PARTITIONS, wanted=wanted)
+    files = list_line_files(wanted.select("publication", *PARTITIONS).dropna(), folder)
+    scans = (
+        read_line_files(files.where(F.col("dataset") == dataset), folder, ["run_id"], size)
+        .withColumn("dataset", F.lit(dataset))
+        for dataset, size in files.groupBy("dataset").sum("size").collect()
+    )
+    return reduce(DataFrame.unionByName, scans, no_rows(published.spark, schema_of(*PARTITIONS, "line")))

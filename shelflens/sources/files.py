@@ -9,7 +9,7 @@ from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 from shelflens.session import ship_with_tasks
@@ -44,6 +44,12 @@ class Folder(NamedTuple):
         file_system, path = _locate(self.uri_of(name))
         return file_system.open_input_file(path)
 
+    def sizes(self, name: str) -> dict[str, int]:
+        """The size of each file in the folder ``name`` that isn't hidden; none if there is no such folder."""
+        file_system, path = _locate(self.uri_of(name))
+        found = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+        return {file.base_name: file.size for file in found if file.is_file and file.base_name[0] not in "._"}
+
     def uri_of(self, name: str) -> str:
         """The URI of a file or folder within this one."""
         return f"{self.uri}/{quote(name, safe='/=')}"
@@ -54,4 +60,14 @@ def folder_at(spark: SparkSession, path: str) -> Folder:
     return Folder(full_uri(spark, path))
 
 
+def reachable_folder(spark: SparkSession, path: str) -> Folder | None:
+    """The existing `folder_at` this path, or None if it takes Hadoop's own connectors or credentials to reach it."""
+    folder = folder_at(spark, path)
+    try:
+        file_system, location = _locate(folder.uri)
+        return folder if file_system.get_file_info(location).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
 ship_with_tasks(sys.modules[__name__])

@@ -103,13 +103,17 @@ class Publications:
         reader = self.spark.readStream.schema(changes.schema).options(**arrival_options(CATALOG_FILES_PER_BATCH))
         return reader.parquet(changes.path).dropna(subset="publication").dropDuplicates(list(DATASET_KEYS))
 
-    def lines(self, *partitions: str, unlike: "Publications | None" = None) -> DataFrame:
-        """The ``line`` of all current text files, for publications that are partitioned by these catalog columns.
+    def holdings(self, unlike: "Publications | None" = None) -> DataFrame:
+        """The `current` datasets. With a version to be ``unlike``, those that the two have in common are left out."""
+        return self.current() if unlike is None else self.differences(unlike).dropna(subset="publication")
 
-        With a version to be ``unlike``, the files that the two have in common are left out.
+    def lines(self, *partitions: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The ``line`` of the text files of all `holdings`, or the ``wanted`` ones, by Spark's own listing and scan.
+
+        The publications must be partitioned by these catalog columns.
         """
         keys = ["publication", *partitions]
-        wanted = self.current() if unlike is None else self.differences(unlike).dropna(subset="publication")
+        wanted = self.holdings() if wanted is None else wanted
         current = materialize(wanted.select(*keys).distinct(), "current-publications")
         live = current.select("publication").distinct().toArrow()["publication"].to_pylist()
         schema = schema_of("line", *keys)
