@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelflens.operators.cleaning import union_sources
 from shelflens.schemas import DATASETS_OF_TABLE, FEED_ORDER, TABLES
 from shelflens.sources.documents import as_entries, each_dataset
 from shelflens.sources.feed_lines import parse_feed_lines, read_feed_lines, read_replaced_lines, write_feed_lines
 from shelflens.sources.publications import Publications
-from shelflens.sources.results import JSON_FORMAT
 
 DATASETS = tuple(dataset for datasets in DATASETS_OF_TABLE.values() for dataset in datasets)
 RECORD_KEYS = ("dataset", "run_id", "record_id")
@@ -68,8 +68,11 @@ def _tables(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _hashed(table: str, records: DataFrame, name: str) -> DataFrame:
-    """Values are hashed as JSON, because Spark's hash passes over nulls, also within lists."""
-    hashes = (F.xxhash64(F.to_json(F.array(field), JSON_FORMAT)) for field in TABLES[table].names)
+    """Spark's hash passes over nulls, also within lists. So being null is hashed too, and lists are hashed as JSON."""
+    hashes = (
+        F.xxhash64(F.isnull(field.name), F.to_json(field.name) if isinstance(field.dataType, ArrayType) else field.name)
+        for field in TABLES[table]
+    )
     return records.select(*RECORD_KEYS, F.array(*hashes).alias(name))
 
 
