@@ -4,22 +4,28 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Literal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelflens.extraction import markup, matching
 from shelflens.functions.text import ColumnOrName, column, first_capture
-from shelflens.session import ship_with_tasks
+from shelflens.session import overridden, ship_with_tasks
+from shelflens.workspace import materialize
 
 ship_with_tasks(markup, matching)
 log = logging.getLogger(__name__)
 
 # Takes a page's HTML and gives the values found for each of its records and fields.
 PageReader = Callable[[str], list[list[list[str | None]]]]
+# As Python objects, the values found take several times the room of their HTML.
+HTML_BYTES_PER_SLICE = 1 << 20
+PAGE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 22}
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,8 @@ def read_pages(
     """The ``keep`` columns of each page, and in ``found`` what the reader for its ``kind`` finds in its ``html``.
 
     This is the only step that runs in Python. Each page is parsed once, where it is scanned, and its HTML goes no
-    further. A page that can't be read is logged and gives nothing.
+    further. Results are handed back after every `HTML_BYTES_PER_SLICE`. A page that can't be read is logged and gives
+    nothing.
     """
     keep = list(keep)
     source = pages.select(*keep, column(kind).alias("_kind"), "html")
@@ -96,15 +103,28 @@ def read_pages(
             log.exception("Skipping unreadable page %s", batch.select(keep).slice(row, 1).to_pylist())
             return []
 
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        start, held = 0, 0
+        for stop, size in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+            if (held := held + (size or 0)) >= HTML_BYTES_PER_SLICE or stop == batch.num_rows:
+                yield batch.slice(start, stop - start)
+                start, held = stop, 0
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_type = pa.list_(pa.list_(pa.list_(pa.string())))
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             found = pa.array([read(batch, row) for row in range(batch.num_rows)], found_type)
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], found], [*keep, "found"])
 
     return source.mapInArrow(read_batches, StructType([*(source.schema[name] for name in keep), found_field]))
 
 
+def store_pages(read: DataFrame) -> DataFrame:
+    """Run and store a plan that holds `read_pages`. Meanwhile Spark sends a worker only a few MB of pages at a time."""
+    with overridden(read.sparkSession, PAGE_BATCHES):
+        return materialize(read, "parsed-pages")
+
+
 def to_records(read: DataFrame, spec: Spec) -> DataFrame:
     """Unfold the result of `read_pages` to one typed row per record, numbered in ``list_pos`` in document order."""
     keep = [name for name in read.columns if name != "found"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelflens.extraction.layouts import SPECS
 from shelflens.extraction.pages import page_records, parse_pages
+from shelflens.extraction.spec import store_pages
 from shelflens.functions.products import UNKNOWN_PRODUCT
 from shelflens.functions.text import non_empty
 from shelflens.jobs import publish
@@ -72,7 +73,7 @@ def collect_run_snapshot(pages: DataFrame, output: str) -> DataFrame:
     spark = pages.sparkSession
     parsed, runs = run_together(
         spark,
-        lambda: materialize(_latest_fetches(pages), "parsed-pages"),
+        lambda: store_pages(_latest_fetches(pages)),
         lambda: materialize(publish.describe_runs(_sightings(pages)), "runs"),
     )
     cards = {source: page_records(parsed, source).withColumnRenamed("page_type", "data_source") for source in SOURCES}
