@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from shelflens.extraction import cards
 from shelflens.extraction.layouts import LINKED_ID, PRIME_LABEL, SPECS
 from shelflens.extraction.pages import PAGE_COLUMNS, card_records
-from shelflens.extraction.spec import PageReader, read_pages
+from shelflens.extraction.spec import PageReader, read_pages, store_pages
 from shelflens.functions.text import NOT_SPACE, first_capture, is_filled
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.text_classifier import TextClassifier, train_classifier
 from shelflens.schemas import LIST_KEYS, SCRAPED_FIELDS, SOURCES
 from shelflens.session import ship_with_tasks
-from shelflens.workspace import materialize
 
 ship_with_tasks(cards)
 
@@ -116,7 +115,7 @@ def extract_with_fallback(pages: DataFrame, held_out_every: int = HELD_OUT_EVERY
     """
     readers = {source: _selectors_or_structure(source) for source in SOURCES}
     lists = pages.where(F.col("page_type").isin(*SOURCES))
-    parsed = materialize(read_pages(lists, readers, "page_type", ["origin", *PAGE_COLUMNS]), "parsed-pages")
+    parsed = store_pages(read_pages(lists, readers, "page_type", ["origin", *PAGE_COLUMNS]))
     matched = F.array_size(F.get("found", 0)) > 0
     known, phrases = card_records(parsed.where(matched)), _card_phrases(parsed.where(~matched))
     teaching = known.where(F.col("run_id") % held_out_every != 0)

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.spec import read_pages
 from shelflens.plans import pages as page_plans
 from shelflens.sources.tables import read_table
@@ -68,3 +69,7 @@ def test_what_is_found_is_handed_back_as_the_pages_are_read(pages):
 
 def test_competition_records_take_their_pages_in_small_batches(spark, large_dir, largest_batch):
     assert largest_batch(page_plans.collect_competition_records, spark, large_dir) < MOST_BYTES_AT_ONCE
+
+
+def test_the_fallback_takes_its_pages_in_small_batches(pages, largest_batch):
+    assert largest_batch(extract_with_fallback, pages) < MOST_BYTES_AT_ONCE
