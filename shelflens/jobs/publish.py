@@ -119,7 +119,7 @@ def snapshot_bundle(
 
     def entries(records: DataFrame, dataset: str | Column, product: str | None = None) -> DataFrame:
         order = [name for name in FEED_ORDER if name in records.columns]
-        return as_entries(records.distinct(), dataset, records.columns, product, order)
+        return as_entries(records, dataset, records.columns, product, order)
 
     everything = union_sources(
         entries(raw, F.col("data_source")),
@@ -136,7 +136,7 @@ def snapshot_bundle(
     runs, counts = run_together(
         spark,
         lambda: materialize(describe_runs(sightings), "runs"),
-        lambda: write_bundles(materialize(everything, "entries"), bundles_folder(output)),
+        lambda: write_bundles(everything, bundles_folder(output), distinct=True),
     )
     return update_manifest(each_dataset(runs, BUNDLED_DATASETS), counts, output)
 

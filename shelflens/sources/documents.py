@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelflens.functions.text import ColumnOrName, column
+from shelflens.operators.ranking import ROWS_PER_TASK, distinct_groups
 from shelflens.session import ship_with_tasks, shuffle_tasks
 from shelflens.sources import storage
 from shelflens.sources.feed_lines import STRICT_READING
@@ -113,19 +114,29 @@ def read_documents(spark: SparkSession, folder: str, dataset: str, record: Struc
     )
 
 
-def write_bundles(entries: DataFrame, folder: str) -> DataFrame:
-    """Publish each run's stored entries in a folder ``run_id=<id>``: a line per record, with its dataset and key.
+def write_bundles(entries: DataFrame, folder: str, distinct: bool = False, max_rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Publish each run's entries in a folder ``run_id=<id>``: a line per record, with its dataset and key.
+
+    With ``distinct``, equal entries count once, and a run of up to ``max_rows`` is still shuffled only once. Without
+    it, the entries should be stored, since they are sampled first.
 
     Returns the ``key_count`` and ``record_count`` of each run's datasets. They are read from the new files before
     those are committed, which shows that they are sound. A line that lists ``competitors`` counts as that many records.
     """
     spark, order = entries.sparkSession, (*BUNDLE_KEYS, "position")
-    # The number of tasks is explicit because Spark would merge them by their bytes, however many files each opens.
-    ordered = entries.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
+    whole_runs, unsorted = distinct_groups(entries, order[:1], order[1:], max_rows) if distinct else (None, entries)
     keys = F.to_json(F.struct(*BUNDLE_KEYS[1:]))
     line = F.concat(F.left(keys, F.length(keys) - 1), F.lit(',"record":'), "record", F.lit("}"))
+
+    def write(dealt: DataFrame, path: str) -> None:
+        dealt.sortWithinPartitions(*order).select("run_id", line).write.mode("append").partitionBy("run_id").text(path)
+
     with Publications(spark, folder).publishing(entries.withColumn("dataset", F.lit("bundle"))) as prepared:
-        ordered.select("run_id", line).write.mode("append").partitionBy("run_id").text(prepared)
+        if whole_runs is not None:
+            write(whole_runs, prepared)
+        if unsorted is not None:
+            # The number of tasks is explicit because Spark would merge them by bytes, however many files each opens.
+            write(unsorted.repartitionByRange(shuffle_tasks(spark), *order), prepared)
         with storage.batched_listing(spark):
             lines = spark.read.schema(COUNTED_IN_BUNDLES).options(**STRICT_READING).json(prepared)
         counts = (
