@@ -1,13 +1,15 @@
 """Creating a Spark session and handing work to it."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from threading import RLock
 from types import ModuleType
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -61,6 +63,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     spark.conf.set(name, value)
 
 
+def with_own_settings(
+    spark: SparkSession, settings: Mapping[str, object], load: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The file source that ``load`` opens, as a DataFrame of ``spark``, keeping these settings for as long as it lives.
+
+    A source consults the session that opened it for every batch of a stream, so it is opened by a copy of this one.
+    """
+    own, view = spark.newSession(), f"source_{uuid.uuid4().hex}"
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        # Spark refuses the settings that belong to the whole application, and not to a session.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    load(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's short stages don't leave the cluster idle.
 

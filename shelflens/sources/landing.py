@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelflens.functions.text import ColumnOrName, column, first_capture, non_empty, percent_decoded
-from shelflens.session import shuffle_tasks
+from shelflens.session import LISTING_TASKS, shuffle_tasks, with_own_settings
 from shelflens.sources import storage
 from shelflens.sources.publications import PUBLICATION_PREFIX, Publications
 from shelflens.sources.tables import arrival_options
@@ -70,8 +70,14 @@ def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = FILE
     published = Publications(spark, folder)
     if published.exist():
         return as_manifest(_document_uris(published.first_editions(), folder), folder)
-    reader = spark.readStream.format("binaryFile").schema(FILE_COLUMNS).options(**arrival_options(files_per_batch))
-    return as_manifest(reader.load(folder).select(F.col(FILE_URI).alias("file_uri")), folder)
+
+    def arrivals(session: SparkSession) -> DataFrame:
+        reader = session.readStream.format("binaryFile").schema(FILE_COLUMNS)
+        return reader.load(folder, **arrival_options(files_per_batch)).select(F.col(FILE_URI).alias("file_uri"))
+
+    # Spark would start a task to look up each file of a batch, and another for every 32 names.
+    few_tasks = dict.fromkeys((LISTING_TASKS, "spark.sql.files.maxPartitionNum"), storage.listing_tasks(spark))
+    return as_manifest(with_own_settings(spark, few_tasks, arrivals), folder)
 
 
 def as_manifest(uris: DataFrame, folder: str) -> DataFrame:

@@ -129,7 +129,11 @@ def replacing(df: DataFrame) -> DataFrameWriter:
     )
 
 
+def listing_tasks(spark: SparkSession) -> int:
+    """How many tasks a listing is worth, however many paths it has."""
+    return min(int(spark.conf.get(LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many small folders in a few tasks per core. By default Spark starts a task for each folder."""
-    tasks = min(int(spark.conf.get(LISTING_TASKS)), 2 * spark.sparkContext.defaultParallelism)
-    return overridden(spark, {LISTING_TASKS: tasks})
+    return overridden(spark, {LISTING_TASKS: listing_tasks(spark)})
