@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.spec import read_pages
+from shelflens.jobs import analysis
 from shelflens.plans import pages as page_plans
 from shelflens.sources.tables import read_table
 from tests.support import write_tables
@@ -73,3 +74,7 @@ def test_competition_records_take_their_pages_in_small_batches(spark, large_dir,
 
 def test_the_fallback_takes_its_pages_in_small_batches(pages, largest_batch):
     assert largest_batch(extract_with_fallback, pages) < MOST_BYTES_AT_ONCE
+
+
+def test_the_whole_workflow_takes_its_pages_in_small_batches(pages, largest_batch, tmp_path):
+    assert largest_batch(analysis.collect_and_analyze, pages, str(tmp_path)) < MOST_BYTES_AT_ONCE
