@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.spec import read_pages
-from shelflens.jobs import analysis, clean
+from shelflens.jobs import analysis, clean, collect
 from shelflens.plans import pages as page_plans
 from shelflens.sources.tables import read_table
 from tests.support import write_tables
@@ -82,3 +82,9 @@ def test_the_whole_workflow_takes_its_pages_in_small_batches(pages, largest_batc
 
 def test_recovery_takes_its_pages_in_small_batches(pages, largest_batch, tmp_path):
     assert largest_batch(clean.clean_redesigned_pages, pages, str(tmp_path)) < MOST_BYTES_AT_ONCE
+
+
+def test_a_snapshot_takes_its_pages_in_small_batches(spark, pages, largest_batch, tmp_path):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert largest_batch(collect.collect_run_snapshot, pages, str(tmp_path)) < MOST_BYTES_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
