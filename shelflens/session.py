@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from threading import RLock
 from types import ModuleType
 
@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+BYTES_PER_BATCH = 1 << 22
 _SETTINGS_LOCK = RLock()
 
 
@@ -63,6 +64,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     spark.conf.set(name, value)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Until the block ends, Spark sends a Python worker about `BYTES_PER_BATCH` at a time, however wide the rows."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BYTES_PER_BATCH})
+
+
 def with_own_settings(
     spark: SparkSession, settings: Mapping[str, object], load: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:

@@ -28,12 +28,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 from shelflens.operators.joins import salted_lookup
-from shelflens.session import ship_with_tasks
+from shelflens.session import ship_with_tasks, small_batches
 from shelflens.sources.json_blocks import Entry, loose_ends, survey, walk_to_fault
 from shelflens.sources.landing import file_key, read_in_pieces
 from shelflens.workspace import scratch_path, store
 
 BLOCK_BYTES = 1 << 22
+# As Python objects, rows take many times the room of their text, and the more so the shorter they are.
+ROWS_HELD = 1000
 # Every record has one, so pieces are about as long as records, and none ends inside an escape or a character.
 PIECE_END = "{"
 BLOCK = "struct<start: long, number: int, size: long, length: long, quotes: long, rises: array<long>, text: binary>"
@@ -182,14 +184,16 @@ def _scan(
     for pieces in read_in_pieces(files, keep, PIECE_END):
         seen = Observation()
         read = _for_each_block(pieces, read_or_survey, with_block, _joined).observe(seen, F.count("block").alias("n"))
-        read.write.options(**LARGE_ROWS).parquet(f"{folder}/first-pass", mode="append")
+        with small_batches(spark):
+            read.write.options(**LARGE_ROWS).parquet(f"{folder}/first-pass", mode="append")
         split_blocks += seen.get.get("n", 0)
     first_pass = spark.read.schema(with_block).parquet(f"{folder}/first-pass")
     rows = first_pass.where("block.number IS NULL").drop("block")
     if split_blocks:
         blocks = first_pass.where("block.number IS NOT NULL").select(*header, "block.*")
-        placed = blocks.join(_contexts(blocks, levels, folder, skip_unbalanced), list(BLOCK_KEYS))
-        later = store(_for_each_block(placed, read_in_context, schema), f"{folder}/split-files", LARGE_ROWS)
+        with small_batches(spark):
+            placed = blocks.join(_contexts(blocks, levels, folder, skip_unbalanced), list(BLOCK_KEYS))
+            later = store(_for_each_block(placed, read_in_context, schema), f"{folder}/split-files", LARGE_ROWS)
         rows = rows.unionByName(settle(later))
     unread = files.select(file_key(), *keep).join(rows.select("file").distinct(), "file", "left_anti")
     return rows.unionByName(unread, allowMissingColumns=True).select(*keep, "found.*")
@@ -281,13 +285,17 @@ def _for_each_block(
     schema: StructType,
     blocks_of: Callable[[Batches], Iterator[dict]] = _rows,
 ) -> DataFrame:
-    """Apply ``rows_of`` to each block, and hand the rows back whenever they stand for a block's worth of text."""
+    """Apply ``rows_of`` to each block, and hand the rows back after every `ROWS_HELD` or a block's worth of text."""
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for block in blocks_of(filter(len, batches)):
-            rows += rows_of(block)
+            for row in rows_of(block):
+                rows.append(row)
+                if len(rows) == ROWS_HELD:
+                    yield pa.record_batch(list(zip(*rows)), arrow_schema)
+                    rows, size = [], 0
             if (size := size + len(block["text"])) >= BLOCK_BYTES and rows:
                 yield pa.record_batch(list(zip(*rows)), arrow_schema)
                 rows, size = [], 0
