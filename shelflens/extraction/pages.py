@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.extraction.layouts import LANDMARKS, SPECS
-from shelflens.extraction.spec import Spec, read_pages, to_records
+from shelflens.extraction.spec import Spec, read_pages, store_pages, to_records
 from shelflens.functions.products import SHOP_ORIGIN, absolute_url, backfill_product_id
 from shelflens.functions.text import is_filled
 from shelflens.operators.cleaning import union_sources
 from shelflens.operators.feed_quality import STAND_IN_CATEGORIES, TARGET_CATEGORIES, is_target
 from shelflens.operators.joins import salted_lookup
 from shelflens.schemas import DETAIL_FIELDS, SOURCES
-from shelflens.workspace import materialize
 
 PAGE_COLUMNS = ("page_id", "run_id", "page_type", "category", "anchor_id", "url", "fetched_at")
 
@@ -121,7 +120,7 @@ def extraction_failures(pages: DataFrame) -> DataFrame:
     readers = {page_type: Spec(landmark).reader() for page_type, landmark in LANDMARKS.items()}
     explained = pages.withColumn("reason", F.when(is_filled("html"), "no_match").otherwise("no_html"))
     read = read_pages(explained, readers, "page_type", ["page_id", *fetch, "category", "reason"])
-    checked = materialize(read.withColumn("sound", F.size("found") > 0).drop("found"), "page-checks")
+    checked = store_pages(read.withColumn("sound", F.size("found") > 0).drop("found"))
     successes = checked.where("sound").select(*fetch, F.col("sound").alias("recovered")).distinct()
     return (
         salted_lookup(checked.where(~F.col("sound")), successes, fetch, "page_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelflens.extraction import markup, matching
 from shelflens.functions.text import ColumnOrName, column, first_capture
-from shelflens.session import overridden, ship_with_tasks
+from shelflens.session import ship_with_tasks, small_batches
 from shelflens.workspace import materialize
 
 ship_with_tasks(markup, matching)
@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 PageReader = Callable[[str], list[list[list[str | None]]]]
 # As Python objects, the values found take several times the room of their HTML.
 HTML_BYTES_PER_SLICE = 1 << 20
-PAGE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 22}
 
 
 @dataclass(frozen=True)
@@ -121,7 +120,7 @@ def read_pages(
 
 def store_pages(read: DataFrame) -> DataFrame:
     """Run and store a plan that holds `read_pages`. Meanwhile Spark sends a worker only a few MB of pages at a time."""
-    with overridden(read.sparkSession, PAGE_BATCHES):
+    with small_batches(read.sparkSession):
         return materialize(read, "parsed-pages")
 
 

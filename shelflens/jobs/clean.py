@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelflens.extraction.fallback import extract_with_fallback
 from shelflens.extraction.pages import card_records, parse_pages
+from shelflens.extraction.spec import store_pages
 from shelflens.operators import cleaning
 from shelflens.operators.bestsellers import repair_bestsellers
 from shelflens.operators.reviews import clean_reviews
@@ -22,7 +23,6 @@ from shelflens.sources import storage
 from shelflens.sources.feeds import ParsedFeeds, parsed_feeds
 from shelflens.sources.listings import listings_table, read_listings, write_listings_csv, write_listings_parquet
 from shelflens.sources.results import Result
-from shelflens.workspace import materialize
 
 # A stored listing carries the scraped texts along with what was made of them.
 STORED_VALUES = tuple(dict.fromkeys((*CLEAN_VALUES, *SCRAPED_FIELDS)))
@@ -102,7 +102,7 @@ def _clean_cards(cards: DataFrame, page_keys: Sequence[str], output: str, proces
 
 def clean_pages(pages: DataFrame, output: str, processed_at: datetime | None = None) -> DataFrame:
     """Rebuild the clean table from stored list pages, as after a change of selectors. Each page stands alone."""
-    cards = card_records(materialize(parse_pages(pages, SOURCES), "parsed-pages"))
+    cards = card_records(store_pages(parse_pages(pages, SOURCES)))
     return _clean_cards(cards, ["page_id"], output, processed_at)
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflens.extraction.fallback import extract_with_fallback
+from shelflens.extraction.pages import extraction_failures
 from shelflens.extraction.spec import read_pages
 from shelflens.jobs import analysis, clean, collect
 from shelflens.plans import pages as page_plans
@@ -88,3 +89,11 @@ def test_a_snapshot_takes_its_pages_in_small_batches(spark, pages, largest_batch
     before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     assert largest_batch(collect.collect_run_snapshot, pages, str(tmp_path)) < MOST_BYTES_AT_ONCE
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_cleaning_by_selectors_takes_its_pages_in_small_batches(pages, largest_batch, tmp_path):
+    assert largest_batch(clean.clean_pages, pages, str(tmp_path)) < MOST_BYTES_AT_ONCE
+
+
+def test_the_search_for_failures_takes_its_pages_in_small_batches(pages, largest_batch):
+    assert largest_batch(extraction_failures, pages) < MOST_BYTES_AT_ONCE
