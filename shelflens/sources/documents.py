@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelflens.functions.text import ColumnOrName, column
 from shelflens.operators.ranking import ROWS_PER_TASK, distinct_groups
-from shelflens.session import ship_with_tasks, shuffle_tasks
+from shelflens.session import ship_with_tasks, shuffle_tasks, small_batches
 from shelflens.sources import storage
 from shelflens.sources.feed_lines import STRICT_READING
 from shelflens.sources.files import Folder, folder_at
@@ -34,13 +34,14 @@ from shelflens.workspace import materialize, scratch_path
 
 BUNDLE_KEYS = (*DATASET_KEYS, "category", "product_id")
 FRAGMENTS = (
-    "run_id long, dataset string, task int, file string, start long, stop long, brackets string, first_key string, "
-    "last_key string"
+    "run_id long, dataset string, task int, batch int, file string, start long, stop long, brackets string, "
+    "first_key string, last_key string"
 )
 COUNTED_IN_BUNDLES = (
     "dataset string, category string, product_id string, record struct<competitors: array<struct<>>>, run_id long"
 )
 BYTES_PER_COPY = 1 << 23
+ROWS_PER_SLICE = 500
 
 
 def as_entries(
@@ -70,20 +71,22 @@ def write_documents(entries: DataFrame, folder: str, expected: DataFrame) -> Non
     """Publish one UTF-8 document, ``<run id>/<dataset>.json``, for each run and dataset, whatever its size.
 
     Those in ``expected`` get one even without entries, ``{}``, so a rerun leaves nothing stale. Keys come in the order
-    of their first records. The stored ``entries`` are range-sorted, and each task turns its share into finished text.
-    A document is then a streamed copy of those fragments, so no task holds a run in memory.
+    of their first records. The stored ``entries`` are range-sorted, and each task turns its share into finished text,
+    keeping nothing from one batch to the next. A document is then a streamed copy of those fragments, so a task's
+    memory follows neither the size of a run nor the number of runs.
     """
     spark = entries.sparkSession
     scratch = folder_at(spark, scratch_path(spark, "fragments"))
     schema = to_arrow_schema(StructType.fromDDL(FRAGMENTS))
 
     def write_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, fragments = {"task": TaskContext.get().partitionId(), "file": uuid.uuid4().hex}, []
-        scratch.write(place["file"], _fragment_texts(batches, fragments))
-        yield pa.RecordBatch.from_pylist([fragment | place for fragment in fragments], schema)
+        for number, batch in enumerate(batches):
+            place, fragments = {"task": TaskContext.get().partitionId(), "batch": number, "file": uuid.uuid4().hex}, []
+            scratch.write(place["file"], _fragment_texts(_slices(batch), fragments))
+            yield pa.RecordBatch.from_pylist([fragment | place for fragment in fragments], schema)
 
     def join_fragments(documents: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for part in _slices(batch) for row in part.to_pylist())
         for (run_id, dataset), own in groupby(rows, itemgetter(*DATASET_KEYS)):
             documents.write(f"{run_id}/{dataset}.json", _document_text(scratch, filter(itemgetter("file"), own)))
         return iter(())
@@ -93,8 +96,10 @@ def write_documents(entries: DataFrame, folder: str, expected: DataFrame) -> Non
         .mapInArrow(write_fragments, FRAGMENTS)
         .unionByName(expected.select(*DATASET_KEYS).distinct(), allowMissingColumns=True)
     )
-    fragments = materialize(fragments, "fragment-index")
-    in_order = fragments.repartition(shuffle_tasks(spark), *DATASET_KEYS).sortWithinPartitions(*DATASET_KEYS, "task")
+    with small_batches(spark):
+        fragments = materialize(fragments, "fragment-index")
+    by_document = fragments.repartition(shuffle_tasks(spark), *DATASET_KEYS)
+    in_order = by_document.sortWithinPartitions(*DATASET_KEYS, "task", "batch")
     with Publications(spark, folder).publishing(fragments) as prepared:
         copying = in_order.mapInArrow(partial(join_fragments, folder_at(spark, prepared)), FRAGMENTS)
         copying.write.save(format="noop", mode="append")
@@ -179,8 +184,13 @@ def _punctuation(last_key: str | None, key: str, brackets: str) -> bytes:
     return ("," if key == last_key else opening if last_key is None else f"{brackets[1]},{opening}").encode()
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts that are small enough to turn into Python objects."""
+    return (batch.slice(start, ROWS_PER_SLICE) for start in range(0, len(batch), ROWS_PER_SLICE))
+
+
 def _fragment_texts(batches: Iterable[pa.RecordBatch], fragments: list[dict]) -> Iterator[bytes]:
-    """Each document's text from its first record in this task to its last. Notes in ``fragments`` where it lies."""
+    """Each document's text from its first record in ``batches`` to its last. Notes in ``fragments`` where it lies."""
     written, document = 0, None
     for batch in batches:
         text = bytearray()
